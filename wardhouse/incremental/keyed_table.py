@@ -1,0 +1,106 @@
+"""Upserts into plain partitioned Parquet."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from wardhouse.operators.dedup import latest_per_key
+from wardhouse.operators.frames import literal_frame, union_all
+from wardhouse.operators.joins import relevant_to
+from wardhouse.sources import files
+from wardhouse.sources.extracts import ENVELOPE, VERSION
+from wardhouse.sources.lake import Lake
+from wardhouse.sources.scratch import Snapshot
+
+BUCKETS = 8
+
+
+def versioned(schema: StructType) -> StructType:
+    """A record's columns and those of the message that last changed it, which are null for a row from an extract."""
+    return StructType([*schema, *[column for column in ENVELOPE if column.name in VERSION]])
+
+
+@dataclass(frozen=True, eq=False)
+class Partitioning:
+    """The name of a table's folders, and the text, never null, that tells which folder a row belongs in."""
+
+    name: str
+    value: Column
+
+    @classmethod
+    def by_hash(cls, key: str, buckets: int = BUCKETS) -> Partitioning:
+        return cls("bucket", F.pmod(F.xxhash64(key), buckets).cast("string"))
+
+
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    """A stored table with one row per key, of which a change rewrites only the partitions that it touches.
+
+    There is one writer at a time. If it stops halfway, applying the same batch again completes the change.
+    """
+
+    lake: Lake
+    layer: str
+    name: str
+    schema: StructType
+    key: str
+    partitioning: Partitioning
+
+    def create(self, rows: DataFrame) -> None:
+        """Replace the table with rows that are unique in the key. Columns that they lack are null."""
+        complete = union_all([self._no_rows(), rows])
+        self.lake.write(self.layer, self.name, self._placed(complete), [self.partitioning.name])
+
+    def read(self) -> DataFrame:
+        return self._stored().select(self.schema.names)
+
+    def upsert(self, messages: DataFrame) -> None:
+        """Store each key's latest message unless the table has that version or a newer one.
+
+        The result is therefore the same for any order and any repetition of batches.
+        """
+        latest = latest_per_key(messages.select(self.schema.names), self.key, VERSION)
+        is_newer = F.col("_old").isNull() | (F.struct(*VERSION) > F.struct(*[f"_old.{name}" for name in VERSION]))
+        self._apply(self._beside_stored(latest, *VERSION).where(is_newer).withColumn("_keep", F.lit(True)))
+
+    def replace(self, rows: DataFrame, keep: Column) -> None:
+        """Store rows that are unique in the key where ``keep`` holds, and delete their keys where it does not."""
+        self._apply(self._beside_stored(rows.withColumn("_keep", keep)))
+
+    def _beside_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the struct ``_old`` with the partition and ``columns`` of the stored row, reading no other columns."""
+        stored = self._stored().select(self.key, F.struct(self.partitioning.name, *columns).alias("_old"))
+        return rows.join(relevant_to(stored, rows, self.key), self.key, "left")
+
+    def _apply(self, rows: DataFrame) -> None:
+        partition = self.partitioning.name
+        changes = Snapshot(self._placed(rows), into=F.collect_set(partition), out_of=F.collect_set(f"_old.{partition}"))
+        touched = {*changes.metrics["into"], *changes.metrics["out_of"]}
+        if touched:
+            unchanged = self._stored().where(F.col(partition).isin(touched)).join(changes.rows, self.key, "anti")
+            self._overwrite(touched, unchanged.unionByName(changes.rows.where("_keep").select(unchanged.columns)))
+        changes.release()
+
+    def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+        partition, written = self.partitioning.name, Observation()
+        rows = rows.hint("rebalance", partition).observe(written, F.collect_set(partition).alias("partitions"))
+        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.lake.path(self.layer, self.name), mode="overwrite")
+        # A dynamic overwrite leaves a partition alone if it gets no rows, even when its last row has just left.
+        for emptied in set(partitions) - set(written.get["partitions"]):
+            self.lake.write(self.layer, files.join(self.name, f"{partition}={emptied}"), self._no_rows())
+
+    def _stored(self) -> DataFrame:
+        schema = StructType([*self.schema, StructField(self.partitioning.name, StringType())])
+        return self.lake.read(self.layer, self.name, schema)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partitioning.name, self.partitioning.value)
+
+    def _no_rows(self) -> DataFrame:
+        return literal_frame(self.lake.spark, [], self.schema)

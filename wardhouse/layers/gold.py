@@ -44,9 +44,9 @@ def date_dimension(values: DataFrame) -> DataFrame:
     return members.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 
 
-def treatment_fact(treatments: DataFrame) -> DataFrame:
-    """Fact rows for treatments that already carry their encounter's columns."""
-    return treatments.select(*TREATMENT_FACT, is_billable().alias("is_billable"))
+def treatment_fact(treatments: DataFrame, *extra: str) -> DataFrame:
+    """Fact rows for treatments that already carry their encounter's columns, followed by any ``extra`` columns."""
+    return treatments.select(*TREATMENT_FACT, is_billable().alias("is_billable"), *extra)
 
 
 STAR_SCHEMA = {

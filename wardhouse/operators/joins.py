@@ -32,3 +32,12 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataF
     """Left lookup that adds a column ``flag``, never null, telling whether the key was found."""
     found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left")
     return found.withColumn(flag, F.col(flag).isNotNull())
+
+
+def relevant_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    Spark cannot broadcast the preserved side of an outer join. Cutting the table down first lets it broadcast the
+    keys of a small batch instead, so that the table is scanned but not shuffled.
+    """
+    return lookup(table, batch.select(on).distinct(), on, "semi")

@@ -83,9 +83,14 @@ class Landing:
 
     def folder(self, dataset: Dataset, day: date | None = None) -> str:
         """Where a dataset's files lie, for one day or all. The folder is made, so that no files read as no rows."""
-        location = files.join(self.root, f"dataset={dataset.name}", *([f"delivery_date={day}"] if day else []))
-        files.make_folder(self.spark, location)
-        return location
+        files.make_folder(self.spark, self._location(dataset, day))
+        return self._location(dataset, day)
+
+    def has(self, day: date) -> bool:
+        return any(files.exists(self.spark, self._location(dataset, day)) for dataset in DATASETS)
+
+    def _location(self, dataset: Dataset, day: date | None) -> str:
+        return files.join(self.root, f"dataset={dataset.name}", *([f"delivery_date={day}"] if day else []))
 
     def restore(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Landing:
         """Add archived lines to the folder as CSV files.

@@ -16,7 +16,9 @@ from wardhouse.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
+BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+# Beside the three layers lie rejected rows, and the latest state that feeds have brought.
+QUARANTINE, CURRENT = "quarantine", "current"
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 _FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS}, "json": _MICROSECONDS}
