@@ -28,7 +28,7 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def flag_matches(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Left lookup that adds a column ``flag``, never null, telling whether the key was found."""
     found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left")
     return found.withColumn(flag, F.col(flag).isNotNull())

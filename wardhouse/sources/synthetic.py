@@ -6,6 +6,7 @@ and children find their parents by number without ever reading them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.catalog import job
 from wardhouse.datasets import (
+    DATASETS,
     ENCOUNTER_TYPES,
     ENCOUNTERS,
     GENDERS,
@@ -29,6 +31,7 @@ from wardhouse.sources.extracts import read_extract
 
 SEED = 42
 AS_OF = date(2026, 1, 1)
+DEFAULT_SIZES = {PATIENTS.name: 1000, ENCOUNTERS.name: 5000, TREATMENTS.name: 2000}
 
 # The ranges and lists that values are drawn from, next to the standard categories.
 FIRST_PATIENT_ID = 1001
@@ -102,15 +105,10 @@ def treatments(
 
 
 def all_tables(
-    spark: SparkSession,
-    patient_count: int = 1000,
-    encounter_count: int = 5000,
-    treatment_count: int = 2000,
-    *,
-    seed: int = SEED,
-    as_of: date = AS_OF,
+    spark: SparkSession, sizes: Mapping[str, int] = DEFAULT_SIZES, *, seed: int = SEED, as_of: date = AS_OF
 ) -> Tables:
-    """Three raw tables that pass every gate."""
+    """Three raw tables that pass every gate, with the given number of rows per dataset."""
+    patient_count, encounter_count, treatment_count = (sizes[dataset.name] for dataset in DATASETS)
     return {
         PATIENTS.name: patients(spark, patient_count, seed=seed, as_of=as_of),
         ENCOUNTERS.name: encounters(spark, encounter_count, patient_count, seed=seed, as_of=as_of),
