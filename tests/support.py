@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardhouse.datasets import DATASETS
+from wardhouse.datasets import DATASETS, Dataset
 from wardhouse.sources.extracts import feed_name, feed_schema
 
 SCHEMAS = {
@@ -40,6 +42,21 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def _record(dataset: Dataset, *first_values: object, **values: object) -> tuple:
+    """A raw row with the given leading and named values, and nulls elsewhere."""
+    given = {**dict(zip(dataset.columns, first_values)), **values}
+    return tuple(given.get(column) for column in dataset.columns)
+
+
+patient, encounter, treatment = (partial(_record, dataset) for dataset in DATASETS)
+
+
+def message(update_id: int, hour: float, record: tuple) -> tuple:
+    """A feed message about a change that many hours into 2026."""
+    changed_at = datetime(2026, 1, 1, tzinfo=UTC) + timedelta(hours=hour)
+    return (update_id, changed_at, changed_at, *record)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -97,4 +114,4 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def data_files(folder: Path | str) -> set[Path]:
-    return {path for path in Path(folder).rglob("part-*")}
+    return set(Path(folder).rglob("part-*"))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructType, TimestampType
 
-# Accepted shapes: a decimal integer, a decimal number or NaN, yyyy-MM-dd, and yyyy-MM-dd HH:mm:ss.
+# Accepted shapes: a decimal integer, a decimal number, NaN or Infinity, yyyy-MM-dd, and yyyy-MM-dd HH:mm:ss.
 _INTEGER = r"\A[+-]?\d+\z"
-_NUMBER = r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
+_NUMBER = r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Infinity)\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 

@@ -6,7 +6,10 @@ that write. Neighbours are only ever aggregated, never gathered in a list, so hu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
@@ -57,15 +60,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
     ``edges`` is read several times and should be stored.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    moves = lookup(edges, outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("share"))
-    # A loop that passes nothing on keeps a node in the result even if no edge leads to it.
-    loops = _nodes(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    transitions = Snapshot(moves.unionByName(loops))
+    moves = lookup(edges, outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("weight"))
+    transitions = Snapshot(moves.unionByName(_weightless_loops(edges)))
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
         flows = lookup(transitions.rows, scores.select(F.col("node").alias("src"), "score"), "src")
         return flows.groupBy(F.col("dst").alias("node")).agg(
-            (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+            (jump + damping * F.sum(F.col("weight") * F.col("score"))).alias("score"),
             F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("before"),
         )
 
@@ -85,46 +86,46 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
         jump = seen["mean"]
 
 
-def label_communities(edges: DataFrame, steps_per_pass: int = 3, max_passes: int = 10) -> DataFrame:
+def label_communities(edges: DataFrame, steps_per_pass: int = 4, max_passes: int = 10) -> DataFrame:
     """For undirected edges ``(src, dst, weight)``: each ``node`` with the ``label`` of its densely linked group.
 
     Label propagation (Raghavan et al., 2007): every node keeps taking the label with the most weight among its
-    neighbours, the least on a tie. A node votes for its own label as strongly as its closest neighbour does, which
-    stops pairs from swapping labels forever. Ends once no label changes, or after ``max_passes``.
+    neighbours, its own or else the least on a tie. Steps allow moves to lesser and to greater labels in turn, which
+    stops neighbours from swapping labels forever. Ends once every node is content, or after ``max_passes``.
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.inline(both_ways), "weight")
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    loops = links.groupBy("src", F.col("src").alias("dst")).agg(F.max("weight").alias("weight"))
-    voters = Snapshot(links.unionByName(loops))
-    is_loop = F.col("src") == F.col("dst")
+    links = edges.select(F.inline(both_ways), "weight").unionByName(_weightless_loops(edges))
+    voters = Snapshot(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
-    def step(labels: DataFrame) -> DataFrame:
+    def step(labels: DataFrame, allowed: Callable[[Column, Column], Column]) -> DataFrame:
         votes = (
             lookup(voters.rows, labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"), "label")
-            .agg(F.sum("weight").alias("votes"), (~F.bool_or(is_loop)).alias("changed"))
+            .agg(F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
         )
-        winner = F.min(F.struct(-F.col("votes"), "label", "changed"))
-        return votes.groupBy("node").agg(winner["label"].alias("label"), winner["changed"].alias("changed"))
+        own = F.max(F.when(F.col("is_own"), F.col("label")))
+        best = F.min(F.struct(-F.col("votes"), ~F.col("is_own"), "label"))["label"]
+        return votes.groupBy("node").agg(allowed(own, best).alias("label"), (own != best).alias("restless"))
 
-    labels, stored = voters.rows.where(is_loop).select(F.col("src").alias("node"), F.col("src").alias("label")), None
+    labels, stored = _nodes(voters.rows).withColumn("label", F.col("node")), None
+    directions = cycle([F.least, F.greatest])
     for _ in range(max_passes):
         for _ in range(steps_per_pass):
-            labels = step(labels)
-        latest = Snapshot(labels, changes=F.count_if("changed"))
+            labels = step(labels, next(directions))
+        latest = Snapshot(labels, restless=F.count_if("restless"))
         if stored:
             stored.release()
         stored, labels = latest, latest.rows
-        if not latest.metrics["changes"]:
+        if not latest.metrics["restless"]:
             break
     voters.release()
     return labels.select("node", "label")
 
 
+def _weightless_loops(edges: DataFrame) -> DataFrame:
+    """An edge from each node to itself. It passes nothing on, but keeps the node and its own value in every step."""
+    return _nodes(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

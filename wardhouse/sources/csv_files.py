@@ -13,13 +13,12 @@ SOURCE_PATH = "source_path"
 
 # A quote inside a quoted field is doubled, and a backslash is ordinary text.
 QUOTING = {"quote": '"', "escape": '"'}
-# Options under which any text reads back as written, except that empty text becomes null.
+# Options under which padding, quotes and line breaks read back as written.
 LOSSLESS = {
     **QUOTING,
     "header": "true",
     "multiLine": "true",
     "lineSep": "\n",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -48,8 +47,8 @@ def _scan(reader: DataFrameReader | DataStreamReader, dataset: Dataset, location
 
 
 def write_export(rows: DataFrame, location: str) -> None:
-    """Replace a folder's contents with the rows as CSV files, each with a header."""
-    rows.write.options(maxRecordsPerFile=EXPORT_ROWS_PER_FILE, **LOSSLESS).csv(location, mode="overwrite")
+    """Overwrite a folder with the rows as header CSV files. Null and empty text are both an empty field."""
+    rows.write.options(maxRecordsPerFile=EXPORT_ROWS_PER_FILE, emptyValue="", **LOSSLESS).csv(location, "overwrite")
 
 
 def read_export(spark: SparkSession, dataset: Dataset, location: str) -> DataFrame:

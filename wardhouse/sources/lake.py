@@ -21,7 +21,8 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE, CURRENT = "quarantine", "current"
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-_FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS}, "json": _MICROSECONDS}
+# CSV needs a mark for null: in a table of one column it would otherwise be a blank line, which readers skip.
+_FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS, "nullValue": r"\N"}, "json": _MICROSECONDS}
 
 
 @dataclass(frozen=True)

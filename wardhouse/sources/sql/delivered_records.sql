@@ -40,7 +40,7 @@ scanned_treatments AS (
         f[1] AS treatment_id, f[2] AS encounter_id, f[3] AS procedure_name,
         CASE WHEN regexp_full_match(f[4], '\d{4}-\d\d-\d\d') AND f[4] >= '0001'
             THEN try_cast(f[4] AS DATE) END AS procedure_date,
-        CASE WHEN regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN')
+        CASE WHEN regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
             THEN try_cast(f[5] AS DOUBLE) END AS cost,
         f[6] AS status, lineage
     FROM delivered_fields

@@ -54,6 +54,10 @@ def count_arrivals(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     return counts.writeStream.outputMode("complete").foreachBatch(store)
 
 
+def hourly_arrivals(lake: Lake) -> DataFrame:
+    return lake.read(GOLD, HOURLY_ARRIVALS)
+
+
 def enrich(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     """Append each message once, with its patient's details from the lake's patient dimension."""
     enriched = BatchLog(lake, GOLD, ENRICHED)
@@ -67,6 +71,10 @@ def enrich(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     return messages.select("update_id", "encounter_id", "patient_id", "status").writeStream.foreachBatch(store)
 
 
+def enriched_messages(lake: Lake) -> DataFrame:
+    return BatchLog(lake, GOLD, ENRICHED).read()
+
+
 def watch_overdue(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     """Keep a table of the encounters that were or still are open too long, by the feed's own clock.
 
@@ -94,6 +102,10 @@ def watch_overdue(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     return messages.select(ENCOUNTERS.key, "status", *VERSION).writeStream.foreachBatch(store)
 
 
+def overdue_alerts(lake: Lake) -> DataFrame:
+    return lake.read(GOLD, OVERDUE)
+
+
 def _is_overdue(end: Column) -> Column:
     return utc.micros_between("opened_at", end) > OVERDUE_AFTER_SECONDS * utc.MICROS
 
@@ -105,7 +117,7 @@ def stream_hourly_arrivals(
     """Keep the distinct encounters and emergencies per unit and hour of their own time, however late they are told."""
     lake = Lake.at(spark, output)
     replay(lake, data_dir, count_arrivals, [ENCOUNTERS], waves)
-    return lake.read(GOLD, HOURLY_ARRIVALS)
+    return hourly_arrivals(lake)
 
 
 @job
@@ -116,7 +128,7 @@ def stream_enrich_encounters(
     lake = Lake.at(spark, output)
     dim_patient(spark, data_dir, output=lake.root)
     replay(lake, data_dir, enrich, [ENCOUNTERS], waves)
-    return BatchLog(lake, GOLD, ENRICHED).read()
+    return enriched_messages(lake)
 
 
 @job
@@ -126,4 +138,4 @@ def stream_overdue_encounters(
     """Alert on encounters in progress for more than 48 hours; a late closing message corrects or withdraws an alert."""
     lake = Lake.at(spark, output)
     replay(lake, data_dir, watch_overdue, [ENCOUNTERS], waves)
-    return lake.read(GOLD, OVERDUE)
+    return overdue_alerts(lake)

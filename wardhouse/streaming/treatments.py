@@ -78,6 +78,10 @@ def refresh_kpis(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     )
 
 
+def live_kpis(lake: Lake) -> DataFrame:
+    return lake.read(GOLD, LIVE_KPIS)
+
+
 @job
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, output: str | None = None, waves: int = 2
@@ -95,4 +99,4 @@ def stream_treatment_kpis(
     """Keep cost, cancellation rate and lost revenue per procedure live while treatments change status and price."""
     lake = Lake.at(spark, output)
     replay(lake, data_dir, refresh_kpis, [TREATMENTS], waves)
-    return lake.read(GOLD, LIVE_KPIS)
+    return live_kpis(lake)
