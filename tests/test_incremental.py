@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, data_files, encounter, message, patient, rows_of, run_sql, treatment, write_tables
 from wardhouse.catalog import specification
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS
-from wardhouse.incremental.facts import TreatmentFact
-from wardhouse.incremental.keyed_table import KeyedTable
+from wardhouse.incremental import facts
 from wardhouse.incremental.late_parents import late_parent_recovery
 from wardhouse.incremental.merges import EncounterMerge, PatientMerge, merge_patient_updates
+from wardhouse.incremental.tables import PartitionedTable
 from wardhouse.layers.records import Records
 from wardhouse.operators.frames import literal_frame
 from wardhouse.sources.extracts import arrival_batches, feed_schema, read_feed
 from wardhouse.sources.lake import Lake
 
+ALWAYS, NEVER = 0.0, float("inf")
+
 
 @pytest.fixture
 def lake(spark, tmp_path):
@@ -29,16 +31,15 @@ def die(*_, **__):
     raise OSError("storage went away")
 
 
-def test_patient_batches_may_come_in_any_order_and_twice(spark, awkward_dir, lake):
-    merge = PatientMerge(lake, buckets=3)
-    merge.start_from(Records.open(spark, awkward_dir))
-    batches = arrival_batches(read_feed(spark, awkward_dir, PATIENTS), 3)
-    for messages in reversed(batches):
-        merge.apply(messages)
-    stored = data_files(lake.root)
-    PatientMerge(lake, buckets=3).apply(batches[1])
-    assert data_files(lake.root) == stored
-    assert_same(merge.read(), run_sql(specification(merge_patient_updates), awkward_dir))
+@pytest.mark.parametrize("compact_at", [ALWAYS, NEVER])
+def test_patient_batches_may_come_in_any_order_and_twice(spark, awkward_dir, lake, compact_at):
+    PatientMerge(lake).start_from(Records.open(spark, awkward_dir))
+    from_extract = data_files(lake.path("silver", "patients"))
+    first, second, third = arrival_batches(read_feed(spark, awkward_dir, PATIENTS), 3)
+    for messages in (third, second, first, second):
+        PatientMerge(lake, compact_at).apply(messages)
+    assert_same(PatientMerge(lake).read(), run_sql(specification(merge_patient_updates), awkward_dir))
+    assert (data_files(lake.path("silver", "patients")) == from_extract) == (compact_at == NEVER)
 
 
 @pytest.fixture
@@ -57,27 +58,30 @@ def test_corrected_encounter_moves_and_other_months_stay_untouched(spark, lake,
     march = data_files(lake.path("current", "encounters/month=2025-03-01"))
     bad = message(3, 0, encounter("E3", status="closed"))
     moves = [message(1, 0, encounter("E1", 1, "2025-02-01 00:00:00")), message(2, 0, encounter("E2", 1, "soon"))]
+    stored = []
     for _ in range(2):
         three_months.apply(batch(spark, ENCOUNTERS, *moves, bad, bad, message(4, 0, encounter())), batch_id=0)
         assert months(three_months) == [("E1", 2), ("E2", None), ("E3", 3)]
         rejected = three_months.quarantine.read().select("update_id", "reason")
         assert rows_of(rejected) == [(3, "invalid_status"), (4, "null_key")]
-    assert march and march <= data_files(lake.root)
+        stored.append(data_files(lake.path("current", "encounters")))
+    assert march and march < stored[0] == stored[1]
 
 
 def test_move_that_stops_halfway_is_completed_by_the_same_batch(spark, three_months, monkeypatch):
     move = batch(spark, ENCOUNTERS, message(1, 0, encounter("E1", 1, "2025-02-01 00:00:00")))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_no_rows", die)
+        patch.setattr(PartitionedTable, "_empty_partition", die)
         three_months.apply(move, batch_id=0)
     three_months.apply(move, batch_id=0)
     assert months(three_months) == [("E1", 2), ("E2", 2), ("E3", 3)]
 
 
-def test_fact_follows_changed_late_and_lost_encounters_across_a_stop(spark, tmp_path, lake, monkeypatch):
+@pytest.mark.parametrize("compact_at", [ALWAYS, NEVER])
+def test_fact_follows_changed_late_and_lost_encounters_across_a_stop(spark, tmp_path, lake, monkeypatch, compact_at):
     treatments = [treatment("T1", "E1"), treatment("T2", "E1"), treatment("T3", "E2"), treatment("T4", "E1")]
     data_dir = write_tables(tmp_path / "data", encounters=[encounter("E1", 1)], treatments=treatments)
-    fact = TreatmentFact(lake, buckets=2)
+    fact = facts.TreatmentFact(lake, compact_at)
     fact.start_from(Records.open(spark, data_dir))
     assert [row[0] for row in rows_of(fact.held())] == ["T3"]
 
@@ -86,7 +90,7 @@ def test_fact_follows_changed_late_and_lost_encounters_across_a_stop(spark, tmp_
         batch(spark, TREATMENTS, message(1, 0, treatment("T4", "E9"))),
     )
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "replace", die)
+        patch.setattr(facts, "Snapshot", die)
         fact.apply(*batches)
     fact.apply(*batches)
     assert rows_of(fact.read().select("treatment_id", "patient_id")) == [("T1", 7), ("T2", 7), ("T3", 8)]

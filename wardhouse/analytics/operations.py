@@ -14,7 +14,7 @@ from wardhouse.operators.dedup import top_per_key
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ranks import rank_by_count
 from wardhouse.sources.lake import GOLD, Lake
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import Snapshot, materialize
 
 # A HyperLogLog sketch of 2**14 buckets takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -32,7 +32,8 @@ def encounter_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     """Encounters per type, and each type's share of them all."""
     encounters = Records.open(spark, data_dir).encounters("encounter_type")
     counts = encounters.groupBy("encounter_type").agg(F.count("*").alias("total_encounters"))
-    return counts.withColumn("share", F.col("total_encounters") / counts.agg(F.sum("total_encounters")).scalar())
+    stored = Snapshot(counts, total=F.sum("total_encounters"))
+    return stored.rows.withColumn("share", F.col("total_encounters") / F.lit(stored.metrics["total"]))
 
 
 @job

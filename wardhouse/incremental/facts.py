@@ -2,90 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wardhouse.catalog import job
-from wardhouse.concurrency import together
 from wardhouse.datasets import ENCOUNTERS, TREATMENTS
-from wardhouse.incremental.keyed_table import BUCKETS, KeyedTable, Partitioning, versioned
+from wardhouse.incremental.tables import COMPACT_AT, OverlaidTable, versioned
 from wardhouse.layers import gold
 from wardhouse.layers.records import Records
-from wardhouse.operators.joins import flag_matches, lookup, relevant_to
-from wardhouse.sources.extracts import arrival_batches, read_feed
-from wardhouse.sources.lake import CURRENT, GOLD, Lake
+from wardhouse.operators.joins import flag_matches
+from wardhouse.sources.extracts import VERSION, arrival_batches, read_feed
+from wardhouse.sources.lake import CURRENT, Lake
 from wardhouse.sources.scratch import Snapshot
 
 _ENCOUNTER_COLUMNS = (ENCOUNTERS.key, *gold.FROM_ENCOUNTER)
 
 
 class TreatmentFact:
-    """The stored fact, with the current treatments and encounters from which its changed rows are rebuilt.
+    """The stored fact, and the encounter columns from which its changed rows are rebuilt.
 
-    A treatment whose encounter is unknown stays among the current treatments only, and enters the fact with the
-    batch that brings the encounter.
+    A treatment whose encounter is unknown is stored too, but held back from readers until a batch brings the
+    encounter.
     """
 
-    def __init__(self, lake: Lake, buckets: int = BUCKETS):
-        def table(layer: str, name: str, schema: StructType) -> KeyedTable:
-            key = schema.names[0]
-            return KeyedTable(lake, layer, name, schema, key, Partitioning.by_hash(key, buckets))
-
-        types = {**ENCOUNTERS.types, **TREATMENTS.types, "is_billable": BooleanType()}
-        encounter_schema, fact_schema = (
-            StructType([StructField(column, types[column]) for column in columns])
-            for columns in (_ENCOUNTER_COLUMNS, (*gold.TREATMENT_FACT, "is_billable"))
-        )
-        self.spark = lake.spark
-        self.encounters = table(CURRENT, "encounter_attributes", versioned(encounter_schema))
-        self.treatments = table(CURRENT, TREATMENTS.name, versioned(TREATMENTS.schema))
-        self.fact = table(GOLD, "fact_treatments", fact_schema)
+    def __init__(self, lake: Lake, compact_at: float = COMPACT_AT):
+        types = {**ENCOUNTERS.types, **TREATMENTS.types, "has_encounter": BooleanType()}
+
+        def table(name: str, columns: Sequence[str]) -> OverlaidTable:
+            schema = versioned(StructType([StructField(column, types[column]) for column in columns]))
+            return OverlaidTable(lake, CURRENT, name, schema, columns[0], compact_at)
+
+        self.encounters = table("encounter_attributes", _ENCOUNTER_COLUMNS)
+        self.treatments = table("fact_treatments", [*gold.TREATMENT_FACT, "has_encounter"])
 
     def start_from(self, records: Records) -> None:
-        together(
-            self.spark,
-            lambda: self.encounters.create(records.unique(ENCOUNTERS, *_ENCOUNTER_COLUMNS)),
-            lambda: self.treatments.create(records.unique(TREATMENTS)),
-        )
-        self.fact.create(gold.treatment_fact(lookup(self.treatments.read(), self._attributes(), ENCOUNTERS.key)))
+        self.encounters.create(records.unique(ENCOUNTERS, *_ENCOUNTER_COLUMNS))
+        self.treatments.create(_with_encounter(records.unique(TREATMENTS), self.encounters.read()))
 
     def apply(self, encounter_messages: DataFrame, treatment_messages: DataFrame) -> None:
-        """Upsert both batches, then rebuild the fact rows of every treatment that either one concerns.
+        """Upsert the encounters, then rebuild the treatments that have a message or whose encounter has one.
 
-        Those rows follow from the batches alone, not from what the upserts changed, so a batch that is applied again
-        after a stop still reaches the fact.
+        Which those are follows from the batches alone, not from what the first upsert changed, so a batch that is
+        applied again after a stop still reaches the fact.
         """
-        together(
-            self.spark,
-            lambda: self.encounters.upsert(encounter_messages),
-            lambda: self.treatments.upsert(treatment_messages),
-        )
-        treatments = self.treatments.read()
-        by_own_id = relevant_to(treatments, treatment_messages, TREATMENTS.key)
-        concerned = Snapshot(by_own_id.union(relevant_to(treatments, encounter_messages, ENCOUNTERS.key)).distinct())
-        encounters = relevant_to(self._attributes(), concerned.rows, ENCOUNTERS.key)
-        rebuilt = flag_matches(concerned.rows, encounters, ENCOUNTERS.key, "has_encounter")
-        self.fact.replace(gold.treatment_fact(rebuilt, "has_encounter"), keep=F.col("has_encounter"))
+        self.encounters.upsert(encounter_messages)
+        columns = [*TREATMENTS.columns, *VERSION]
+        refreshed = self.treatments.read_for(encounter_messages, ENCOUNTERS.key)
+        concerned = Snapshot(treatment_messages.select(columns).union(refreshed.select(columns)))
+        encounters = self.encounters.read_for(concerned.rows, ENCOUNTERS.key)
+        self.treatments.upsert(_with_encounter(concerned.rows, encounters))
         concerned.release()
 
     def read(self) -> DataFrame:
-        return self.fact.read()
+        return gold.treatment_fact(self.treatments.read().where("has_encounter"))
 
     def held(self) -> DataFrame:
         """The treatments that are waiting for their encounter."""
-        return lookup(self.treatments.read(), self._attributes(), ENCOUNTERS.key, "anti").select(TREATMENTS.columns)
+        return self.treatments.read().where(~F.col("has_encounter")).select(TREATMENTS.columns)
+
 
-    def _attributes(self) -> DataFrame:
-        return self.encounters.read().select(*_ENCOUNTER_COLUMNS)
+def _with_encounter(treatments: DataFrame, encounters: DataFrame) -> DataFrame:
+    return flag_matches(treatments, encounters.select(*_ENCOUNTER_COLUMNS), ENCOUNTERS.key, "has_encounter")
 
 
 @job
 def incremental_fact_treatments(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the treatment fact from the extracts, then bring it up to date from both feeds in batches by arrival."""
-    fact = TreatmentFact(Lake.at(spark, output), buckets)
+    fact = TreatmentFact(Lake.at(spark, output))
     fact.start_from(Records.open(spark, data_dir))
     feeds = [arrival_batches(read_feed(spark, data_dir, dataset), batches) for dataset in (ENCOUNTERS, TREATMENTS)]
     for encounter_messages, treatment_messages in zip(*feeds):

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.catalog import job
+from wardhouse.concurrency import together
 from wardhouse.datasets import ENCOUNTERS, PATIENTS
 from wardhouse.functions import utc
-from wardhouse.incremental.keyed_table import BUCKETS, KeyedTable, Partitioning, versioned
+from wardhouse.incremental.tables import COMPACT_AT, OverlaidTable, PartitionedTable, versioned
 from wardhouse.layers.bronze import conform
 from wardhouse.layers.gates import first_broken_rule
 from wardhouse.layers.records import Records, with_defaults
@@ -18,11 +19,10 @@ from wardhouse.sources.lake import CURRENT, QUARANTINE, SILVER, Lake
 
 
 class PatientMerge:
-    """Silver patients, kept current from the patient feed. ``buckets`` is fixed once the table exists."""
+    """Silver patients, kept current from the patient feed."""
 
-    def __init__(self, lake: Lake, buckets: int = BUCKETS):
-        partitioning = Partitioning.by_hash(PATIENTS.key, buckets)
-        self.table = KeyedTable(lake, SILVER, PATIENTS.name, versioned(PATIENTS.schema), PATIENTS.key, partitioning)
+    def __init__(self, lake: Lake, compact_at: float = COMPACT_AT):
+        self.table = OverlaidTable(lake, SILVER, PATIENTS.name, versioned(PATIENTS.schema), PATIENTS.key, compact_at)
 
     def start_from(self, records: Records) -> None:
         self.table.create(records.patients())
@@ -39,8 +39,8 @@ class EncounterMerge:
 
     def __init__(self, lake: Lake):
         self.month_start = utc.month_of("encounter_timestamp")
-        by_month = Partitioning("month", F.coalesce(self.month_start.cast("string"), F.lit("unknown")))
-        self.table = KeyedTable(lake, CURRENT, ENCOUNTERS.name, versioned(ENCOUNTERS.schema), ENCOUNTERS.key, by_month)
+        schema, folder = versioned(ENCOUNTERS.schema), F.coalesce(self.month_start.cast("string"), F.lit("unknown"))
+        self.table = PartitionedTable(lake, CURRENT, ENCOUNTERS.name, schema, ENCOUNTERS.key, "month", folder)
         self.quarantine = BatchLog(lake, QUARANTINE, "encounter_updates")
 
     def start_from(self, records: Records) -> None:
@@ -49,8 +49,11 @@ class EncounterMerge:
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Quarantine the messages that break a gate and upsert the others, moving a row if its month changes."""
         judged = messages.withColumn("reason", first_broken_rule(ENCOUNTERS))
-        self.quarantine.write(judged.dropna(subset="reason").distinct(), batch_id)
-        self.table.upsert(conform(judged.where(F.col("reason").isNull()), ENCOUNTERS))
+        together(
+            messages.sparkSession,
+            lambda: self.quarantine.write(judged.dropna(subset="reason").distinct(), batch_id),
+            lambda: self.table.upsert(conform(judged.where(F.col("reason").isNull()), ENCOUNTERS)),
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -60,10 +63,10 @@ class EncounterMerge:
 
 @job
 def merge_patient_updates(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store Silver patients from the extract, then upsert the feed into them in batches by arrival."""
-    merge = PatientMerge(Lake.at(spark, output), buckets)
+    merge = PatientMerge(Lake.at(spark, output))
     merge.start_from(Records.open(spark, data_dir))
     for messages in arrival_batches(read_feed(spark, data_dir, PATIENTS), batches):
         merge.apply(messages)

@@ -44,9 +44,9 @@ def date_dimension(values: DataFrame) -> DataFrame:
     return members.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 
 
-def treatment_fact(treatments: DataFrame, *extra: str) -> DataFrame:
-    """Fact rows for treatments that already carry their encounter's columns, followed by any ``extra`` columns."""
-    return treatments.select(*TREATMENT_FACT, is_billable().alias("is_billable"), *extra)
+def treatment_fact(treatments: DataFrame) -> DataFrame:
+    """Fact rows for treatments that already carry their encounter's columns."""
+    return treatments.select(*TREATMENT_FACT, is_billable().alias("is_billable"))
 
 
 STAR_SCHEMA = {
@@ -104,9 +104,8 @@ def dim_date(spark: SparkSession, data_dir: str, *, output: str | None = None) -
 def dim_date_by_day(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a date dimension with a row per day on which an encounter or a procedure falls, to serve both facts."""
     records = Records.open(spark, data_dir)
-    # Both sides ask for the same encounter columns, so Spark deduplicates the encounters once.
     visits = records.encounters("encounter_timestamp").select(utc.date_of("encounter_timestamp"))
-    procedures = records.treatments("procedure_date", encounter=["encounter_timestamp"]).select("procedure_date")
+    procedures = records.treatments("procedure_date")
     return Lake.at(spark, output).write(GOLD, "dim_date_by_day", date_dimension(visits.union(procedures)))
 
 

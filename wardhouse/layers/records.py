@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.dedup import least_per_key
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import lookup, relevant_to
 from wardhouse.sources.extracts import read_extract
 from wardhouse.sources.lake import SILVER, Lake
 
@@ -83,10 +83,17 @@ class Records:
         rows = self.unique(TREATMENTS, *columns, "encounter_id")
         if self.is_clean and not encounter and not patient:
             return rows.select(*columns)
-        parents = self.encounters("encounter_id", *encounter, patient=patient)
+        parents = self._with_treated_encounters_only().encounters("encounter_id", *encounter, patient=patient)
         parents = parents.withColumnRenamed("status", "encounter_status")
         return lookup(rows, parents, "encounter_id").select(*columns, *parents.columns[1:])
 
+    def _with_treated_encounters_only(self) -> Records:
+        """Most encounters have no treatment, and need not be cleaned for a question about treatments."""
+        if self.is_clean:
+            return self
+        treated = relevant_to(self.source(ENCOUNTERS), self.source(TREATMENTS), ENCOUNTERS.key)
+        return Records(lambda dataset: treated if dataset is ENCOUNTERS else self.source(dataset))
+
     def of_known_patients(self, rows: DataFrame, *patient: str) -> DataFrame:
         """Keep those rows derived from encounters whose ``patient_id`` exists, and add the ``patient`` columns."""
         if self.is_clean and not patient:

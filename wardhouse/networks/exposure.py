@@ -10,7 +10,7 @@ from wardhouse.functions import utc
 from wardhouse.functions.clinical import took_place
 from wardhouse.layers.records import Records
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import flag_matches, lookup
+from wardhouse.operators.joins import lookup
 from wardhouse.sources.scratch import Snapshot
 
 _SESSION = ["doctor_id", "day"]
@@ -19,19 +19,20 @@ _SESSION = ["doctor_id", "day"]
 def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     """Each reached patient's fewest steps from a session with a case, and the first day at that distance.
 
-    ``attendances`` has ``patient_id``, ``doctor_id``, ``day`` and ``is_case``. The search is breadth first, and each
-    pass carries on with only the attendances not reached so far. Every step moves at least a day forward, so it ends.
+    ``attendances`` has ``patient_id``, ``doctor_id``, ``day`` and ``exposed``, which marks the cases. The search is
+    breadth first. Each pass drops the sessions that it has reached and those to which no remaining session leads, so
+    the long tail of a chain is followed through a table that keeps shrinking.
     """
     everyone = Snapshot(attendances)
-    pending, sessions, reached = everyone.rows, everyone.rows.where("is_case"), []
+    pending, arrivals, reached = everyone.rows.drop("exposed"), everyone.rows, []
     while True:
-        marked = flag_matches(pending.select("patient_id", *_SESSION), sessions.select(_SESSION).distinct(), _SESSION, "hit")
-        level = Snapshot(marked, hits=F.count_if("hit"))
-        frontier, pending = level.rows.where("hit"), level.rows.where(~F.col("hit"))
-        reached.append(frontier.withColumn("distance", F.lit(len(reached))))
-        if not level.metrics["hits"]:
+        sessions = arrivals.groupBy(_SESSION).agg(F.bool_or("exposed").alias("exposed"))
+        level = Snapshot(lookup(pending, sessions, _SESSION), exposed=F.count_if("exposed"))
+        reached.append(level.rows.where("exposed").withColumn("distance", F.lit(len(reached))))
+        if not level.metrics["exposed"]:
             break
-        sessions = _following(pending, frontier, contagious_days)
+        pending = level.rows.where("NOT exposed").drop("exposed")
+        arrivals = _following(pending, level.rows, contagious_days)
     everyone.release()
     nearest = F.min(F.struct("distance", "day"))
     return (
@@ -41,17 +42,17 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     )
 
 
-def _following(attendances: DataFrame, exposures: DataFrame, days: int) -> DataFrame:
-    """The attendances that come 1 to ``days`` days after an exposure of the same patient.
+def _following(attendances: DataFrame, origins: DataFrame, days: int) -> DataFrame:
+    """The attendances that come 1 to ``days`` days after an origin of the same patient, with its ``exposed``.
 
-    With the calendar cut into slots of that length, only two exposures can matter to an attendance: the first in its
-    own slot and the last in the slot before. So exposures are never paired with attendances.
+    With the calendar cut into slots of that length, only two origins of each kind can matter to an attendance: the
+    first in its own slot and the last in the slot before. So a patient's attendances are never paired up.
     """
     slot = F.floor(F.unix_date("day") / days)
     is_ahead = F.col("ahead") == 1
     relevant = (
-        exposures.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy("patient_id", (slot + F.col("ahead")).alias("slot"))
+        origins.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("patient_id", (slot + F.col("ahead")).alias("slot"), "exposed")
         .agg(
             F.min(F.when(~is_ahead, F.col("day"))).alias("first_in_slot"),
             F.max(F.when(is_ahead, F.col("day"))).alias("last_before_slot"),
@@ -71,6 +72,6 @@ def exposure_chains(
         .encounters()
         .where(took_place() & F.col("doctor_id").isNotNull())
         .groupBy("patient_id", "doctor_id", utc.date_of("encounter_timestamp").alias("day"))
-        .agg(F.bool_or(F.col("diagnosis") == diagnosis).alias("is_case"))
+        .agg(F.bool_or(F.col("diagnosis").eqNullSafe(diagnosis)).alias("exposed"))
     )
     return trace(attendances, contagious_days)

@@ -7,7 +7,7 @@ that write. Neighbours are only ever aggregated, never gathered in a list, so hu
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wardhouse.operators.joins import lookup
 from wardhouse.sources.scratch import Snapshot
 
+_EXTRAPOLATED_PASSES = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(src, dst)``: every ``node`` but the least of its component, with that least node as ``root``.
@@ -62,27 +64,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     moves = lookup(edges, outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("weight"))
     transitions = Snapshot(moves.unionByName(_weightless_loops(edges)))
+    is_loop, change = F.col("src") == F.col("dst"), F.col("change")
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        flows = lookup(transitions.rows, scores.select(F.col("node").alias("src"), "score"), "src")
+        flows = lookup(transitions.rows, scores.select(F.col("node").alias("src"), "score", "change"), "src")
+        score = jump + damping * F.sum(F.col("weight") * F.col("score"))
         return flows.groupBy(F.col("dst").alias("node")).agg(
-            (jump + damping * F.sum(F.col("weight") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("before"),
+            score.alias("score"),
+            (score - F.max(F.when(is_loop, F.col("score")))).alias("change"),
+            F.max(F.when(is_loop, change)).alias("change_before"),
         )
 
-    scores = transitions.rows.select(F.col("dst").alias("node"), F.lit(1.0).alias("score")).distinct()
+    scores = _nodes(transitions.rows).withColumns({"score": F.lit(1.0), "change": F.lit(0.0)})
     jump, stored = 1 - damping, None
-    while True:
+    for passes in count(1):
         for _ in range(steps_per_pass):
             scores = step(scores, jump)
-        surplus = F.col("before") - F.col("score") + jump
-        latest = Snapshot(scores, low=F.min(surplus), high=F.max(surplus), mean=F.avg(surplus), mass=F.sum("before"))
+        surplus, before = jump - change, F.col("score") - change
+        latest = Snapshot(
+            scores,
+            low=F.min(surplus),
+            high=F.max(surplus),
+            mean=F.avg(surplus),
+            mass=F.sum(before),
+            decay=F.regr_slope("change", "change_before"),
+        )
         if stored:
             stored.release()
         stored, scores, seen = latest, latest.rows, latest.metrics
         if seen["mass"] is None or seen["high"] <= seen["low"] * (1 + tolerance):
             transitions.release()
-            return scores.select("node", (F.col("before") / seen["mass"]).alias("score"))
+            return scores.select("node", (before / F.lit(seen["mass"])).alias("score"))
+        # Changes shrink by a steady factor, so the rest of that geometric series can be added at once. Only early
+        # passes do so, since plain steps are certain to converge.
+        if passes <= _EXTRAPOLATED_PASSES and 0 < (seen["decay"] or 0) < 1:
+            remaining = min(seen["decay"], damping) / (1 - min(seen["decay"], damping))
+            scores = scores.withColumn("score", F.col("score") + (seen["mean"] - surplus) * remaining)
         jump = seen["mean"]
 
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, path = resolve(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     system, path = resolve(spark, uri)
     system.mkdirs(path)
