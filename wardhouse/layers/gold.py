@@ -11,6 +11,7 @@ from wardhouse.functions import utc
 from wardhouse.functions.clinical import is_billable
 from wardhouse.layers import kpis
 from wardhouse.layers.records import Records
+from wardhouse.operators.frames import literal_frame
 from wardhouse.sources.lake import GOLD, Lake
 
 # The columns of the published tables, in order. The patient dimension leaves out contact details.
@@ -68,6 +69,12 @@ def publish(lake: Lake, silver: Tables) -> Tables:
     return {**star, **lake.write_all(GOLD, kpis.from_facts(star["fact_encounters"], star["fact_treatments"]))}
 
 
+def read_stored(lake: Lake) -> Tables:
+    """The stored star schema, in whatever format the lake has."""
+    no_records = Records(lambda dataset: literal_frame(lake.spark, [], dataset.schema), is_clean=True)
+    return {table: lake.read(GOLD, table, build(no_records).schema) for table, build in STAR_SCHEMA.items()}
+
+
 def per_dataset(gold: Tables) -> Tables:
     return {dataset: gold[table] for dataset, table in TABLE_OF_DATASET.items()}
 

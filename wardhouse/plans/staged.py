@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.catalog import job
 from wardhouse.concurrency import side_by_side
 from wardhouse.config import Environment
+from wardhouse.datasets import Tables
 from wardhouse.layers import bronze, gates, gold, silver
 from wardhouse.layers.bronze import Batch
 from wardhouse.layers.gates import GateError
@@ -60,7 +61,7 @@ class StagedRun:
     def validate(self) -> None:
         """Apply the key, status and cost gates to the extracted records, then store them as Bronze."""
         receipt = self._require("extract")
-        extracted = bronze.read_stored(self.lake, EXTRACTED)
+        extracted = self._stored(EXTRACTED)
         gates.inspect(extracted).enforce()
         with replacing(self.lake, BRONZE, receipt):
             self.lake.write_all(BRONZE, extracted)
@@ -68,14 +69,14 @@ class StagedRun:
     def silver(self) -> None:
         """Check the foreign keys of stored Bronze, then store Silver."""
         receipt = self._require("validate")
-        checked = silver.from_bronze(bronze.read_stored(self.lake))
+        checked = silver.from_bronze(self._stored(BRONZE))
         with replacing(self.lake, SILVER, receipt):
             self.lake.write_all(SILVER, checked)
 
     def gold(self) -> None:
         """Store the dimensions, facts and KPIs for stored Silver."""
         with replacing(self.lake, GOLD, self._require("silver")):
-            gold.publish(self.lake, silver.read_stored(self.lake))
+            gold.publish(self.lake, self._stored(SILVER))
 
     def run_stage(self, stage: str) -> None:
         {"extract": self.extract, "validate": self.validate, "silver": self.silver, "gold": self.gold}[stage]()
@@ -98,9 +99,12 @@ class StagedRun:
 
     def row_count(self, stage: str) -> int:
         """The records of the three datasets as a finished stage stored them."""
-        layer = STAGES[stage]
-        tables = gold.TABLE_OF_DATASET.values() if layer == GOLD else gold.TABLE_OF_DATASET.keys()
-        return union_all(self.lake.read(layer, table, "unused string").select() for table in tables).count()
+        return union_all(rows.select() for rows in self._stored(STAGES[stage]).values()).count()
+
+    def _stored(self, layer: str) -> Tables:
+        if layer == GOLD:
+            return gold.per_dataset(gold.read_stored(self.lake))
+        return silver.read_stored(self.lake) if layer == SILVER else bronze.read_stored(self.lake, layer)
 
     def _require(self, stage: str) -> Receipt:
         if not self.is_done(stage):

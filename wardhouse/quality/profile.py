@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from wardhouse.catalog import job
-from wardhouse.concurrency import side_by_side
-from wardhouse.datasets import ENCOUNTERS, PATIENTS, Dataset
+from wardhouse.datasets import ENCOUNTERS, PATIENTS
 from wardhouse.functions.text import is_blank
 from wardhouse.operators.frames import union_all
 from wardhouse.sources.extracts import read_extract, read_extracts
@@ -45,22 +44,22 @@ def profile(rows: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values that make up more than ``share`` of a column's non-null values, with their counts.
 
-    A first pass keeps Misra-Gries counters, which yields at most ``1 / share`` candidates per column and misses no
-    such value. A second pass counts only the candidates, with all other values as one group.
+    A first pass keeps ``2 / share`` Misra-Gries counters per column, which miss no such value. A second pass counts
+    only these candidates, which are few enough to broadcast, with all other values as one group.
     """
     text = rows.select([F.col(column).cast("string") for column in columns])
-    candidates = text.freqItems(list(columns), share).first()
-    value = F.col("value")
-    if_candidate = F.coalesce(
-        *[
-            F.when((F.col("column_name") == column) & value.isin(values), value)
-            for column, values in zip(columns, candidates)
-        ]
+    candidates = (
+        text.freqItems(list(columns), share / 2)
+        .toDF(*columns)
+        .unpivot([], list(columns), "column_name", "values")
+        .select("column_name", F.explode("values").alias("value"))
+        .withColumn("frequent_value", F.col("value"))
     )
     return (
         text.unpivot([], list(columns), "column_name", "value")
         .dropna(subset="value")
-        .groupBy("column_name", if_candidate.alias("frequent_value"))
+        .join(F.broadcast(candidates), ["column_name", "value"], "left")
+        .groupBy("column_name", "frequent_value")
         .agg(F.count("*").alias("approx_count"))
         .withColumn("filled", F.sum("approx_count").over(Window.partitionBy("column_name")))
         .where(F.col("frequent_value").isNotNull() & (F.col("approx_count") > share * F.col("filled")))
@@ -80,9 +79,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_frequent_values(spark: SparkSession, data_dir: str, *, share: float = 0.0015) -> DataFrame:
     """Placeholders and shared ids: values that fill a suspicious share of a column that should be varied."""
-
-    def suspects(dataset: Dataset) -> DataFrame:
-        found = frequent_values(read_extract(spark, data_dir, dataset), VARIED_COLUMNS[dataset], share)
-        return found.select(F.lit(dataset.name).alias("table_name"), "*")
-
-    return union_all(side_by_side(spark, suspects, VARIED_COLUMNS))
+    return union_all(
+        frequent_values(read_extract(spark, data_dir, dataset), columns, share).select(
+            F.lit(dataset.name).alias("table_name"), "*"
+        )
+        for dataset, columns in VARIED_COLUMNS.items()
+    )

@@ -32,6 +32,7 @@ from wardhouse.sources.extracts import read_extract
 SEED = 42
 AS_OF = date(2026, 1, 1)
 DEFAULT_SIZES = {PATIENTS.name: 1000, ENCOUNTERS.name: 5000, TREATMENTS.name: 2000}
+ROWS_PER_TASK = 5_000_000
 
 # The ranges and lists that values are drawn from, next to the standard categories.
 FIRST_PATIENT_ID = 1001
@@ -118,7 +119,9 @@ def all_tables(
 
 def _table(spark: SparkSession, count: int, **columns: Column) -> DataFrame:
     """Rows numbered from 1 in ``id``, turned into the given columns."""
-    return spark.range(1, count + 1).select(*[value.alias(name) for name, value in columns.items()])
+    tasks = count // ROWS_PER_TASK
+    numbers = spark.range(1, count + 1, numPartitions=tasks if tasks > spark.sparkContext.defaultParallelism else None)
+    return numbers.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def _text(*parts: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Dataset
+from wardhouse.session import apply_defaults
 from wardhouse.sources.extracts import arrival_batches, feed_name, feed_schema, read_feed
 from wardhouse.sources.lake import Lake
 
@@ -37,21 +38,21 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = N
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream copies as it starts, applied only where the session has none of its own.
 
-    State that no watermark ever evicts has to live on disk rather than on the executors' heaps.
+    State that no watermark ever evicts has to live on disk rather than on the executors' heaps. Every batch commits
+    every partition of it, so there is one per core.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    applied = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
