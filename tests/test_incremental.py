@@ -3,7 +3,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_files, encounter, message, patient, rows_of, run_sql, treatment, write_tables
+from tests.support import (
+    assert_same,
+    data_files,
+    encounter,
+    message,
+    patient,
+    rows_of,
+    run_sql,
+    treatment,
+    write_tables,
+)
 from wardhouse.catalog import specification
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS
 from wardhouse.incremental import facts

@@ -10,7 +10,7 @@ from tests.small_delivery import deliver
 from tests.support import assert_same, data_files, encounter, patient, physical_plan, rows_of, run_sql, write_tables
 from wardhouse.catalog import all_jobs, specification
 from wardhouse.concurrency import side_by_side
-from wardhouse.datasets import DATASETS, ENCOUNTERS, UNKNOWN
+from wardhouse.datasets import DATASETS, ENCOUNTERS, TREATMENTS, UNKNOWN
 from wardhouse.layers import gates, kpis, silver
 from wardhouse.layers.bronze import Batch
 from wardhouse.layers.records import Records
@@ -48,7 +48,12 @@ def test_asking_for_fewer_columns_picks_the_same_rows(spark, awkward_dir, datase
 
 def test_treatment_kpis_read_only_keys_of_the_other_tables(spark, awkward_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(kpis.kpi_treatment_costs(spark, awkward_dir)))
-    assert sorted(scan.count(",") + 1 for scan in scans) == [1, 2, 6]
+    assert sorted(re.sub(r"#\w+", "", scan) for scan in scans) == [
+        "encounter_id",
+        "encounter_id,patient_id",
+        "patient_id",
+        ",".join(TREATMENTS.columns),
+    ]
 
 
 def test_reports_give_the_same_on_stored_silver_as_on_the_extracts(spark, awkward_dir, tmp_path):

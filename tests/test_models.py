@@ -88,7 +88,8 @@ def test_forecast_beats_the_mean_of_the_last_four_same_weekdays(spark, sample_di
     start = date(2025, 12, 1)
     result = unit_demand_forecast(spark, sample_dir).fillna("none").collect()
     days = [start + timedelta(days=offset) for offset in range(28)]
-    assert sorted(row[:3] for row in result) == sorted({(*key[:2], d) for key in counts if key[2] < start for d in days})
+    seen_before = {key[:2] for key in counts if key[2] < start}
+    assert sorted(row[:3] for row in result) == sorted((*pair, day) for pair in seen_before for day in days)
     errors = np.zeros(2)
     for *pair, day, actual, forecast in result:
         assert actual == counts.get((*pair, day), 0) and 0 <= forecast < np.inf

@@ -88,7 +88,8 @@ def test_planted_care_teams_are_found_despite_a_patient_who_sees_everyone(spark,
 
 
 def test_exposure_needs_one_to_fourteen_days(spark, tmp_path):
-    visits = [(1, "A", 1), (2, "A", 1), (2, "B", 1), (3, "B", 1), (2, "C", 15), (4, "C", 15), (1, "D", 16), (5, "D", 16)]
+    visits = [(1, "A", 1), (2, "A", 1), (2, "B", 1), (3, "B", 1)]
+    visits += [(2, "C", 15), (4, "C", 15), (1, "D", 16), (5, "D", 16)]
     encounters = [
         encounter(f"E{n}", who, f"2025-01-{day:02} 09:00:00", doctor_id=doctor, diagnosis="Flu" if n else "COVID-19")
         for n, (who, doctor, day) in enumerate(visits)

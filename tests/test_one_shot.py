@@ -43,7 +43,8 @@ def test_silver_has_defaults_the_billable_flag_and_the_lineage_of_bronze(outcome
 
 def test_gold_has_the_star_and_the_kpis(outcome):
     gold = {name: rows_of(rows) for name, rows in outcome.layers["gold"].items()}
-    assert [len(gold[name]) for name in ("dim_patient", "dim_date", "fact_encounters", "fact_treatments")] == [3, 4, 4, 6]
+    sizes = {"dim_patient": 3, "dim_date": 4, "fact_encounters": 4, "fact_treatments": 6}
+    assert {name: len(gold[name]) for name in sizes} == sizes
     assert gold["dim_doctor"] == [("DR100",), ("DR101",), (None,)]
     assert gold["dim_hospital_unit"] == [("GENERAL",), ("ORTHOPEDICS",), (None,)]
     assert gold["dim_date"][2:] == [(datetime(2025, 2, 1), 2025, 2, 1), (None, None, None, None)]

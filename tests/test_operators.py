@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, physical_plan, rows_of, settings
-from wardhouse.operators import windows
+from wardhouse.operators import joins, windows
 from wardhouse.operators.as_of import as_of_join
 from wardhouse.operators.dedup import flag_surplus, latest_per_key, least_per_key
 from wardhouse.operators.frames import literal_frame
@@ -86,6 +86,19 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
         assert "skew=true" not in final_plan(hot_rows(spark).join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    rows = hot_rows(spark).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("key")))
+    table = spark.range(15_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        salted, plain = lookup(rows, table, "key", how, skewed_like=rows), rows.join(table, "key", how)
+        assert_same(salted, plain)
+        shares = [largest_task_share(joined.withColumn("task", F.spark_partition_id())) for joined in (salted, plain)]
+    assert shares[0] < 0.2 < 0.33 < shares[1]
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("block_length", [None, 1, 2, 37, 10_000])
 def test_split_window_equals_a_plain_window(spark, keys, block_length):

@@ -1,15 +1,17 @@
-"""Approximate results against exact ones."""
+"""Approximate results against brute force."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import rows_of
 from wardhouse.analytics.finance import approx_cost_quantiles
 from wardhouse.analytics.operations import approx_active_patients
-from wardhouse.catalog import specification
-from wardhouse.layers.gold import fact_encounters, fact_treatments
+from wardhouse.layers.records import Records
 from wardhouse.quality.profile import VARIED_COLUMNS, approx_frequent_values, column_profile, frequent_values
 
 
@@ -18,30 +20,31 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def raw_column(data_dir, table, column):
+    return pq.read_table(f"{data_dir}/{table}.parquet", columns=[column])[column]
+
+
 def test_column_profile(spark, data_dir):
     result = rows_of(column_profile(spark, data_dir))
     assert len(result) == 23
-    for table, column, *counts, estimate in result:
-        sql = f"""
-            SELECT
-                count(*) AS a,
-                count(*) - count({column}) AS b,
-                if(typeof(min({column})) = 'VARCHAR', count(*) FILTER (trim({column}::VARCHAR, ' ') = ''), NULL) AS c,
-                if(typeof(min({column})) = 'VARCHAR', max(length({column}::VARCHAR)), NULL) AS d,
-                count(DISTINCT {column}) AS e
-            FROM {table}
-        """
-        *exact, distinct = rows_of(run_sql(sql, data_dir))[0]
-        assert counts == exact and estimate == pytest.approx(distinct, rel=0.05, abs=2)
+    for table, name, rows, nulls, blanks, longest, estimate in result:
+        column = raw_column(data_dir, table, name)
+        values = column.drop_null().to_pylist()
+        assert (rows, nulls) == (len(column), column.null_count)
+        assert estimate == pytest.approx(len(set(map(str, values))), rel=0.05, abs=2)
+        if pa.types.is_string(column.type):
+            assert (blanks, longest) == (sum(not value.strip(" ") for value in values), max(map(len, values)))
+        else:
+            assert (blanks, longest) == (None, None)
 
 
 def test_frequent_values(spark, data_dir):
     expected = []
     for dataset, columns in VARIED_COLUMNS.items():
         for column in columns:
-            values = rows_of(run_sql(f"SELECT {column}::VARCHAR AS v FROM {dataset.name} WHERE v NOT NULL", data_dir))
-            counts = Counter(value for (value,) in values)
-            expected += [(dataset.name, column, *entry) for entry in counts.items() if entry[1] > 0.0015 * len(values)]
+            counts = Counter(map(str, raw_column(data_dir, dataset.name, column).drop_null().to_pylist()))
+            least = 0.0015 * counts.total()
+            expected += [(dataset.name, column, *entry) for entry in counts.items() if entry[1] > least]
     assert rows_of(approx_frequent_values(spark, data_dir)) == sorted(expected)
 
 
@@ -52,28 +55,25 @@ def test_frequent_value_is_found_among_many_nulls_and_rare_values(spark):
 
 
 def test_active_patients(spark, data_dir):
-    exact = f"""
-        WITH visits AS (
-            SELECT hospital_unit, patient_id, encounter_timestamp::DATE AS day
-            FROM ({specification(fact_encounters)}) WHERE day IS NOT NULL
-        )
-        SELECT d.hospital_unit, d.day, count(*) AS encounters, count(DISTINCT patient_id) AS patients
-        FROM (SELECT DISTINCT hospital_unit, day FROM visits) d
-        JOIN visits v ON v.hospital_unit IS NOT DISTINCT FROM d.hospital_unit AND v.day BETWEEN d.day - 29 AND d.day
-        GROUP BY ALL
-    """
-    expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in rows_of(run_sql(exact, data_dir))]
-    assert rows_of(approx_active_patients(spark, data_dir)) == expected
+    seen = defaultdict(list)
+    encounters = Records.open(spark, data_dir).encounters("hospital_unit", "encounter_timestamp", "patient_id")
+    for unit, at, patient in rows_of(encounters):
+        if at:
+            seen[unit, at.date()].append(patient)
+    result = rows_of(approx_active_patients(spark, data_dir))
+    assert len(result) == len(seen) and {row[:2] for row in result} == seen.keys()
+    for unit, day, count, estimate in result:
+        patients = [patient for back in range(30) for patient in seen.get((unit, day - timedelta(days=back)), [])]
+        assert count == len(patients) and estimate == pytest.approx(len(set(patients)), rel=0.05, abs=2)
 
 
 def test_cost_quantiles(spark, data_dir):
-    sql = f"""
-        SELECT procedure_name, hospital_unit, cost FROM ({specification(fact_treatments)})
-        WHERE is_billable AND isfinite(cost)
-    """
     groups = defaultdict(list)
-    for procedure, unit, cost in rows_of(run_sql(sql, data_dir)):
-        groups[procedure, unit].append(cost)
+    records = Records.open(spark, data_dir)
+    treatments = records.treatments("procedure_name", "cost", "status", encounter=["hospital_unit"])
+    for procedure, cost, status, unit in rows_of(treatments):
+        if status == "COMPLETED" and cost is not None and abs(cost) < float("inf"):
+            groups[procedure, unit].append(cost)
     result = rows_of(approx_cost_quantiles(spark, data_dir))
     assert {row[:2]: row[2] for row in result} == {group: len(costs) for group, costs in groups.items()}
     for procedure, unit, count, *quantiles in result:

@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from tests.support import assert_same, physical_plan, run_sql
+from tests.support import assert_same, physical_plan, run_sql, settings
 from wardhouse.catalog import all_jobs, specification
 from wardhouse.concurrency import side_by_side
+from wardhouse.operators import joins
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
@@ -24,6 +25,29 @@ def test_job_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
     side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
 
 
+def test_salted_shuffle_joins_change_no_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    names = [
+        "duplicate_key_conflicts",
+        "incremental_fact_treatments",
+        "late_parent_recovery",
+        "orphan_treatments",
+        "patient_identity_clusters",
+        "quarantine_run",
+        "revenue_cube",
+        "silver_encounters",
+        "stream_enrich_encounters",
+        "stream_overdue_encounters",
+    ]
+
+    def check(name):
+        assert_same(JOBS[name](spark, awkward_dir), run_sql(specification(JOBS[name]), awkward_dir))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        side_by_side(spark, check, names)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - SPECIFIED))
 def test_job_without_sql_handles_empty_tables(spark, name, empty_dir):
     assert len(JOBS[name](spark, empty_dir).collect()) == (23 if name == "column_profile" else 0)

@@ -36,7 +36,7 @@ def billing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     billable = records.treatments(encounter=["status"]).where(is_billable())
-    flagged = lookup(billable, repeated_charges, SAME_CHARGE, "left").select(
+    flagged = lookup(billable, repeated_charges, SAME_CHARGE, "left", skewed_like=records.source(TREATMENTS)).select(
         "treatment_id",
         "encounter_id",
         F.col("encounter_status").eqNullSafe(CANCELLED).alias("in_cancelled_encounter"),

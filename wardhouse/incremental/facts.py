@@ -40,7 +40,8 @@ class TreatmentFact:
 
     def start_from(self, records: Records) -> None:
         self.encounters.create(records.unique(ENCOUNTERS, *_ENCOUNTER_COLUMNS))
-        self.treatments.create(_with_encounter(records.unique(TREATMENTS), self.encounters.read()))
+        treatments, stored = records.unique(TREATMENTS), records.source(TREATMENTS)
+        self.treatments.create(_with_encounter(treatments, self.encounters.read(), skewed_like=stored))
 
     def apply(self, encounter_messages: DataFrame, treatment_messages: DataFrame) -> None:
         """Upsert the encounters, then rebuild the treatments that have a message or whose encounter has one.
@@ -53,7 +54,7 @@ class TreatmentFact:
         refreshed = self.treatments.read_for(encounter_messages, ENCOUNTERS.key)
         concerned = Snapshot(treatment_messages.select(columns).union(refreshed.select(columns)))
         encounters = self.encounters.read_for(concerned.rows, ENCOUNTERS.key)
-        self.treatments.upsert(_with_encounter(concerned.rows, encounters))
+        self.treatments.upsert(_with_encounter(concerned.rows, encounters, skewed_like=concerned.rows))
         concerned.release()
 
     def read(self) -> DataFrame:
@@ -64,8 +65,9 @@ class TreatmentFact:
         return self.treatments.read().where(~F.col("has_encounter")).select(TREATMENTS.columns)
 
 
-def _with_encounter(treatments: DataFrame, encounters: DataFrame) -> DataFrame:
-    return flag_matches(treatments, encounters.select(*_ENCOUNTER_COLUMNS), ENCOUNTERS.key, "has_encounter")
+def _with_encounter(treatments: DataFrame, encounters: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    attributes = encounters.select(*_ENCOUNTER_COLUMNS)
+    return flag_matches(treatments, attributes, ENCOUNTERS.key, "has_encounter", skewed_like=skewed_like)
 
 
 @job

@@ -48,13 +48,16 @@ def insurance_versions(patients: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def with_insurance(encounters: DataFrame, patients: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add the ``insurance_type`` in force at each encounter's time, and the ``origin`` of that answer."""
+def insured_encounters(encounter_feed: DataFrame, patients: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each encounter as last reported, the ``insurance_type`` in force at its time, and the ``origin`` of that."""
+    latest = latest_per_key(encounter_feed, ENCOUNTERS.key, VERSION)
+    encounters = conform(latest.select("encounter_id", "patient_id", "encounter_timestamp"), ENCOUNTERS)
     changes = with_defaults(updates.select("patient_id", "insurance_type", *VERSION), PATIENTS)
     dated = as_of_join(encounters, changes, "patient_id", "encounter_timestamp", VERSION, into="update")
     from_update, from_extract = F.col("update.insurance_type"), F.col("insurance_type")
     origin = F.when(from_update.isNotNull(), "update").when(from_extract.isNotNull(), "extract").otherwise("none")
-    return lookup(dated, patients.select("patient_id", "insurance_type"), "patient_id", "left").select(
+    extracted = patients.select("patient_id", "insurance_type")
+    return lookup(dated, extracted, "patient_id", "left", skewed_like=encounter_feed).select(
         *encounters.columns, F.coalesce(from_update, from_extract).alias("insurance_type"), origin.alias("origin")
     )
 
@@ -70,7 +73,5 @@ def patient_insurance_history(spark: SparkSession, data_dir: str, *, output: str
 @job
 def insurance_at_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each encounter in the feed, the insurance that its patient held at the time, so the right payer is billed."""
-    columns = ["encounter_id", "patient_id", "encounter_timestamp"]
-    latest = latest_per_key(read_feed(spark, data_dir, ENCOUNTERS), ENCOUNTERS.key, VERSION).select(columns)
     patients = Records.open(spark, data_dir).patients("patient_id", "insurance_type")
-    return with_insurance(conform(latest, ENCOUNTERS), patients, read_feed(spark, data_dir, PATIENTS))
+    return insured_encounters(read_feed(spark, data_dir, ENCOUNTERS), patients, read_feed(spark, data_dir, PATIENTS))

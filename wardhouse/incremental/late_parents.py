@@ -8,20 +8,31 @@ from pyspark.sql import functions as F
 from wardhouse.catalog import job
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import CHILD_DATASETS, Dataset
-from wardhouse.layers.silver import orphans
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup
 from wardhouse.sources.extracts import read_extracts, read_feed
 from wardhouse.sources.lake import QUARANTINE, Lake
-from wardhouse.sources.scratch import Snapshot
+from wardhouse.sources.scratch import Snapshot, materialize
 
 
 def with_release_time(children: DataFrame, parents: DataFrame, parent_feed: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw rows that name a parent missing from ``parents``, with ``released_at``: when the feed first had it."""
     parent_key = dataset.parent.key
-    held = orphans(children.dropna(subset=[dataset.key, parent_key]), parents.select(parent_key).distinct(), dataset)
-    arrivals = parent_feed.groupBy(parent_key).agg(F.min("received_at").alias("released_at"))
-    return lookup(held, arrivals, parent_key, "left")
+    mentions = [
+        children.select(parent_key, F.lit(True).alias("is_named")),
+        parents.select(parent_key, F.lit(True).alias("is_known")),
+        parent_feed.select(parent_key, "received_at"),
+    ]
+    is_missing = (F.count("is_named") > 0) & (F.count("is_known") == 0)
+    # Missing parents are found from keys alone. If they prove few, the wide rows are picked out without a shuffle.
+    missing = materialize(
+        union_all(mentions)
+        .groupBy(parent_key)
+        .agg(is_missing.alias("is_missing"), F.min("received_at").alias("released_at"))
+        .where("is_missing")
+        .drop("is_missing")
+    )
+    return lookup(children.dropna(subset=dataset.key), missing, parent_key, skewed_like=children)
 
 
 def store_by_release(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -24,6 +24,8 @@ from wardhouse.sources.scratch import Snapshot
 
 # Changes are folded into an overlaid table once they reach this share of its size.
 COMPACT_AT = 0.25
+# A table with a single partition can be rewritten from its own rows.
+_PART, _ALL = "part", "all"
 
 
 def versioned(schema: StructType) -> StructType:
@@ -43,11 +45,6 @@ class _KeyedTable:
         never = {name: F.lit(None).cast(self.schema[name].dataType) for name in VERSION}
         return rows.withColumns(never).select(self.schema.names)
 
-    def _replace_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
-        """Unlike a plain overwrite, a dynamic one keeps the old files until the end, so ``rows`` may come from them."""
-        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.lake.path(self.layer, table), mode="overwrite")
-
     def _empty_partition(self, table: str, partition: str, value: str) -> None:
         no_rows = literal_frame(self.lake.spark, [], self.schema)
         self.lake.write(self.layer, files.join(table, f"{partition}={value}"), no_rows)
@@ -68,7 +65,7 @@ class PartitionedTable(_KeyedTable):
     def create(self, rows: DataFrame) -> None:
         """Replace the table with rows that are unique in the key and have no version."""
         placed = self._as_unchanged(rows).withColumn(self.partition, self.partition_value)
-        self.lake.write(self.layer, self.name, placed, [self.partition])
+        self.lake.write(self.layer, self.name, placed.hint("rebalance", self.partition), [self.partition])
 
     def read(self) -> DataFrame:
         return self._stored().drop(self.partition)
@@ -92,7 +89,7 @@ class PartitionedTable(_KeyedTable):
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         written = Observation()
         rows = rows.hint("rebalance", self.partition).observe(written, F.collect_set(self.partition).alias("values"))
-        self._replace_partitions(self.name, rows, self.partition)
+        self.lake.replace_partitions(self.layer, self.name, rows, self.partition)
         # A dynamic overwrite leaves a partition alone if it gets no rows, even when its last row has just left.
         for emptied in set(partitions) - set(written.get["values"]):
             self._empty_partition(self.name, self.partition, emptied)
@@ -114,16 +111,16 @@ class OverlaidTable(_KeyedTable):
 
     def create(self, rows: DataFrame) -> None:
         """Replace the table with rows that are unique in the key and have no version."""
-        self._empty_partition(self._changes, "part", "all")
-        writer = self._as_unchanged(rows).withColumn("part", F.lit("all")).write.partitionBy("part")
-        writer.option("partitionOverwriteMode", "static").parquet(self.lake.path(self.layer, self.name), "overwrite")
+        self._empty_partition(self._changes, _PART, _ALL)
+        self.lake.write(self.layer, self.name, self._as_unchanged(rows).withColumn(_PART, F.lit(_ALL)), [_PART])
 
     def read(self) -> DataFrame:
         return self._overlaid(self._stored(self.name), self._stored(self._changes))
 
     def read_for(self, batch: DataFrame, on: str) -> DataFrame:
         """The rows whose ``on`` occurs in a batch. The main table is cut down before it meets the changes."""
-        return self._overlaid(*[relevant_to(self._stored(table), batch, on) for table in (self.name, self._changes)])
+        tables = self._stored(self.name), self._stored(self._changes)
+        return self._overlaid(*[relevant_to(rows, batch, on, repeats=on != self.key) for rows in tables])
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each key's latest row unless a newer one is stored. A row of the stored version does replace it."""
@@ -140,7 +137,7 @@ class OverlaidTable(_KeyedTable):
     def compact(self) -> None:
         """Fold the changes into the main table."""
         self._rewrite(self.name, self.read())
-        self._empty_partition(self._changes, "part", "all")
+        self._empty_partition(self._changes, _PART, _ALL)
 
     @property
     def _changes(self) -> str:
@@ -153,7 +150,7 @@ class OverlaidTable(_KeyedTable):
         return self.lake.read(self.layer, table, self.schema).select(self.schema.names)
 
     def _rewrite(self, table: str, rows: DataFrame) -> None:
-        self._replace_partitions(table, rows.withColumn("part", F.lit("all")), "part")
+        self.lake.replace_partitions(self.layer, table, rows.withColumn(_PART, F.lit(_ALL)), _PART)
 
     def _size(self, table: str) -> int:
         return files.size(self.lake.spark, self.lake.path(self.layer, table))

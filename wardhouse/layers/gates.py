@@ -70,7 +70,7 @@ def offending_rows(rows: DataFrame, gate: Gate) -> DataFrame:
     if gate.rule != DUPLICATE_KEY:
         return rows.where(row_rules(gate.dataset)[gate.rule])
     key = gate.dataset.key
-    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), key, "semi")
+    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), key, "semi", skewed_like=rows)
 
 
 @dataclass(frozen=True)

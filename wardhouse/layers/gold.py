@@ -69,10 +69,10 @@ def publish(lake: Lake, silver: Tables) -> Tables:
     return {**star, **lake.write_all(GOLD, kpis.from_facts(star["fact_encounters"], star["fact_treatments"]))}
 
 
-def read_stored(lake: Lake) -> Tables:
-    """The stored star schema, in whatever format the lake has."""
+def read_stored(lake: Lake, table: str) -> DataFrame:
+    """A stored dimension or fact, in whatever format the lake has."""
     no_records = Records(lambda dataset: literal_frame(lake.spark, [], dataset.schema), is_clean=True)
-    return {table: lake.read(GOLD, table, build(no_records).schema) for table, build in STAR_SCHEMA.items()}
+    return lake.read(GOLD, table, STAR_SCHEMA[table](no_records).schema)
 
 
 def per_dataset(gold: Tables) -> Tables:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.dedup import least_per_key
-from wardhouse.operators.joins import lookup, relevant_to
-from wardhouse.sources.extracts import read_extract
+from wardhouse.operators.joins import flag_matches, lookup, relevant_to
+from wardhouse.sources import files
+from wardhouse.sources.extracts import read_extract, table_path
 from wardhouse.sources.lake import SILVER, Lake
 
 
@@ -32,8 +34,8 @@ class Records:
     the answer and are neither read nor shuffled. Spark cannot work that out by itself.
 
     Attributes:
-        source: Gives the rows of a dataset.
-        is_clean: Whether those rows are Silver already, in which case all cleaning is skipped.
+        source: Gives the stored rows of a dataset.
+        is_clean: Whether those rows are to be taken as they are, as for Silver, so that all cleaning is skipped.
     """
 
     source: Callable[[Dataset], DataFrame]
@@ -45,25 +47,11 @@ class Records:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Records:
-        """The Silver layer if ``data_dir`` is the root of a Parquet lake, else the raw extracts in it."""
+        """The raw extracts in ``data_dir`` or, if it is instead the root of a Parquet lake, its Silver layer."""
         lake = Lake(spark, data_dir)
-        if lake.has(SILVER, PATIENTS.name):
-            return cls(lambda dataset: lake.read(SILVER, dataset.name, dataset.schema), is_clean=True)
-        return cls(lambda dataset: read_extract(spark, data_dir, dataset))
-
-    def unique(self, dataset: Dataset, *columns: str) -> DataFrame:
-        """One row per non-null id, whether or not its parent exists."""
-        wanted = list(dict.fromkeys(columns)) or dataset.columns
-        rows = self.source(dataset)
-        if not self.is_clean:
-            deciding = dataset.columns[: max(map(dataset.columns.index, wanted)) + 1]
-            rows = with_defaults(least_per_key(conform(rows.select(deciding), dataset), dataset.key), dataset)
-        return rows.select(wanted)
-
-    def keys(self, dataset: Dataset) -> DataFrame:
-        """The ids of the records that are kept."""
-        kept = {PATIENTS: self.patients, ENCOUNTERS: self.encounters, TREATMENTS: self.treatments}[dataset]
-        return kept(dataset.key)
+        if lake.has(SILVER, PATIENTS.name) and not files.exists(spark, table_path(data_dir, PATIENTS.name)):
+            return cls(cache(lambda dataset: lake.read(SILVER, dataset.name, dataset.schema)), is_clean=True)
+        return cls(cache(lambda dataset: read_extract(spark, data_dir, dataset)))
 
     def patients(self, *columns: str) -> DataFrame:
         return self.unique(PATIENTS, *columns)
@@ -83,22 +71,20 @@ class Records:
         rows = self.unique(TREATMENTS, *columns, "encounter_id")
         if self.is_clean and not encounter and not patient:
             return rows.select(*columns)
-        parents = self._with_treated_encounters_only().encounters("encounter_id", *encounter, patient=patient)
-        parents = parents.withColumnRenamed("status", "encounter_status")
-        return lookup(rows, parents, "encounter_id").select(*columns, *parents.columns[1:])
+        parents = self._treated_encounters(encounter, patient).withColumnRenamed("status", "encounter_status")
+        kept = lookup(rows, parents, "encounter_id", skewed_like=self.source(TREATMENTS))
+        return kept.select(*columns, *parents.columns[1:])
 
-    def _with_treated_encounters_only(self) -> Records:
-        """Most encounters have no treatment, and need not be cleaned for a question about treatments."""
-        if self.is_clean:
-            return self
-        treated = relevant_to(self.source(ENCOUNTERS), self.source(TREATMENTS), ENCOUNTERS.key)
-        return Records(lambda dataset: treated if dataset is ENCOUNTERS else self.source(dataset))
+    def unique(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """One row per non-null id, whether or not its parent exists."""
+        return self._unique(self.source(dataset), dataset, columns or dataset.columns)
 
     def of_known_patients(self, rows: DataFrame, *patient: str) -> DataFrame:
         """Keep those rows derived from encounters whose ``patient_id`` exists, and add the ``patient`` columns."""
         if self.is_clean and not patient:
             return rows
-        return lookup(rows, self.patients("patient_id", *patient), "patient_id", "inner" if patient else "semi")
+        patients, how = self.patients("patient_id", *patient), "inner" if patient else "semi"
+        return lookup(rows, patients, "patient_id", how, skewed_like=self.source(ENCOUNTERS))
 
     def with_treatment_totals(self, *columns: str, **totals: Column) -> DataFrame:
         """Unique encounters, known patient or not, with aggregates of their treatments; null where they have none.
@@ -110,3 +96,30 @@ class Records:
         per_encounter = self.unique(TREATMENTS).groupBy("encounter_id").agg(*aggregates)
         encounters = self.unique(ENCOUNTERS, "encounter_id", *columns)
         return encounters.join(per_encounter, "encounter_id", "left").select(*columns, *totals)
+
+    def orphans(self, dataset: Dataset) -> DataFrame:
+        """The records that are left out because their parent's key is null or belongs to no kept record."""
+        parents, stored = self._parent_keys(dataset), self.source(dataset)
+        return lookup(self.unique(dataset), parents, dataset.parent.key, "anti", skewed_like=stored)
+
+    def flag_parents(self, dataset: Dataset, flag: str) -> DataFrame:
+        """Kept records and orphans together, with a column ``flag`` that is true for the former."""
+        parents, stored = self._parent_keys(dataset), self.source(dataset)
+        return flag_matches(self.unique(dataset), parents, dataset.parent.key, flag, skewed_like=stored)
+
+    def _parent_keys(self, dataset: Dataset) -> DataFrame:
+        return self._treated_encounters() if dataset is TREATMENTS else self.patients("patient_id")
+
+    def _treated_encounters(self, columns: Sequence[str] = (), patient: Sequence[str] = ()) -> DataFrame:
+        """Kept encounters, at least those with a treatment. Most have none, and so need not be cleaned."""
+        rows = self.source(ENCOUNTERS)
+        if not self.is_clean:
+            rows = relevant_to(rows, self.source(TREATMENTS), "encounter_id", repeats=True)
+        unique = self._unique(rows, ENCOUNTERS, ["encounter_id", "patient_id", *columns])
+        return self.of_known_patients(unique, *patient).select("encounter_id", *columns, *patient)
+
+    def _unique(self, rows: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+        if not self.is_clean:
+            deciding = dataset.columns[: max(map(dataset.columns.index, columns)) + 1]
+            rows = with_defaults(least_per_key(conform(rows.select(deciding), dataset), dataset.key), dataset)
+        return rows.select(*dict.fromkeys(columns))

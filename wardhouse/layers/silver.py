@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from wardhouse.layers import bronze
 from wardhouse.layers.gates import ORPHAN, Gate, GateError
 from wardhouse.layers.records import Records, with_defaults
 from wardhouse.operators.frames import literal_frame
-from wardhouse.operators.joins import flag_matches, lookup
 from wardhouse.sources.lake import SILVER, Lake
 
 log = logging.getLogger(__name__)
@@ -31,14 +31,9 @@ def shape(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumn("is_billable", is_billable()) if dataset is TREATMENTS else rows
 
 
-def orphans(children: DataFrame, parents: DataFrame, dataset: Dataset) -> DataFrame:
-    """Rows of ``dataset`` whose parent key is null or is not among ``parents``, which has one row per key."""
-    return lookup(children, parents.select(dataset.parent.key), dataset.parent.key, "anti")
-
-
-def require_parents(children: DataFrame, parents: DataFrame, dataset: Dataset) -> None:
+def require_parents(records: Records, dataset: Dataset) -> None:
     """Raise if there is an orphan. The message shows ids only, to keep clinical details out of logs."""
-    sample = orphans(children, parents, dataset).select(dataset.key, dataset.parent.key).take(ORPHANS_SHOWN)
+    sample = records.orphans(dataset).select(dataset.key, dataset.parent.key).take(ORPHANS_SHOWN)
     if sample:
         shown = ", ".join(f"{own} -> {parent}" for own, parent in sample)
         raise GateError(Gate(dataset, ORPHAN), f"no such {dataset.parent.entity}, as in {shown}", sample)
@@ -50,11 +45,8 @@ def from_bronze(tables: Tables) -> Tables:
     The gates have proved the keys unique and the check here proves every parent present, so the tables themselves
     need no deduplication and no join.
     """
-    side_by_side(
-        tables[PATIENTS.name].sparkSession,
-        lambda dataset: require_parents(tables[dataset.name], tables[dataset.parent.name], dataset),
-        CHILD_DATASETS,
-    )
+    as_they_are = Records.of(tables, is_clean=True)
+    side_by_side(tables[PATIENTS.name].sparkSession, partial(require_parents, as_they_are), CHILD_DATASETS)
     return {dataset.name: shape(tables[dataset.name], dataset) for dataset in DATASETS}
 
 
@@ -79,11 +71,10 @@ def store_children(lake: Lake, records: Records, dataset: Dataset, *, enforce: b
 
     With ``enforce``, an orphan raises ``GateError`` before anything is written.
     """
-    children, parents = records.unique(dataset), records.keys(dataset.parent)
     if enforce:
-        require_parents(children, parents, dataset)
+        require_parents(records, dataset)
     seen = Observation()
-    flagged = flag_matches(children, parents, dataset.parent.key, "has_parent")
+    flagged = records.flag_parents(dataset, "has_parent")
     kept = flagged.observe(seen, F.count_if(~F.col("has_parent")).alias("orphans")).where("has_parent")
     stored = lake.write(SILVER, dataset.name, shape(kept.drop("has_parent"), dataset))
     if left_out := seen.get["orphans"]:
@@ -116,12 +107,10 @@ def silver_treatments(
 @job
 def orphan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encounter that Silver leaves out because its patient is missing."""
-    records = Records.open(spark, data_dir)
-    return orphans(records.unique(ENCOUNTERS), records.keys(PATIENTS), ENCOUNTERS)
+    return Records.open(spark, data_dir).orphans(ENCOUNTERS)
 
 
 @job
 def orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every treatment that Silver leaves out because its encounter is missing or is an orphan itself."""
-    records = Records.open(spark, data_dir)
-    return orphans(records.unique(TREATMENTS), records.keys(ENCOUNTERS), TREATMENTS)
+    return Records.open(spark, data_dir).orphans(TREATMENTS)

@@ -54,11 +54,10 @@ class LinearModel:
     def train(self, rows: DataFrame, label: Column, path: str) -> None:
         """Fit the model and save it at ``path``."""
         cells = self._with_features(rows).groupBy("_features").agg(F.avg(label.cast("double")), F.count("*"))
-        # A sliver of a neutral row keeps the fit defined when there are no rows or all labels are equal.
-        neutral = [([token], self.family.neutral, 0.01) for token in ("neutral", "")]
-        schema = "tokens array<string>, label double, weight double"
-        examples = literal_frame(rows.sparkSession, neutral, schema).union(cells.withColumn("_features", self._tokens()))
-        stored = Snapshot(examples, rows=F.sum("weight"))
+        # Two slivers of neutral rows keep the fit defined when there are no rows or all labels are equal.
+        slivers = [([token], self.family.neutral, 0.01) for token in ("neutral=a", "neutral=b")]
+        neutral = literal_frame(rows.sparkSession, slivers, "tokens array<string>, label double, weight double")
+        stored = Snapshot(neutral.union(cells.withColumn("_features", self._tokens())), rows=F.sum("weight"))
         encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS)
         regression = GeneralizedLinearRegression(
             family=self.family.name, weightCol="weight", regParam=self.family.penalty / stored.metrics["rows"], tol=1e-4

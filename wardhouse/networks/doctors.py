@@ -16,7 +16,6 @@ from wardhouse.sources.scratch import materialize
 
 # Each patient spreads this many points over their doctors. Whole numbers add up the same in any order.
 POINTS_PER_PATIENT = 1_000_000
-MERGE_SHARE = 0.5
 
 
 def handoffs(encounters: DataFrame) -> DataFrame:
@@ -47,50 +46,28 @@ def shared_care(visits: DataFrame) -> DataFrame:
     """Weighted links from each patient's other doctors to the one they see most, given ``visits`` per pair.
 
     Linking all doctors of a patient to each other would grow with the square of their number. As every patient has
-    the same points to give, a shared record that sees every doctor says next to nothing.
+    the same points to give, a shared record that sees every doctor says next to nothing. A link weighs the square root
+    of its points, so that a few close colleagues do not outvote the rest of a team.
     """
     main = visits.groupBy("patient_id").agg(
         F.min(F.struct(-F.col("visits"), F.xxhash64("patient_id", "doctor_id"), "doctor_id"))["doctor_id"].alias("dst"),
         (F.count("*") - 1).alias("other_doctors"),
     )
     return (
-        lookup(visits, main, "patient_id")
+        lookup(visits, main, "patient_id", skewed_like=visits)
         .where(F.col("doctor_id") != F.col("dst"))
         .groupBy(F.col("doctor_id").alias("src"), "dst")
-        .agg(F.sum(F.ceil(POINTS_PER_PATIENT / F.col("other_doctors"))).alias("weight"))
+        .agg(F.ceil(F.sqrt(F.sum(F.ceil(POINTS_PER_PATIENT / F.col("other_doctors"))))).alias("weight"))
     )
 
 
-def team_labels(links: DataFrame) -> DataFrame:
-    """A ``label`` for each linked doctor (``node``).
-
-    Label propagation readily settles on two halves of one team. So it runs again on the groups it found, and a group
-    joins another if their ties are stronger than a share of its own inner ones.
-    """
-    groups = label_communities(links)
-    between_groups = (
-        _with_labels(links, groups)
-        .groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # An inner tie is counted from both of its ends.
-    inner = F.ceil(F.col("weight") * MERGE_SHARE / 2)
-    weight = F.when(F.col("src") == F.col("dst"), inner).otherwise(F.col("weight"))
-    teams = label_communities(materialize(between_groups.withColumn("weight", weight)), steps_per_pass=3)
-    return lookup(groups.toDF("node", "group"), teams.toDF("group", "label"), "group").drop("group")
-
-
-def _with_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
-    return lookup(lookup(links, labels.toDF("src", "src_label"), "src"), labels.toDF("dst", "dst_label"), "dst")
-
-
 def care_teams(visits: DataFrame) -> DataFrame:
     """A row per doctor in stored ``visits``, with their team, its size, their patients and their ``team_share``."""
     links = materialize(shared_care(visits))
-    labels = team_labels(links)
+    labels = label_communities(links)
+    labelled = lookup(lookup(links, labels.toDF("src", "src_label"), "src"), labels.toDF("dst", "dst_label"), "dst")
     shares = (
-        _with_labels(links, labels)
-        .withColumn("inside", F.when(F.col("src_label") == F.col("dst_label"), F.col("weight")).otherwise(0))
+        labelled.withColumn("inside", F.when(F.col("src_label") == F.col("dst_label"), F.col("weight")).otherwise(0))
         .unpivot(["weight", "inside"], ["src", "dst"], "end", "doctor_id")
         .groupBy("doctor_id")
         .agg((F.sum("inside") / F.sum("weight")).alias("team_share"))

@@ -59,7 +59,8 @@ def _following(attendances: DataFrame, origins: DataFrame, days: int) -> DataFra
         )
     )
     in_reach = (F.col("first_in_slot") < F.col("day")) | (F.datediff("day", "last_before_slot") <= days)
-    return lookup(attendances.withColumn("slot", slot), relevant, ["patient_id", "slot"]).where(in_reach)
+    slotted = attendances.withColumn("slot", slot)
+    return lookup(slotted, relevant, ["patient_id", "slot"], skewed_like=slotted).where(in_reach)
 
 
 @job

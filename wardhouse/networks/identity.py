@@ -36,18 +36,18 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("dst"), F.max("patient_id").alias("greatest"))
         .where(F.col("dst") < F.col("greatest"))
     )
-    aliases = connected_components(lookup(clues.rows, shared, _CLUE).select(F.col("patient_id").alias("src"), "dst"))
+    links = lookup(clues.rows, shared, _CLUE, skewed_like=clues.rows).withColumnRenamed("patient_id", "src")
+    aliases = connected_components(links).toDF("patient_id", "person_id")
     clues.release()
 
     people = (
         patients.select("patient_id")
         .dropna()
         .distinct()
-        .join(aliases.withColumnRenamed("node", "patient_id"), "patient_id", "left")
-        .select("patient_id", F.coalesce("root", "patient_id").alias("person_id"))
+        .join(aliases, "patient_id", "left")
+        .select("patient_id", F.coalesce("person_id", "patient_id").alias("person_id"))
     )
-    others = aliases.groupBy(F.col("root").alias("person_id")).count()
-    return lookup(people, others, "person_id", "left").select(
+    return lookup(people, aliases.groupBy("person_id").count(), "person_id", "left", skewed_like=aliases).select(
         "patient_id", "person_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 

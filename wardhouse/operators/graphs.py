@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its root to the root's own least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return lookup(edges, least, "root", "left").select(
+    return lookup(edges, least, "root", "left", skewed_like=edges).select(
         "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -103,7 +103,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
         jump = seen["mean"]
 
 
-def label_communities(edges: DataFrame, steps_per_pass: int = 4, max_passes: int = 10) -> DataFrame:
+def label_communities(edges: DataFrame, steps_per_pass: int = 5, max_passes: int = 8) -> DataFrame:
     """For undirected edges ``(src, dst, weight)``: each ``node`` with the ``label`` of its densely linked group.
 
     Label propagation (Raghavan et al., 2007): every node keeps taking the label with the most weight among its

@@ -1,43 +1,82 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins that stay balanced when one key holds many of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted into parts of about this many rows.
+ROWS_PER_SALT = 500_000
+# A table smaller than this is not searched for hot keys, since one task could join all of it.
+SEARCH_FROM_BYTES = 64 * 2**20
+MAX_SALTED_KEYS = 100
+_SAMPLED_PER_SALT = 200
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, in which a key may be very frequent, to a ``table`` with one row or a few per key.
 
-    Adaptive execution broadcasts the table if it measures small and otherwise splits the oversized partitions of
-    ``rows``. It only splits a join that has shuffles of its own, though. When the table was just deduplicated on the
-    key, or the result is grouped by it next, Spark shares one shuffle between the steps and the hot key lands in a
-    single task. Null-safe equality is partitioned by expressions derived from the key, which prevents that sharing.
+    The columns of ``rows`` keep their order. Null keys match nothing unless ``nulls_match`` is set. Spark broadcasts
+    the table if it finds it small. Otherwise hot keys are spread over tasks in two ways.
+
+    They are salted if ``skewed_like`` names a stored table in which to find them cheaply: ``rows`` itself, or the one
+    that it derives from. Only the hot keys' rows of ``table`` are copied for that.
 
-    The columns of ``rows`` keep their order. Null keys match nothing unless ``nulls_match`` is set.
+    The rest is left to adaptive execution, which only splits a join that has shuffles of its own. When the table was
+    just deduplicated on the key, or the result is grouped by it next, Spark would share one shuffle between the
+    steps. Null-safe equality is partitioned by expressions derived from the key, which prevents that sharing.
     """
-    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        for key in aliases:
+        for key in keys:
             table = table.where(F.col(key).isNotNull())
+    salts = None if skewed_like is None else _salts_per_key(skewed_like.select(keys))
+    if salts is not None:
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
 
 
-def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, table: DataFrame, on: str, flag: str, *, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Left lookup that adds a column ``flag``, never null, telling whether the key was found."""
-    found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left")
+    found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left", skewed_like=skewed_like)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def relevant_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, repeats: bool = False) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a batch. Set ``repeats`` unless the key is unique there.
 
     Spark cannot broadcast the preserved side of an outer join. Cutting the table down first lets it broadcast the
     keys of a small batch instead, so that the table is scanned but not shuffled.
     """
-    return lookup(table, batch.select(on).distinct(), on, "semi")
+    return lookup(stored, batch.select(on).distinct(), on, "semi", skewed_like=stored if repeats else None)
+
+
+def _salts_per_key(keys: DataFrame) -> Column | None:
+    """Into how many parts to cut a row's key, judged from a sample; None if no key needs more than one."""
+    if keys._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes() < SEARCH_FROM_BYTES:
+        return None
+    fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
+    parts = (F.count("*") / (fraction * ROWS_PER_SALT)).alias("_parts")
+    hot = keys.sample(fraction, seed=0).groupBy(keys.columns).agg(parts).where(F.col("_parts") > 1)
+    cases = [
+        F.when(F.struct(*keys.columns) == F.struct(*map(F.lit, values)).cast(keys.schema), math.ceil(needed))
+        for *values, needed in hot.orderBy(F.desc("_parts")).take(MAX_SALTED_KEYS)
+    ]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -34,7 +34,8 @@ def with_reason(raw: DataFrame, dataset: Dataset, parents: DataFrame | None = No
     rows = flag_surplus(rows, [dataset.key, "_broken"], order, "_surplus")
     reasons = [F.col("_broken"), F.when(F.col("_surplus"), gates.DUPLICATE_KEY)]
     if dataset.parent:
-        rows = flag_matches(rows, parents.select(dataset.parent.key), dataset.parent.key, "_has_parent")
+        parent_key = dataset.parent.key
+        rows = flag_matches(rows, parents.select(parent_key), parent_key, "_has_parent", skewed_like=raw)
         reasons.append(F.when(~F.col("_has_parent"), gates.ORPHAN))
     as_delivered = [F.col(raw_text.get(column, column)).alias(column) for column in raw.columns]
     return rows.select(*as_delivered, F.coalesce(*reasons).alias("reason"))

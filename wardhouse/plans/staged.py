@@ -103,7 +103,7 @@ class StagedRun:
 
     def _stored(self, layer: str) -> Tables:
         if layer == GOLD:
-            return gold.per_dataset(gold.read_stored(self.lake))
+            return {name: gold.read_stored(self.lake, table) for name, table in gold.TABLE_OF_DATASET.items()}
         return silver.read_stored(self.lake) if layer == SILVER else bronze.read_stored(self.lake, layer)
 
     def _require(self, stage: str) -> Receipt:

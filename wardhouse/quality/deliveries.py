@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.catalog import job
-from wardhouse.datasets import DATASETS
+from wardhouse.datasets import DATASETS, Dataset
+from wardhouse.operators.frames import union_all
 from wardhouse.sources.csv_files import QUOTING
 from wardhouse.sources.deliveries import (
     declared_header,
@@ -45,6 +46,17 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _split_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """A dataset's records as an id and their other fields, unquoted and joined by the one character no line holds."""
+    fields = F.from_csv("line_text", dataset.text_schema.toDDL(), QUOTING)
+    content = F.array_join(F.array(*[f"fields.{column}" for column in dataset.columns[1:]]), "\n", "")
+    return (
+        lines.where((F.col("dataset") == dataset.name) & is_record())
+        .withColumn("fields", fields)
+        .select("delivery_date", "dataset", F.col("fields")[dataset.key].alias("record_id"), content.alias("content"))
+    )
+
+
 def changes_between(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     """Ids added, removed or changed from each of ``days`` to the next.
 
@@ -52,15 +64,9 @@ def changes_between(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     and no delivery is joined to another.
     """
     calendar = F.array(*map(F.lit, days)).cast("array<date>")
-    widest = max(len(dataset.columns) for dataset in DATASETS)
-    split = F.from_csv("line_text", ", ".join(f"f{place} string" for place in range(widest)), QUOTING)
-    content = [F.when(_declared_fields() > place, F.col(f"fields.f{place}")) for place in range(1, widest)]
-    records = (
-        of_known_datasets(lines)
-        .where(is_record())
-        .withColumn("fields", split)
-        .groupBy("dataset", F.col("fields.f0").alias("record_id"), *content)
-        .agg(F.collect_set(F.array_position(calendar, F.col("delivery_date")).cast("int")).alias("held_in"))
+    split = union_all(_split_records(lines, dataset) for dataset in DATASETS)
+    records = split.groupBy("dataset", "record_id", "content").agg(
+        F.collect_set(F.array_position(calendar, F.col("delivery_date")).cast("int")).alias("held_in")
     )
     held_in, later = F.col("held_in"), F.col("later")
     comparisons = F.array_union(held_in, F.transform(held_in, lambda number: number + 1))

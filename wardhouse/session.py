@@ -7,7 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # These have to be known before the session starts.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2000 shuffle partitions Spark keeps only average block sizes, in which a hot key cannot be seen.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The rows of a hot key compress well, so its partition looks less oversized in bytes than it is in work.

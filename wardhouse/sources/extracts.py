@@ -19,8 +19,12 @@ ENVELOPE = (
 VERSION = ("changed_at", "update_id")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(files.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -51,8 +51,7 @@ class Lake:
 
     def write(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored rows, so that later steps do not compute them again."""
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.save(self.path(layer, table), self.file_format, self.mode, **self._options)
         log.info("stored %s", self.path(layer, table))
         return self.read(layer, table, rows.schema).select(rows.columns)
@@ -62,6 +61,11 @@ class Lake:
         stored = side_by_side(self.spark, lambda table: self.write(layer, table, tables[table], partition_by), tables)
         return dict(zip(tables, stored))
 
+    def replace_partitions(self, layer: str, table: str, rows: DataFrame, partition: str) -> None:
+        """Overwrite only the partitions that get rows. Old files stay until the end, so the rows may come from them."""
+        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(layer, table), self.file_format, "overwrite", **self._options)
+
     @property
     def _options(self) -> dict[str, str]:
         return _FORMAT_OPTIONS.get(self.file_format, {})
