@@ -7,17 +7,20 @@ from string import ascii_lowercase
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import AwkwardData
-from tests.support import assert_same, patient, run_sql, write_tables
+from tests.support import assert_same, encounter, patient, rows_of, run_sql, write_tables
 from wardhouse.analytics.pathways import readmissions_30_day
 from wardhouse.catalog import specification
 from wardhouse.concurrency import side_by_side
 from wardhouse.layers import gold
 from wardhouse.models.demand import unit_demand_forecast
+from wardhouse.models.linear import CHANCE, LinearModel
 from wardhouse.models.matching import probabilistic_patient_matching
 from wardhouse.models.predictions import cancellation_risk_model, readmission_risk_model, treatment_cost_model
 from wardhouse.models.segments import patient_segments
+from wardhouse.operators.frames import literal_frame
 
 
 def exact(job, data_dir):
@@ -99,6 +102,33 @@ def test_forecast_beats_the_mean_of_the_last_four_same_weekdays(spark, sample_di
     assert errors[0] < errors[1]
 
 
+def test_linear_model_recovers_planted_rates_and_treats_an_unseen_value_as_average(spark, tmp_path):
+    positives = {"a": 100, " B ": 800, None: 500}
+    rows = [(kind, number < count) for kind, count in positives.items() for number in range(1000)]
+    model = LinearModel(CHANCE, {"kind": F.col("kind")})
+    model.train(spark.createDataFrame(rows, "kind string, hit boolean"), F.col("hit"), str(tmp_path / "model"))
+    unseen = literal_frame(spark, [("A",), ("b",), ("c",), (None,)], "kind string")
+    predictions = dict(rows_of(model.score(unseen, str(tmp_path / "model"))))
+    assert predictions == pytest.approx({"A": 0.1, "b": 0.8, "c": 0.44, None: 0.5}, abs=0.02)
+
+
+def test_risk_stays_below_one_when_every_example_is_positive(spark, tmp_path):
+    model, rows = LinearModel(CHANCE, {"kind": F.col("id") % 2}), spark.range(100_000)
+    model.train(rows, F.lit(True), str(tmp_path / "model"))
+    assert 0.99 < model.score(rows, str(tmp_path / "model")).first().prediction < 1
+
+
+def test_forecast_continues_a_weekly_pattern_and_keeps_dormant_series(spark, tmp_path):
+    days = [date(2025, 12, 1) - timedelta(days=back) for back in range(1, 71)]
+    times = [f"{day} 23:30:00" for day in days for _ in range(40 if day.weekday() < 5 else 10)]
+    rows = [encounter(f"E{number}", 1, time, "INPATIENT") for number, time in enumerate(times)]
+    rows += [encounter("old", 1, "1970-01-01 00:00:00"), encounter("untimed", 1, "soon", "EMERGENCY")]
+    result = rows_of(unit_demand_forecast(spark, write_tables(tmp_path, patients=[patient(1)], encounters=rows)))
+    assert len(result) == 2 * 28
+    for _, kind, day, _, forecast in result:
+        assert forecast == pytest.approx((40 if day.weekday() < 5 else 10) if kind else 0, rel=0.01)
+
+
 def swap_later_statuses(tables):
     swapped = {"COMPLETED": "CANCELLED", "CANCELLED": "COMPLETED"}
     tables["encounters"] = [

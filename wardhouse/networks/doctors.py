@@ -46,8 +46,7 @@ def shared_care(visits: DataFrame) -> DataFrame:
     """Weighted links from each patient's other doctors to the one they see most, given ``visits`` per pair.
 
     Linking all doctors of a patient to each other would grow with the square of their number. As every patient has
-    the same points to give, a shared record that sees every doctor says next to nothing. A link weighs the square root
-    of its points, so that a few close colleagues do not outvote the rest of a team.
+    the same points to give, a shared record that sees every doctor says next to nothing.
     """
     main = visits.groupBy("patient_id").agg(
         F.min(F.struct(-F.col("visits"), F.xxhash64("patient_id", "doctor_id"), "doctor_id"))["doctor_id"].alias("dst"),
@@ -57,14 +56,15 @@ def shared_care(visits: DataFrame) -> DataFrame:
         lookup(visits, main, "patient_id", skewed_like=visits)
         .where(F.col("doctor_id") != F.col("dst"))
         .groupBy(F.col("doctor_id").alias("src"), "dst")
-        .agg(F.ceil(F.sqrt(F.sum(F.ceil(POINTS_PER_PATIENT / F.col("other_doctors"))))).alias("weight"))
+        .agg(F.sum(F.ceil(POINTS_PER_PATIENT / F.col("other_doctors"))).alias("weight"))
     )
 
 
 def care_teams(visits: DataFrame) -> DataFrame:
     """A row per doctor in stored ``visits``, with their team, its size, their patients and their ``team_share``."""
     links = materialize(shared_care(visits))
-    labels = label_communities(links)
+    # Damped weights keep a few close colleagues from outvoting the rest of a team, which would split it.
+    labels = label_communities(links.withColumn("weight", F.ceil(F.sqrt("weight"))))
     labelled = lookup(lookup(links, labels.toDF("src", "src_label"), "src"), labels.toDF("dst", "dst_label"), "dst")
     shares = (
         labelled.withColumn("inside", F.when(F.col("src_label") == F.col("dst_label"), F.col("weight")).otherwise(0))

@@ -99,7 +99,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
         # passes do so, since plain steps are certain to converge.
         if passes <= _EXTRAPOLATED_PASSES and 0 < (seen["decay"] or 0) < 1:
             remaining = min(seen["decay"], damping) / (1 - min(seen["decay"], damping))
-            scores = scores.withColumn("score", F.col("score") + (seen["mean"] - surplus) * remaining)
+            ahead = F.col("score") + (seen["mean"] - surplus) * remaining
+            scores = scores.withColumn("score", F.greatest(ahead, F.lit(0.0)))
         jump = seen["mean"]
 
 
