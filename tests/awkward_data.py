@@ -14,6 +14,7 @@ HOT_ENCOUNTER = "ENC7"
 PATIENT_IDS = [*range(1001, 1070), 2**40, -5]
 JUNK_DATES = ["", "0000-01-01", "2023-02-29", "2020-1-5", " 2020-01-05", "2020-01-05\n", "2020-01-05 00:00:00", None]
 JUNK_TIMES = ["", "2025-03-01", "2025-03-01T08:00:00", "2025-03-01 24:00:00", "2025-03-01 23:59:60", "soon", None]
+FAR_TIMES = ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "2025-03-09 02:30:00", "9999-12-31 23:59:59"]
 DIAGNOSES = ["Asthma"] * 4 + ["Burn"] * 3 + ["Gout"] * 3 + ["asthma", "Ödem", "\U0001f9b4", "\uff21", "", None]
 NOTE = 'said "no",\tthen\\left\nearly '
 UNITS = ["GENERAL"] * 4 + ["NEUROLOGY"] * 2 + [" GENERAL ", "Neuro-logy", "", None]
@@ -69,7 +70,7 @@ class AwkwardData:
         return (
             self.mostly(self.encounter_id(among), [HOT_ENCOUNTER] * 6 + ["", None]),
             self.mostly(self.pick(PATIENT_IDS), [HOT_PATIENT] * 12 + [None, 9999], 0.4),
-            self.mostly(str(time), [*JUNK_TIMES, "1969-12-31 23:59:59", "2025-03-09 02:30:00"], 0.08),
+            self.mostly(str(time), JUNK_TIMES + FAR_TIMES, 0.08),
             self.mostly(self.pick(["INPATIENT", "EMERGENCY", "OUTPATIENT"]), ["inpatient", None]),
             self.mostly(self.pick(DIAGNOSES), ["COVID-19", NOTE], 0.02),
             self.mostly(f"DR{self.random.randrange(9)}", ["dr1", "", None]),

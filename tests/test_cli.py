@@ -34,12 +34,25 @@ def test_exit_code_tells_bad_data_from_bad_setup(spark, tmp_path):
     assert cli.main(["stage", "validate", *batch], spark) == cli.BAD_SETUP
     assert cli.main(["stage", "extract", *batch], spark) == cli.OK
     assert cli.main(["resume", *batch], spark) == cli.BAD_DATA
+    write_config(tmp_path, ".absent")
+    assert cli.main(["run", *batch], spark) == cli.BAD_SETUP
+    (tmp_path / "config.json").write_text("{oops")
+    assert cli.main(["run", *batch], spark) == cli.BAD_SETUP
 
 
-def test_configuration_is_required(monkeypatch):
+@pytest.mark.parametrize(
+    ("arguments", "hint"),
+    [
+        (["run"], "--config"),
+        (["generate", "anywhere", "--patients", "0"], "at least one row"),
+        (["job", "revenue_qube", "anywhere"], "the closest is revenue_cube"),
+    ],
+)
+def test_wrong_arguments_are_explained(monkeypatch, capsys, arguments, hint):
     monkeypatch.delenv(cli.CONFIG_VARIABLE, raising=False)
-    with pytest.raises(SystemExit):
-        cli.main(["run"])
+    with pytest.raises(SystemExit, match=str(cli.BAD_SETUP)):
+        cli.main(arguments)
+    assert hint in capsys.readouterr().err
 
 
 def test_jobs_are_listed(capsys):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import difflib
 import inspect
 import logging
 import os
@@ -10,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardhouse.catalog import all_jobs
-from wardhouse.config import Environment, MissingSetting
+from wardhouse.config import ConfigError, Environment
 from wardhouse.layers.bronze import SOURCE_SYSTEM, Batch
 from wardhouse.layers.gates import GateError
 from wardhouse.plans import one_shot
@@ -26,7 +28,8 @@ from wardhouse.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 CONFIG_VARIABLE = "WARDHOUSE_CONFIG"
-OK, BAD_DATA, BAD_SETUP = 0, 1, 2
+# Python itself exits with 1 on any other error, which is the only case in which a retry can help.
+OK, BAD_SETUP, BAD_DATA = 0, 2, 3
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -42,9 +45,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except GateError as failure:
         log.error("stopped at gate %s", failure)
         return BAD_DATA
-    except (MissingSetting, FileNotFoundError, StageNotReady) as problem:
+    except (ConfigError, StageNotReady) as problem:
         log.error("%s", problem.args[0])
         return BAD_SETUP
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("no input at %s", problem.getMessageParameters()["path"])
+        return BAD_SETUP
     return OK
 
 
@@ -71,20 +79,33 @@ def _parser() -> argparse.ArgumentParser:
     generate = commands.add_parser("generate", help="write invented CSV input of any size")
     generate.add_argument("output")
     for dataset, count in synthetic.DEFAULT_SIZES.items():
-        generate.add_argument(f"--{dataset}", type=int, default=count)
+        generate.add_argument(f"--{dataset}", type=_row_count, default=count)
     generate.add_argument("--seed", type=int, default=synthetic.SEED)
     generate.add_argument("--as-of", type=date.fromisoformat, default=synthetic.AS_OF)
     generate.set_defaults(action=_generate)
 
     commands.add_parser("jobs", help="list the jobs")
     job = commands.add_parser("job", help="run one job on a folder of tables or on a lake")
-    job.add_argument("name", choices=all_jobs(), metavar="name")
+    job.add_argument("name", type=_job_name)
     job.add_argument("data_dir")
     job.add_argument("--output", help="lake for the job's tables and its result (default: show the first rows)")
     job.set_defaults(action=_job)
     return parser
 
 
+def _row_count(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError("a table needs at least one row")
+    return int(text)
+
+
+def _job_name(name: str) -> str:
+    if name not in all_jobs():
+        closest = difflib.get_close_matches(name, all_jobs(), n=1, cutoff=0)[0]
+        raise argparse.ArgumentTypeError(f"no job {name}; the closest is {closest}")
+    return name
+
+
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Environment, Batch]:
     batch = Batch.of_day(arguments.day) if arguments.day else Batch()
     batch = replace(batch, label=arguments.label, source_system=arguments.source_system)

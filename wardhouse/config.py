@@ -13,7 +13,11 @@ from wardhouse.sources import files
 from wardhouse.sources.lake import Lake
 
 
-class MissingSetting(KeyError):
+class ConfigError(Exception):
+    """The configuration is absent or unusable."""
+
+
+class MissingSetting(ConfigError, KeyError):
     """The configuration lacks a location that the chosen environment needs."""
 
 
@@ -41,8 +45,12 @@ class Environment:
     def load(cls, spark: SparkSession, config_uri: str, name: str) -> Environment:
         """Read an environment from a JSON file."""
         if not files.exists(spark, config_uri):
-            raise FileNotFoundError(f"no configuration at {config_uri}")
-        return cls.from_config(json.loads(files.read_text(spark, config_uri)), name)
+            raise ConfigError(f"no configuration at {config_uri}")
+        try:
+            config = json.loads(files.read_text(spark, config_uri))
+        except json.JSONDecodeError as error:
+            raise ConfigError(f"{config_uri} is not valid JSON: {error}") from error
+        return cls.from_config(config, name)
 
     def lake(self, spark: SparkSession) -> Lake:
         return Lake(spark, self.output, self.file_format)

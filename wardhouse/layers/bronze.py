@@ -105,7 +105,7 @@ def read_stored(lake: Lake, layer: str = BRONZE) -> Tables:
 def scan_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Restore a dataset's files of every archived delivery and scan them."""
     lines = read_archive(spark, data_dir).where(F.col("dataset") == dataset.name)
-    return read_csv(spark, dataset, Landing.fresh(spark).restore(lines).folder(dataset))
+    return read_csv(spark, dataset, Landing.temporary(spark).restore(lines).folder(dataset))
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -69,7 +69,12 @@ class Records:
         """
         columns = columns or TREATMENTS.columns
         rows = self.unique(TREATMENTS, *columns, "encounter_id")
-        if self.is_clean and not encounter and not patient:
+        if self.is_clean and patient:
+            # Nothing has thinned out stored encounters, so patients are joined to the fewer treatments instead.
+            borrowed = [] if "patient_id" in encounter else ["patient_id"]
+            rows = self.treatments(*columns, encounter=[*encounter, *borrowed])
+            return self.of_known_patients(rows, *patient).drop(*borrowed)
+        if self.is_clean and not encounter:
             return rows.select(*columns)
         parents = self._treated_encounters(encounter, patient).withColumnRenamed("status", "encounter_status")
         kept = lookup(rows, parents, "encounter_id", skewed_like=self.source(TREATMENTS))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 500_000
 # A table smaller than this is not searched for hot keys, since one task could join all of it.
 SEARCH_FROM_BYTES = 64 * 2**20
+# Further hot keys are still joined in full, and split by adaptive execution.
 MAX_SALTED_KEYS = 100
 _SAMPLED_PER_SALT = 200
 
@@ -39,15 +40,14 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        for key in keys:
-            table = table.where(F.col(key).isNotNull())
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     salts = None if skewed_like is None else _salts_per_key(skewed_like.select(keys))
     if salts is not None:
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
 
 
@@ -70,7 +70,7 @@ def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, repeats: bool =
 
 def _salts_per_key(keys: DataFrame) -> Column | None:
     """Into how many parts to cut a row's key, judged from a sample; None if no key needs more than one."""
-    if keys._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes() < SEARCH_FROM_BYTES:
+    if _stored_bytes(keys) < SEARCH_FROM_BYTES:
         return None
     fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
     parts = (F.count("*") / (fraction * ROWS_PER_SALT)).alias("_parts")
@@ -80,3 +80,8 @@ def _salts_per_key(keys: DataFrame) -> Column | None:
         for *values, needed in hot.orderBy(F.desc("_parts")).take(MAX_SALTED_KEYS)
     ]
     return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the table that the rows are read from, which Spark knows from listing its files."""
+    return rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()

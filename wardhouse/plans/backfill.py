@@ -22,7 +22,7 @@ def restore_deliveries(
     """
     output = output or fresh_folder(spark, "lake")
     lines = read_archive(spark, data_dir)
-    landing = Landing.fresh(spark).restore(lines)
+    landing = Landing.temporary(spark).restore(lines)
 
     def environment(day: date) -> Environment:
         config = {f"{day}_raw_{dataset.name}": landing.folder(dataset, day) for dataset in DATASETS}

@@ -10,12 +10,13 @@ from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import DATASETS, Dataset, Tables
 from wardhouse.functions.clinical import cost_sum
 from wardhouse.layers import gates, gold, silver
-from wardhouse.layers.bronze import conform
+from wardhouse.layers.bronze import Batch, conform
 from wardhouse.operators.dedup import flag_surplus
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import flag_matches
+from wardhouse.plans.receipts import Receipt, replacing
 from wardhouse.sources.extracts import read_extracts
-from wardhouse.sources.lake import QUARANTINE, SILVER, Lake
+from wardhouse.sources.lake import GOLD, QUARANTINE, SILVER, Lake
 from wardhouse.sources.scratch import Snapshot
 
 KEPT = "kept"
@@ -41,7 +42,7 @@ def with_reason(raw: DataFrame, dataset: Dataset, parents: DataFrame | None = No
     return rows.select(*as_delivered, F.coalesce(*reasons).alias("reason"))
 
 
-def run(lake: Lake, raw: Tables) -> DataFrame:
+def run(lake: Lake, raw: Tables, batch: Batch | None = None) -> DataFrame:
     """Store a quarantine per dataset, Silver and Gold. Returns what the stored tables hold, per outcome."""
     judged, kept, rejected = [], {}, {}
     for dataset in DATASETS:
@@ -51,21 +52,26 @@ def run(lake: Lake, raw: Tables) -> DataFrame:
         kept[dataset.name] = silver.shape(conform(rows.where(is_kept).drop("reason"), dataset), dataset)
         rejected[dataset.name] = rows.where(~is_kept)
 
-    layers = {SILVER: kept, QUARANTINE: rejected}
-    kept, rejected = side_by_side(lake.spark, lambda layer: lake.write_all(layer, layers[layer]), layers)
+    layers, receipt = {SILVER: kept, QUARANTINE: rejected}, Receipt.for_new_load(batch or Batch())
+    with replacing(lake, SILVER, receipt):
+        kept, rejected = side_by_side(lake.spark, lambda layer: lake.write_all(layer, layers[layer]), layers)
     for snapshot in judged:
         snapshot.release()
-    gold.publish(lake, kept)
+    with replacing(lake, GOLD, receipt):
+        gold.publish(lake, kept)
     return reconcile(kept, rejected)
 
 
 def reconcile(kept: Tables, rejected: Tables) -> DataFrame:
     """Rows and cost per table and outcome. Each table's rows add up to its raw rows."""
-    outcomes = [(name, rows, F.lit(KEPT)) for name, rows in kept.items()]
-    outcomes += [(name, rows, F.col("reason")) for name, rows in rejected.items()]
     everything = union_all(
-        rows.select(F.lit(name).alias("table_name"), outcome.alias("outcome"), *{"cost"} & {*rows.columns})
-        for name, rows, outcome in outcomes
+        tables[dataset.name].select(
+            F.lit(dataset.name).alias("table_name"),
+            outcome.alias("outcome"),
+            (F.col(dataset.price) if dataset.price else F.lit(None)).alias("cost"),
+        )
+        for dataset in DATASETS
+        for tables, outcome in [(kept, F.lit(KEPT)), (rejected, F.col("reason"))]
     )
     return everything.groupBy("table_name", "outcome").agg(
         F.count("*").alias("row_count"), cost_sum().alias("total_cost")

@@ -21,7 +21,7 @@ from wardhouse.sources.lake import BRONZE, SILVER, Lake
 
 
 def _restored_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    landing = Landing.fresh(spark).restore(read_archive(spark, data_dir))
+    landing = Landing.temporary(spark).restore(read_archive(spark, data_dir))
     return {dataset.name: landing.folder(dataset) for dataset in DATASETS}
 
 

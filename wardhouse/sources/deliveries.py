@@ -17,7 +17,7 @@ from wardhouse.datasets import DATASETS, Dataset
 from wardhouse.functions.text import is_blank
 from wardhouse.sources import files
 from wardhouse.sources.extracts import read_table
-from wardhouse.sources.scratch import fresh_folder
+from wardhouse.sources.scratch import temporary_folder
 
 ARCHIVE_SCHEMA = "delivery_date date, dataset string, file_name string, line_no bigint, line_text string"
 LINES_PER_PIECE = 500_000
@@ -78,8 +78,8 @@ class Landing:
     root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Landing:
-        return cls(spark, fresh_folder(spark, "landing"))
+    def temporary(cls, spark: SparkSession) -> Landing:
+        return cls(spark, temporary_folder(spark, "landing"))
 
     def folder(self, dataset: Dataset, day: date | None = None) -> str:
         """Where a dataset's files lie, for one day or all. The folder is made, so that no files read as no rows."""

@@ -15,6 +15,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(_shared_root(spark), f"{purpose}-{uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh, empty folder that is removed when the application ends."""
+    folder = fresh_folder(spark, purpose)
+    system, path = files.resolve(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -39,20 +48,19 @@ class Snapshot:
 
     def __init__(self, rows: DataFrame, /, **metrics: Column):
         spark = rows.sparkSession
-        folder = fresh_folder(spark, "snapshot")
+        self._folder = temporary_folder(spark, "snapshot")
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-        rows.write.parquet(folder)
-        self._system, self._path = files.resolve(spark, folder)
-        self._system.deleteOnExit(self._path)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(self._folder, mode="append")
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
         self.metrics = observation.get if metrics else {}
 
     def release(self) -> None:
         """Free the storage, once nothing will read ``rows`` again."""
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+        system, path = files.resolve(self.rows.sparkSession, self._folder)
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
