@@ -124,12 +124,11 @@ class OverlaidTable(_KeyedTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each key's latest row unless a newer one is stored. A row of the stored version does replace it."""
+        rivals = [rows.select(self.schema.names).withColumn("_is_new", F.lit(True)), self._stored(self._changes)]
+        # Only rows that an earlier compaction brought into the main table can be newer than a message.
         compacted = self._stored(self.name).where(F.col("update_id").isNotNull())
-        rivals = [
-            rows.select(self.schema.names).withColumn("_is_new", F.lit(True)),
-            self._stored(self._changes),
-            relevant_to(compacted, rows, self.key),
-        ]
+        if not compacted.isEmpty():
+            rivals.append(relevant_to(compacted, rows, self.key))
         self._rewrite(self._changes, latest_per_key(union_all(rivals), self.key, [*VERSION, "_is_new"]).drop("_is_new"))
         if self._size(self._changes) > self.compact_at * self._size(self.name):
             self.compact()

@@ -104,12 +104,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
         jump = seen["mean"]
 
 
-def label_communities(edges: DataFrame, steps_per_pass: int = 5, max_passes: int = 8) -> DataFrame:
+def label_communities(
+    edges: DataFrame, tolerance: float = 0.01, steps_per_pass: int = 5, max_passes: int = 8
+) -> DataFrame:
     """For undirected edges ``(src, dst, weight)``: each ``node`` with the ``label`` of its densely linked group.
 
     Label propagation (Raghavan et al., 2007): every node keeps taking the label with the most weight among its
     neighbours, its own or else the least on a tie. Steps allow moves to lesser and to greater labels in turn, which
-    stops neighbours from swapping labels forever. Ends once every node is content, or after ``max_passes``.
+    stops neighbours from swapping labels forever. A few nodes between groups may never settle, so it ends once no
+    more than the share ``tolerance`` wants to move, or after ``max_passes``.
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = edges.select(F.inline(both_ways), "weight").unionByName(_weightless_loops(edges))
@@ -130,11 +133,11 @@ def label_communities(edges: DataFrame, steps_per_pass: int = 5, max_passes: int
     for _ in range(max_passes):
         for _ in range(steps_per_pass):
             labels = step(labels, next(directions))
-        latest = Snapshot(labels, restless=F.count_if("restless"))
+        latest = Snapshot(labels, restless=F.count_if("restless"), nodes=F.count("*"))
         if stored:
             stored.release()
         stored, labels = latest, latest.rows
-        if not latest.metrics["restless"]:
+        if latest.metrics["restless"] <= tolerance * latest.metrics["nodes"]:
             break
     voters.release()
     return labels.select("node", "label")
