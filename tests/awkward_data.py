@@ -101,7 +101,7 @@ class AwkwardData:
         """Four deliveries: good, with bad keys, with only patients, and with an orphan."""
         flaws = {
             1: {},
-            2: {"patients": ["1.0,Bad", " 7,Id", "99999999999999999999", ",,,"], "encounters": ["E1,1", "#E1,1,x"]},
+            2: {"patients": ["1.0,Bad", " 7,Id", "9" * 20, ",,,"], "encounters": ["E1,1", "#E1,1,x", " \t"]},
             4: {},
             7: {"treatments": ["T900,e1,MRI"]},
         }

@@ -20,7 +20,9 @@ def write_config(folder, suffix=""):
 def test_generate_run_and_report(spark, tmp_path, monkeypatch):
     monkeypatch.setenv(cli.CONFIG_VARIABLE, write_config(tmp_path))
     lake = Lake(spark, str(tmp_path / "lake"))
-    assert cli.main(["generate", str(tmp_path), "--encounters", "300"], spark) == cli.OK
+    assert cli.main(["generate", str(tmp_path), "--encounters", "200"], spark) == cli.OK
+    assert cli.main(["generate", str(tmp_path), "--encounters", "300", "--overwrite"], spark) == cli.OK
+    assert cli.main(["generate", str(tmp_path), "--encounters", "400"], spark) == cli.BAD_SETUP
     assert cli.main(["run"], spark) == cli.OK
     assert cli.main(["job", "encounters_per_department", lake.root, "--output", lake.root], spark) == cli.OK
     assert sum(count for _, count in rows_of(lake.read("results", "encounters_per_department"))) == 300

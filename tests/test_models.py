@@ -56,7 +56,7 @@ def test_cancellation_risk_beats_the_rate_per_type_and_insurance(spark, sample_d
     assert result.cancelled.equals(later.cancelled) and result.risk.between(0, 1, inclusive="neither").all()
     baseline = smoothed_rate(training, later, "cancelled")
     assert log_loss(later.cancelled, result.risk) < log_loss(later.cancelled, baseline)
-    assert (tmp_path / "models/cancellation_risk/stages").is_dir()
+    assert len(list(tmp_path.glob("models/cancellation_risk/*/stages"))) == 1
 
 
 def test_readmission_risk_beats_the_rate_per_diagnosis(spark, sample_dir, encounters):

@@ -36,8 +36,8 @@ def test_any_text_survives_an_export(spark, tmp_path):
     texts = ["a\rb", "a\r\nb", "\n", " a ", "\ta", "a\\", '\\"', '"', '""', ' "a"', "#a", "a,b", "\ufeffé", "null"]
     rows = [encounter(text, -(2**63), status=text) for text in texts] + [encounter()]
     frame = spark.createDataFrame(rows, ENCOUNTERS.raw_schema)
-    csv_files.write_export(frame, str(tmp_path))
-    assert_same(csv_files.read_export(spark, ENCOUNTERS, str(tmp_path)), frame)
+    csv_files.write_export(frame, str(tmp_path / "export"))
+    assert_same(csv_files.read_export(spark, ENCOUNTERS, str(tmp_path / "export")), frame)
 
 
 def test_all_three_exports_have_headers_and_read_back(spark, awkward_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Streams under the worst conditions: messages in no order, copies in different batches, and batches run twice."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -85,7 +86,7 @@ def test_clock_raises_an_alert_and_a_late_closing_withdraws_it(spark, lake):
         assert rows_of(encounters.overdue_alerts(lake).select("encounter_id", "open_seconds")) == alerts
 
 
-def test_landed_files_are_read_once_whether_the_stream_runs_on_or_restarts(spark, lake):
+def test_landed_files_of_any_age_are_read_once_whether_the_stream_runs_on_or_restarts(spark, lake):
     landing = Landing(spark, lake.path("landing", "deliveries"))
     folder = Path(landing.folder(PATIENTS, date(2026, 1, 3)))
     query = ingest.start_ingest(lake, landing, PATIENTS, every="100 milliseconds")
@@ -94,6 +95,7 @@ def test_landed_files_are_read_once_whether_the_stream_runs_on_or_restarts(spark
     query.processAllAvailable()
     query.stop()
     (folder / "b.csv").write_text("header\n2\n")
+    os.utime(folder / "b.csv", (1_000_000_000, 1_000_000_000))
     for _ in range(2):
         ingest.ingest_new_files(lake, landing)
         stored = bronze.read_stored(lake)["patients"]

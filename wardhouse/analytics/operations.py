@@ -9,6 +9,7 @@ from wardhouse.catalog import job
 from wardhouse.datasets import COMPLETED
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import cancellation_measures, cost_sum, took_place
+from wardhouse.functions.sketches import distinct_sketch
 from wardhouse.layers.records import Records
 from wardhouse.operators.dedup import top_per_key
 from wardhouse.operators.joins import lookup
@@ -16,9 +17,6 @@ from wardhouse.operators.ranks import rank_by_count
 from wardhouse.sources.lake import GOLD, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
 
-# A HyperLogLog sketch of 2**14 buckets takes at most 16 KB and has a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 @job
 def encounters_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +137,7 @@ def daily_patient_sketches(encounters: DataFrame) -> DataFrame:
     return (
         encounters.dropna(subset="encounter_timestamp")
         .groupBy("hospital_unit", utc.date_of("encounter_timestamp").alias("encounter_date"))
-        .agg(F.count("*").alias("encounters"), F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients"))
+        .agg(F.count("*").alias("encounters"), distinct_sketch(F.col("patient_id")).alias("patients"))
     )
 
 

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 CONFIG_VARIABLE = "WARDHOUSE_CONFIG"
 # Python itself exits with 1 on any other error, which is the only case in which a retry can help.
 OK, BAD_SETUP, BAD_DATA = 0, 2, 3
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "no input at %(path)s", "PATH_ALREADY_EXISTS": "%(outputPath)s exists already"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -49,9 +50,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         log.error("%s", problem.args[0])
         return BAD_SETUP
     except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
+        if problem.getCondition() not in _PATH_PROBLEMS:
             raise
-        log.error("no input at %s", problem.getMessageParameters()["path"])
+        log.error(_PATH_PROBLEMS[problem.getCondition()], problem.getMessageParameters())
         return BAD_SETUP
     return OK
 
@@ -82,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         generate.add_argument(f"--{dataset}", type=_row_count, default=count)
     generate.add_argument("--seed", type=int, default=synthetic.SEED)
     generate.add_argument("--as-of", type=date.fromisoformat, default=synthetic.AS_OF)
+    generate.add_argument("--overwrite", dest="mode", action="store_const", const="overwrite", default="error")
     generate.set_defaults(action=_generate)
 
     commands.add_parser("jobs", help="list the jobs")
@@ -127,7 +129,7 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sizes = {dataset: getattr(arguments, dataset) for dataset in synthetic.DEFAULT_SIZES}
     tables = synthetic.all_tables(spark, sizes, seed=arguments.seed, as_of=arguments.as_of)
-    for dataset, folder in export_tables(spark, tables, arguments.output).items():
+    for dataset, folder in export_tables(spark, tables, arguments.output, arguments.mode).items():
         log.info("wrote %d %s to %s", sizes[dataset], dataset, folder)
 
 

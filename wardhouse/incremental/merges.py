@@ -48,11 +48,11 @@ class EncounterMerge:
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Quarantine the messages that break a gate and upsert the others, moving a row if its month changes."""
-        judged = messages.withColumn("reason", first_broken_rule(ENCOUNTERS))
+        checked = messages.withColumn("reason", first_broken_rule(ENCOUNTERS))
         together(
             messages.sparkSession,
-            lambda: self.quarantine.write(judged.dropna(subset="reason").distinct(), batch_id),
-            lambda: self.table.upsert(conform(judged.where(F.col("reason").isNull()), ENCOUNTERS)),
+            lambda: self.quarantine.write(checked.dropna(subset="reason").distinct(), batch_id),
+            lambda: self.table.upsert(conform(checked.where(F.col("reason").isNull()), ENCOUNTERS)),
         )
 
     def read(self) -> DataFrame:

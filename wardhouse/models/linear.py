@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
@@ -17,13 +18,18 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.text import folded
 from wardhouse.operators.frames import literal_frame
+from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot
 
-MODELS = "models"
 # Tokens beyond the most widespread ones, such as free-text diagnoses, get no coefficient and count as average.
 MAX_COEFFICIENTS = 300
 
 
+def new_version(lake: Lake, name: str) -> str:
+    """Where to save a freshly trained model. Earlier versions stay, so that past scores can be explained."""
+    return lake.path(MODELS, f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 @dataclass(frozen=True)
 class Family:
     """A kind of label.
@@ -52,7 +58,7 @@ class LinearModel:
     interactions: Sequence[Sequence[str]] = ()
 
     def train(self, rows: DataFrame, label: Column, path: str) -> None:
-        """Fit the model and save it at ``path``."""
+        """Fit the model and save it at ``path``, which must not exist yet."""
         cells = self._with_features(rows).groupBy("_features").agg(F.avg(label.cast("double")), F.count("*"))
         # Two slivers of neutral rows keep the fit defined when there are no rows or all labels are equal.
         slivers = [([token], self.family.neutral, 0.01) for token in ("neutral=a", "neutral=b")]
@@ -62,7 +68,7 @@ class LinearModel:
         regression = GeneralizedLinearRegression(
             family=self.family.name, weightCol="weight", regParam=self.family.penalty / stored.metrics["rows"], tol=1e-4
         )
-        Pipeline(stages=[encoder, regression]).fit(stored.rows).write().overwrite().save(path)
+        Pipeline(stages=[encoder, regression]).fit(stored.rows).save(path)
         stored.release()
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:

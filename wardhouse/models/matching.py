@@ -11,7 +11,6 @@ from wardhouse.catalog import job
 from wardhouse.concurrency import together
 from wardhouse.functions.text import folded, normal_email, normal_phone
 from wardhouse.layers.records import Records
-from wardhouse.models.linear import MODELS
 from wardhouse.models.match_weights import (
     CLASSES,
     CLOSE,
@@ -28,7 +27,7 @@ from wardhouse.operators.frames import literal_frame
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.windows import lag, split_window
 from wardhouse.quality.profile import frequent_values
-from wardhouse.sources.lake import Lake
+from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
 
 # The compared fields, the most personal first, with the number of edits that still counts as a typo.

@@ -1,7 +1,7 @@
 """Predict cancellations, readmissions and prices.
 
 Each job trains on earlier records, saves its model under ``<output>/models`` and scores later records with the saved
-copy. It returns what really happened next to each prediction, so that the model can be judged.
+copy. It returns what really happened next to each prediction, so that the model can be evaluated.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from wardhouse.datasets import CANCELLED, COMPLETED, ENCOUNTERS
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import age_on, decade, has_status, is_priced
 from wardhouse.layers.records import Records
-from wardhouse.models.linear import AMOUNT, CHANCE, MODELS, LinearModel
+from wardhouse.models.linear import AMOUNT, CHANCE, LinearModel, new_version
 from wardhouse.sources.lake import Lake
 from wardhouse.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def cancellation_risk_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """The chance that each later encounter is cancelled rather than completed, from what is known when booking it."""
-    model, path = cancellation_model(), Lake.at(spark, output).path(MODELS, "cancellation_risk")
+    model, path = cancellation_model(), new_version(Lake.at(spark, output), "cancellation_risk")
     settled = materialize(
         Records.open(spark, data_dir)
         .encounters(patient=["insurance_type", "date_of_birth"])
@@ -87,7 +87,7 @@ def readmission_risk_model(
 
     Training ends 30 days before scoring starts, so that no training label depends on a scored stay.
     """
-    model, path = readmission_model(), Lake.at(spark, output).path(MODELS, "readmission_risk")
+    model, path = readmission_model(), new_version(Lake.at(spark, output), "readmission_risk")
     records = Records.open(spark, data_dir)
     stays = records.unique(ENCOUNTERS).where(is_stay())
     stays = with_adjacent_stays(stays.select("encounter_id", "patient_id", "encounter_timestamp", "diagnosis"))
@@ -103,7 +103,7 @@ def treatment_cost_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """What each later, undated or unpriced treatment should cost, learned from the earlier priced ones."""
-    model, path = cost_model(), Lake.at(spark, output).path(MODELS, "treatment_cost")
+    model, path = cost_model(), new_version(Lake.at(spark, output), "treatment_cost")
     columns = ["treatment_id", "procedure_name", "procedure_date", "cost"]
     treatments = materialize(
         Records.open(spark, data_dir).treatments(

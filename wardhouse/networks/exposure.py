@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     breadth first. Each pass drops the sessions that it has reached and those to which no remaining session leads, so
     the long tail of a chain is followed through a table that keeps shrinking.
     """
-    everyone = Snapshot(attendances)
+    everyone, following = Snapshot(attendances), _follower(contagious_days)
     pending, arrivals, reached = everyone.rows.drop("exposed"), everyone.rows, []
     while True:
         sessions = arrivals.groupBy(_SESSION).agg(F.bool_or("exposed").alias("exposed"))
@@ -32,7 +34,7 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
         if not level.metrics["exposed"]:
             break
         pending = level.rows.where("NOT exposed").drop("exposed")
-        arrivals = _following(pending, level.rows, contagious_days)
+        arrivals = following(pending, level.rows)
     everyone.release()
     nearest = F.min(F.struct("distance", "day"))
     return (
@@ -42,25 +44,25 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     )
 
 
-def _following(attendances: DataFrame, origins: DataFrame, days: int) -> DataFrame:
-    """The attendances that come 1 to ``days`` days after an origin of the same patient, with its ``exposed``.
+def _follower(days: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function for the attendances that come 1 to ``days`` days after one of the same patient, with its ``exposed``.
 
     With the calendar cut into slots of that length, only two origins of each kind can matter to an attendance: the
     first in its own slot and the last in the slot before. So a patient's attendances are never paired up.
     """
-    slot = F.floor(F.unix_date("day") / days)
-    is_ahead = F.col("ahead") == 1
-    relevant = (
-        origins.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy("patient_id", (slot + F.col("ahead")).alias("slot"), "exposed")
-        .agg(
-            F.min(F.when(~is_ahead, F.col("day"))).alias("first_in_slot"),
-            F.max(F.when(is_ahead, F.col("day"))).alias("last_before_slot"),
-        )
-    )
+    slot, ahead = F.floor(F.unix_date("day") / days), F.col("ahead")
+    this_and_next = F.explode(F.lit([0, 1]))
+    keys = ["patient_id", (slot + ahead).alias("slot"), "exposed"]
+    first_in_slot = F.min(F.when(ahead == 0, F.col("day"))).alias("first_in_slot")
+    last_before_slot = F.max(F.when(ahead == 1, F.col("day"))).alias("last_before_slot")
     in_reach = (F.col("first_in_slot") < F.col("day")) | (F.datediff("day", "last_before_slot") <= days)
-    slotted = attendances.withColumn("slot", slot)
-    return lookup(slotted, relevant, ["patient_id", "slot"], skewed_like=slotted).where(in_reach)
+
+    def following(attendances: DataFrame, origins: DataFrame) -> DataFrame:
+        relevant = origins.withColumn("ahead", this_and_next).groupBy(keys).agg(first_in_slot, last_before_slot)
+        slotted = attendances.withColumn("slot", slot)
+        return lookup(slotted, relevant, ["patient_id", "slot"], skewed_like=slotted).where(in_reach)
+
+    return following
 
 
 @job

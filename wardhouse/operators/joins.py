@@ -69,7 +69,7 @@ def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, repeats: bool =
 
 
 def _salts_per_key(keys: DataFrame) -> Column | None:
-    """Into how many parts to cut a row's key, judged from a sample; None if no key needs more than one."""
+    """Into how many parts to cut a row's key, estimated from a sample; None if no key needs more than one."""
     if _stored_bytes(keys) < SEARCH_FROM_BYTES:
         return None
     fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)

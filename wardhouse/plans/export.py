@@ -13,15 +13,15 @@ from wardhouse.sources.extracts import read_extracts
 from wardhouse.sources.scratch import fresh_folder
 
 
-def export_tables(spark: SparkSession, tables: Tables, output: str) -> dict[str, str]:
-    """Write each table to a folder of its name, and return the folders."""
+def export_tables(spark: SparkSession, tables: Tables, output: str, mode: str = "error") -> dict[str, str]:
+    """Write each table to a folder of its name, and return the folders. By default, none may exist yet."""
     folders = {name: files.join(output, name) for name in tables}
-    side_by_side(spark, lambda name: write_export(tables[name], folders[name]), tables)
+    side_by_side(spark, lambda name: write_export(tables[name], folders[name], mode), tables)
     return folders
 
 
 @job
-def export_raw_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def export_raw_csv(spark: SparkSession, data_dir: str, *, output: str | None = None, mode: str = "error") -> DataFrame:
     """Export the three extracts as header CSV files, and return the encounters as a recipient reads them back."""
-    folders = export_tables(spark, read_extracts(spark, data_dir), output or fresh_folder(spark, "export"))
+    folders = export_tables(spark, read_extracts(spark, data_dir), output or fresh_folder(spark, "export"), mode)
     return read_export(spark, ENCOUNTERS, folders[ENCOUNTERS.name])

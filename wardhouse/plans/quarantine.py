@@ -44,18 +44,18 @@ def with_reason(raw: DataFrame, dataset: Dataset, parents: DataFrame | None = No
 
 def run(lake: Lake, raw: Tables, batch: Batch | None = None) -> DataFrame:
     """Store a quarantine per dataset, Silver and Gold. Returns what the stored tables hold, per outcome."""
-    judged, kept, rejected = [], {}, {}
+    checked, kept, rejected = [], {}, {}
     for dataset in DATASETS:
         parents = kept[dataset.parent.name] if dataset.parent else None
-        judged.append(Snapshot(with_reason(raw[dataset.name], dataset, parents)))
-        rows, is_kept = judged[-1].rows, F.col("reason").isNull()
+        checked.append(Snapshot(with_reason(raw[dataset.name], dataset, parents)))
+        rows, is_kept = checked[-1].rows, F.col("reason").isNull()
         kept[dataset.name] = silver.shape(conform(rows.where(is_kept).drop("reason"), dataset), dataset)
         rejected[dataset.name] = rows.where(~is_kept)
 
     layers, receipt = {SILVER: kept, QUARANTINE: rejected}, Receipt.for_new_load(batch or Batch())
     with replacing(lake, SILVER, receipt):
         kept, rejected = side_by_side(lake.spark, lambda layer: lake.write_all(layer, layers[layer]), layers)
-    for snapshot in judged:
+    for snapshot in checked:
         snapshot.release()
     with replacing(lake, GOLD, receipt):
         gold.publish(lake, kept)

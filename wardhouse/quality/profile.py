@@ -10,12 +10,11 @@ from pyspark.sql.types import StringType, StructField
 
 from wardhouse.catalog import job
 from wardhouse.datasets import ENCOUNTERS, PATIENTS
+from wardhouse.functions.sketches import distinct_sketch
 from wardhouse.functions.text import is_blank
 from wardhouse.operators.frames import union_all
 from wardhouse.sources.extracts import read_extract, read_extracts
 
-# Distinct counts have a standard error of 0.8% with a HyperLogLog sketch of 2**14 buckets.
-SKETCH_BITS = 14
 # Columns in which no honest value should be common.
 VARIED_COLUMNS = {
     PATIENTS: ("date_of_birth", "email", "phone_number"),
@@ -28,14 +27,13 @@ def profile(rows: DataFrame) -> DataFrame:
 
     def statistics(column: StructField) -> Column:
         value, is_text = F.col(column.name), column.dataType == StringType()
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         return F.struct(
             F.lit(column.name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
             (F.count_if(is_blank(value)) if is_text else F.lit(None).cast("long")).alias("blank_count"),
             (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(statistics, rows.schema)).alias("columns")).select(F.inline("columns"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardhouse.datasets import Dataset
 from wardhouse.functions.parsing import with_types
+from wardhouse.sources import files
 
 SOURCE_PATH = "source_path"
 
@@ -38,7 +39,7 @@ def read_csv(spark: SparkSession, dataset: Dataset, location: str, **options: st
 
 def watch_csv(spark: SparkSession, dataset: Dataset, location: str, **options: str) -> DataFrame:
     """``read_csv`` as a stream of the files that appear below a folder."""
-    return _scan(spark.readStream.options(**options), dataset, location)
+    return _scan(spark.readStream.options(**files.ANY_FILE_AGE, **options), dataset, location)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, dataset: Dataset, location: str) -> DataFrame:
@@ -46,9 +47,9 @@ def _scan(reader: DataFrameReader | DataStreamReader, dataset: Dataset, location
     return with_types(text.withColumn(SOURCE_PATH, F.col("_metadata.file_path")), dataset.raw_schema)
 
 
-def write_export(rows: DataFrame, location: str) -> None:
-    """Overwrite a folder with the rows as header CSV files. Null and empty text are both an empty field."""
-    rows.write.options(maxRecordsPerFile=EXPORT_ROWS_PER_FILE, emptyValue="", **LOSSLESS).csv(location, "overwrite")
+def write_export(rows: DataFrame, location: str, mode: str = "error") -> None:
+    """Write the rows to a folder as header CSV files. Null and empty text are both an empty field."""
+    rows.write.options(maxRecordsPerFile=EXPORT_ROWS_PER_FILE, emptyValue="", **LOSSLESS).csv(location, mode)
 
 
 def read_export(spark: SparkSession, dataset: Dataset, location: str) -> DataFrame:

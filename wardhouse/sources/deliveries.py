@@ -101,11 +101,14 @@ class Landing:
         piece = ["dataset", "delivery_date", "name_hex", "piece"]
         in_order = Window.partitionBy(*piece).orderBy(~is_header(), "line_no")
         needs_header = (F.row_number().over(in_order) == 1) & ~is_header()
+        # Spark skips a record of nothing but tabs as blank. A further, empty field keeps it and changes no value.
+        line = F.col("line_text")
+        line = F.when((F.ascii(line) <= 32) & line.rlike(r"\A[\x00- ]+\z"), F.concat(line, F.lit(","))).otherwise(line)
         (
             of_known_datasets(lines)
             .where(~is_blank("line_text"))
             .withColumns({"name_hex": F.hex("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)})
-            .select(*piece, F.concat_ws("\n", F.when(needs_header, declared_header()), "line_text").alias("text"))
+            .select(*piece, F.concat_ws("\n", F.when(needs_header, declared_header()), line).alias("text"))
             .write.partitionBy(*piece)
             .mode("append")
             .text(self.root)

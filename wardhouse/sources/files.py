@@ -7,6 +7,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a stream skips a file that is a week older than the newest, as a late copy of an old delivery may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def join(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])

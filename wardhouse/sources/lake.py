@@ -17,8 +17,8 @@ from wardhouse.sources.scratch import fresh_folder
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-# Beside the three layers lie rejected rows, and the latest state that feeds have brought.
-QUARANTINE, CURRENT = "quarantine", "current"
+# Beside the three layers lie rejected rows, the latest state that feeds have brought, and what has been learned.
+QUARANTINE, CURRENT, MODELS = "quarantine", "current", "models"
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 # CSV needs a mark for null: in a table of one column it would otherwise be a blank line, which readers skip.

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Dataset
 from wardhouse.session import apply_defaults
+from wardhouse.sources import files
 from wardhouse.sources.extracts import arrival_batches, feed_name, feed_schema, read_feed
 from wardhouse.sources.lake import Lake
 
@@ -63,7 +64,9 @@ def land(lake: Lake, dataset: Dataset, messages: DataFrame) -> None:
 
 def watch_feed(lake: Lake, dataset: Dataset) -> DataFrame:
     """The messages in a feed's landing folder, as a stream."""
-    return lake.spark.readStream.schema(feed_schema(dataset)).parquet(lake.path(LANDING, feed_name(dataset)))
+    folder = lake.path(LANDING, feed_name(dataset))
+    files.make_folder(lake.spark, folder)
+    return lake.spark.readStream.schema(feed_schema(dataset)).options(**files.ANY_FILE_AGE).parquet(folder)
 
 
 def catch_up(lake: Lake, define: Callable[..., DataStreamWriter], datasets: Sequence[Dataset]) -> None:

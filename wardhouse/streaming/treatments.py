@@ -29,17 +29,17 @@ def monitor_quality(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     is_good = F.col("reason").isNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        judged = Snapshot(batch.withColumn("reason", first_broken_rule(TREATMENTS)))
-        counts = judged.rows.groupBy(
+        checked = Snapshot(batch.withColumn("reason", first_broken_rule(TREATMENTS)))
+        counts = checked.rows.groupBy(
             utc.date_of("received_at").alias("received_date"), F.coalesce("reason", F.lit(ACCEPTED)).alias("outcome")
         ).agg(F.count("*").alias("messages"), F.count_if(is_late).alias("late_messages"))
         together(
             lake.spark,
-            lambda: BatchLog(lake, BRONZE, MESSAGES).write(judged.rows.where(is_good).drop("reason"), batch_id),
-            lambda: BatchLog(lake, QUARANTINE, MESSAGES).write(judged.rows.where(~is_good), batch_id),
+            lambda: BatchLog(lake, BRONZE, MESSAGES).write(checked.rows.where(is_good).drop("reason"), batch_id),
+            lambda: BatchLog(lake, QUARANTINE, MESSAGES).write(checked.rows.where(~is_good), batch_id),
             lambda: BatchLog(lake, GOLD, QUALITY_COUNTS).write(counts, batch_id),
         )
-        judged.release()
+        checked.release()
 
     return messages.dropDuplicates(["update_id"]).writeStream.foreachBatch(store)
 
