@@ -137,6 +137,25 @@ def test_split_window_spreads_a_hot_key(spark, function):
         assert largest_task_share(result.withColumn("task", F.spark_partition_id())) < 0.25
 
 
+def test_salts_and_blocks_hold_when_shuffle_output_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    context = spark.sparkContext._jsc.sc()
+    shuffles, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    with settings(spark, AS_IF_LARGE):
+        rows = flag_surplus(hot_rows(spark), ["key"], [F.col("noise")], "surplus")
+        rows = lookup(rows, spark.range(20_000).toDF("key"), "key", "semi", skewed_like=hot_rows(spark))
+        rows = windows.split_window(rows, ["key"], ["id"], before=windows.lag("id"), so_far=windows.running_sum("id"))
+        first_shuffle, complete = context.newShuffleId(), sorted(rows.collect())
+        used = list(filter(shuffles.containsShuffle, range(first_shuffle, context.newShuffleId())))
+        for shuffle in used:
+            for task in range(0, shuffles.getNumAvailableOutputs(shuffle), 2):
+                shuffles.unregisterMapOutput(shuffle, task, executor)
+        left = [shuffles.getNumAvailableOutputs(shuffle) for shuffle in used]
+        assert sorted(rows.collect()) == complete
+    assert len(used) >= 7 and all(shuffles.getNumAvailableOutputs(shuffle) > n for shuffle, n in zip(used, left))
+
+
 def test_as_of_join_equals_brute_force(spark):
     draw = random.Random(5)
     probes = [(number, draw.choice([1, 1, 2, 3, None]), draw.choice([None, *range(30)])) for number in range(300)]

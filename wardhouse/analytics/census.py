@@ -68,5 +68,9 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
 
 @job
 def unit_peak_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most encounters open at once in each unit on each day, for planning beds and staff."""
+    """The most encounters open at once in each unit on each day, for planning beds and staff.
+
+    ``opened`` counts the day's new encounters. ``peak_open`` is measured whenever one opens, and includes those still
+    open from earlier days.
+    """
     return daily_peaks(open_spans(read_feed(spark, data_dir, ENCOUNTERS), "hospital_unit"))

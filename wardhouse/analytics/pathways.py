@@ -41,6 +41,7 @@ def treatment_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_stay() -> Column:
+    """An inpatient encounter that took place."""
     return took_place() & (F.col("encounter_type") == INPATIENT)
 
 
@@ -72,7 +73,10 @@ def with_adjacent_stays(stays: DataFrame) -> DataFrame:
 
 @job
 def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inpatient stay with the patient's next one, and whether that began within 30 days of its start."""
+    """Each inpatient stay with the patient's next one, and whether that began within 30 days of its start.
+
+    Gaps run from start to start, because the records have no time of discharge.
+    """
     records = Records.open(spark, data_dir)
     stays = records.of_known_patients(with_adjacent_stays(records.unique(ENCOUNTERS).where(is_stay())))
     return stays.select("encounter_id", "patient_id", "next_encounter_id", "gap_seconds", "readmitted")

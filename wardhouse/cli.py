@@ -34,6 +34,7 @@ _PATH_PROBLEMS = {"PATH_NOT_FOUND": "no input at %(path)s", "PATH_ALREADY_EXISTS
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code. A session is started unless one is given."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardhouse").setLevel(arguments.log_level)

@@ -64,7 +64,10 @@ def insured_encounters(encounter_feed: DataFrame, patients: DataFrame, updates:
 
 @job
 def patient_insurance_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store every patient's insurance as numbered versions, each with the period in which it was valid."""
+    """Store every patient's insurance as numbered versions, each with the period in which it was valid.
+
+    The version from the extract has no ``valid_from``. Of several changes at one instant, the last message counts.
+    """
     patients = Records.open(spark, data_dir).patients("patient_id", "insurance_type")
     versions = insurance_versions(patients, read_feed(spark, data_dir, PATIENTS))
     return Lake.at(spark, output).write(GOLD, "dim_patient_insurance", versions)
@@ -72,6 +75,10 @@ def patient_insurance_history(spark: SparkSession, data_dir: str, *, output: str
 
 @job
 def insurance_at_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each encounter in the feed, the insurance that its patient held at the time, so the right payer is billed."""
+    """For each encounter in the feed, the insurance that its patient held at the time, so the right payer is billed.
+
+    ``origin`` is ``update`` if a change of the patient came no later than the encounter, else ``extract`` if the
+    patient is in that, else ``none``.
+    """
     patients = Records.open(spark, data_dir).patients("patient_id", "insurance_type")
     return insured_encounters(read_feed(spark, data_dir, ENCOUNTERS), patients, read_feed(spark, data_dir, PATIENTS))

@@ -46,7 +46,10 @@ def store_by_release(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame
 
 @job
 def late_parent_recovery(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Hold the encounters and treatments whose parent the extracts lack, and tell when a feed released each."""
+    """Hold the encounters and treatments whose parent the extracts lack, and tell when a feed released each.
+
+    ``released_at`` is when the first message about the parent was received, and null while there is none.
+    """
     lake, raw = Lake.at(spark, output), read_extracts(spark, data_dir)
 
     def recover(dataset: Dataset) -> DataFrame:

@@ -60,6 +60,7 @@ class Batch:
 
 
 def schema(dataset: Dataset) -> StructType:
+    """The dataset's typed columns, then the lineage."""
     return StructType([*dataset.schema, *LINEAGE])
 
 
@@ -99,6 +100,7 @@ def from_landing(scanned: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def read_stored(lake: Lake, layer: str = BRONZE) -> Tables:
+    """The three stored tables of Bronze, or of another layer with the same columns."""
     return {dataset.name: lake.read(layer, dataset.name, schema(dataset)) for dataset in DATASETS}
 
 

@@ -26,6 +26,8 @@ ORPHAN = "orphan"
 
 @dataclass(frozen=True)
 class Gate:
+    """One rule on one dataset, written like ``patients.null_key``."""
+
     dataset: Dataset
     rule: str
 
@@ -58,6 +60,7 @@ def first_broken_rule(dataset: Dataset) -> Column:
 
 
 def gates_in_order() -> list[Gate]:
+    """Dataset by dataset: the key is present, the key is unique, then any rules on status and cost."""
     return [
         Gate(dataset, rule)
         for dataset in DATASETS

@@ -76,6 +76,7 @@ def read_stored(lake: Lake, table: str) -> DataFrame:
 
 
 def per_dataset(gold: Tables) -> Tables:
+    """Of the Gold tables, those with a row per record, under the name of their dataset."""
     return {dataset: gold[table] for dataset, table in TABLE_OF_DATASET.items()}
 
 

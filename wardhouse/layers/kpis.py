@@ -12,18 +12,22 @@ from wardhouse.layers.records import Records
 
 
 def encounter_counts(encounters: DataFrame) -> DataFrame:
+    """Cancelled encounters count too, so the counts add up to the fact's rows."""
     return encounters.groupBy("hospital_unit", "encounter_type").agg(F.count("*").alias("total_encounters"))
 
 
 def treatment_costs(treatments: DataFrame) -> DataFrame:
+    """A procedure with no completed treatment has no row."""
     return _cost_per_procedure(treatments, COMPLETED, "total_cost")
 
 
 def cancellation_rate(treatments: DataFrame) -> DataFrame:
+    """Treatments with a missing or misspelt status count in the total only."""
     return treatments.groupBy("procedure_name").agg(*cancellation_measures("total_treatments"))
 
 
 def revenue_loss(treatments: DataFrame) -> DataFrame:
+    """A procedure with no cancelled treatment has no row."""
     return _cost_per_procedure(treatments, CANCELLED, "revenue_lost")
 
 
@@ -32,6 +36,7 @@ def _cost_per_procedure(treatments: DataFrame, status: str, name: str) -> DataFr
 
 
 def from_facts(encounters: DataFrame, treatments: DataFrame) -> Tables:
+    """All four KPI tables, by name."""
     return {
         "kpi_encounter_counts": encounter_counts(encounters),
         "kpi_treatment_costs": treatment_costs(treatments),

@@ -40,6 +40,7 @@ LEVEL_NAMES = {MISSING: "missing", DIFFERENT: "different", CLOSE: "close", EQUAL
 
 
 def normalized(patients: DataFrame) -> DataFrame:
+    """The compared fields as text, free of case, padding and phone punctuation."""
     return patients.select(
         "patient_id",
         folded("first_name").alias("first_name"),
@@ -143,7 +144,11 @@ def weight_table(spark: SparkSession, weights: MatchWeights) -> DataFrame:
 
 @job
 def probabilistic_patient_matching(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Score pairs of patient records that may be one person, with weights learned from the data and stored."""
+    """Score pairs of patient records that may be one person, with weights learned from the data and stored.
+
+    Each candidate pair comes with its evidence in bits, its probability and how each field agrees, so that a clerk can
+    check the doubtful ones. Several records of one person form a chain of pairs.
+    """
     stored = Snapshot(normalized(Records.open(spark, data_dir).patients("patient_id", *FIELDS)), count=F.count("*"))
     people, count = without_placeholders(stored.rows), stored.metrics["count"]
     candidates, by_chance = together(

@@ -33,6 +33,7 @@ def _age_decade(day: Column) -> Column:
 
 
 def cancellation_model() -> LinearModel:
+    """Learns from the kind of visit, who pays, the patient's age and the slot in the week."""
     day = utc.date_of("encounter_timestamp")
     features = {
         **_columns("encounter_type", "insurance_type", "hospital_unit"),
@@ -44,6 +45,7 @@ def cancellation_model() -> LinearModel:
 
 
 def readmission_model() -> LinearModel:
+    """Learns from the diagnosis, who pays, the patient's age and how recent their stay before was."""
     features = {
         **_columns("diagnosis", "insurance_type"),
         "age": _age_decade(utc.date_of("encounter_timestamp")),

@@ -32,7 +32,11 @@ def handoffs(encounters: DataFrame) -> DataFrame:
 
 @job
 def doctor_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handoffs to and from each doctor, and their PageRank in the flow of patients from one doctor to the next."""
+    """Handoffs to and from each doctor, and their PageRank in the flow of patients from one doctor to the next.
+
+    The scores add up to one. A high one marks a doctor to whom patients come from other much-visited doctors, and whose
+    absence would be felt widely.
+    """
     flow = materialize(handoffs(Records.open(spark, data_dir).encounters()))
     ends = flow.unpivot("weight", ["src", "dst"], "end", "doctor_id")
     totals = ends.groupBy("doctor_id").agg(

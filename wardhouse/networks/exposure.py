@@ -69,7 +69,11 @@ def _follower(days: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
 def exposure_chains(
     spark: SparkSession, data_dir: str, *, diagnosis: str = "COVID-19", contagious_days: int = 14
 ) -> DataFrame:
-    """Who may have been exposed to an infection, when, and through how many sessions that patients carried it to."""
+    """Who may have been exposed to an infection, when, and through how many sessions that patients carried it to.
+
+    Sessions with a case have ``distance`` 0. A patient carries the exposure to any session that they attend within the
+    contagious days after. Patients whom no chain reaches have no row.
+    """
     attendances = (
         Records.open(spark, data_dir)
         .encounters()

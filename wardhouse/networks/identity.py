@@ -54,5 +54,9 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
 
 @job
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group patient ids into people by chains of the same email and first name, or the same phone and birth date."""
+    """Group patient ids into people by chains of the same email and first name, or the same phone and birth date.
+
+    ``person_id`` is the least id of the group, under which one person's history can be brought together. All raw rows
+    count, since an outdated contact is evidence too.
+    """
     return identity_clusters(conform(read_extract(spark, data_dir, PATIENTS), PATIENTS))

@@ -86,7 +86,11 @@ def run(spark: SparkSession, environment: Environment, batch: Batch | None = Non
 
 @job
 def full_run(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run the whole job for each delivery into a lake of its own; tell where it stopped and what Gold holds."""
+    """Run the whole job for each delivery into a lake of its own; tell where it stopped and what Gold holds.
+
+    ``failed_gate`` is null for a run that got through, and ``last_layer`` is ``none``, ``bronze`` or ``gold``. The
+    figures from Gold are null unless the run wrote it.
+    """
     environments = restore_deliveries(spark, data_dir, output)
     outcomes = side_by_side(spark, lambda day: attempt(spark, environments[day], Batch.of_day(day)), environments)
     summaries, figures = [], [literal_frame(spark, [], _GOLD_FIGURES_SCHEMA)]
@@ -118,7 +122,11 @@ def _gold_figures(stored: Tables) -> DataFrame:
 
 @job
 def successive_runs_overwrite(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run the deliveries in order into one lake; tell which delivery each stored table is from, and its size."""
+    """Run the deliveries in order into one lake; tell which delivery each stored table is from, and its size.
+
+    This is what consumers would find afterwards. A delivery with orphans leaves new Bronze beside older Silver and
+    Gold, and one that fails an earlier gate leaves no trace.
+    """
     lake = Lake.at(spark, output)
     layers = {}
     for day, environment in restore_deliveries(spark, data_dir, lake.root, lake_per_day=False).items():

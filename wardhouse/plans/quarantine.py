@@ -80,5 +80,9 @@ def reconcile(kept: Tables, rejected: Tables) -> DataFrame:
 
 @job
 def quarantine_run(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Build Silver and Gold from dirty extracts, quarantining bad rows with a reason, and account for every row."""
+    """Build Silver and Gold from dirty extracts, quarantining bad rows with a reason, and account for every row.
+
+    A row's outcome is the first that applies of ``null_key``, ``invalid_status``, ``nonpositive_cost``,
+    ``duplicate_key``, ``orphan`` and ``kept``. The cost per outcome shows how much money the bad rows hide.
+    """
     return run(Lake.at(spark, output), read_extracts(spark, data_dir))

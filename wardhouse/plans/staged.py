@@ -35,6 +35,8 @@ class StageNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class StageResult:
+    """Whether a stage is done, failed or skipped, and the records that it stored if done."""
+
     stage: str
     state: str
     row_count: int | None = None
@@ -137,7 +139,11 @@ def stage_results(run: StagedRun) -> list[StageResult]:
 def staged_run_with_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, stop_after: str = "validate"
 ) -> DataFrame:
-    """Take each delivery through the stages, with a stop and a fresh start on the way; report every stage."""
+    """Take each delivery through the stages, with a stop and a fresh start on the way; report every stage.
+
+    A stage is ``done``, ``failed``, or ``skipped`` after a failure. ``stop_after`` moves the stop and changes no
+    result.
+    """
     environments = restore_deliveries(spark, data_dir, output)
 
     def deliver(day: date) -> list[tuple]:

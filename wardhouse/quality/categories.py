@@ -50,6 +50,7 @@ def standard_value(raw: Column, standards: Sequence[str]) -> Column:
 
 
 def standardize(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """All rows, with standard values in the dataset's categorical columns."""
     columns = STANDARD_VALUES[dataset]
     return rows.withColumns({name: standard_value(F.col(name), standards) for name, standards in columns.items()})
 

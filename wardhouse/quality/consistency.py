@@ -48,7 +48,10 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records dated before something that must have come first: a birth, a registration or an encounter."""
+    """Records dated before something that must have come first: a birth, a registration or an encounter.
+
+    No gate checks this. Each broken rule gives a row, with the days by which the record is too early.
+    """
     records = Records.open(spark, data_dir)
     born, registered, visited = "date_of_birth", "registration_date", utc.date_of("encounter_timestamp")
     patients = _too_early(records.patients(), "patient_id", registration_before_birth=(registered, born))

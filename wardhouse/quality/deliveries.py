@@ -30,6 +30,7 @@ def _declared_fields() -> Column:
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
+    """Count per file. A record has one field more than it has commas outside double quotes."""
     separators = F.regexp_count(F.regexp_replace("line_text", _QUOTED_TEXT, ""), F.lit(","))
     extra_fields = F.col("extra_fields")
     return (

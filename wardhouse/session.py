@@ -28,10 +28,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("wardhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, DEFAULTS)
+    apply_defaults(spark, {**DEFAULTS, "spark.sql.shuffle.partitions": str(partitions_for_cores(spark, per_core=4))})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def partitions_for_cores(spark: SparkSession, per_core: int) -> int:
+    """A cluster gets no fewer than Spark's usual 200, since its executors may not have started yet."""
+    partitions = per_core * spark.sparkContext.defaultParallelism
+    return partitions if is_local(spark) else max(partitions, 200)
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Make those settings for which the session has no value of its own, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

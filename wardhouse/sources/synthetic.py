@@ -52,6 +52,7 @@ _SYLLABLES = (
 
 
 def patients(spark: SparkSession, count: int, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
+    """Patients with consecutive ids and unique email addresses, born and registered by ``as_of``."""
     number, draw = F.col("id"), Draws(seed, F.col("id"))
     patient_id = number + (FIRST_PATIENT_ID - 1)
     earliest_birth = _years_before(as_of, OLDEST_AGE + 1) + timedelta(days=1)
@@ -73,6 +74,7 @@ def patients(spark: SparkSession, count: int, *, seed: int = SEED, as_of: date =
 def encounters(
     spark: SparkSession, count: int, patient_count: int, *, seed: int = SEED, as_of: date = AS_OF
 ) -> DataFrame:
+    """Encounters in the year before ``as_of``, each for one of the first ``patient_count`` patients."""
     number, draw = F.col("id"), Draws(seed, F.col("id"))
     ago = F.make_dt_interval(secs=draw.integer("time", 1, ENCOUNTER_DAYS * utc.DAY))
     return _table(
@@ -92,6 +94,7 @@ def encounters(
 def treatments(
     spark: SparkSession, count: int, encounter_count: int, *, seed: int = SEED, as_of: date = AS_OF
 ) -> DataFrame:
+    """Treatments in the year up to ``as_of``, each in one of the first ``encounter_count`` encounters."""
     number, draw = F.col("id"), Draws(seed, F.col("id"))
     return _table(
         spark,

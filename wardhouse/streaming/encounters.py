@@ -55,6 +55,7 @@ def count_arrivals(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def hourly_arrivals(lake: Lake) -> DataFrame:
+    """The table that ``count_arrivals`` keeps."""
     return lake.read(GOLD, HOURLY_ARRIVALS)
 
 
@@ -73,6 +74,7 @@ def enrich(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def enriched_messages(lake: Lake) -> DataFrame:
+    """The table that ``enrich`` keeps."""
     return BatchLog(lake, GOLD, ENRICHED).read()
 
 
@@ -104,6 +106,7 @@ def watch_overdue(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def overdue_alerts(lake: Lake) -> DataFrame:
+    """The table that ``watch_overdue`` keeps."""
     return lake.read(GOLD, OVERDUE)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Dataset
-from wardhouse.session import apply_defaults
+from wardhouse.session import apply_defaults, partitions_for_cores
 from wardhouse.sources import files
 from wardhouse.sources.extracts import arrival_batches, feed_name, feed_schema, read_feed
 from wardhouse.sources.lake import Lake
@@ -47,7 +47,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions_for_cores(spark, per_core=1)),
     }
     applied = apply_defaults(spark, defaults)
     try:

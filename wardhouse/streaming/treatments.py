@@ -45,6 +45,7 @@ def monitor_quality(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def daily_quality(lake: Lake) -> DataFrame:
+    """The counts that ``monitor_quality`` has logged so far."""
     return (
         BatchLog(lake, GOLD, QUALITY_COUNTS)
         .read()
@@ -79,6 +80,7 @@ def refresh_kpis(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def live_kpis(lake: Lake) -> DataFrame:
+    """The table that ``refresh_kpis`` keeps."""
     return lake.read(GOLD, LIVE_KPIS)
 
 
