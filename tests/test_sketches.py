@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,11 +58,11 @@ def test_active_patients(spark, data_dir):
     encounters = Records.open(spark, data_dir).encounters("hospital_unit", "encounter_timestamp", "patient_id")
     for unit, at, patient in rows_of(encounters):
         if at:
-            seen[unit, at.date()].append(patient)
+            seen[unit, at.toordinal()].append(patient)
     result = rows_of(approx_active_patients(spark, data_dir))
-    assert len(result) == len(seen) and {row[:2] for row in result} == seen.keys()
+    assert len(result) == len(seen) and {(row[0], row[1].toordinal()) for row in result} == seen.keys()
     for unit, day, count, estimate in result:
-        patients = [patient for back in range(30) for patient in seen.get((unit, day - timedelta(days=back)), [])]
+        patients = [patient for back in range(30) for patient in seen.get((unit, day.toordinal() - back), [])]
         assert count == len(patients) and estimate == pytest.approx(len(set(patients)), rel=0.05, abs=2)
 
 

@@ -29,8 +29,11 @@ def test_salted_shuffle_joins_change_no_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     names = [
+        "billing_exceptions",
         "duplicate_key_conflicts",
+        "emergency_after_surgery",
         "incremental_fact_treatments",
+        "insurance_at_encounter",
         "late_parent_recovery",
         "orphan_treatments",
         "patient_identity_clusters",
@@ -39,6 +42,7 @@ def test_salted_shuffle_joins_change_no_result(spark, awkward_dir, monkeypatch):
         "silver_encounters",
         "stream_enrich_encounters",
         "stream_overdue_encounters",
+        "unit_peak_census",
     ]
 
     def check(name):

@@ -26,7 +26,7 @@ def open_spans(messages: DataFrame, *opening_columns: str) -> DataFrame:
     )
     endings = messages.where(F.col("status").isin(COMPLETED, CANCELLED)).select("encounter_id", "changed_at")
     closings = (
-        lookup(endings, openings, "encounter_id")
+        lookup(endings, openings, "encounter_id", skewed_like=endings)
         .where(F.col("changed_at") >= F.col("opened_at"))
         .groupBy("encounter_id")
         .agg(F.min("changed_at").alias("closed_at"))

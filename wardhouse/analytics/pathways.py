@@ -130,10 +130,11 @@ def emergency_after_surgery(spark: SparkSession, data_dir: str, *, days: int = 3
     encounters = records.unique(ENCOUNTERS).select(
         "encounter_id", "patient_id", F.when(is_emergency, utc.date_of("encounter_timestamp")).alias("emergency_on")
     )
-    surgeries = records.unique(TREATMENTS).where((F.col("procedure_name") == SURGERY) & has_status(COMPLETED))
-    surgeries = records.of_known_patients(lookup(surgeries.dropna(subset="procedure_date"), encounters, "encounter_id"))
+    is_surgery = (F.col("procedure_name") == SURGERY) & has_status(COMPLETED) & F.col("procedure_date").isNotNull()
+    surgeries = records.unique(TREATMENTS).where(is_surgery)
+    surgeries = lookup(surgeries, encounters, "encounter_id", skewed_like=records.source(TREATMENTS))
     surgeries = lookup(
-        surgeries.withColumn("slot", _slot("procedure_date", days)),
+        records.of_known_patients(surgeries).withColumn("slot", _slot("procedure_date", days)),
         _emergency_calendars(encounters, days),
         ["patient_id", "slot"],
         "left",
