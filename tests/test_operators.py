@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, physical_plan, rows_of, settings
-from wardhouse.operators import joins, windows
+from wardhouse.operators import windows
 from wardhouse.operators.as_of import as_of_join
 from wardhouse.operators.dedup import flag_surplus, latest_per_key, least_per_key
 from wardhouse.operators.frames import literal_frame
-from wardhouse.operators.joins import flag_matches, lookup
+from wardhouse.operators.joins import HotKeys, flag_matches, lookup
 from wardhouse.operators.ranks import exact_quantiles, rank_by_count
 
 # Makes a few thousand rows behave like a table that is too large to broadcast or to handle in one task.
@@ -87,13 +87,12 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, how):
     rows = hot_rows(spark).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("key")))
     table = spark.range(15_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
-        salted, plain = lookup(rows, table, "key", how, skewed_like=rows), rows.join(table, "key", how)
+        salted = lookup(rows, table, "key", how, hot=HotKeys.of(rows, "key", "id"))
+        plain = rows.join(table, "key", how)
         assert_same(salted, plain)
         shares = [largest_task_share(joined.withColumn("task", F.spark_partition_id())) for joined in (salted, plain)]
     assert shares[0] < 0.2 < 0.33 < shares[1]
@@ -137,14 +136,13 @@ def test_split_window_spreads_a_hot_key(spark, function):
         assert largest_task_share(result.withColumn("task", F.spark_partition_id())) < 0.25
 
 
-def test_salts_and_blocks_hold_when_shuffle_output_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+def test_salts_and_blocks_hold_when_shuffle_output_is_lost(spark):
     context = spark.sparkContext._jsc.sc()
     shuffles, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
     with settings(spark, AS_IF_LARGE):
         rows = flag_surplus(hot_rows(spark), ["key"], [F.col("noise")], "surplus")
-        rows = lookup(rows, spark.range(20_000).toDF("key"), "key", "semi", skewed_like=hot_rows(spark))
+        hot = HotKeys.of(hot_rows(spark), "key", "id")
+        rows = lookup(rows, spark.range(20_000).toDF("key"), "key", "semi", hot=hot)
         rows = windows.split_window(rows, ["key"], ["id"], before=windows.lag("id"), so_far=windows.running_sum("id"))
         first_shuffle, complete = context.newShuffleId(), sorted(rows.collect())
         used = list(filter(shuffles.containsShuffle, range(first_shuffle, context.newShuffleId())))

@@ -8,7 +8,6 @@ import pytest
 from tests.support import assert_same, physical_plan, run_sql, settings
 from wardhouse.catalog import all_jobs, specification
 from wardhouse.concurrency import side_by_side
-from wardhouse.operators import joins
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
@@ -25,9 +24,7 @@ def test_job_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
     side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
 
 
-def test_salted_shuffle_joins_change_no_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(joins, "SEARCH_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+def test_salted_shuffle_joins_change_no_result(spark, awkward_dir):
     names = [
         "billing_exceptions",
         "duplicate_key_conflicts",

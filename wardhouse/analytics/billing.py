@@ -12,7 +12,7 @@ from wardhouse.datasets import CANCELLED, TREATMENTS
 from wardhouse.functions.clinical import has_finite_cost, is_billable, is_priced
 from wardhouse.layers.records import Records
 from wardhouse.operators.dedup import top_per_key
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.operators.ranks import exact_quantiles
 from wardhouse.sources.scratch import materialize
 
@@ -36,7 +36,8 @@ def billing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     billable = records.treatments(encounter=["status"]).where(is_billable())
-    flagged = lookup(billable, repeated_charges, SAME_CHARGE, "left", skewed_like=records.source(TREATMENTS)).select(
+    hot = HotKeys.of(records.source(TREATMENTS), SAME_CHARGE, TREATMENTS.key)
+    flagged = lookup(billable, repeated_charges, SAME_CHARGE, "left", hot=hot).select(
         "treatment_id",
         "encounter_id",
         F.col("encounter_status").eqNullSafe(CANCELLED).alias("in_cancelled_encounter"),

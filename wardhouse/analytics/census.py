@@ -10,7 +10,7 @@ from wardhouse.datasets import CANCELLED, COMPLETED, ENCOUNTERS, IN_PROGRESS
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import has_status
 from wardhouse.operators.dedup import top_per_key
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.extracts import VERSION, read_feed
 
 
@@ -24,9 +24,9 @@ def open_spans(messages: DataFrame, *opening_columns: str) -> DataFrame:
     openings = top_per_key(messages.where(has_status(IN_PROGRESS)), ["encounter_id"], VERSION, 1, "_rank").select(
         "encounter_id", F.col("changed_at").alias("opened_at"), *opening_columns
     )
-    endings = messages.where(F.col("status").isin(COMPLETED, CANCELLED)).select("encounter_id", "changed_at")
+    endings = messages.where(F.col("status").isin(COMPLETED, CANCELLED)).select("encounter_id", *VERSION)
     closings = (
-        lookup(endings, openings, "encounter_id", skewed_like=endings)
+        lookup(endings, openings, "encounter_id", hot=HotKeys.of(endings, "encounter_id", "update_id"))
         .where(F.col("changed_at") >= F.col("opened_at"))
         .groupBy("encounter_id")
         .agg(F.min("changed_at").alias("closed_at"))

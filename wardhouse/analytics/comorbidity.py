@@ -46,7 +46,8 @@ def frequent_diagnosis_sets(
     """The combinations of diagnoses, from completed encounters, that many patients have together."""
     records = Records.open(spark, data_dir)
     completed = records.unique(ENCOUNTERS).where(has_status(COMPLETED) & (F.col("diagnosis") != ""))
-    diagnoses = materialize(records.of_known_patients(completed.select("patient_id", "diagnosis").distinct()))
+    diagnosed = completed.select("patient_id", "diagnosis").distinct()
+    diagnoses = materialize(records.of_known_patients(diagnosed, spread_by="diagnosis"))
     diagnosed = diagnoses.select("patient_id").distinct().count()
     return frequent_sets(diagnoses, max(min_patients, math.ceil(diagnosed * min_support))).select(
         F.array_join(F.array_sort("items"), "|").alias("diagnoses"),

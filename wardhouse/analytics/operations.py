@@ -62,7 +62,7 @@ def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters, patients, cancellation rate and revenue of each doctor in a unit, ranked there by encounters."""
     records = Records.open(spark, data_dir)
     encounters = records.with_treatment_totals(
-        "patient_id", "hospital_unit", "doctor_id", "status", revenue=cost_sum(COMPLETED)
+        "encounter_id", "patient_id", "hospital_unit", "doctor_id", "status", revenue=cost_sum(COMPLETED)
     )
     cards = (
         records.of_known_patients(encounters.dropna(subset="doctor_id"))

@@ -14,8 +14,9 @@ from wardhouse.datasets import COMPLETED, EMERGENCY, ENCOUNTERS, INPATIENT, SURG
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import cost_sum, has_status, took_place
 from wardhouse.layers.records import Records
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.operators.windows import lag, lead, split_window
+from wardhouse.sources.scratch import materialize
 
 READMISSION_DAYS = 30
 
@@ -68,7 +69,7 @@ def with_adjacent_stays(stays: DataFrame) -> DataFrame:
         F.coalesce(gap <= READMISSION_DAYS * utc.DAY, F.lit(False)).alias("readmitted"),
         utc.seconds_between("previous_at", "encounter_timestamp").alias("seconds_since_previous"),
     )
-    return lookup(stays, adjacent, instant)
+    return lookup(stays, adjacent, instant, hot=HotKeys.of(stays, instant, "encounter_id"))
 
 
 @job
@@ -104,7 +105,7 @@ def care_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 30) ->
     )
     in_order = Window.partitionBy(case).orderBy("slot")
     return (
-        records.of_known_patients(slots)
+        records.of_known_patients(slots, spread_by=["diagnosis", "slot"])
         .withColumn("after_gap", utc.seconds_between(F.lag("last_at").over(in_order), "first_at") > gap)
         .withColumn("episode", F.count_if("after_gap").over(in_order))
         .groupBy(*case, "episode")
@@ -131,13 +132,17 @@ def emergency_after_surgery(spark: SparkSession, data_dir: str, *, days: int = 3
         "encounter_id", "patient_id", F.when(is_emergency, utc.date_of("encounter_timestamp")).alias("emergency_on")
     )
     is_surgery = (F.col("procedure_name") == SURGERY) & has_status(COMPLETED) & F.col("procedure_date").isNotNull()
-    surgeries = records.unique(TREATMENTS).where(is_surgery)
-    surgeries = lookup(surgeries, encounters, "encounter_id", skewed_like=records.source(TREATMENTS))
+    surgeries = records.unique(TREATMENTS).where(is_surgery).select("treatment_id", "encounter_id", "procedure_date")
+    # A patient can have many surgeries through many encounters or through one, so only the joined rows can tell.
+    surgeries = materialize(lookup(surgeries, encounters, "encounter_id", hot=records.busy_parents(TREATMENTS)))
+    hot = HotKeys.of(surgeries, "patient_id", "treatment_id")
+    surgeries = lookup(surgeries, records.patients("patient_id"), "patient_id", "semi", hot=hot)
     surgeries = lookup(
-        records.of_known_patients(surgeries).withColumn("slot", _slot("procedure_date", days)),
+        surgeries.withColumn("slot", _slot("procedure_date", days)),
         _emergency_calendars(encounters, days),
         ["patient_id", "slot"],
         "left",
+        hot=hot,
     )
 
     def seen_from_surgery(entry: Column) -> Column:

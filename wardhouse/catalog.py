@@ -10,10 +10,10 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-import wardhouse
-
 Job = Callable[..., DataFrame]
 
+# The packages whose jobs work on the clinical tables.
+_PACKAGES = ("analytics", "incremental", "layers", "models", "networks", "plans", "quality", "sources", "streaming")
 _JOBS: dict[str, Job] = {}
 _USES = re.compile(r"^-- uses: (\w+)/(\w+)$", re.MULTILINE)
 
@@ -25,9 +25,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(wardhouse.__path__, "wardhouse."):
-        importlib.import_module(module.name)
+    """Every job on the clinical tables, by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"wardhouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -13,7 +13,7 @@ from wardhouse.datasets import ENCOUNTERS, TREATMENTS
 from wardhouse.incremental.tables import COMPACT_AT, OverlaidTable, versioned
 from wardhouse.layers import gold
 from wardhouse.layers.records import Records
-from wardhouse.operators.joins import flag_matches
+from wardhouse.operators.joins import HotKeys, flag_matches
 from wardhouse.sources.extracts import VERSION, arrival_batches, read_feed
 from wardhouse.sources.lake import CURRENT, Lake
 from wardhouse.sources.scratch import Snapshot
@@ -41,7 +41,7 @@ class TreatmentFact:
     def start_from(self, records: Records) -> None:
         self.encounters.create(records.unique(ENCOUNTERS, *_ENCOUNTER_COLUMNS))
         treatments, stored = records.unique(TREATMENTS), records.source(TREATMENTS)
-        self.treatments.create(_with_encounter(treatments, self.encounters.read(), skewed_like=stored))
+        self.treatments.create(_with_encounter(treatments, self.encounters.read(), stored))
 
     def apply(self, encounter_messages: DataFrame, treatment_messages: DataFrame) -> None:
         """Upsert the encounters, then rebuild the treatments that have a message or whose encounter has one.
@@ -54,7 +54,7 @@ class TreatmentFact:
         refreshed = self.treatments.read_for(encounter_messages, ENCOUNTERS.key)
         concerned = Snapshot(treatment_messages.select(columns).union(refreshed.select(columns)))
         encounters = self.encounters.read_for(concerned.rows, ENCOUNTERS.key)
-        self.treatments.upsert(_with_encounter(concerned.rows, encounters, skewed_like=concerned.rows))
+        self.treatments.upsert(_with_encounter(concerned.rows, encounters, concerned.rows))
         concerned.release()
 
     def read(self) -> DataFrame:
@@ -65,9 +65,10 @@ class TreatmentFact:
         return self.treatments.read().where(~F.col("has_encounter")).select(TREATMENTS.columns)
 
 
-def _with_encounter(treatments: DataFrame, encounters: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def _with_encounter(treatments: DataFrame, encounters: DataFrame, stored_treatments: DataFrame) -> DataFrame:
     attributes = encounters.select(*_ENCOUNTER_COLUMNS)
-    return flag_matches(treatments, attributes, ENCOUNTERS.key, "has_encounter", skewed_like=skewed_like)
+    hot = HotKeys.of(stored_treatments, ENCOUNTERS.key, TREATMENTS.key)
+    return flag_matches(treatments, attributes, ENCOUNTERS.key, "has_encounter", hot=hot)
 
 
 @job

@@ -13,7 +13,7 @@ from wardhouse.layers.records import Records, with_defaults
 from wardhouse.operators.as_of import as_of_join
 from wardhouse.operators.dedup import latest_per_key
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.operators.windows import lag, lead, running_sum, split_window
 from wardhouse.sources.extracts import VERSION, read_feed
 from wardhouse.sources.lake import GOLD, Lake
@@ -57,7 +57,8 @@ def insured_encounters(encounter_feed: DataFrame, patients: DataFrame, updates:
     from_update, from_extract = F.col("update.insurance_type"), F.col("insurance_type")
     origin = F.when(from_update.isNotNull(), "update").when(from_extract.isNotNull(), "extract").otherwise("none")
     extracted = patients.select("patient_id", "insurance_type")
-    return lookup(dated, extracted, "patient_id", "left", skewed_like=encounter_feed).select(
+    hot = HotKeys.of(encounter_feed, "patient_id", "encounter_id")
+    return lookup(dated, extracted, "patient_id", "left", hot=hot).select(
         *encounters.columns, F.coalesce(from_update, from_extract).alias("insurance_type"), origin.alias("origin")
     )
 

@@ -9,7 +9,7 @@ from wardhouse.catalog import job
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import CHILD_DATASETS, Dataset
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.extracts import read_extracts, read_feed
 from wardhouse.sources.lake import QUARANTINE, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -32,7 +32,8 @@ def with_release_time(children: DataFrame, parents: DataFrame, parent_feed: Data
         .where("is_missing")
         .drop("is_missing")
     )
-    return lookup(children.dropna(subset=dataset.key), missing, parent_key, skewed_like=children)
+    hot = HotKeys.of(children, parent_key, dataset.key)
+    return lookup(children.dropna(subset=dataset.key), missing, parent_key, hot=hot)
 
 
 def store_by_release(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -120,7 +120,8 @@ class OverlaidTable(_KeyedTable):
     def read_for(self, batch: DataFrame, on: str) -> DataFrame:
         """The rows whose ``on`` occurs in a batch. The main table is cut down before it meets the changes."""
         tables = self._stored(self.name), self._stored(self._changes)
-        return self._overlaid(*[relevant_to(rows, batch, on, repeats=on != self.key) for rows in tables])
+        spread_by = () if on == self.key else self.key
+        return self._overlaid(*[relevant_to(rows, batch, on, spread_by=spread_by) for rows in tables])
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each key's latest row unless a newer one is stored. A row of the stored version does replace it."""

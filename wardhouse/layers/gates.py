@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.catalog import job
 from wardhouse.datasets import DATASETS, Dataset, Tables
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.extracts import read_extracts
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,9 @@ def offending_rows(rows: DataFrame, gate: Gate) -> DataFrame:
     if gate.rule != DUPLICATE_KEY:
         return rows.where(row_rules(gate.dataset)[gate.rule])
     key = gate.dataset.key
-    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), key, "semi", skewed_like=rows)
+    counts = rows.groupBy(key).count()
+    hot = HotKeys.from_counts(counts, key, "count", rows.columns)
+    return lookup(rows, counts.where(F.col("count") > 1), key, "semi", hot=hot)
 
 
 @dataclass(frozen=True)

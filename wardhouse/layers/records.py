@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.dedup import least_per_key
-from wardhouse.operators.joins import flag_matches, lookup, relevant_to
+from wardhouse.operators.joins import Columns, HotKeys, flag_matches, lookup
 from wardhouse.sources import files
 from wardhouse.sources.extracts import read_extract, table_path
 from wardhouse.sources.lake import SILVER, Lake
@@ -59,7 +59,7 @@ class Records:
     def encounters(self, *columns: str, patient: Sequence[str] = ()) -> DataFrame:
         """Encounters of known patients, followed by the ``patient`` columns."""
         columns = columns or ENCOUNTERS.columns
-        rows = self.of_known_patients(self.unique(ENCOUNTERS, *columns, "patient_id"), *patient)
+        rows = self.of_known_patients(self.unique(ENCOUNTERS, *columns, "encounter_id", "patient_id"), *patient)
         return rows.select(*columns, *patient)
 
     def treatments(self, *columns: str, encounter: Sequence[str] = (), patient: Sequence[str] = ()) -> DataFrame:
@@ -68,28 +68,36 @@ class Records:
         The encounter's ``status`` comes as ``encounter_status``.
         """
         columns = columns or TREATMENTS.columns
-        rows = self.unique(TREATMENTS, *columns, "encounter_id")
-        if self.is_clean and patient:
-            # Nothing has thinned out stored encounters, so patients are joined to the fewer treatments instead.
-            borrowed = [] if "patient_id" in encounter else ["patient_id"]
-            rows = self.treatments(*columns, encounter=[*encounter, *borrowed])
-            return self.of_known_patients(rows, *patient).drop(*borrowed)
-        if self.is_clean and not encounter:
+        rows = self.unique(TREATMENTS, *columns, "treatment_id", "encounter_id")
+        if self.is_clean and not (encounter or patient):
             return rows.select(*columns)
-        parents = self._treated_encounters(encounter, patient).withColumnRenamed("status", "encounter_status")
-        kept = lookup(rows, parents, "encounter_id", skewed_like=self.source(TREATMENTS))
+        parents = self.encounters("encounter_id", *encounter, patient=patient)
+        parents = parents.withColumnRenamed("status", "encounter_status")
+        kept = lookup(rows, parents, "encounter_id", hot=self.busy_parents(TREATMENTS))
         return kept.select(*columns, *parents.columns[1:])
 
     def unique(self, dataset: Dataset, *columns: str) -> DataFrame:
         """One row per non-null id, whether or not its parent exists."""
-        return self._unique(self.source(dataset), dataset, columns or dataset.columns)
+        rows, columns = self.source(dataset), columns or dataset.columns
+        if not self.is_clean:
+            deciding = dataset.columns[: max(map(dataset.columns.index, columns)) + 1]
+            rows = with_defaults(least_per_key(conform(rows.select(deciding), dataset), dataset.key), dataset)
+        return rows.select(*dict.fromkeys(columns))
 
-    def of_known_patients(self, rows: DataFrame, *patient: str) -> DataFrame:
-        """Keep those rows derived from encounters whose ``patient_id`` exists, and add the ``patient`` columns."""
+    def busy_parents(self, dataset: Dataset) -> HotKeys:
+        """The parents that have a large share of a dataset's records."""
+        return HotKeys.of(self.source(dataset), dataset.parent.key, dataset.key)
+
+    def of_known_patients(self, rows: DataFrame, *patient: str, spread_by: Columns = "encounter_id") -> DataFrame:
+        """Keep those rows derived from encounters whose ``patient_id`` exists, and add the ``patient`` columns.
+
+        ``spread_by`` tells the rows of one patient apart.
+        """
         if self.is_clean and not patient:
             return rows
         patients, how = self.patients("patient_id", *patient), "inner" if patient else "semi"
-        return lookup(rows, patients, "patient_id", how, skewed_like=self.source(ENCOUNTERS))
+        hot = replace(self.busy_parents(ENCOUNTERS), spread_by=spread_by)
+        return lookup(rows, patients, "patient_id", how, hot=hot)
 
     def with_treatment_totals(self, *columns: str, **totals: Column) -> DataFrame:
         """Unique encounters, known patient or not, with aggregates of their treatments; null where they have none.
@@ -104,27 +112,13 @@ class Records:
 
     def orphans(self, dataset: Dataset) -> DataFrame:
         """The records that are left out because their parent's key is null or belongs to no kept record."""
-        parents, stored = self._parent_keys(dataset), self.source(dataset)
-        return lookup(self.unique(dataset), parents, dataset.parent.key, "anti", skewed_like=stored)
+        parents, hot = self._parent_keys(dataset), self.busy_parents(dataset)
+        return lookup(self.unique(dataset), parents, dataset.parent.key, "anti", hot=hot)
 
     def flag_parents(self, dataset: Dataset, flag: str) -> DataFrame:
         """Kept records and orphans together, with a column ``flag`` that is true for the former."""
-        parents, stored = self._parent_keys(dataset), self.source(dataset)
-        return flag_matches(self.unique(dataset), parents, dataset.parent.key, flag, skewed_like=stored)
+        parents, hot = self._parent_keys(dataset), self.busy_parents(dataset)
+        return flag_matches(self.unique(dataset), parents, dataset.parent.key, flag, hot=hot)
 
     def _parent_keys(self, dataset: Dataset) -> DataFrame:
-        return self._treated_encounters() if dataset is TREATMENTS else self.patients("patient_id")
-
-    def _treated_encounters(self, columns: Sequence[str] = (), patient: Sequence[str] = ()) -> DataFrame:
-        """Kept encounters, at least those with a treatment. Most have none, and so need not be cleaned."""
-        rows = self.source(ENCOUNTERS)
-        if not self.is_clean:
-            rows = relevant_to(rows, self.source(TREATMENTS), "encounter_id", repeats=True)
-        unique = self._unique(rows, ENCOUNTERS, ["encounter_id", "patient_id", *columns])
-        return self.of_known_patients(unique, *patient).select("encounter_id", *columns, *patient)
-
-    def _unique(self, rows: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
-        if not self.is_clean:
-            deciding = dataset.columns[: max(map(dataset.columns.index, columns)) + 1]
-            rows = with_defaults(least_per_key(conform(rows.select(deciding), dataset), dataset.key), dataset)
-        return rows.select(*dict.fromkeys(columns))
+        return self.encounters("encounter_id") if dataset is TREATMENTS else self.patients("patient_id")

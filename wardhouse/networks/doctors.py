@@ -10,7 +10,7 @@ from wardhouse.datasets import COMPLETED, ENCOUNTERS
 from wardhouse.functions.clinical import has_status
 from wardhouse.layers.records import Records
 from wardhouse.operators.graphs import label_communities, pagerank
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.operators.windows import lag, split_window
 from wardhouse.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def shared_care(visits: DataFrame) -> DataFrame:
         (F.count("*") - 1).alias("other_doctors"),
     )
     return (
-        lookup(visits, main, "patient_id", skewed_like=visits)
+        lookup(visits, main, "patient_id", hot=HotKeys.of(visits, "patient_id", "doctor_id"))
         .where(F.col("doctor_id") != F.col("dst"))
         .groupBy(F.col("doctor_id").alias("src"), "dst")
         .agg(F.sum(F.ceil(POINTS_PER_PATIENT / F.col("other_doctors"))).alias("weight"))
@@ -99,4 +99,4 @@ def doctor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Records.open(spark, data_dir)
     pairs = records.unique(ENCOUNTERS, "patient_id", "doctor_id").dropna()
     visits = pairs.groupBy("patient_id", "doctor_id").agg(F.count("*").alias("visits"))
-    return care_teams(materialize(records.of_known_patients(visits)))
+    return care_teams(materialize(records.of_known_patients(visits, spread_by="doctor_id")))

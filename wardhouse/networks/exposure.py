@@ -12,7 +12,7 @@ from wardhouse.functions import utc
 from wardhouse.functions.clinical import took_place
 from wardhouse.layers.records import Records
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot
 
 _SESSION = ["doctor_id", "day"]
@@ -60,7 +60,8 @@ def _follower(days: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def following(attendances: DataFrame, origins: DataFrame) -> DataFrame:
         relevant = origins.withColumn("ahead", this_and_next).groupBy(keys).agg(first_in_slot, last_before_slot)
         slotted = attendances.withColumn("slot", slot)
-        return lookup(slotted, relevant, ["patient_id", "slot"], skewed_like=slotted).where(in_reach)
+        hot = HotKeys.of(slotted, ["patient_id", "slot"], _SESSION)
+        return lookup(slotted, relevant, ["patient_id", "slot"], hot=hot).where(in_reach)
 
     return following
 

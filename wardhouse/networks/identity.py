@@ -10,7 +10,7 @@ from wardhouse.datasets import PATIENTS
 from wardhouse.functions.text import folded, normal_email, normal_phone
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.graphs import connected_components
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.extracts import read_extract
 from wardhouse.sources.scratch import Snapshot
 
@@ -36,8 +36,8 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("dst"), F.max("patient_id").alias("greatest"))
         .where(F.col("dst") < F.col("greatest"))
     )
-    links = lookup(clues.rows, shared, _CLUE, skewed_like=clues.rows).withColumnRenamed("patient_id", "src")
-    aliases = connected_components(links).toDF("patient_id", "person_id")
+    links = lookup(clues.rows, shared, _CLUE, hot=HotKeys.of(clues.rows, _CLUE, "patient_id"))
+    aliases = connected_components(links.withColumnRenamed("patient_id", "src")).toDF("patient_id", "person_id")
     clues.release()
 
     people = (
@@ -47,7 +47,8 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         .join(aliases, "patient_id", "left")
         .select("patient_id", F.coalesce("person_id", "patient_id").alias("person_id"))
     )
-    return lookup(people, aliases.groupBy("person_id").count(), "person_id", "left", skewed_like=aliases).select(
+    hot = HotKeys.of(aliases, "person_id", "patient_id")
+    return lookup(people, aliases.groupBy("person_id").count(), "person_id", "left", hot=hot).select(
         "patient_id", "person_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 

@@ -12,7 +12,7 @@ from itertools import count, cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot
 
 _EXTRAPOLATED_PASSES = 4
@@ -27,27 +27,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
     current = Snapshot(downward.where(F.col("node") != F.col("root")).distinct(), moved=F.count("*"))
     while current.metrics["moved"]:
-        following = Snapshot(_small_star(_large_star(current.rows)), moved=F.count_if("moved"))
+        following = Snapshot(_small_star(_large_star(current.rows), current.rows), moved=F.count_if("moved"))
         current.release()
         current = following
     return current.rows.select("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge past its root to the root's own least neighbour."""
+    """Point each edge past its root to the root's own least neighbour, as its ``target``."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return lookup(edges, least, "root", "left", skewed_like=edges).select(
-        "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
+    return lookup(edges, least, "root", "left", hot=HotKeys.of(edges, "root", "node")).select(
+        "node", "root", F.coalesce("least", "root").alias("target"), F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its least root, and point its other roots there too."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    is_other = F.col("root") != F.col("least")
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave each node its least target as its root, and point its other targets there too."""
+    least = edges.groupBy("node").agg(F.min("target").alias("least"))
+    is_other = F.col("target") != F.col("least")
     return (
-        lookup(edges, least, "node")
-        .groupBy(F.when(is_other, F.col("root")).otherwise(F.col("node")).alias("node"), F.col("least").alias("root"))
+        lookup(edges, least, "node", hot=HotKeys.of(stored, "node", "root"))
+        .groupBy(F.when(is_other, F.col("target")).otherwise(F.col("node")).alias("node"), F.col("least").alias("root"))
         .agg(F.bool_or(F.col("moved") | is_other).alias("moved"))
     )
 

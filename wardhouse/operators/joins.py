@@ -2,86 +2,115 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted into parts of about this many rows.
-ROWS_PER_SALT = 500_000
-# A table smaller than this is not searched for hot keys, since one task could join all of it.
-SEARCH_FROM_BYTES = 64 * 2**20
-# Further hot keys are still joined in full, and split by adaptive execution.
-MAX_SALTED_KEYS = 100
-_SAMPLED_PER_SALT = 200
+from wardhouse.session import shuffle_partitions
+
+# Hot keys are sought in one of so many rows. The sample only decides how rows are spread, never which are joined.
+_SAMPLE_ONE_IN = 32
+
+Columns = str | Sequence[str]
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than half of a task's even share of the rows, and into how many parts to cut each.
+
+    There can be no more such keys than twice the shuffle partitions, so the table is broadcast at any size of data.
+    It is part of the join's plan and starts no job of its own. Store it to use it in many plans.
+
+    Attributes:
+        parts: The key columns and ``_parts``.
+        spread_by: Columns that tell the rows of one key apart, such as their own id.
+    """
+
+    parts: DataFrame
+    spread_by: Columns
+
+    @classmethod
+    def of(cls, stored: DataFrame, on: Columns, spread_by: Columns) -> HotKeys:
+        """Estimate them from a table that is cheap to read: the rows to be joined, or those that they derive from."""
+        sample = stored.where(F.pmod(F.xxhash64(*_names(spread_by)), _SAMPLE_ONE_IN) == 0)
+        return cls.from_counts(sample.groupBy(_names(on)).count(), on, "count", spread_by)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, on: Columns, count: str, spread_by: Columns) -> HotKeys:
+        """Take them from a table with a row per key, whose column ``count`` tells how many rows have it."""
+        half_share = counts.agg(F.sum(count) / (2 * shuffle_partitions(counts.sparkSession))).scalar()
+        parts = counts.select(*_names(on), F.ceil(F.col(count) / half_share).alias("_parts"))
+        return cls(parts.where(F.col("_parts") > 1), spread_by)
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one part of its key. That depends on the row alone, so filters still reach the scan."""
+        salt = F.pmod(F.xxhash64(*_names(self.spread_by)), "_parts")
+        return self._with_parts(rows).withColumn("_salt", salt).drop("_parts")
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Put each row in every part of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        return self._with_parts(table).withColumn("_salt", salts).drop("_parts")
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        found = _null_safe_join(rows, F.broadcast(self.parts), self.parts.columns[:-1], "left")
+        return found.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Columns,
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, in which a key may be very frequent, to a ``table`` with one row or a few per key.
 
     The columns of ``rows`` keep their order. Null keys match nothing unless ``nulls_match`` is set. Spark broadcasts
-    the table if it finds it small. Otherwise hot keys are spread over tasks in two ways.
+    the table if it finds it small. Otherwise frequent keys are spread over tasks in two ways.
 
-    They are salted if ``skewed_like`` names a stored table in which to find them cheaply: ``rows`` itself, or the one
-    that it derives from. Only the hot keys' rows of ``table`` are copied for that.
+    The ``hot`` keys are salted. Only their rows of ``table`` are copied for that.
 
     The rest is left to adaptive execution, which only splits a join that has shuffles of its own. When the table was
     just deduplicated on the key, or the result is grouped by it next, Spark would share one shuffle between the
     steps. Null-safe equality is partitioned by expressions derived from the key, which prevents that sharing.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    salts = None if skewed_like is None else _salts_per_key(skewed_like.select(keys))
-    if salts is not None:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
+        is_keyed = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        table = table.where(is_keyed)
+        if how in ("inner", "semi"):
+            rows = rows.where(is_keyed)
+    if hot is None:
+        return _null_safe_join(rows, table, keys, how)
+    return _null_safe_join(hot.salted(rows), hot.copied(table), [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_matches(
-    rows: DataFrame, table: DataFrame, on: str, flag: str, *, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def flag_matches(rows: DataFrame, table: DataFrame, on: str, flag: str, *, hot: HotKeys | None = None) -> DataFrame:
     """Left lookup that adds a column ``flag``, never null, telling whether the key was found."""
-    found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left", skewed_like=skewed_like)
+    found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left", hot=hot)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, repeats: bool = False) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a batch. Set ``repeats`` unless the key is unique there.
+def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, spread_by: Columns = ()) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a batch. Give ``spread_by`` unless the key is unique there.
 
     Spark cannot broadcast the preserved side of an outer join. Cutting the table down first lets it broadcast the
     keys of a small batch instead, so that the table is scanned but not shuffled.
     """
-    return lookup(stored, batch.select(on).distinct(), on, "semi", skewed_like=stored if repeats else None)
-
-
-def _salts_per_key(keys: DataFrame) -> Column | None:
-    """Into how many parts to cut a row's key, estimated from a sample; None if no key needs more than one."""
-    if _stored_bytes(keys) < SEARCH_FROM_BYTES:
-        return None
-    fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
-    parts = (F.count("*") / (fraction * ROWS_PER_SALT)).alias("_parts")
-    hot = keys.sample(fraction, seed=0).groupBy(keys.columns).agg(parts).where(F.col("_parts") > 1)
-    cases = [
-        F.when(F.struct(*keys.columns) == F.struct(*map(F.lit, values)).cast(keys.schema), math.ceil(needed))
-        for *values, needed in hot.orderBy(F.desc("_parts")).take(MAX_SALTED_KEYS)
-    ]
-    return F.coalesce(*cases, F.lit(1)) if cases else None
-
-
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of the table that the rows are read from, which Spark knows from listing its files."""
-    return rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    hot = HotKeys.of(stored, on, spread_by) if spread_by else None
+    return lookup(stored, batch.select(on).distinct(), on, "semi", hot=hot)
+
+
+def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def _names(columns: Columns) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

@@ -13,7 +13,7 @@ from wardhouse.layers import bronze, gates, gold, silver
 from wardhouse.layers.records import Records, with_defaults
 from wardhouse.operators.dedup import least_per_key
 from wardhouse.operators.frames import row_counts, union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.csv_files import SOURCE_PATH, read_csv
 from wardhouse.sources.deliveries import Landing, delivered_name, read_archive
 from wardhouse.sources.extracts import read_extract
@@ -42,8 +42,9 @@ def _offenders(spark: SparkSession, data_dir: str, dataset: Dataset, rule: str)
 
 
 def _with_parent(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    parents = read_extract(spark, data_dir, dataset.parent).select(dataset.parent.key).distinct()
-    return lookup(_typed(spark, data_dir, dataset), parents, dataset.parent.key, "semi")
+    rows, parent_key = _typed(spark, data_dir, dataset), dataset.parent.key
+    parents = read_extract(spark, data_dir, dataset.parent).select(parent_key).distinct()
+    return lookup(rows, parents, parent_key, "semi", hot=HotKeys.of(rows, parent_key, dataset.key))
 
 
 @job

@@ -44,6 +44,10 @@ def read_text(spark: SparkSession, uri: str) -> str:
 
 
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    write_bytes(spark, uri, text.encode())
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     system, path = resolve(spark, uri)
     with closing(system.create(path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)

@@ -7,9 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardhouse.session import is_local
+from wardhouse.session import is_local, temporary_defaults
 from wardhouse.sources import files
 
+# Once a result is stored, the shuffle files behind it would only fill the executors' disks.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A location under ``spark.checkpoint.dir`` that nothing else uses."""
@@ -53,7 +56,8 @@ class Snapshot:
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-        rows.write.parquet(self._folder, mode="append")
+        with temporary_defaults(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(self._folder, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
         self.metrics = observation.get if metrics else {}
 

@@ -16,7 +16,7 @@ from wardhouse.datasets import EMERGENCY, ENCOUNTERS, PATIENTS
 from wardhouse.functions import utc
 from wardhouse.layers.bronze import conform
 from wardhouse.layers.gold import dim_patient
-from wardhouse.operators.joins import flag_matches, relevant_to
+from wardhouse.operators.joins import HotKeys, flag_matches, relevant_to
 from wardhouse.sources.batch_log import BatchLog
 from wardhouse.sources.extracts import VERSION
 from wardhouse.sources.lake import CURRENT, GOLD, Lake
@@ -66,8 +66,8 @@ def enrich(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
         dimension = lake.read(GOLD, "dim_patient", PATIENTS.schema).select(PATIENTS.key, *PATIENT_DETAILS)
         patients = relevant_to(dimension, batch, PATIENTS.key)
-        unseen = enriched.unseen(batch, batch_id)
-        checked = flag_matches(unseen, patients, PATIENTS.key, "patient_known", skewed_like=batch)
+        unseen, hot = enriched.unseen(batch, batch_id), HotKeys.of(batch, PATIENTS.key, "update_id")
+        checked = flag_matches(unseen, patients, PATIENTS.key, "patient_known", hot=hot)
         enriched.write(checked.select(*batch.columns, "patient_known", *PATIENT_DETAILS), batch_id)
 
     return messages.select("update_id", "encounter_id", "patient_id", "status").writeStream.foreachBatch(store)
@@ -91,7 +91,7 @@ def watch_overdue(lake: Lake, messages: DataFrame) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
         touched = statuses.write(batch, batch_id).select(ENCOUNTERS.key).distinct()
         history = statuses.before(batch_id + 1, batch.schema)
-        spans = open_spans(relevant_to(history, touched, ENCOUNTERS.key, repeats=True))
+        spans = open_spans(relevant_to(history, touched, ENCOUNTERS.key, spread_by="update_id"))
         watched = spans.where(F.col("closed_at").isNull() | _is_overdue(F.col("closed_at")))
         if batch_id > 0:
             before = lake.read(CURRENT, f"watched_encounters_{(batch_id - 1) % 2}", watched.schema)

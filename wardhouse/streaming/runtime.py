@@ -6,8 +6,7 @@ messages can thus come from any source, and the same definition runs continuousl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Dataset
-from wardhouse.session import apply_defaults, partitions_for_cores
+from wardhouse.session import partitions_for_cores, temporary_defaults
 from wardhouse.sources import files
 from wardhouse.sources.extracts import arrival_batches, feed_name, feed_schema, read_feed
 from wardhouse.sources.lake import Lake
@@ -31,30 +30,23 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = N
     It stops by itself once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _state_defaults(lake.spark):
+    with _starting, temporary_defaults(lake.spark, _state_settings(lake.spark)):
         return writer.option("checkpointLocation", lake.path(PROGRESS, name)).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream copies as it starts, applied only where the session has none of its own.
 
     State that no watermark ever evicts has to live on disk rather than on the executors' heaps. Every batch commits
     every partition of it, so there is one per core.
     """
-    defaults = {
+    return {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions_for_cores(spark, per_core=1)),
     }
-    applied = apply_defaults(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
 
 
 def land(lake: Lake, dataset: Dataset, messages: DataFrame) -> None:
