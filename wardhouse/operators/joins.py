@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.session import shuffle_partitions
+from wardhouse.sources.scratch import materialize
 
 # Hot keys are sought in one of so many rows. The sample only decides how rows are spread, never which are joined.
 _SAMPLE_ONE_IN = 32
@@ -21,7 +22,7 @@ class HotKeys:
     """The keys that hold more than half of a task's even share of the rows, and into how many parts to cut each.
 
     There can be no more such keys than twice the shuffle partitions, so the table is broadcast at any size of data.
-    It is part of the join's plan and starts no job of its own. Store it to use it in many plans.
+    It is part of the join's plan and starts no job of its own.
 
     Attributes:
         parts: The key columns and ``_parts``.
@@ -44,6 +45,10 @@ class HotKeys:
         parts = counts.select(*_names(on), F.ceil(F.col(count) / half_share).alias("_parts"))
         return cls(parts.where(F.col("_parts") > 1), spread_by)
 
+    def stored(self) -> HotKeys:
+        """Find the keys now, for use in many plans."""
+        return replace(self, parts=materialize(self.parts))
+
     def salted(self, rows: DataFrame) -> DataFrame:
         """Put each row in one part of its key. That depends on the row alone, so filters still reach the scan."""
         salt = F.pmod(F.xxhash64(*_names(self.spread_by)), "_parts")
@@ -70,8 +75,9 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows``, in which a key may be very frequent, to a ``table`` with one row or a few per key.
 
-    The columns of ``rows`` keep their order. Null keys match nothing unless ``nulls_match`` is set. Spark broadcasts
-    the table if it finds it small. Otherwise frequent keys are spread over tasks in two ways.
+    The columns of ``rows`` keep their order. Null keys match nothing unless ``nulls_match`` is set. A table within
+    Spark's broadcast threshold leaves the rows where they are. Whenever they are shuffled instead, however few they
+    are, frequent keys are spread over tasks in two ways.
 
     The ``hot`` keys are salted. Only their rows of ``table`` are copied for that.
 
@@ -85,11 +91,18 @@ def lookup(
         table = table.where(is_keyed)
         if how in ("inner", "semi"):
             rows = rows.where(is_keyed)
-    if hot is None:
+    if hot is None or _is_broadcast(table):
         return _null_safe_join(rows, table, keys, how)
     return _null_safe_join(hot.salted(rows), hot.copied(table), [*keys, "_salt"], how).drop("_salt")
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: Columns, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    """Inner join in which a key may be frequent on either side or on both. Its pairs are spread over a grid."""
+    left = right_hot.copied(left_hot.salted(left).withColumnRenamed("_salt", "_left_salt"))
+    right = right_hot.salted(left_hot.copied(right).withColumnRenamed("_salt", "_left_salt"))
+    return lookup(left, right, [*_names(on), "_left_salt", "_salt"]).drop("_left_salt", "_salt")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: str, flag: str, *, hot: HotKeys | None = None) -> DataFrame:
     """Left lookup that adds a column ``flag``, never null, telling whether the key was found."""
     found = lookup(rows, table.withColumn(flag, F.lit(True)), on, "left", hot=hot)
@@ -106,6 +119,12 @@ def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, spread_by: Colu
     return lookup(stored, batch.select(on).distinct(), on, "semi", hot=hot)
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Spark's own test: the size that it expects against ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return threshold >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
