@@ -29,6 +29,9 @@ _PHRASE_WORDS = 4
 # does not depend on the block that its document falls in.
 _GRID = 2048
 _BLOCK_ROWS = 256
+# A neighbour whose cosine is higher by this much weighs e times as much (Wu et al., 2018). So a few close examples of a
+# rare kind of text are not outvoted by distant ones.
+_TEMPERATURE = 0.07
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
@@ -142,7 +145,7 @@ class QualityModel:
         return with_fields(documents, F.struct(score.alias("score")))
 
     def vote(self, texts: pa.Array) -> np.ndarray:
-        """The scores of some texts. The overall share of good labels counts as one more neighbour."""
+        """The scores of some texts. The overall share of good labels votes like the last neighbour."""
         prior, last = (self.labels.sum() + 1) / (len(self.labels) + 2), min(self.neighbours, len(self.labels))
         if not last:
             return np.full(len(texts), prior)
@@ -151,7 +154,7 @@ class QualityModel:
             cosines = block @ self.vectors.T
             bar = np.partition(cosines, -last, axis=1)[:, [-last]].clip(1 / _GRID**2)
             rows, voters = np.divmod(np.flatnonzero(cosines >= bar), len(self.labels))
-            weights = cosines[rows, voters].astype(np.float64)
+            weights = np.exp((cosines[rows, voters].astype(np.float64) - bar[rows, 0]) / _TEMPERATURE)
             good, cast = (np.bincount(rows, votes, len(block)) for votes in (weights * self.labels[voters], weights))
             scores.append((good + prior) / (cast + 1))
         return np.concatenate(scores)
