@@ -22,7 +22,7 @@ from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import materialize
 
 # A line belongs to a file's licence header if it has one of these stems, wherever in the file it stands.
-LEGAL_STEMS = ("licen", "copyright", "rights", "permi", "warrant", "distribut", "software", "conditions", "domain")
+LEGAL_STEMS = "licen copyright rights permi warrant distribut software conditions terms domain commons".split()
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|mit|bsd|apache))?$"
 
 Templates = Sequence[tuple[str, str]]
