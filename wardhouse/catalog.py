@@ -39,8 +39,8 @@ def specification(function: Job) -> str | None:
     The SQL lies in the ``sql`` folder beside the job's module. A line ``-- uses: package/name`` pulls in a file of
     shared common table expressions.
     """
-    path = _sql_file(function.__module__.rpartition(".")[0], function.__name__)
-    if not path.is_file():
+    home = function.__module__.rpartition(".")[0]
+    if not home or not (path := _sql_file(home, function.__name__)).is_file():
         return None
     body = path.read_text()
     shared = [_sql_file(f"wardhouse.{package}", name).read_text() for package, name in _USES.findall(body)]
