@@ -19,7 +19,7 @@ from wardhouse.models.demand import unit_demand_forecast
 from wardhouse.models.linear import CHANCE, LinearModel
 from wardhouse.models.matching import probabilistic_patient_matching
 from wardhouse.models.predictions import cancellation_risk_model, readmission_risk_model, treatment_cost_model
-from wardhouse.models.segments import patient_segments
+from wardhouse.models.segments import patient_segments, with_segments
 from wardhouse.operators.frames import literal_frame
 
 
@@ -112,6 +112,17 @@ def test_linear_model_recovers_planted_rates_and_treats_an_unseen_value_as_avera
     assert predictions == pytest.approx({"A": 0.1, "b": 0.8, "c": 0.44, None: 0.5}, abs=0.02)
 
 
+def test_linear_model_learns_every_one_of_a_thousand_values(spark, tmp_path):
+    row = F.col("id")
+    diagnosis = F.when(row < 200_000, -1).otherwise(row % 1000)
+    tenths = F.when(diagnosis == -1, 7).when(diagnosis % 2 == 0, 1).otherwise(4)
+    model, path = LinearModel(CHANCE, {"diagnosis": diagnosis}), str(tmp_path / "model")
+    model.train(spark.range(400_000), F.floor(row / 1000) % 10 < tenths, path)
+    predictions = [chance for _, chance in rows_of(model.score(spark.range(199_999, 201_000), path))]
+    assert predictions[0] == pytest.approx(0.7, abs=0.01)
+    assert np.mean(np.abs(np.array(predictions[1:]) - [0.1, 0.4] * 500) < 0.05) > 0.97
+
+
 def test_risk_stays_below_one_when_every_example_is_positive(spark, tmp_path):
     model, rows = LinearModel(CHANCE, {"kind": F.col("id") % 2}), spark.range(100_000)
     model.train(rows, F.lit(True), str(tmp_path / "model"))
@@ -202,6 +213,13 @@ def test_segments_are_stable_and_nearly_the_best(spark, request, folder):
     assert distances[np.arange(len(points)), segments].sum() <= 1.2 * best_inertia(points, 5)
 
 
+@pytest.mark.parametrize("bills", [[1000, 1001, 1002], [1000, 1001, 1002, 1003, 1003.001]])
+def test_close_points_get_segments_of_their_own_while_there_are_any(spark, bills):
+    rows = literal_frame(spark, [(float(bill),) for bill in [0] * 5 + bills], "billed double")
+    segments = [segment for _, segment in sorted(rows_of(with_segments(rows, ["billed"], 5, seed=1)))]
+    assert segments == [0] * 5 + [1, 2, 3, 4, 4][: len(bills)]
+
+
 def test_matching_finds_planted_duplicates_and_keeps_households_apart(spark, tmp_path):
     # All names, birth dates and contact details are made up for the test.
     draw = random.Random(4)
@@ -231,10 +249,16 @@ def test_matching_finds_planted_duplicates_and_keeps_households_apart(spark, tmp
     shared = ["last_name", "email", "phone_number"]
     people += [{**person(), **{field: relative[field] for field in shared}} for relative in people[200:600]]
     people += [{**person(), "date_of_birth": "1900-01-01", "phone_number": "555-000-0100"} for _ in range(300)]
+    # A relative sorts between two records of one person, who also has two exact copies.
+    household, first = person(), len(people)
+    people += [{**household, "first_name": "karin"}, {**household, "first_name": "katrin"}] * 2
+    people += [{**household, "first_name": "kasimir", "date_of_birth": "2020-02-02"}]
+    duplicates |= {(first, first + 1), (first, first + 2), (first + 1, first + 3)}
     rows = [patient(number, **details) for number, details in enumerate(people)] + [patient(), patient(-1), patient(-2)]
 
     result = probabilistic_patient_matching(spark, write_tables(tmp_path, patients=rows + rows[:50])).collect()
     found = {(row.patient_id_a, row.patient_id_b) for row in result if row.is_match}
     assert len(found & duplicates) >= 0.97 * max(len(duplicates), len(found))
+    assert [row.person_id for row in result if row.is_match and row.patient_id_b >= first] == [first] * 3
     assert len({row[:2] for row in result}) == len(result) < len(people)
     assert all(0 <= row.match_probability <= 1 for row in result)

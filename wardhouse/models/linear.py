@@ -1,7 +1,8 @@
 """Generalised linear models over categorical features, trained on counts instead of rows.
 
 Rows with equal features are combined into one weighted row before training, which gives the same model from a table
-that hardly grows with the data. Each feature value becomes a token ``name=value`` with a coefficient of its own.
+that hardly grows with the data. Each feature value becomes a token ``name=value`` that is hashed to its coefficient,
+so the model has a fixed size and still leaves out no value, however many there are.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,7 @@ from wardhouse.operators.frames import literal_frame
 from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot
 
-# Tokens beyond the most widespread ones, such as free-text diagnoses, get no coefficient and count as average.
-MAX_COEFFICIENTS = 300
+_MAX_ITERATIONS = 1000
 
 
 def new_version(lake: Lake, name: str) -> str:
@@ -35,46 +37,62 @@ class Family:
     """A kind of label.
 
     Attributes:
-        name: Spark's name for its distribution.
+        regression: What learns it.
         penalty: Ridge penalty times the number of rows. It pulls rarely seen values towards no effect.
-        neutral: The prediction when there is nothing to learn from.
+        neutral: Two labels whose mean is the prediction when there is nothing to learn from.
     """
 
-    name: str
+    regression: type[LogisticRegression | LinearRegression]
     penalty: float
-    neutral: float
+    neutral: tuple[float, float]
 
 
-CHANCE = Family("binomial", penalty=40.0, neutral=0.5)
-AMOUNT = Family("gaussian", penalty=1.0, neutral=0.0)
+CHANCE = Family(LogisticRegression, penalty=8.0, neutral=(0.0, 1.0))
+AMOUNT = Family(LinearRegression, penalty=1.0, neutral=(-1.0, 1.0))
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """A model's features, as expressions by name, and the combinations of them that have effects of their own."""
+    """A model's features, as expressions by name, and the combinations of them that have effects of their own.
+
+    Tokens are hashed to so many ``coefficients``. Two tokens that meet on one share their effect.
+    """
 
     family: Family
     features: Mapping[str, Column]
     interactions: Sequence[Sequence[str]] = ()
+    coefficients: int = 2**16
 
     def train(self, rows: DataFrame, label: Column, path: str) -> None:
         """Fit the model and save it at ``path``, which must not exist yet."""
-        cells = self._with_features(rows).groupBy("_features").agg(F.avg(label.cast("double")), F.count("*"))
+        labelled = self._with_features(rows).withColumn("_label", label.cast("double"))
+        # A chance is learned from the weight of each outcome, an amount from its mean.
+        cells = labelled.groupBy("_features", *(["_label"] if self.family is CHANCE else []))
+        cells = cells.agg(F.avg("_label").alias("label"), F.count("*").alias("weight"))
         # Two slivers of neutral rows keep the fit defined when there are no rows or all labels are equal.
-        slivers = [([token], self.family.neutral, 0.01) for token in ("neutral=a", "neutral=b")]
-        neutral = literal_frame(rows.sparkSession, slivers, "tokens array<string>, label double, weight double")
-        stored = Snapshot(neutral.union(cells.withColumn("_features", self._tokens())), rows=F.sum("weight"))
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS)
-        regression = GeneralizedLinearRegression(
-            family=self.family.name, weightCol="weight", regParam=self.family.penalty / stored.metrics["rows"], tol=1e-4
+        slivers = [(["neutral"], neutral, 0.01) for neutral in self.family.neutral]
+        examples = literal_frame(rows.sparkSession, slivers, "tokens array<string>, label double, weight double")
+        examples = examples.union(cells.select(self._tokens(), "label", "weight"))
+        stored = Snapshot(examples.hint("rebalance").sortWithinPartitions("tokens", "label"), rows=F.sum("weight"))
+        regression = self.family.regression(
+            weightCol="weight",
+            regParam=self.family.penalty / stored.metrics["rows"],
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-5,
         )
-        Pipeline(stages=[encoder, regression]).fit(stored.rows).save(path)
+        encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.coefficients)
+        model = Pipeline(stages=[encoder, regression]).fit(stored.rows)
+        if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+            raise RuntimeError(f"the model did not converge in {_MAX_ITERATIONS} iterations")
+        model.save(path)
         stored.release()
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the ``prediction`` of the model saved at ``path``."""
         scored = PipelineModel.load(path).transform(self._with_features(rows).withColumn("tokens", self._tokens()))
-        return scored.select(*rows.columns, "prediction")
+        prediction = vector_to_array("probability")[1] if self.family is CHANCE else F.col("prediction")
+        return scored.select(*rows.columns, prediction.alias("prediction"))
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_features", F.struct(*[value.alias(name) for name, value in self.features.items()]))

@@ -2,8 +2,9 @@
 
 This is the model of Fellegi and Sunter (1969), fitted by expectation maximisation with Winkler's third class for
 members of one household. Without that class, relatives who share a surname, an email address and a phone would look
-far too alike to be strangers, and be merged. The input is a count per agreement pattern, of which there are at most
-four to the power of the number of fields.
+far too alike to be strangers, and be merged. As Winkler also proposed, agreement on a value counts for as much as
+that value is rare, so a common surname or a placeholder says little. The input is a count per pattern of agreement
+and rarity, of which there is a bounded number whatever the number of records.
 """
 
 from __future__ import annotations
@@ -19,30 +20,40 @@ SAME_PERSON, SAME_HOUSEHOLD, UNRELATED = CLASSES = range(3)
 # What is assumed about each level until the data says otherwise, counted in pairs.
 _WHEN_SHARED = np.array([0.0, 0.5, 0.5, 4.0])
 _WHEN_NOT_SHARED = np.array([0.0, 100.0, 0.5, 0.5])
-_MAX_ITERATIONS = 500
+_MAX_ITERATIONS = 10_000
 
+# The level of each field, then the bits of rarity of the equal values: personal ones, and those of a household.
 Patterns = Mapping[tuple[int, ...], int]
 
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """Base-2 logarithms of the chance of each class, and of each level given ``[class, field, level]``."""
+    """Base-2 logarithms of the chance of each class, and of each level given ``[class, field, level]``.
+
+    Where equal values would be a coincidence, their level counts for nothing here and their rarity is subtracted.
+    """
 
     prior: np.ndarray
     evidence: np.ndarray
 
 
+# By class: whether equal personal values, and equal household values, would be a coincidence.
+COINCIDENCES = np.array([[0, 0], [1, 0], [1, 1]])
+
+
 def learn_weights(candidates: Patterns, strangers: Patterns, in_household: Sequence[bool], people: int) -> MatchWeights:
     """Fit the weights.
 
     Args:
         candidates: Pairs per pattern, among which nearly all related pairs are expected.
-        strangers: Pairs per pattern, for records paired at random.
+        strangers: Pairs per pattern, for records paired at random. Their rarities play no part.
         in_household: For each field, whether the members of a household tend to share it.
         people: The number of records, which gives the number of possible pairs.
     """
     levels, pairs = _one_hot(candidates, len(in_household))
     by_chance = _chances(np.einsum("pfl,p->fl", *_one_hot(strangers, len(in_household))) + _WHEN_NOT_SHARED)
+    by_chance[:, EQUAL] = 1.0
+    coincidence = np.array([pattern[-2:] for pattern in sorted(candidates)]).reshape(-1, 2) @ COINCIDENCES.T
     learned = np.array([[True] * len(in_household), in_household, [False] * len(in_household)])[:, :, None]
     possible_pairs = max(people * (people - 1) / 2, 1)
 
@@ -53,17 +64,17 @@ def learn_weights(candidates: Patterns, strangers: Patterns, in_household: Seque
 
     weights = weights_for(np.zeros((len(pairs), len(CLASSES))))
     for _ in range(_MAX_ITERATIONS):
-        odds = np.exp2(weights.prior + np.einsum("pfl,cfl->pc", levels, weights.evidence))
+        odds = np.exp2(weights.prior + np.einsum("pfl,cfl->pc", levels, weights.evidence) - coincidence)
         before, weights = weights, weights_for(pairs[:, None] * odds / odds.sum(axis=1, keepdims=True))
         if np.allclose(before.evidence, weights.evidence, atol=1e-6):
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"the match weights did not converge in {_MAX_ITERATIONS} iterations")
 
 
 def _one_hot(patterns: Patterns, fields: int) -> tuple[np.ndarray, np.ndarray]:
     """Indicators by ``[pattern, field, level]``, and the pairs of each pattern."""
     ordered = sorted(patterns)
-    levels = np.array(ordered, dtype=int).reshape(len(ordered), fields)
+    levels = np.array([pattern[:fields] for pattern in ordered], dtype=int).reshape(len(ordered), fields)
     return np.eye(len(LEVELS))[levels], np.array([patterns[pattern] for pattern in ordered], dtype=float)
 
 

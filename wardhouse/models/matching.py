@@ -1,4 +1,4 @@
-"""Find pairs of patient records that are probably one person, despite typos and changed contact details."""
+"""Find the patient records that are probably one person, despite typos and changed contact details."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from wardhouse.layers.records import Records
 from wardhouse.models.match_weights import (
     CLASSES,
     CLOSE,
+    COINCIDENCES,
     DIFFERENT,
     EQUAL,
     MISSING,
@@ -23,10 +24,10 @@ from wardhouse.models.match_weights import (
     Patterns,
     learn_weights,
 )
-from wardhouse.operators.frames import literal_frame
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.frames import literal_frame, union_all
+from wardhouse.operators.graphs import connected_components
+from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.operators.windows import lag, split_window
-from wardhouse.quality.profile import frequent_values
 from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
 
@@ -34,10 +35,13 @@ from wardhouse.sources.scratch import Snapshot, materialize
 TYPO_EDITS = {"first_name": 2, "date_of_birth": 1, "last_name": 2, "email": 2, "phone_number": 1}
 FIELDS = list(TYPO_EDITS)
 HOUSEHOLD_FIELDS = ("last_name", "email", "phone_number")
-# A birth date or contact is taken for a placeholder if it has more than this share and this number of the records.
-PLACEHOLDER_SHARE, PLACEHOLDER_RECORDS = 0.002, 15
+PERSONAL_FIELDS = tuple(field for field in FIELDS if field not in HOUSEHOLD_FIELDS)
+# A group with more records than this is split by further fields.
+GROUP_RECORDS = 32
 LEVEL_NAMES = {MISSING: "missing", DIFFERENT: "different", CLOSE: "close", EQUAL: "equal"}
 
+_PAIR, _RARITIES = ["patient_id_a", "patient_id_b"], ["personal_rarity", "household_rarity"]
+
 
 def normalized(patients: DataFrame) -> DataFrame:
     """The compared fields as text, free of case, padding and phone punctuation."""
@@ -51,47 +55,86 @@ def normalized(patients: DataFrame) -> DataFrame:
     )
 
 
-def without_placeholders(people: DataFrame) -> DataFrame:
-    """Blank the values that clerks enter when they do not know, since agreeing on those means nothing."""
-    common = frequent_values(people, ["date_of_birth", "email", "phone_number"], PLACEHOLDER_SHARE)
-    placeholders = common.where(F.col("approx_count") > PLACEHOLDER_RECORDS).groupBy("column_name")
-    return people.withColumns(
-        {
-            column: F.when(~F.col(column).isin(values), F.col(column))
-            for column, values in placeholders.agg(F.collect_list("frequent_value")).collect()
-        }
+def distinct_records(people: DataFrame, count: int) -> DataFrame:
+    """Equal records as one, under their least id, with the ``rarity`` of each value among all ``count`` records.
+
+    The rarity, in bits, tells how unlikely it is that a stranger has the same value.
+    """
+    records = people.groupBy(FIELDS).agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies"))
+    records = materialize(records)
+    values = records.unpivot(["patient_id", "copies"], FIELDS, "field", "value").dropna()
+    holders = values.groupBy("field", "value").agg(F.sum("copies").alias("holders")).where(F.col("holders") > 2)
+    common = (
+        lookup(values, holders, ["field", "value"], hot=HotKeys.of(values, ["field", "value"], "patient_id"))
+        .groupBy("patient_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "holders"))).alias("holders"))
     )
+    bits = [F.log2(count / (F.coalesce(F.col("holders")[field], F.lit(2)) - 1)).alias(field) for field in FIELDS]
+    return records.join(common, "patient_id", "left").select("patient_id", *FIELDS, F.struct(*bits).alias("rarity"))
 
 
-def candidate_pairs(people: DataFrame) -> DataFrame:
-    """Agreement levels for a chain of pairs through every group of records that are equal in some two fields.
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """The ids of pairs of distinct records that are equal in some two fields.
 
-    Each group is sorted by all fields and every record is paired with the one before it. So all of its records are
-    connected and the most alike are next to each other, while the pairs grow only with the records.
+    All pairs of a small group are candidates. A large one, such as a common name, is split by each further field
+    until its parts are small, so pairs grow only with the records. Its records are also paired with their neighbours
+    in sorted order, which finds those that have a typo in every further field.
     """
-    groups = F.array(
+    found, crowded = [], records
+    for width in range(2, len(FIELDS)):
+        # Most records are alone in all their groups, and are ruled out on hashes before any text is shuffled.
+        members = crowded.select("patient_id", F.explode(_groups(width)).alias("group")).dropna()
+        sizes = members.groupBy("group").count().where(F.col("count") > 1)
+        is_large = F.col("count") > GROUP_RECORDS
+        sized = lookup(members, sizes, "group", hot=HotKeys.of(members, "group", "patient_id"))
+        sized = Snapshot(sized, large=F.count_if(is_large))
+        found.append(_within_groups(sized.rows.where(~is_large)))
+        if not sized.metrics["large"]:
+            break
+        in_large = sized.rows.where(is_large)
+        chained = split_window(in_large.join(records, "patient_id"), ["group"], FIELDS, other=lag("patient_id"))
+        found.append(chained.select("patient_id", "other").dropna())
+        crowded = records.join(in_large, "patient_id", "semi")
+    ends = F.least("patient_id", "other"), F.greatest("patient_id", "other")
+    return union_all(found).select(*ends).toDF(*_PAIR).distinct()
+
+
+def _groups(width: int) -> Column:
+    """A hash for each choice of so many fields; null if one of them is missing."""
+    return F.array(
         *[
-            F.when(F.col(one).isNotNull() & F.col(other).isNotNull(), F.xxhash64(F.lit(number), one, other))
-            for number, (one, other) in enumerate(combinations(FIELDS, 2))
+            F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
+            for number, fields in enumerate(combinations(FIELDS, width))
         ]
     )
-    # Most records are alone in all their groups, and are ruled out on hashes before any text is shuffled.
-    memberships = people.select("patient_id", F.explode(groups).alias("group")).dropna()
-    shared = lookup(memberships, memberships.groupBy("group").count().where(F.col("count") > 1), "group", "semi")
-    members = shared.join(people, "patient_id").withColumn("one", _record())
-    chained = split_window(members, ["group"], [*FIELDS, "patient_id"], other=lag("one"))
-    return _compared(chained).distinct()
 
 
-def random_pairs(people: DataFrame, count: int) -> DataFrame:
-    """Agreement levels for each of ``count`` records and a stranger, to learn how often fields agree by chance."""
+def _within_groups(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("group").agg(F.collect_list("patient_id").alias("ids"))
+    placed = groups.select("ids", F.posexplode("ids").alias("earlier", "patient_id"))
+    return placed.select("patient_id", F.explode(F.slice("ids", 1, F.col("earlier"))).alias("other"))
+
+
+def compared_candidates(people: DataFrame, records: DataFrame) -> DataFrame:
+    """Agreement levels for the candidate pairs, and for each further copy of a record with its first."""
+    pairs = candidate_pairs(records)
+    for end, side in zip(_PAIR, ["one", "other"]):
+        pairs = pairs.join(records.select(F.col("patient_id").alias(end), _record().alias(side)), end)
+    firsts, hot = records.select(*FIELDS, _record().alias("one")), HotKeys.of(people, FIELDS, "patient_id")
+    copies = lookup(people, firsts, FIELDS, nulls_match=True, hot=hot).where("patient_id != one.patient_id")
+    copies = copies.withColumn("other", F.col("one").withField("patient_id", F.col("patient_id")))
+    return _compared(pairs).union(_compared(copies))
+
+
+def random_pairs(records: DataFrame, count: int) -> DataFrame:
+    """Agreement levels for each of ``count`` records and a stranger, to learn how often fields are close by chance."""
     lot = F.xxhash64("patient_id")
     shuffled = Window.partitionBy(F.pmod(lot, count // 1000 + 1)).orderBy(lot)
-    return _compared(people.select(_record().alias("one"), F.lag(_record()).over(shuffled).alias("other")))
+    return _compared(records.select(_record().alias("one"), F.lag(_record()).over(shuffled).alias("other")))
 
 
 def _record() -> Column:
-    return F.struct("patient_id", *FIELDS)
+    return F.struct("patient_id", *FIELDS, "rarity")
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
@@ -101,29 +144,30 @@ def _compared(pairs: DataFrame) -> DataFrame:
         is_typo = (edits > 0) & (edits * 3 <= F.greatest(F.length(one), F.length(other)))
         return F.when(one == other, EQUAL).when(is_typo, CLOSE).when(one != other, DIFFERENT).otherwise(MISSING)
 
+    def rarity(fields: tuple[str, ...]) -> Column:
+        bits = [F.expr(f"if(one.{field} = other.{field}, one.rarity.{field}, 0)") for field in fields]
+        return F.round(sum(bits)).cast("int")
+
     ids = ["one.patient_id", "other.patient_id"]
-    return pairs.where(F.col("other").isNotNull()).select(
-        F.least(*ids).alias("patient_id_a"),
-        F.greatest(*ids).alias("patient_id_b"),
-        *[level(field).alias(field) for field in FIELDS],
-    )
+    columns = [F.least(*ids), F.greatest(*ids), *map(level, FIELDS), rarity(PERSONAL_FIELDS), rarity(HOUSEHOLD_FIELDS)]
+    return pairs.where(F.col("other").isNotNull()).select(columns).toDF(*_PAIR, *FIELDS, *_RARITIES)
 
 
 def _patterns(pairs: DataFrame) -> Patterns:
-    return {tuple(levels): count for *levels, count in pairs.groupBy(FIELDS).count().collect()}
+    return {tuple(pattern): count for *pattern, count in pairs.groupBy(*FIELDS, *_RARITIES).count().collect()}
 
 
 def scored(pairs: DataFrame, weights: MatchWeights) -> DataFrame:
     """Pairs with their weight of evidence in bits, their chance of being one person, and their levels by name."""
     evidence = [
         sum(F.lit(weights.evidence[kind, place].tolist())[F.col(field)] for place, field in enumerate(FIELDS))
+        - sum(F.col(rarity) * counts for rarity, counts in zip(_RARITIES, COINCIDENCES[kind].tolist()))
         for kind in CLASSES
     ]
     odds = [F.pow(2.0, evidence[kind] + float(weights.prior[kind])) for kind in CLASSES]
     probability = odds[SAME_PERSON] / sum(odds)
     return pairs.select(
-        "patient_id_a",
-        "patient_id_b",
+        *_PAIR,
         (evidence[SAME_PERSON] - evidence[UNRELATED]).alias("match_weight"),
         probability.alias("match_probability"),
         (probability > 0.5).alias("is_match"),
@@ -131,8 +175,16 @@ def scored(pairs: DataFrame, weights: MatchWeights) -> DataFrame:
     )
 
 
+def with_person(links: DataFrame) -> DataFrame:
+    """Add to each match the ``person_id``: the least patient id that matches connect it to."""
+    roots = connected_components(links.where("is_match").select(_PAIR).toDF("src", "dst"))
+    # The greater id of a match is never the least of its person, and has only a bounded number of links.
+    joined = lookup(links, roots.toDF("patient_id_b", "person_id"), "patient_id_b", "left")
+    return joined.withColumn("person_id", F.when(F.col("is_match"), F.col("person_id")))
+
+
 def weight_table(spark: SparkSession, weights: MatchWeights) -> DataFrame:
-    """The bits that each level of each field adds to a pair's weight."""
+    """The bits that each level of each field adds to a pair's weight. An equal value adds its rarity as well."""
     bits = weights.evidence[SAME_PERSON] - weights.evidence[UNRELATED]
     rows = [
         (field, name, float(bits[place, level]))
@@ -143,18 +195,24 @@ def weight_table(spark: SparkSession, weights: MatchWeights) -> DataFrame:
 
 
 @job
-def probabilistic_patient_matching(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Score pairs of patient records that may be one person, with weights learned from the data and stored.
-
-    Each candidate pair comes with its evidence in bits, its probability and how each field agrees, so that a clerk can
-    check the doubtful ones. Several records of one person form a chain of pairs.
+def probabilistic_patient_matching(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, review_from: float = 0.05
+) -> DataFrame:
+    """Link the patient records that may be one person, with weights learned from the data and stored.
+
+    Each link comes with its evidence in bits, its probability and how each field agrees. All matches of one person
+    have the same ``person_id``. Doubtful pairs, from the probability ``review_from`` up, are listed without one for a
+    clerk to check. Equal records are linked to the first of them and not to each other.
     """
-    stored = Snapshot(normalized(Records.open(spark, data_dir).patients("patient_id", *FIELDS)), count=F.count("*"))
-    people, count = without_placeholders(stored.rows), stored.metrics["count"]
+    people = Snapshot(normalized(Records.open(spark, data_dir).patients("patient_id", *FIELDS)), count=F.count("*"))
+    count = people.metrics["count"]
+    records = materialize(distinct_records(people.rows, count))
     candidates, by_chance = together(
-        spark, lambda: materialize(candidate_pairs(people)), lambda: _patterns(random_pairs(people, count))
+        spark,
+        lambda: materialize(compared_candidates(people.rows, records)),
+        lambda: _patterns(random_pairs(records, count)),
     )
-    stored.release()
+    people.release()
     weights = learn_weights(_patterns(candidates), by_chance, [field in HOUSEHOLD_FIELDS for field in FIELDS], count)
     Lake.at(spark, output).write(MODELS, "match_weights", weight_table(spark, weights))
-    return scored(candidates, weights)
+    return with_person(materialize(scored(candidates, weights).where(F.col("match_probability") >= review_from)))

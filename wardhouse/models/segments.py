@@ -19,6 +19,8 @@ from wardhouse.sources.scratch import Snapshot
 MEASURES = ("encounters", "emergencies", "billed")
 # Points are pooled in cells of this width, in standard deviations, before clustering.
 CELL_WIDTH = 0.05
+# Cells are made finer until the squared distances within them are at most this share of those within segments.
+NEGLIGIBLE_SHARE = 0.02
 RESTARTS = 6
 
 
@@ -41,26 +43,37 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int, seed:
     """Add a k-means ``segment`` by the standardised logarithms of non-negative measures, numbered from light use up.
 
     K-means runs on the weighted cells of a fine grid rather than on the rows. Its many passes and restarts then cost
-    the same at any scale, and the rows are read only to fill the grid and to assign them.
+    the same at any scale, and the rows are read only to fill the grid and to assign them. The grid is refined for as
+    long as what it blurs could matter, so points share a segment on their merits and never for sharing a cell.
     """
     stored = Snapshot(rows, **{measure: F.stddev_pop(F.log1p(measure)) for measure in measures})
     axes = [F.log1p(measure) / (stored.metrics[measure] or 1.0) for measure in measures]
-    grid = stored.rows.groupBy([F.floor(axis / CELL_WIDTH) for axis in axes]).agg(
-        F.array(*map(F.avg, axes)).alias("features"), F.count("*").alias("weight")
-    )
-    cells = Snapshot(grid.select("features", "weight"), count=F.count("*"))
-    centres = _centres(cells, segments, seed)
-    cells.release()
-    return stored.rows.withColumn("segment", _nearest(axes, sorted(centres, key=sum)))
+    width = CELL_WIDTH
+    while True:
+        grid = stored.rows.groupBy([F.floor(axis / width) for axis in axes]).agg(
+            F.array(*map(F.avg, axes)).alias("features"),
+            F.count("*").alias("weight"),
+            (F.count("*") * sum(map(F.var_pop, axes))).alias("blur"),
+        )
+        cells = Snapshot(grid.select("features", "weight", "blur"), count=F.count("*"), blur=F.sum("blur"))
+        cost, centres = _centres(cells, segments, seed, tolerance=width / 50)
+        cells.release()
+        if (cells.metrics["blur"] or 0) <= NEGLIGIBLE_SHARE * cost:
+            return stored.rows.withColumn("segment", _nearest(axes, sorted(centres, key=sum)))
+        width /= 32
 
 
-def _centres(cells: Snapshot, segments: int, seed: int) -> list[list[float]]:
+def _centres(cells: Snapshot, segments: int, seed: int, tolerance: float) -> tuple[float, list[list[float]]]:
+    """The squared distances of the best clustering, and its centres. If each cell can have its own, that is it."""
     if cells.metrics["count"] <= segments:
-        return [cell.features for cell in cells.rows.collect()]
-    starts = [KMeans(k=segments, weightCol="weight", seed=seed + n, maxIter=100, tol=1e-3) for n in range(RESTARTS)]
+        return 0.0, [cell.features for cell in cells.rows.collect()]
     points = cells.rows.withColumn("features", array_to_vector("features"))
-    fits = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
-    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
+
+    def fit(restart: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=segments, weightCol="weight", seed=seed + restart, maxIter=100, tol=tolerance).fit(points)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    return min(side_by_side(points.sparkSession, fit, range(RESTARTS)))
 
 
 def _nearest(axes: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
