@@ -9,7 +9,8 @@ from tests.support import encounter, patient, rows_of, write_tables
 from wardhouse.layers.records import Records
 from wardhouse.networks.doctors import doctor_communities, doctor_referral_rank
 from wardhouse.networks.exposure import exposure_chains
-from wardhouse.operators.graphs import connected_components, pagerank
+from wardhouse.operators.graphs import connected_components, label_communities, pagerank
+from wardhouse.sources.scratch import materialize
 
 
 def solved_pagerank(weights, damping=0.85):
@@ -87,6 +88,19 @@ def test_planted_care_teams_are_found_despite_a_patient_who_sees_everyone(spark,
         assert row.team_share is None if row.doctor_id == "LONER" else row.team_share > 0.6
 
 
+def test_labels_end_with_no_node_drawn_elsewhere_or_raise(spark):
+    draw = random.Random(6)
+    edges = [(*draw.sample(range(60), 2), draw.randint(1, 9)) for _ in range(150)]
+    frame = materialize(spark.createDataFrame(edges, "src int, dst int, weight int"))
+    labels, votes = dict(rows_of(label_communities(frame))), defaultdict(Counter)
+    for one, other, weight in edges:
+        votes[one][labels[other]] += weight
+        votes[other][labels[one]] += weight
+    assert all(votes[node][label] == max(votes[node].values()) for node, label in labels.items())
+    with pytest.raises(RuntimeError, match="not settled"):
+        label_communities(frame, steps_per_pass=1, max_passes=1)
+
+
 def test_exposure_needs_one_to_fourteen_days(spark, tmp_path):
     visits = [(1, "A", 1), (2, "A", 1), (2, "B", 1), (3, "B", 1)]
     visits += [(2, "C", 15), (4, "C", 15), (1, "D", 16), (5, "D", 16)]

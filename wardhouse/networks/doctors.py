@@ -64,12 +64,14 @@ def shared_care(visits: DataFrame) -> DataFrame:
     )
 
 
-def care_teams(visits: DataFrame) -> DataFrame:
+def care_teams(visits: DataFrame, max_passes: int) -> DataFrame:
     """A row per doctor in stored ``visits``, with their team, its size, their patients and their ``team_share``."""
     links = materialize(shared_care(visits))
     # Damped weights keep a few close colleagues from outvoting the rest of a team, which would split it.
-    labels = label_communities(links.withColumn("weight", F.ceil(F.sqrt("weight"))))
-    labelled = lookup(lookup(links, labels.toDF("src", "src_label"), "src"), labels.toDF("dst", "dst_label"), "dst")
+    labels = label_communities(links.withColumn("weight", F.ceil(F.sqrt("weight"))), max_passes=max_passes)
+    labelled = links
+    for end in ("src", "dst"):
+        labelled = lookup(labelled, labels.toDF(end, f"{end}_label"), end, hot=HotKeys.of(links, end, ["src", "dst"]))
     shares = (
         labelled.withColumn("inside", F.when(F.col("src_label") == F.col("dst_label"), F.col("weight")).otherwise(0))
         .unpivot(["weight", "inside"], ["src", "dst"], "end", "doctor_id")
@@ -84,19 +86,20 @@ def care_teams(visits: DataFrame) -> DataFrame:
         .withColumn("label", F.coalesce("label", "doctor_id"))
     )
     teams = doctors.groupBy("label").agg(F.min("doctor_id").alias("community_id"), F.count("*").alias("community_size"))
-    return lookup(doctors, teams, "label").select(
+    return lookup(doctors, teams, "label", hot=HotKeys.of(doctors, "label", "doctor_id")).select(
         "doctor_id", "community_id", "community_size", "patients", "team_share"
     )
 
 
 @job
-def doctor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def doctor_communities(spark: SparkSession, data_dir: str, *, max_passes: int = 200) -> DataFrame:
     """Group doctors into informal care teams by the patients they share.
 
     A team is named after its least doctor id. ``team_share`` is the part of a doctor's shared care that stays inside
-    the team; it is null for a doctor who shares no patient, and who is then a team of one.
+    the team; it is null for a doctor who shares no patient, and who is then a team of one. No doctor is drawn to
+    another team more than to their own; the job fails if ``max_passes`` do not get there.
     """
     records = Records.open(spark, data_dir)
     pairs = records.unique(ENCOUNTERS, "patient_id", "doctor_id").dropna()
     visits = pairs.groupBy("patient_id", "doctor_id").agg(F.count("*").alias("visits"))
-    return care_teams(materialize(records.of_known_patients(visits, spread_by="doctor_id")))
+    return care_teams(materialize(records.of_known_patients(visits, spread_by="doctor_id")), max_passes)

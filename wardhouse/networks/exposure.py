@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,55 +13,59 @@ from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot
 
-_SESSION = ["doctor_id", "day"]
+_SESSION, _PATIENT_SLOT = ["doctor_id", "day"], ["patient_id", "slot"]
 
 
 def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     """Each reached patient's fewest steps from a session with a case, and the first day at that distance.
 
     ``attendances`` has ``patient_id``, ``doctor_id``, ``day`` and ``exposed``, which marks the cases. The search is
-    breadth first. Each pass drops the sessions that it has reached and those to which no remaining session leads, so
-    the long tail of a chain is followed through a table that keeps shrinking.
+    breadth first. The attendances are stored once, and a pass stores only those of the sessions that it is the first
+    to reach. Once that frontier is small Spark broadcasts it, so the long tail of a chain shuffles next to nothing.
     """
-    everyone, following = Snapshot(attendances), _follower(contagious_days)
-    pending, arrivals, reached = everyone.rows.drop("exposed"), everyone.rows, []
+    everyone = Snapshot(attendances.withColumn("slot", F.floor(F.unix_date("day") / contagious_days)))
+    busy_sessions = HotKeys.of(everyone.rows, _SESSION, "patient_id").stored()
+    busy_patients = HotKeys.of(everyone.rows, _PATIENT_SLOT, _SESSION).stored()
+    arrivals, levels = everyone.rows.where("exposed"), []
     while True:
-        sessions = arrivals.groupBy(_SESSION).agg(F.bool_or("exposed").alias("exposed"))
-        level = Snapshot(lookup(pending, sessions, _SESSION), exposed=F.count_if("exposed"))
-        reached.append(level.rows.where("exposed").withColumn("distance", F.lit(len(reached))))
-        if not level.metrics["exposed"]:
+        sessions = Snapshot(arrivals.select(_SESSION).distinct())
+        unreached = sessions.rows
+        if levels:
+            revisited = lookup(union_all(levels), sessions.rows, _SESSION, "semi", hot=busy_sessions)
+            unreached = unreached.join(revisited.select(_SESSION).distinct(), _SESSION, "anti")
+        attending = lookup(everyone.rows.drop("exposed"), unreached, _SESSION, "semi", hot=busy_sessions)
+        frontier = Snapshot(attending.withColumn("distance", F.lit(len(levels))), count=F.count("*"))
+        sessions.release()
+        levels.append(frontier.rows)
+        if not frontier.metrics["count"]:
             break
-        pending = level.rows.where("NOT exposed").drop("exposed")
-        arrivals = following(pending, level.rows)
+        carried = lookup(everyone.rows, _carriers(frontier.rows), _PATIENT_SLOT, hot=busy_patients)
+        is_recent = F.datediff("day", "last_before_slot") <= contagious_days
+        arrivals = carried.where((F.col("first_in_slot") < F.col("day")) | is_recent)
     everyone.release()
     nearest = F.min(F.struct("distance", "day"))
     return (
-        union_all(reached)
+        union_all(levels)
         .groupBy("patient_id")
         .agg(nearest["distance"].alias("distance"), nearest["day"].alias("exposed_on"))
     )
 
 
-def _follower(days: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A function for the attendances that come 1 to ``days`` days after one of the same patient, with its ``exposed``.
+def _carriers(exposures: DataFrame) -> DataFrame:
+    """Per patient and slot, the first exposure in it and the last in the slot before.
 
-    With the calendar cut into slots of that length, only two origins of each kind can matter to an attendance: the
-    first in its own slot and the last in the slot before. So a patient's attendances are never paired up.
+    Slots are as long as a patient is contagious, so no other exposure can matter to an attendance in that slot, and a
+    patient's attendances are never paired up.
     """
-    slot, ahead = F.floor(F.unix_date("day") / days), F.col("ahead")
-    this_and_next = F.explode(F.lit([0, 1]))
-    keys = ["patient_id", (slot + ahead).alias("slot"), "exposed"]
-    first_in_slot = F.min(F.when(ahead == 0, F.col("day"))).alias("first_in_slot")
-    last_before_slot = F.max(F.when(ahead == 1, F.col("day"))).alias("last_before_slot")
-    in_reach = (F.col("first_in_slot") < F.col("day")) | (F.datediff("day", "last_before_slot") <= days)
-
-    def following(attendances: DataFrame, origins: DataFrame) -> DataFrame:
-        relevant = origins.withColumn("ahead", this_and_next).groupBy(keys).agg(first_in_slot, last_before_slot)
-        slotted = attendances.withColumn("slot", slot)
-        hot = HotKeys.of(slotted, ["patient_id", "slot"], _SESSION)
-        return lookup(slotted, relevant, ["patient_id", "slot"], hot=hot).where(in_reach)
-
-    return following
+    ahead = F.col("ahead")
+    return (
+        exposures.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("patient_id", (F.col("slot") + ahead).alias("slot"))
+        .agg(
+            F.min(F.when(ahead == 0, F.col("day"))).alias("first_in_slot"),
+            F.max(F.when(ahead == 1, F.col("day"))).alias("last_before_slot"),
+        )
+    )
 
 
 @job

@@ -1,13 +1,14 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Each pass is stored, which keeps plans short and survives lost executors, and its convergence test is measured during
-that write. Neighbours are only ever aggregated, never gathered in a list, so hubs are no special case.
+that write. Neighbours are only ever aggregated, never gathered in a list, and hubs are salted in every join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from itertools import count, cycle
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,12 +63,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
     ``edges`` is read several times and should be stored.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    moves = lookup(edges, outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("weight"))
+    hubs = HotKeys.of(edges, "src", ["src", "dst"]).stored()
+    moves = lookup(edges, outflow, "src", hot=hubs)
+    moves = moves.select("src", "dst", (F.col("weight") / F.col("outflow")).alias("weight"))
     transitions = Snapshot(moves.unionByName(_weightless_loops(edges)))
     is_loop, change = F.col("src") == F.col("dst"), F.col("change")
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        flows = lookup(transitions.rows, scores.select(F.col("node").alias("src"), "score", "change"), "src")
+        flows = lookup(transitions.rows, scores.select(F.col("node").alias("src"), "score", "change"), "src", hot=hubs)
         score = jump + damping * F.sum(F.col("weight") * F.col("score"))
         return flows.groupBy(F.col("dst").alias("node")).agg(
             score.alias("score"),
@@ -104,43 +107,58 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, s
         jump = seen["mean"]
 
 
-def label_communities(
-    edges: DataFrame, tolerance: float = 0.01, steps_per_pass: int = 5, max_passes: int = 8
-) -> DataFrame:
+def label_communities(edges: DataFrame, steps_per_pass: int = 4, max_passes: int = 200) -> DataFrame:
     """For undirected edges ``(src, dst, weight)``: each ``node`` with the ``label`` of its densely linked group.
 
     Label propagation (Raghavan et al., 2007): every node keeps taking the label with the most weight among its
-    neighbours, its own or else the least on a tie. Steps allow moves to lesser and to greater labels in turn, which
-    stops neighbours from swapping labels forever. A few nodes between groups may never settle, so it ends once no
-    more than the share ``tolerance`` wants to move, or after ``max_passes``.
+    neighbours, its own or else the least on a tie. It ends only when no node wants to move, and raises if that takes
+    more than ``max_passes``. Moves are eager while that leaves fewer nodes restless, and careful from then on.
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = edges.select(F.inline(both_ways), "weight").unionByName(_weightless_loops(edges))
     voters = Snapshot(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    hubs = HotKeys.of(voters.rows, "src", ["src", "dst"]).stored()
 
-    def step(labels: DataFrame, allowed: Callable[[Column, Column], Column]) -> DataFrame:
+    def step(labels: DataFrame, move: Callable[[Column, Column, int], Column], number: int) -> DataFrame:
         votes = (
-            lookup(voters.rows, labels.select(F.col("node").alias("src"), "label"), "src")
+            lookup(voters.rows, labels.select(F.col("node").alias("src"), "label"), "src", hot=hubs)
             .groupBy(F.col("dst").alias("node"), "label")
             .agg(F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
         )
         own = F.max(F.when(F.col("is_own"), F.col("label")))
         best = F.min(F.struct(-F.col("votes"), ~F.col("is_own"), "label"))["label"]
-        return votes.groupBy("node").agg(allowed(own, best).alias("label"), (own != best).alias("restless"))
+        return votes.groupBy("node").agg(move(own, best, number).alias("label"), (own != best).alias("restless"))
 
     labels, stored = _nodes(voters.rows).withColumn("label", F.col("node")), None
-    directions = cycle([F.least, F.greatest])
-    for _ in range(max_passes):
-        for _ in range(steps_per_pass):
-            labels = step(labels, next(directions))
-        latest = Snapshot(labels, restless=F.count_if("restless"), nodes=F.count("*"))
+    move, restless = _move_eagerly, math.inf
+    for first in range(0, max_passes * steps_per_pass, steps_per_pass):
+        for number in range(first, first + steps_per_pass):
+            labels = step(labels, move, number)
+        latest = Snapshot(labels, restless=F.count_if("restless"))
         if stored:
             stored.release()
-        stored, labels = latest, latest.rows
-        if latest.metrics["restless"] <= tolerance * latest.metrics["nodes"]:
-            break
-    voters.release()
-    return labels.select("node", "label")
+        if latest.metrics["restless"] >= restless:
+            move = _move_carefully
+        stored, labels, restless = latest, latest.rows, latest.metrics["restless"]
+        if not restless:
+            voters.release()
+            return labels.select("node", "label")
+    raise RuntimeError(f"{restless} nodes have not settled after {max_passes} passes")
+
+
+def _move_eagerly(own: Column, best: Column, step: int) -> Column:
+    """Allow moves to lesser and to greater labels in turn. That is quick, but a few nodes may chase each other."""
+    return F.greatest(own, best) if step % 2 else F.least(own, best)
+
+
+def _move_carefully(own: Column, best: Column, step: int) -> Column:
+    """Let each label either lose or gain nodes, by lot.
+
+    The neighbours that draw a node then stay where they are. So every move adds to the weight inside groups, and the
+    moves must come to an end.
+    """
+    own_lot, best_lot = (F.xxhash64(label, F.lit(step)) for label in (own, best))
+    return F.when((own_lot < 0) & (best_lot >= 0), best).otherwise(own)
 
 
 def _weightless_loops(edges: DataFrame) -> DataFrame:
