@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -19,11 +20,11 @@ from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS
 from wardhouse.incremental import facts
 from wardhouse.incremental.late_parents import late_parent_recovery
 from wardhouse.incremental.merges import EncounterMerge, PatientMerge, merge_patient_updates
-from wardhouse.incremental.tables import PartitionedTable
+from wardhouse.layers.gold import PATIENT_DIMENSION, dim_patient
 from wardhouse.layers.records import Records
 from wardhouse.operators.frames import literal_frame
 from wardhouse.sources.extracts import arrival_batches, feed_schema, read_feed
-from wardhouse.sources.lake import Lake
+from wardhouse.sources.lake import HalfWritten, Lake
 
 ALWAYS, NEVER = 0.0, float("inf")
 
@@ -48,8 +49,44 @@ def test_patient_batches_may_come_in_any_order_and_twice(spark, awkward_dir, lak
     first, second, third = arrival_batches(read_feed(spark, awkward_dir, PATIENTS), 3)
     for messages in (third, second, first, second):
         PatientMerge(lake, compact_at).apply(messages)
-    assert_same(PatientMerge(lake).read(), run_sql(specification(merge_patient_updates), awkward_dir))
-    assert (data_files(lake.path("silver", "patients")) == from_extract) == (compact_at == NEVER)
+    expected = run_sql(specification(merge_patient_updates), awkward_dir)
+    assert_same(PatientMerge(lake).read(), expected)
+    assert_same(dim_patient(spark, lake.root), expected.select(PATIENT_DIMENSION))
+    assert (from_extract <= data_files(lake.path("silver", "patients"))) == (compact_at == NEVER)
+
+
+def test_merged_patients_end_as_a_plain_table(spark, awkward_dir, lake):
+    merged = merge_patient_updates(spark, awkward_dir, output=lake.root).select(PATIENTS.columns)
+    assert_same(spark.read.parquet(lake.path("silver", "patients")).select(PATIENTS.columns), merged)
+
+
+def die_while_installing(patch, table_name):
+    """Stop a rewrite at the worst moment: the old files are deleted, and no new one is in place."""
+    install = Lake._install
+
+    def delete_and_die(lake, layer, table, **note):
+        if table != table_name:
+            return install(lake, layer, table, **note)
+        for folder in [f"{table}/{note['partition']}={value}" for value in note["values"]] or [table]:
+            shutil.rmtree(lake.path(layer, folder))
+        die()
+
+    patch.setattr(Lake, "_install", delete_and_die)
+
+
+@pytest.mark.parametrize(("table", "compact_at"), [("patients", ALWAYS), ("patients/_changes/rows", NEVER)])
+def test_stop_inside_a_commit_loses_no_patient(spark, tmp_path, lake, monkeypatch, table, compact_at):
+    merge = PatientMerge(lake, compact_at)
+    merge.start_from(Records.open(spark, write_tables(tmp_path / "data", patients=[patient(1, "A"), patient(2, "B")])))
+    merge.apply(batch(spark, PATIENTS, message(1, 0, patient(3, "C"))))
+    renaming = batch(spark, PATIENTS, message(2, 0, patient(2, "Z")))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        die_while_installing(patch, table)
+        merge.apply(renaming)
+    with pytest.raises(HalfWritten):
+        dim_patient(spark, lake.root)
+    merge.apply(renaming)
+    assert rows_of(dim_patient(spark, lake.root).select("patient_id", "first_name")) == [(1, "A"), (2, "Z"), (3, "C")]
 
 
 @pytest.fixture
@@ -81,7 +118,7 @@ def test_corrected_encounter_moves_and_other_months_stay_untouched(spark, lake,
 def test_move_that_stops_halfway_is_completed_by_the_same_batch(spark, three_months, monkeypatch):
     move = batch(spark, ENCOUNTERS, message(1, 0, encounter("E1", 1, "2025-02-01 00:00:00")))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_empty_partition", die)
+        die_while_installing(patch, "encounters")
         three_months.apply(move, batch_id=0)
     three_months.apply(move, batch_id=0)
     assert months(three_months) == [("E1", 2), ("E2", 2), ("E3", 3)]

@@ -17,7 +17,7 @@ from wardhouse.layers.records import Records
 from wardhouse.plans import history, quarantine, steps
 from wardhouse.quality import categories
 from wardhouse.sources.extracts import read_extract
-from wardhouse.sources.lake import Lake
+from wardhouse.sources.lake import RECEIPT, HalfWritten, Lake
 
 
 def test_enforcing_gate_report_raises_the_first_failure(spark, awkward_dir, empty_dir):
@@ -49,7 +49,6 @@ def test_asking_for_fewer_columns_picks_the_same_rows(spark, awkward_dir, datase
 def test_treatment_kpis_read_only_keys_of_the_other_tables(spark, awkward_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(kpis.kpi_treatment_costs(spark, awkward_dir)))
     assert sorted(re.sub(r"#\w+", "", scan) for scan in scans) == [
-        "encounter_id",
         "encounter_id,patient_id",
         "patient_id",
         ",".join(TREATMENTS.columns),
@@ -66,6 +65,28 @@ def test_reports_give_the_same_on_stored_silver_as_on_the_extracts(spark, awkwar
     side_by_side(spark, check, [all_jobs()[name] for name in names])
 
 
+def test_jobs_that_write_to_the_lake_they_read_leave_silver_intact(spark, awkward_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path / "my lake"))
+    steps.write_silver(spark, awkward_dir, output=lake.root)
+    stored = data_files(f"{lake.root}/silver")
+    for name in ["write_gold", "write_silver", "silver_patients", "silver_encounters", "silver_treatments"]:
+        job = all_jobs()[name]
+        assert_same(job(spark, lake.root, output=f"file://{lake.root}/"), run_sql(specification(job), awkward_dir))
+    with pytest.raises(ValueError, match="would delete"):
+        lake.write("silver", "patients", lake.read("silver", "patients").limit(1))
+    assert data_files(f"{lake.root}/silver") == stored
+
+    (tmp_path / "my lake/silver" / RECEIPT).write_text("")
+    with pytest.raises(HalfWritten):
+        kpis.kpi_encounter_counts(spark, lake.root)
+
+
+@pytest.mark.parametrize("mode", ["append", "error"])
+def test_batch_history_is_the_same_in_every_write_mode(spark, awkward_dir, mode):
+    job = history.bronze_batch_history
+    assert_same(job(spark, awkward_dir, mode=mode), run_sql(specification(job), awkward_dir))
+
+
 def test_quarantine_keeps_raw_values_and_prefers_the_good_copy(spark, tmp_path):
     bad_copy = encounter("E1", 1, "2025-01-01 08:00:00", status="done")
     good_copy = encounter("E1", 1, "2025-06-01 08:00:00", status="COMPLETED")

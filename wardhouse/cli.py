@@ -23,7 +23,7 @@ from wardhouse.plans.export import export_tables
 from wardhouse.plans.staged import STAGES, StagedRun, StageNotReady
 from wardhouse.session import build_session
 from wardhouse.sources import synthetic
-from wardhouse.sources.lake import Lake
+from wardhouse.sources.lake import HalfWritten, Lake
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except GateError as failure:
         log.error("stopped at gate %s", failure)
         return BAD_DATA
-    except (ConfigError, StageNotReady) as problem:
+    except (ConfigError, HalfWritten, StageNotReady) as problem:
         log.error("%s", problem.args[0])
         return BAD_SETUP
     except AnalysisException as problem:

@@ -25,7 +25,9 @@ class PatientMerge:
         self.table = OverlaidTable(lake, SILVER, PATIENTS.name, versioned(PATIENTS.schema), PATIENTS.key, compact_at)
 
     def start_from(self, records: Records) -> None:
-        self.table.create(records.patients())
+        """Store the patients, unless they are those of this very table."""
+        if not self.table.lake.feeds(SILVER, PATIENTS.name, records.patients()):
+            self.table.create(records.patients())
 
     def apply(self, messages: DataFrame) -> None:
         self.table.upsert(with_defaults(conform(messages, PATIENTS), PATIENTS))
@@ -65,11 +67,15 @@ class EncounterMerge:
 def merge_patient_updates(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store Silver patients from the extract, then upsert the feed into them in batches by arrival."""
+    """Store Silver patients from the extract, then upsert the feed into them in batches by arrival.
+
+    The library's own jobs see each batch at once. At the end the changes are folded in, so that any tool sees them.
+    """
     merge = PatientMerge(Lake.at(spark, output))
     merge.start_from(Records.open(spark, data_dir))
     for messages in arrival_batches(read_feed(spark, data_dir, PATIENTS), batches):
         merge.apply(messages)
+    merge.table.compact()
     return merge.read()
 
 

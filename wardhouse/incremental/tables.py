@@ -1,31 +1,29 @@
 """Upserts into plain Parquet.
 
 Both kinds of table keep one row per key and let only a newer version replace it, so the result is the same for any
-order and any repetition of batches. They expect one writer at a time. If that stops halfway, applying the same batch
-again completes the change.
+order and any repetition of batches. They expect one writer at a time. Files are only replaced through
+``Lake.rewrite``, so a writer that stops halfway loses nothing, and applying the same batch again completes the change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.operators.dedup import latest_per_key
-from wardhouse.operators.frames import literal_frame, union_all
+from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import relevant_to
 from wardhouse.sources import files
 from wardhouse.sources.extracts import ENVELOPE, VERSION
-from wardhouse.sources.lake import Lake
+from wardhouse.sources.lake import Lake, changes_of
 from wardhouse.sources.scratch import Snapshot
 
-# Changes are folded into an overlaid table once they reach this share of its size.
+# Changes are folded into an overlaid table once they reach this share of its size. No result depends on it.
 COMPACT_AT = 0.25
-# A table with a single partition can be rewritten from its own rows.
-_PART, _ALL = "part", "all"
 
 
 def versioned(schema: StructType) -> StructType:
@@ -45,10 +43,6 @@ class _KeyedTable:
         never = {name: F.lit(None).cast(self.schema[name].dataType) for name in VERSION}
         return rows.withColumns(never).select(self.schema.names)
 
-    def _empty_partition(self, table: str, partition: str, value: str) -> None:
-        no_rows = literal_frame(self.lake.spark, [], self.schema)
-        self.lake.write(self.layer, files.join(table, f"{partition}={value}"), no_rows)
-
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable(_KeyedTable):
@@ -68,10 +62,12 @@ class PartitionedTable(_KeyedTable):
         self.lake.write(self.layer, self.name, placed.hint("rebalance", self.partition), [self.partition])
 
     def read(self) -> DataFrame:
+        self.lake.require_whole(self.layer, self.name)
         return self._stored().drop(self.partition)
 
     def upsert(self, messages: DataFrame) -> None:
         """Find the real changes from the stored keys and versions alone, then rewrite where they come from and go."""
+        self.lake.recover(self.layer, self.name)
         latest = latest_per_key(messages.select(self.schema.names), self.key, VERSION)
         old = self._stored().select(self.key, F.struct(*VERSION).alias("_had"), F.col(self.partition).alias("_was_in"))
         changes = Snapshot(
@@ -83,17 +79,10 @@ class PartitionedTable(_KeyedTable):
         )
         if touched := {*changes.metrics["into"], *changes.metrics["out_of"]}:
             unchanged = self._stored().where(F.col(self.partition).isin(touched)).join(changes.rows, self.key, "anti")
-            self._overwrite(touched, unchanged.unionByName(changes.rows.select(unchanged.columns)))
+            rows = unchanged.unionByName(changes.rows.select(unchanged.columns)).hint("rebalance", self.partition)
+            self.lake.rewrite(self.layer, self.name, rows, self.partition, touched)
         changes.release()
 
-    def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        written = Observation()
-        rows = rows.hint("rebalance", self.partition).observe(written, F.collect_set(self.partition).alias("values"))
-        self.lake.replace_partitions(self.layer, self.name, rows, self.partition)
-        # A dynamic overwrite leaves a partition alone if it gets no rows, even when its last row has just left.
-        for emptied in set(partitions) - set(written.get["values"]):
-            self._empty_partition(self.name, self.partition, emptied)
-
     def _stored(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(self.partition, StringType())])
         return self.lake.read(self.layer, self.name, schema)
@@ -101,56 +90,70 @@ class PartitionedTable(_KeyedTable):
 
 @dataclass(frozen=True, eq=False)
 class OverlaidTable(_KeyedTable):
-    """A table whose changed rows lie in a small second one, ``<name>_changes``, and take the place of their keys.
+    """A table whose changed rows lie in a small second one, in its folder, and take the place of their keys.
 
     Suits changes that are scattered over the keys, where any batch would touch every partition. A batch rewrites only
-    the changes. Other readers of the main table see it as of the last ``compact``.
+    the changes. ``read`` always applies them; tools that read the plain files see the table as of the last ``compact``.
+    Whatever replaces the table replaces its changes with it.
     """
 
     compact_at: float = COMPACT_AT
 
     def create(self, rows: DataFrame) -> None:
         """Replace the table with rows that are unique in the key and have no version."""
-        self._empty_partition(self._changes, _PART, _ALL)
-        self.lake.write(self.layer, self.name, self._as_unchanged(rows).withColumn(_PART, F.lit(_ALL)), [_PART])
+        self.lake.write(self.layer, self.name, self._as_unchanged(rows))
 
     def read(self) -> DataFrame:
-        return self._overlaid(self._stored(self.name), self._stored(self._changes))
+        return self._overlaid(lambda rows: rows)
 
     def read_for(self, batch: DataFrame, on: str) -> DataFrame:
-        """The rows whose ``on`` occurs in a batch. The main table is cut down before it meets the changes."""
-        tables = self._stored(self.name), self._stored(self._changes)
-        spread_by = () if on == self.key else self.key
-        return self._overlaid(*[relevant_to(rows, batch, on, spread_by=spread_by) for rows in tables])
+        """For the writer: the rows whose ``on`` occurs in a batch. Both tables are cut down before they meet."""
+        self._recover()
+        return self._overlaid(lambda rows: relevant_to(rows, batch, on, spread_by=() if on == self.key else self.key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each key's latest row unless a newer one is stored. A row of the stored version does replace it."""
-        rivals = [rows.select(self.schema.names).withColumn("_is_new", F.lit(True)), self._stored(self._changes)]
+        self._recover()
+        rivals = [rows.select(self.schema.names).withColumn("_is_new", F.lit(True))]
+        if self._has_changes():
+            rivals.append(self._stored(self._changes))
         # Only rows that an earlier compaction brought into the main table can be newer than a message.
         compacted = self._stored(self.name).where(F.col("update_id").isNotNull())
         if not compacted.isEmpty():
             rivals.append(relevant_to(compacted, rows, self.key))
-        self._rewrite(self._changes, latest_per_key(union_all(rivals), self.key, [*VERSION, "_is_new"]).drop("_is_new"))
-        if self._size(self._changes) > self.compact_at * self._size(self.name):
+        latest = latest_per_key(union_all(rivals), self.key, [*VERSION, "_is_new"])
+        self.lake.rewrite(self.layer, self._changes, latest.drop("_is_new"))
+        if self._size(self._changes) > self.compact_at * (self._size(self.name) - self._size(self._changes)):
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes into the main table."""
-        self._rewrite(self.name, self.read())
-        self._empty_partition(self._changes, _PART, _ALL)
+        self._recover()
+        if self._has_changes():
+            self.lake.rewrite(self.layer, self.name, self.read())
 
     @property
     def _changes(self) -> str:
-        return f"{self.name}_changes"
+        return changes_of(self.name)
+
+    def _has_changes(self) -> bool:
+        return self.lake.has(self.layer, self._changes)
 
-    def _overlaid(self, main: DataFrame, changed: DataFrame) -> DataFrame:
-        return main.join(self._stored(self._changes), self.key, "anti").unionByName(changed)
+    def _recover(self) -> None:
+        for table in (self.name, self._changes):
+            self.lake.recover(self.layer, table)
+
+    def _overlaid(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        for table in (self.name, self._changes):
+            self.lake.require_whole(self.layer, table)
+        main = chosen(self._stored(self.name))
+        if not self._has_changes():
+            return main
+        changes = self._stored(self._changes)
+        return main.join(changes, self.key, "anti").unionByName(chosen(changes))
 
     def _stored(self, table: str) -> DataFrame:
         return self.lake.read(self.layer, table, self.schema).select(self.schema.names)
 
-    def _rewrite(self, table: str, rows: DataFrame) -> None:
-        self.lake.replace_partitions(self.layer, table, rows.withColumn(_PART, F.lit(_ALL)), _PART)
-
     def _size(self, table: str) -> int:
         return files.size(self.lake.spark, self.lake.path(self.layer, table))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
+from wardhouse.incremental.tables import OverlaidTable
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.dedup import least_per_key
 from wardhouse.operators.joins import Columns, HotKeys, flag_matches, lookup
@@ -47,11 +48,18 @@ class Records:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Records:
-        """The raw extracts in ``data_dir`` or, if it is instead the root of a Parquet lake, its Silver layer."""
-        lake = Lake(spark, data_dir)
-        if lake.has(SILVER, PATIENTS.name) and not files.exists(spark, table_path(data_dir, PATIENTS.name)):
-            return cls(cache(lambda dataset: lake.read(SILVER, dataset.name, dataset.schema)), is_clean=True)
-        return cls(cache(lambda dataset: read_extract(spark, data_dir, dataset)))
+        """The raw extracts in ``data_dir`` or, if it is instead the root of a Parquet lake, its Silver layer.
+
+        Silver is read with all updates that were merged into it, and raises ``HalfWritten`` if a job stopped on it.
+        """
+        has_silver = files.exists(spark, files.join(data_dir, SILVER))
+        if not has_silver or files.exists(spark, table_path(data_dir, PATIENTS.name)):
+            return cls(cache(lambda dataset: read_extract(spark, data_dir, dataset)))
+
+        def current(dataset: Dataset) -> DataFrame:
+            return OverlaidTable(Lake(spark, data_dir), SILVER, dataset.name, dataset.schema, dataset.key).read()
+
+        return cls(cache(current), is_clean=True)
 
     def patients(self, *columns: str) -> DataFrame:
         return self.unique(PATIENTS, *columns)

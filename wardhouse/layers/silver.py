@@ -66,6 +66,11 @@ def read_stored(lake: Lake) -> Tables:
     return {dataset.name: stored(dataset) for dataset in DATASETS}
 
 
+def store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """Store a Silver table and return the stored rows. Rows that are read from that very table are left as they are."""
+    return rows if lake.feeds(SILVER, name, rows) else lake.write(SILVER, name, rows)
+
+
 def store_children(lake: Lake, records: Records, dataset: Dataset, *, enforce: bool = False) -> DataFrame:
     """Overwrite a Silver table with the records that have a parent, and log how many have none.
 
@@ -73,6 +78,8 @@ def store_children(lake: Lake, records: Records, dataset: Dataset, *, enforce: b
     """
     if enforce:
         require_parents(records, dataset)
+    if records.is_clean:
+        return store(lake, dataset.name, shape(records.unique(dataset), dataset))
     seen = Observation()
     flagged = records.flag_parents(dataset, "has_parent")
     kept = flagged.observe(seen, F.count_if(~F.col("has_parent")).alias("orphans")).where("has_parent")
@@ -85,7 +92,7 @@ def store_children(lake: Lake, records: Records, dataset: Dataset, *, enforce: b
 @job
 def silver_patients(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store one row per patient, with parsed dates and UNKNOWN for a missing gender or insurance."""
-    return Lake.at(spark, output).write(SILVER, PATIENTS.name, Records.open(spark, data_dir).patients())
+    return store(Lake.at(spark, output), PATIENTS.name, Records.open(spark, data_dir).patients())
 
 
 @job

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +51,15 @@ def bronze_batch_history(
     file_format: str = "parquet",
     mode: str = "overwrite",
 ) -> DataFrame:
-    """Add every delivery to lasting Bronze tables, reload the latest as a rerun would, and list the stored batches."""
+    """Add every delivery to lasting Bronze tables, reload the latest as a rerun would, and list the stored batches.
+
+    ``mode`` says what a first load does if its day is stored already. The reload always replaces its day.
+    """
     lake = Lake.at(spark, output, file_format=file_format, mode=mode)
     environments = restore_deliveries(spark, data_dir, lake.root, lake_per_day=False)
     for dataset in DATASETS:
         files.make_folder(spark, lake.path(BRONZE, dataset.name))
-
-    def load(day: date) -> None:
-        load_day(lake, environments[day], Batch.of_day(day))
-
-    side_by_side(spark, load, environments)
-    if environments:
-        load(max(environments))
+    side_by_side(spark, lambda day: load_day(lake, environments[day], Batch.of_day(day)), environments)
+    if latest := max(environments, default=None):
+        load_day(replace(lake, mode="overwrite"), environments[latest], Batch.of_day(latest))
     return stored_batches(lake)

@@ -14,9 +14,7 @@ from uuid import uuid4
 
 from wardhouse.layers.bronze import Batch
 from wardhouse.sources import files
-from wardhouse.sources.lake import Lake
-
-_FILE = "_receipt.json"
+from wardhouse.sources.lake import RECEIPT, Lake
 
 
 @dataclass(frozen=True)
@@ -34,13 +32,16 @@ class Receipt:
 
 def read_receipt(lake: Lake, layer: str) -> Receipt | None:
     """None if the layer is absent or half written."""
-    text = files.read_text(lake.spark, lake.path(layer, _FILE)) if lake.has(layer, _FILE) else ""
+    text = files.read_text(lake.spark, lake.path(layer, RECEIPT)) if lake.has(layer, RECEIPT) else ""
     return Receipt(**json.loads(text)) if text else None
 
 
 @contextmanager
 def replacing(lake: Lake, layer: str, receipt: Receipt) -> Iterator[None]:
     """Wrap the writes of a layer. It gets the receipt only if they all succeed."""
-    files.write_text(lake.spark, lake.path(layer, _FILE), "")
+    # Spark would refuse these writes too, but only after the layer had lost its receipt.
+    if lake.mode.startswith("error") and lake.has(layer, RECEIPT):
+        raise FileExistsError(f"{files.join(lake.root, layer)} already exists")
+    files.write_text(lake.spark, lake.path(layer, RECEIPT), "")
     yield
-    files.write_text(lake.spark, lake.path(layer, _FILE), json.dumps(asdict(receipt)))
+    files.write_text(lake.spark, lake.path(layer, RECEIPT), json.dumps(asdict(receipt)))

@@ -14,10 +14,11 @@ from wardhouse.layers.records import Records, with_defaults
 from wardhouse.operators.dedup import least_per_key
 from wardhouse.operators.frames import row_counts, union_all
 from wardhouse.operators.joins import HotKeys, lookup
+from wardhouse.plans.receipts import Receipt, read_receipt, replacing
 from wardhouse.sources.csv_files import SOURCE_PATH, read_csv
 from wardhouse.sources.deliveries import Landing, delivered_name, read_archive
 from wardhouse.sources.extracts import read_extract
-from wardhouse.sources.lake import BRONZE, SILVER, Lake
+from wardhouse.sources.lake import BRONZE, GOLD, SILVER, Lake
 
 
 def _restored_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -47,6 +48,14 @@ def _with_parent(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     return lookup(rows, parents, parent_key, "semi", hot=HotKeys.of(rows, parent_key, dataset.key))
 
 
+def _stored_silver(lake: Lake, records: Records) -> Tables:
+    tables = silver.from_records(records)
+    if lake.feeds(SILVER, PATIENTS.name, tables[PATIENTS.name]):
+        return tables
+    with replacing(lake, SILVER, Receipt.for_new_load(bronze.Batch())):
+        return lake.write_all(SILVER, tables)
+
+
 @job
 def scan_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered patient records as the CSV reader sees them, dates still as text."""
@@ -224,12 +233,14 @@ def write_bronze(spark: SparkSession, data_dir: str, *, output: str | None = Non
 @job
 def write_silver(spark: SparkSession, data_dir: str, *, output: str | None = None, **settings: str) -> DataFrame:
     """Store the three Silver tables for the extracts, and count the stored rows."""
-    lake = Lake.at(spark, output, **settings)
-    return row_counts(lake.write_all(SILVER, silver.from_records(Records.open(spark, data_dir))))
+    return row_counts(_stored_silver(Lake.at(spark, output, **settings), Records.open(spark, data_dir)))
 
 
 @job
 def write_gold(spark: SparkSession, data_dir: str, *, output: str | None = None, **settings: str) -> DataFrame:
-    """Store Silver for the extracts and all ten Gold tables on top of it, and count the rows of those."""
-    lake = Lake.at(spark, output, **settings)
-    return row_counts(gold.publish(lake, lake.write_all(SILVER, silver.from_records(Records.open(spark, data_dir)))))
+    """Store all ten Gold tables on top of Silver, and count their rows. For raw extracts Silver is stored first."""
+    lake, records = Lake.at(spark, output, **settings), Records.open(spark, data_dir)
+    tables = silver.from_records(records) if records.is_clean else _stored_silver(lake, records)
+    receipt = read_receipt(Lake(spark, data_dir) if records.is_clean else lake, SILVER)
+    with replacing(lake, GOLD, receipt or Receipt.for_new_load(bronze.Batch())):
+        return row_counts(gold.publish(lake, tables))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from wardhouse.operators.frames import literal_frame
 from wardhouse.sources import files
 from wardhouse.sources.lake import Lake
 
@@ -30,9 +31,10 @@ class BatchLog:
 
     def before(self, batch_id: int, columns: StructType) -> DataFrame:
         """Some columns of the earlier batches, ignoring what a failed try of this one may have left."""
-        files.make_folder(self.lake.spark, self.lake.path(self.layer, self.name))
-        stored = self.lake.read(self.layer, self.name, StructType([*columns, StructField("batch", LongType())]))
-        return stored.where(F.col("batch") < batch_id).drop("batch")
+        stored = files.partition_values(self.lake.spark, self.lake.path(self.layer, self.name), "batch")
+        if earlier := [batch for batch in stored if int(batch) < batch_id]:
+            return self.lake.read(self.layer, files.join(self.name, f"batch={{{','.join(earlier)}}}"), columns)
+        return literal_frame(self.lake.spark, [], columns)
 
     def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each message whose ``update_id`` no earlier batch has stored.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # By default a stream skips a file that is a week older than the newest, as a late copy of an old delivery may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -32,6 +32,28 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which a table has a folder ``<column>=<value>``."""
+    system, pattern = resolve(spark, join(folder, f"{column}=*"))
+    return [status.getPath().getName().partition("=")[2] for status in system.globStatus(pattern)]
+
+
+def is_input(rows: DataFrame, folder: str) -> bool:
+    """Whether any file below a folder is read to compute the rows."""
+    system, path = resolve(rows.sparkSession, folder)
+    below = system.makeQualified(path).toUri().toString() + "/"
+    # Joined on the JVM, since fetching a million names one by one would take minutes.
+    inputs = getattr(rows.sparkSession._jvm, "org.apache.commons.lang3.ArrayUtils").toString(rows._jdf.inputFiles())
+    return below.replace(":///", ":/") in inputs.replace(":///", ":/")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the caller itself has made."""
+    system, path = resolve(spark, folder)
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     system, path = resolve(spark, uri)
     system.mkdirs(path)

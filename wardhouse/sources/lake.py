@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Tables
+from wardhouse.operators.frames import literal_frame
 from wardhouse.sources import csv_files, files
 from wardhouse.sources.scratch import fresh_folder
 
@@ -19,12 +22,25 @@ log = logging.getLogger(__name__)
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Beside the three layers lie rejected rows, the latest state that feeds have brought, and what has been learned.
 QUARANTINE, CURRENT, MODELS = "quarantine", "current", "models"
+# New rows wait here while they replace the ones that they were made from.
+STAGING = "_staging"
+# This file of a layer is empty while a run is replacing the layer's tables.
+RECEIPT = "_receipt.json"
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 # CSV needs a mark for null: in a table of one column it would otherwise be a blank line, which readers skip.
 _FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS, "nullValue": r"\N"}, "json": _MICROSECONDS}
 
 
+def changes_of(table: str) -> str:
+    """Where changes wait to be folded into a table. It lies hidden in the table's folder, and goes with it."""
+    return files.join(table, "_changes", "rows")
+
+
+class HalfWritten(RuntimeError):
+    """A job stopped while it was replacing a table, and has to be run again before the table can be read."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """An output root, with the file format and save mode for all tables in it."""
@@ -45,14 +61,32 @@ class Lake:
     def has(self, layer: str, table: str) -> bool:
         return files.exists(self.spark, self.path(layer, table))
 
+    def feeds(self, layer: str, table: str, rows: DataFrame) -> bool:
+        """Whether the rows are read from a stored table."""
+        return self.has(layer, table) and files.is_input(rows, self.path(layer, table))
+
+    def require_whole(self, layer: str, table: str) -> None:
+        """Raise if a run stopped while replacing the layer, or a rewrite while replacing the table."""
+        is_blanked = self.has(layer, RECEIPT) and not files.read_text(self.spark, self.path(layer, RECEIPT))
+        if is_blanked or self._unfinished(layer, table):
+            raise HalfWritten(f"{self.path(layer, table)} is half written; run the job that stopped again")
+
     def read(self, layer: str, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Formats that do not keep types, such as CSV, need the ``schema``."""
         return self.spark.read.load(self.path(layer, table), self.file_format, schema, **self._options)
 
     def write(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table and return the stored rows, so that later steps do not compute them again."""
+        """Store a table and return the stored rows, so that later steps do not compute them again.
+
+        An overwrite deletes the old files first, so it refuses rows that are read from them; ``rewrite`` takes those.
+        """
+        if self.mode == "overwrite" and self.feeds(layer, table, rows):
+            raise ValueError(f"overwriting {self.path(layer, table)} would delete the rows that are to be written")
         writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.save(self.path(layer, table), self.file_format, self.mode, **self._options)
+        for replaced in (table, changes_of(table)) if self.mode == "overwrite" else ():
+            if self._unfinished(layer, replaced):
+                self._note(layer, replaced, None)
         log.info("stored %s", self.path(layer, table))
         return self.read(layer, table, rows.schema).select(rows.columns)
 
@@ -61,10 +95,55 @@ class Lake:
         stored = side_by_side(self.spark, lambda table: self.write(layer, table, tables[table], partition_by), tables)
         return dict(zip(tables, stored))
 
-    def replace_partitions(self, layer: str, table: str, rows: DataFrame, partition: str) -> None:
-        """Overwrite only the partitions that get rows. Old files stay until the end, so the rows may come from them."""
-        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(layer, table), self.file_format, "overwrite", **self._options)
+    def rewrite(
+        self, layer: str, table: str, rows: DataFrame, partition: str | None = None, values: Collection[str] = ()
+    ) -> None:
+        """Replace a table, or its folders with these ``values`` of ``partition``, by rows that may be read from it.
+
+        The rows are staged in full, and a note says so, before anything is replaced. A stop before the note leaves
+        the table as it was. After it, ``recover`` completes the change, so no row is lost at any point.
+        """
+        staged, partitions = uuid4().hex, [partition] if partition else []
+        self.write(STAGING, staged, rows, partitions)
+        note = {"staged": staged, "schema": rows.schema.jsonValue(), "partition": partition, "values": sorted(values)}
+        self._note(layer, table, note)
+        self._install(layer, table, **note)
+        files.remove(self.spark, self.path(STAGING, staged))
+
+    def recover(self, layer: str, table: str) -> None:
+        """Complete a ``rewrite`` of the table that stopped halfway, if there is one."""
+        if note := self._unfinished(layer, table):
+            self._install(layer, table, **note)
+            no_rows = literal_frame(self.spark, [], StructType.fromJson(note["schema"]))
+            replace(self, mode="overwrite").write(STAGING, note["staged"], no_rows)
+
+    def _install(
+        self, layer: str, table: str, staged: str, schema: dict, partition: str | None, values: Sequence[str]
+    ) -> None:
+        lake, columns = replace(self, mode="overwrite"), StructType.fromJson(schema)
+        rows = self.read(STAGING, staged, columns)
+        if partition is None:
+            lake.write(layer, table, rows)
+        else:
+            writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+            writer.save(self.path(layer, table), self.file_format, "overwrite", **self._options)
+            # A dynamic overwrite leaves a partition alone if it gets no rows, even when its last row has just left.
+            for folder in [f"{partition}={value}" for value in values]:
+                if not self.has(STAGING, files.join(staged, folder)):
+                    lake.write(layer, files.join(table, folder), literal_frame(self.spark, [], columns).drop(partition))
+        self._note(layer, table, None)
+
+    def _note(self, layer: str, table: str, note: dict | None) -> None:
+        files.write_text(self.spark, self.path(STAGING, f"{layer}/{table}.json"), json.dumps(note))
+
+    def _unfinished(self, layer: str, table: str) -> dict | None:
+        """The note of a rewrite that is under way. One that is itself half written is from before or after that."""
+        if not self.has(STAGING, f"{layer}/{table}.json"):
+            return None
+        try:
+            return json.loads(files.read_text(self.spark, self.path(STAGING, f"{layer}/{table}.json")))
+        except json.JSONDecodeError:
+            return None
 
     @property
     def _options(self) -> dict[str, str]:

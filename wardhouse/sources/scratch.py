@@ -63,9 +63,7 @@ class Snapshot:
 
     def release(self) -> None:
         """Free the storage, once nothing will read ``rows`` again."""
-        system, path = files.resolve(self.rows.sparkSession, self._folder)
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
+        files.remove(self.rows.sparkSession, self._folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
