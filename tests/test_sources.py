@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_files, encounter, rows_of, settings
+from tests.support import assert_same, data_files, encounter, rows_of, settings, write_tables
 from wardhouse.config import Environment, MissingSetting
 from wardhouse.datasets import DATASETS, ENCOUNTERS, PATIENTS, TREATMENTS
 from wardhouse.layers import bronze
@@ -57,6 +57,15 @@ def test_restoring_files_in_pieces_loses_no_record(spark, awkward_dir, tmp_path)
     assert max(len(path.read_text().splitlines()) for path in data_files(tmp_path)) <= 6
 
 
+def test_longest_file_names_are_kept_and_their_records_reported(spark, tmp_path, caplog):
+    names = ["a.csv", "n" * 251 + ".csv", "é" * 255]
+    lines = [(date(2026, 1, 3), "patients", name, n, f"{n},Ana") for name in names for n in (1, 2)]
+    with caplog.at_level("INFO", "wardhouse"):
+        ingested = bronze.ingest_patients(spark, write_tables(tmp_path, csv_lines=lines))
+    assert rows_of(ingested.select("source_file", "patient_id")) == [(name, 2) for name in names]
+    assert "read 3 patients" in caplog.text
+
+
 def test_plain_file_in_a_landing_folder_keeps_its_name(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     Path(landing.folder(PATIENTS, date(2026, 1, 3)), "a b+c%.csv").write_text("header\n1,Ana\n")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
 
@@ -19,8 +18,6 @@ from wardhouse.sources.csv_files import SOURCE_PATH, read_csv
 from wardhouse.sources.deliveries import Landing, delivered_name, delivered_on, read_archive
 from wardhouse.sources.lake import BRONZE, Lake
 
-log = logging.getLogger(__name__)
-
 # The label of the sending system that consumers of Bronze expect, unless a run names another.
 SOURCE_SYSTEM = "faker_healthcare"
 LINEAGE = (
@@ -111,9 +108,7 @@ def scan_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    scanned = scan_archive(spark, data_dir, dataset)
-    log.info("read %d %s", scanned.count(), dataset.name)
-    return from_landing(scanned, dataset)
+    return from_landing(scan_archive(spark, data_dir, dataset), dataset)
 
 
 @job

@@ -6,11 +6,12 @@ restoring it to a landing folder lets past deliveries be run again exactly as fr
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.datasets import DATASETS, Dataset
@@ -19,8 +20,12 @@ from wardhouse.sources import files
 from wardhouse.sources.extracts import read_table
 from wardhouse.sources.scratch import temporary_folder
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_SCHEMA = "delivery_date date, dataset string, file_name string, line_no bigint, line_text string"
 LINES_PER_PIECE = 500_000
+# A folder's own name may have 255 bytes, so a longer file name goes on in folders below it.
+_DIGITS_PER_FOLDER = 200
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +67,9 @@ def delivered_on(path: Column) -> Column:
 def delivered_name(path: Column) -> Column:
     """The name under which a file was delivered, without folders, also for a piece of a restored file."""
     own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    restored_name = F.coalesce(F.unhex(_folder_value(path, "name_hex")).cast("string"), F.lit(""))
-    return F.when(path.contains("/name_hex="), restored_name).otherwise(own_name)
+    name_folders = F.substring_index(F.substring_index(path, "/name_0=x", -1), "/piece=", 1)
+    restored_name = F.unhex(F.regexp_replace(name_folders, "/[^x]*x", "")).cast("string")
+    return F.when(path.contains("/name_0=x"), restored_name).otherwise(own_name)
 
 
 def _folder_value(path: Column, name: str) -> Column:
@@ -93,12 +99,18 @@ class Landing:
         return files.join(self.root, f"dataset={dataset.name}", *([f"delivery_date={day}"] if day else []))
 
     def restore(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Landing:
-        """Add archived lines to the folder as CSV files.
+        """Add archived lines to the folder as CSV files, and log how many records they hold.
 
         No task writes a whole large file: a file becomes a folder of pieces that each start with a header. The
-        folder carries the file's name in hexadecimal, which is valid on every file system.
+        folder's path carries the file's name in hexadecimal, which is valid on every file system.
         """
-        piece = ["dataset", "delivery_date", "name_hex", "piece"]
+        digits = lines.agg(F.max(2 * F.octet_length("file_name"))).first()[0] or 1
+        name = {
+            f"name_{start}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), start + 1, _DIGITS_PER_FOLDER))
+            for start in range(0, digits, _DIGITS_PER_FOLDER)
+        }
+        piece, restored = ["dataset", "delivery_date", *name, "piece"], Observation()
+        counts = [F.count_if(~is_header() & (F.col("dataset") == one.name)).alias(one.name) for one in DATASETS]
         in_order = Window.partitionBy(*piece).orderBy(~is_header(), "line_no")
         needs_header = (F.row_number().over(in_order) == 1) & ~is_header()
         # Spark skips a record of nothing but tabs as blank. A further, empty field keeps it and changes no value.
@@ -107,10 +119,14 @@ class Landing:
         (
             of_known_datasets(lines)
             .where(~is_blank("line_text"))
-            .withColumns({"name_hex": F.hex("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)})
-            .select(*piece, F.concat_ws("\n", F.when(needs_header, declared_header()), line).alias("text"))
+            .withColumns({**name, "piece": F.floor(F.col("line_no") / lines_per_piece)})
+            .withColumn("text", F.concat_ws("\n", F.when(needs_header, declared_header()), line))
+            .select(*piece, "line_no", "text")
+            .observe(restored, *counts)
+            .drop("line_no")
             .write.partitionBy(*piece)
             .mode("append")
             .text(self.root)
         )
+        log.info("read %s", ", ".join(f"{count} {dataset}" for dataset, count in restored.get.items()))
         return self
