@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_same, encounter, message, rows_of, run_sql
+from tests.support import assert_same, encounter, message, rows_of, run_sql, settings, treatment
 from wardhouse.catalog import all_jobs, specification
 from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS
 from wardhouse.layers import bronze
@@ -20,6 +20,7 @@ from wardhouse.sources.deliveries import Landing
 from wardhouse.sources.extracts import feed_schema, read_feed
 from wardhouse.sources.lake import Lake
 from wardhouse.streaming import encounters, ingest, orders, runtime, treatments
+from wardhouse.streaming.state import KeyedHistory
 
 STREAMS = {
     "stream_quality_monitor": (treatments.monitor_quality, [TREATMENTS], treatments.daily_quality),
@@ -86,6 +87,29 @@ def test_clock_raises_an_alert_and_a_late_closing_withdraws_it(spark, lake):
         assert rows_of(encounters.overdue_alerts(lake).select("encounter_id", "open_seconds")) == alerts
 
 
+def test_corrected_price_leaves_no_rounding_error_behind(spark, lake):
+    def priced(update_id, treatment_id, cost):
+        return message(update_id, update_id, treatment(treatment_id, cost=cost, status="COMPLETED"))
+
+    for arrivals in ([priced(1, "T1", 1e300), priced(2, "T2", 0.25)], [priced(3, "T1", 0.5)]):
+        runtime.land(lake, TREATMENTS, literal_frame(spark, arrivals, feed_schema(TREATMENTS)))
+        runtime.catch_up(lake, treatments.refresh_kpis, [TREATMENTS])
+    assert rows_of(treatments.live_kpis(lake)) == [(None, 2, 0, 0.0, 0.75, None)]
+
+
+def test_history_of_one_key_is_found_without_reading_the_rest(spark, lake):
+    history, keys = KeyedHistory(lake, "history", "id"), spark.range(10_000)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        for batch_id in range(5):
+            history.add(keys.withColumn("batch", F.lit(batch_id)), batch_id, lambda rows: rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = history.about(spark.range(7, 8), 5, keys.withColumn("batch", F.lit(0)).schema)
+        assert sorted(found.collect()) == [(7, batch_id) for batch_id in range(5)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    assert len(scans) == 2 and sum(scan.longMetric("numOutputRows").value() for scan in scans) < 10_000
+
+
 def test_landed_files_of_any_age_are_read_once_whether_the_stream_runs_on_or_restarts(spark, lake):
     landing = Landing(spark, lake.path("landing", "deliveries"))
     folder = Path(landing.folder(PATIENTS, date(2026, 1, 3)))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardhouse.analytics.census import open_spans
 from wardhouse.catalog import job
+from wardhouse.concurrency import together
 from wardhouse.datasets import EMERGENCY, ENCOUNTERS, PATIENTS
 from wardhouse.functions import utc
 from wardhouse.layers.bronze import conform
@@ -19,8 +20,10 @@ from wardhouse.layers.gold import dim_patient
 from wardhouse.operators.joins import HotKeys, flag_matches, relevant_to
 from wardhouse.sources.batch_log import BatchLog
 from wardhouse.sources.extracts import VERSION
-from wardhouse.sources.lake import CURRENT, GOLD, Lake
+from wardhouse.sources.lake import GOLD, Lake
+from wardhouse.sources.scratch import Snapshot
 from wardhouse.streaming.runtime import replay
+from wardhouse.streaming.state import KeyedHistory, RollingTable
 
 OVERDUE_AFTER_SECONDS = 48 * utc.HOUR
 PATIENT_DETAILS = ("gender", "date_of_birth", "insurance_type")
@@ -83,24 +86,30 @@ def watch_overdue(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
     A late message can move an encounter's opening or closing either way, so the span of each encounter in a batch is
     worked out anew from its logged messages. Spans that are open or overdue go on a watch list, and only that list
-    is checked as the clock advances. The list alternates between two tables: a batch that is tried again still
-    finds the one before it intact.
+    is checked as the clock advances. So the cost of a batch follows its own encounters and the watch list, and not
+    the length of the feed.
     """
-    statuses = BatchLog(lake, CURRENT, "encounter_statuses")
+    statuses = KeyedHistory(lake, "encounter_statuses", ENCOUNTERS.key, spread_by="update_id")
+    watch_list, clock = RollingTable(lake, "watched_encounters"), RollingTable(lake, "encounter_clock")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = statuses.write(batch, batch_id).select(ENCOUNTERS.key).distinct()
-        history = statuses.before(batch_id + 1, batch.schema)
-        spans = open_spans(relevant_to(history, touched, ENCOUNTERS.key, spread_by="update_id"))
-        watched = spans.where(F.col("closed_at").isNull() | _is_overdue(F.col("closed_at")))
-        if batch_id > 0:
-            before = lake.read(CURRENT, f"watched_encounters_{(batch_id - 1) % 2}", watched.schema)
-            watched = watched.unionByName(before.join(touched, ENCOUNTERS.key, "anti"))
-        watched = lake.write(CURRENT, f"watched_encounters_{batch_id % 2}", watched)
-
-        end = F.coalesce("closed_at", history.agg(F.max("changed_at")).scalar())
-        alerts = watched.where(_is_overdue(end)).withColumn("open_seconds", utc.seconds_between("opened_at", end))
+        touched = Snapshot(batch.select(ENCOUNTERS.key).dropna().distinct())
+        known = Snapshot(batch.unionByName(statuses.about(touched.rows, batch_id, batch.schema)))
+        watched = open_spans(known.rows).where(F.col("closed_at").isNull() | _is_overdue(F.col("closed_at")))
+        untouched = watch_list.before(batch_id, watched.schema).join(touched.rows, ENCOUNTERS.key, "anti")
+        times = batch.select("changed_at")
+        latest = times.union(clock.before(batch_id, times.schema)).agg(F.max("changed_at").alias("changed_at"))
+        watching, now, _ = together(
+            lake.spark,
+            lambda: watch_list.write(watched.unionByName(untouched), batch_id),
+            lambda: clock.write(latest, batch_id),
+            lambda: statuses.add(batch.dropna(subset=ENCOUNTERS.key), batch_id, lambda rows: rows.distinct()),
+        )
+        end = F.coalesce("closed_at", now.agg(F.max("changed_at")).scalar())
+        alerts = watching.where(_is_overdue(end)).withColumn("open_seconds", utc.seconds_between("opened_at", end))
         lake.write(GOLD, OVERDUE, alerts)
+        touched.release()
+        known.release()
 
     return messages.select(ENCOUNTERS.key, "status", *VERSION).writeStream.foreachBatch(store)
 

@@ -17,6 +17,7 @@ from wardhouse.datasets import ENCOUNTERS, IN_PROGRESS, SCHEDULED, TREATMENTS
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import has_status
 from wardhouse.operators.frames import union_all
+from wardhouse.operators.joins import HotKeys, lookup, pair_up
 from wardhouse.sources.batch_log import BatchLog
 from wardhouse.sources.lake import CURRENT, Lake
 from wardhouse.streaming.runtime import replay
@@ -37,8 +38,10 @@ def matches(orders: DataFrame, openings: DataFrame) -> DataFrame:
         F.col("changed_at").alias("opened_at"),
         "hospital_unit",
     )
+    keys = ["encounter_id", "slot"]
+    hot = HotKeys.of(orders, keys, "update_id"), HotKeys.of(reach, keys, "encounter_update_id")
     return (
-        orders.join(reach, ["encounter_id", "slot"])
+        pair_up(orders, reach, keys, *hot)
         .where(utc.micros_between("opened_at", "changed_at").between(0, MAX_DELAY_SECONDS * utc.MICROS))
         .withColumn("delay_seconds", utc.seconds_between("opened_at", "changed_at"))
         .select("update_id", "encounter_update_id", "hospital_unit", "delay_seconds")
@@ -73,7 +76,8 @@ def match_orders(lake: Lake, encounter_messages: DataFrame, treatment_messages:
 def orders_with_openings(lake: Lake) -> DataFrame:
     """Every logged order, once per match or once with nulls."""
     orders, found = (BatchLog(lake, CURRENT, name).read() for name in (ORDERS, MATCHES))
-    return orders.join(found, "update_id", "left").select(
+    matched = lookup(found, orders, "update_id", hot=HotKeys.of(found, "update_id", "encounter_update_id"))
+    return union_all([matched, orders.join(found.select("update_id").distinct(), "update_id", "anti")]).select(
         F.col("update_id").alias("treatment_update_id"),
         "encounter_update_id",
         "treatment_id",

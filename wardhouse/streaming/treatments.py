@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,17 +10,22 @@ from wardhouse.catalog import job
 from wardhouse.concurrency import together
 from wardhouse.datasets import CANCELLED, COMPLETED, TREATMENTS
 from wardhouse.functions import utc
-from wardhouse.functions.clinical import cancellation_measures, cost_sum
+from wardhouse.functions.clinical import has_finite_cost, has_status
 from wardhouse.layers.gates import first_broken_rule
+from wardhouse.operators.dedup import latest_per_key
+from wardhouse.operators.frames import union_all
 from wardhouse.sources.batch_log import BatchLog
 from wardhouse.sources.extracts import VERSION
 from wardhouse.sources.lake import BRONZE, GOLD, QUARANTINE, Lake
 from wardhouse.sources.scratch import Snapshot
 from wardhouse.streaming.runtime import replay
+from wardhouse.streaming.state import KeyedHistory, RollingTable
 
 ACCEPTED = "accepted"
 LATE_AFTER_SECONDS = utc.HOUR
 MESSAGES, QUALITY_COUNTS, LIVE_KPIS = "treatment_updates", "treatment_feed_quality", "live_treatment_kpis"
+# The precision and the smallest step of a double.
+_MANTISSA_BITS, _LEAST_EXPONENT = 53, -1074
 
 
 def monitor_quality(lake: Lake, messages: DataFrame) -> DataStreamWriter:
@@ -55,27 +60,66 @@ def daily_quality(lake: Lake) -> DataFrame:
 
 
 def refresh_kpis(lake: Lake, messages: DataFrame) -> DataStreamWriter:
-    """Keep each treatment's latest status and price as state, and rewrite the small KPI table after every batch.
+    """Keep running totals per procedure, and rewrite the small KPI table from them after every batch.
 
-    The KPIs are summed anew over the state where it lies, with no shuffle of its rows. Subtracting superseded prices
-    from running sums would be cheaper, but would let floating-point error from old versions pile up.
+    A batch looks up the stored versions of its own treatments only. It takes those out of the totals and puts the
+    latest versions in, so its cost does not grow with the length of the feed.
     """
+    key = TREATMENTS.key
+    versions, totals = KeyedHistory(lake, "treatment_versions", key), RollingTable(lake, "treatment_totals")
 
-    def store(latest: DataFrame, _batch_id: int) -> None:
-        kpis = latest.groupBy("procedure_name").agg(
-            *cancellation_measures("total_treatments"),
-            cost_sum(COMPLETED).alias("total_cost"),
-            cost_sum(CANCELLED).alias("revenue_lost"),
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, key, VERSION)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = Snapshot(latest(batch))
+        old = Snapshot(latest(versions.about(arrived.rows, batch_id, batch.schema)))
+        changes = [_shares(old.rows, -1), _shares(latest(old.rows.unionByName(arrived.rows)), 1)]
+        updated = (
+            union_all([totals.before(batch_id, changes[0].schema), *changes])
+            .groupBy("procedure_name", "status", "exponent")
+            .agg(F.sum("treatments").alias("treatments"), F.sum("units").alias("units"))
+            .where(F.col("treatments") > 0)
         )
-        lake.write(GOLD, LIVE_KPIS, kpis)
+        together(
+            lake.spark,
+            lambda: lake.write(GOLD, LIVE_KPIS, _kpis(totals.write(updated, batch_id))),
+            lambda: versions.add(arrived.rows, batch_id, latest),
+        )
+        arrived.release()
+        old.release()
 
-    return (
-        messages.dropna(subset=TREATMENTS.key)
-        .groupBy(TREATMENTS.key)
-        .agg(F.max(F.struct(*VERSION, "procedure_name", "status", "cost")).alias("latest"))
-        .select("latest.*")
-        .writeStream.outputMode("complete")
-        .foreachBatch(store)
+    return messages.select(key, *VERSION, "procedure_name", "status", "cost").writeStream.foreachBatch(store)
+
+
+def _shares(treatments: DataFrame, sign: int) -> DataFrame:
+    """What treatments add to the totals, or take from them.
+
+    A cost counts as a whole number of ``units`` of two to its ``exponent``. These sum exactly, so a superseded price
+    leaves no rounding error behind, however large it was.
+    """
+    magnitude = F.floor(F.log2(F.abs("cost")))
+    exponent = F.when(has_finite_cost(), F.greatest(magnitude - _MANTISSA_BITS, F.lit(_LEAST_EXPONENT)))
+    return treatments.select(
+        "procedure_name",
+        F.when(F.col("status").isin(COMPLETED, CANCELLED), F.col("status")).alias("status"),
+        exponent.alias("exponent"),
+        F.lit(sign).cast("long").alias("treatments"),
+        (sign * F.col("cost") / F.pow(2.0, exponent)).cast("long").cast("decimal(38, 0)").alias("units"),
+    )
+
+
+def _kpis(totals: DataFrame) -> DataFrame:
+    def cost(status: str) -> Column:
+        return F.sum(F.when(has_status(status), F.col("units").cast("double") * F.pow(2.0, "exponent")))
+
+    cancelled = F.sum(F.when(has_status(CANCELLED), F.col("treatments")).otherwise(0))
+    return totals.groupBy("procedure_name").agg(
+        F.sum("treatments").alias("total_treatments"),
+        cancelled.alias("cancelled_count"),
+        (cancelled / F.sum("treatments")).alias("cancellation_rate"),
+        cost(COMPLETED).alias("total_cost"),
+        cost(CANCELLED).alias("revenue_lost"),
     )
 
 
