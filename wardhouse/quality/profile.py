@@ -1,7 +1,8 @@
-"""First looks at unknown extracts. Both jobs keep summaries of fixed size, so no rows are shuffled."""
+"""First looks at unknown extracts. Both jobs shuffle small summaries, and no task merges those of all others."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,47 +22,63 @@ VARIED_COLUMNS = {
     ENCOUNTERS: ("patient_id", "encounter_timestamp"),
 }
 
+# The sketches of a scan's tasks are merged in this many groups before the groups are merged.
+_MERGE_GROUPS = 256
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """A row of statistics per column, from one scan."""
 
-    def statistics(column: StructField) -> Column:
+    def partial(column: StructField) -> Column:
         value, is_text = F.col(column.name), column.dataType == StringType()
+        return F.struct(
+            F.count("*").alias("rows"),
+            F.count_if(value.isNull()).alias("nulls"),
+            F.count_if(is_blank(value) if is_text else F.lit(False)).alias("blanks"),
+            F.max(F.length(value) if is_text else F.lit(None).cast("int")).alias("longest"),
+            distinct_sketch(value).alias("sketch"),
+        ).alias(column.name)
+
+    def merged(column: StructField) -> Column:
+        part, is_text = F.col(column.name), column.dataType == StringType()
         return F.struct(
             F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            (F.count_if(is_blank(value)) if is_text else F.lit(None).cast("long")).alias("blank_count"),
-            (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+            F.zeroifnull(F.sum(part["rows"])).alias("row_count"),
+            F.zeroifnull(F.sum(part["nulls"])).alias("null_count"),
+            F.when(F.lit(is_text), F.zeroifnull(F.sum(part["blanks"]))).alias("blank_count"),
+            F.max(part["longest"]).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*map(statistics, rows.schema)).alias("columns")).select(F.inline("columns"))
+    groups = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    summary = groups.agg(*map(partial, rows.schema)).agg(F.array(*map(merged, rows.schema)).alias("columns"))
+    return summary.select(F.inline("columns"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values that make up more than ``share`` of a column's non-null values, with their counts.
 
-    A first pass keeps ``2 / share`` Misra-Gries counters per column, which miss no such value. A second pass counts
-    only these candidates, which are few enough to broadcast, with all other values as one group.
+    A first pass counts the values by buckets of their hash. A frequent value makes its bucket frequent, and a column
+    has fewer than ``1 / share`` such buckets, so they are broadcast. A second pass counts only the values in those.
     """
-    text = rows.select([F.col(column).cast("string") for column in columns])
-    candidates = (
-        text.freqItems(list(columns), share / 2)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "values")
-        .select("column_name", F.explode("values").alias("value"))
-        .withColumn("frequent_value", F.col("value"))
+    values = (
+        rows.select([F.col(column).cast("string") for column in columns])
+        .unpivot([], list(columns), "column_name", "frequent_value")
+        .dropna()
+        .withColumn("bucket", F.pmod(F.xxhash64("frequent_value"), math.ceil(32 / share)))
+    )
+    frequent_buckets = (
+        values.groupBy("column_name", "bucket")
+        .count()
+        .withColumn("bar", share * F.sum("count").over(Window.partitionBy("column_name")))
+        .where(F.col("count") > F.col("bar"))
     )
     return (
-        text.unpivot([], list(columns), "column_name", "value")
-        .dropna(subset="value")
-        .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", "frequent_value")
+        values.join(F.broadcast(frequent_buckets), ["column_name", "bucket"])
+        .groupBy("column_name", "frequent_value", "bar")
         .agg(F.count("*").alias("approx_count"))
-        .withColumn("filled", F.sum("approx_count").over(Window.partitionBy("column_name")))
-        .where(F.col("frequent_value").isNotNull() & (F.col("approx_count") > share * F.col("filled")))
-        .drop("filled")
+        .where(F.col("approx_count") > F.col("bar"))
+        .drop("bar")
     )
 
 
