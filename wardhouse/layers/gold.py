@@ -69,6 +69,13 @@ def publish(lake: Lake, silver: Tables) -> Tables:
     return {**star, **lake.write_all(GOLD, kpis.from_facts(star["fact_encounters"], star["fact_treatments"]))}
 
 
+def follow_facts(lake: Lake, encounters: DataFrame, treatments: DataFrame) -> None:
+    """After the stored facts have changed, store anew the dimensions and KPIs that derive from them."""
+    records = Records.of({"encounters": encounters}, is_clean=True)
+    dimensions = {table: STAR_SCHEMA[table](records) for table in ("dim_doctor", "dim_hospital_unit", "dim_date")}
+    lake.write_all(GOLD, {**dimensions, **kpis.from_facts(encounters, treatments)})
+
+
 def read_stored(lake: Lake, table: str) -> DataFrame:
     """A stored dimension or fact, in whatever format the lake has."""
     no_records = Records(lambda dataset: literal_frame(lake.spark, [], dataset.schema), is_clean=True)
