@@ -13,7 +13,7 @@ from wardhouse.operators import windows
 from wardhouse.operators.as_of import as_of_join
 from wardhouse.operators.dedup import flag_surplus, latest_per_key, least_per_key
 from wardhouse.operators.frames import literal_frame
-from wardhouse.operators.joins import HotKeys, flag_matches, lookup
+from wardhouse.operators.joins import HotKeys, flag_matches, lookup, pair_up
 from wardhouse.operators.ranks import exact_quantiles, rank_by_count
 
 # Makes a few thousand rows behave like a table that is too large to broadcast or to handle in one task.
@@ -98,6 +98,15 @@ def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, how
     assert shares[0] < 0.2 < 0.33 < shares[1]
 
 
+def test_key_that_is_hot_on_either_side_of_a_join_is_spread(spark):
+    many, few = hot_rows(spark, 6000), spark.range(3000).selectExpr("id % 1000 AS key", "id AS n")
+    hot = HotKeys.of(many, "key", "id"), HotKeys.of(few, "key", "n")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        for paired in (pair_up(many, few, "key", *hot), pair_up(few, many, "key", *hot[::-1])):
+            assert_same(paired.select("id", "n"), many.join(few, "key").select("id", "n"))
+            assert largest_task_share(paired.withColumn("task", F.spark_partition_id())) < 0.25
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("block_length", [None, 1, 2, 37, 10_000])
 def test_split_window_equals_a_plain_window(spark, keys, block_length):
