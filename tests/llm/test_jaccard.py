@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import components, documents, prose, words
 from tests.support import rows_of
-from wardhouse.llm import signature_tree
+from wardhouse.llm import signature_tree, tiles
 from wardhouse.llm.jaccard import JaccardJoin
 
 
@@ -71,6 +71,15 @@ def test_join_equals_brute_force_when_crowds_span_many_blocks(spark):
     assert rows_of(join.pairs()) == [link for link in expected if {*link[:2]} <= {*firsts.values()}]
 
 
+def test_copies_that_link_only_to_their_original_are_not_compared_pair_by_pair(spark, monkeypatch):
+    original, remaining, cover = prose(1, 64).split(), [], tiles.covering_tiles
+    texts = [" ".join([*original[: 5 + n % 50], f"edit{n}", *original[6 + n % 50 :]]) for n in range(300)]
+    monkeypatch.setattr(tiles, "covering_tiles", lambda *given: remaining.append(cover(*given)) or remaining[-1])
+    found = JaccardJoin.of(documents(spark, enumerate([*texts, " ".join(original)])), block_shingles=600).components()
+    assert rows_of(found.select("component_id").distinct()) == [(0,)]
+    assert remaining[0].isEmpty()
+
+
 def test_odd_rows(spark):
     long = prose(1, 900_000)
     texts = [None, None, "", " \n", "One  two", "one\vTWO ", "É", "é", "a a a a a a", "a a a a", long, f"{long} end"]

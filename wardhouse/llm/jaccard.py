@@ -36,7 +36,7 @@ class JaccardJoin:
         sizes: Each ``doc_id`` with ``n_shingles``, the size of its set.
         copies: Each ``doc_id`` whose set equals that of a lesser id, with the least of these as ``representative``.
         sets: The representatives that share enough shingles to have a link: ``id``, ``size`` and ``shared``.
-        members: Their neighbourhoods: ``group``, ``id`` and ``weight``.
+        members: Their neighbourhoods: ``group``, ``id``, ``weight``, and how ``typical`` its shingles are.
     """
 
     percent: int
@@ -69,7 +69,7 @@ class JaccardJoin:
         sets = materialize(sets.select(F.col("doc_id").alias("id"), size, shared))
         lightest, heaviest = (max(1, block_shingles // count) for count in (_MOST_PER_BLOCK, _FEWEST_PER_BLOCK))
         weight = F.least(F.greatest(size, F.lit(lightest)), F.lit(heaviest))
-        members = materialize(_neighbourhoods(sets, percent).select("group", "id", weight.alias("weight")))
+        members = materialize(_neighbourhoods(sets, percent).withColumn("weight", weight).drop("size"))
         return cls(percent, block_shingles, sieved.select("doc_id", size.alias("n_shingles")), copies, sets, members)
 
     def components(self) -> DataFrame:
@@ -142,8 +142,9 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         routed.groupBy("id", "size", "holders", "group")
         .count()
         .withColumn("remaining", F.sum("count").over(from_common_to_rare))
+        .withColumn("typical", F.sum(F.col("count") * F.col("holders")).over(Window.partitionBy("id")) / F.col("size"))
         .where(_is_enough(F.col("remaining"), percent))
-        .select("group", "id", "size")
+        .select("group", "id", "size", "typical")
         .distinct()
     )
 

@@ -19,15 +19,21 @@ TILE = ["group", "low", "high"]
 
 
 def crowded_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The stored groups that need more than one block, with their ``total`` weight and their ``blocks``."""
-    totals = members.groupBy("group").agg(F.sum("weight").alias("total"))
+    """The stored groups that need several ``blocks``, with their ``total`` weight and the most ``typical`` member."""
+    anchor = F.max_by("id", F.struct("typical", "id"))
+    totals = members.groupBy("group").agg(F.sum("weight").alias("total"), anchor.alias("anchor"))
     return materialize(totals.withColumn("blocks", F.ceil(F.col("total") / block_weight)).where(F.col("blocks") > 1))
 
 
 def adjacent_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Tiles of each block with itself and the next: linear work that is enough to join up a crowd of near copies."""
+    """Tiles of each block with itself and the next: linear work that is enough to join up a crowd of near copies.
+
+    Copies may be close to their original and yet not to each other, so the most typical member is in every block.
+    """
     block, blocks = F.col("block"), F.coalesce("blocks", F.lit(1))
-    placed = _with_layout(members, crowded).withColumn("block", _dealt_into(blocks))
+    is_anchor = F.col("id") == F.col("anchor")
+    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt_into(blocks)))
+    placed = _with_layout(members, crowded).withColumn("block", F.explode(own))
     return _in_tiles(placed, F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1), members.columns)
 
 
