@@ -34,11 +34,12 @@ def test_job_matches_its_sql(spark, sample_dir, job):
 
 
 def test_token_digests(spark, sample_dir, texts):
-    ids = {doc_id: rank_encoder().encode_ordinary(text) for doc_id, text in texts.items()}
-    assert rows_of(jobs.token_round_trip(spark, sample_dir)) == [
-        (doc_id, len(ids[doc_id]), sha256(packed(ids[doc_id])).hexdigest(), sha256(text.encode()).hexdigest())
-        for doc_id, text in texts.items()
-    ]
+    def figures(text):
+        ids = rank_encoder().encode_ordinary(text)
+        splits = sum(token[0] & 0xC0 == 0x80 for token in rank_encoder().decode_tokens_bytes(ids))
+        return len(ids), sha256(packed(ids)).hexdigest(), sha256(text.encode()).hexdigest(), splits
+
+    assert rows_of(jobs.token_round_trip(spark, sample_dir)) == [(n, *figures(text)) for n, text in texts.items()]
 
 
 def test_packing_plan_is_nearly_full(spark, sample_dir, texts):

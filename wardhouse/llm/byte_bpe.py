@@ -216,14 +216,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode each ``text`` and decode it again in one pass, to show that a vocabulary loses nothing of a corpus.
 
-    Adds ``n_tokens``, ``ids`` in binary form, and the ``decoded`` bytes. Odd rows are treated as by ``encode``.
+    Adds ``n_tokens``, ``ids`` in binary form, the ``decoded`` bytes, and ``n_splits``: how often a token begins inside
+    a character, which tells how badly the vocabulary suits a script. Odd rows are treated as by ``encode``.
     """
 
     def there_and_back(codec: Codec, texts: pa.Array) -> pa.Array:
         ids = codec.encode(texts)
         numbers, counts = flat_lists(ids)
         packed = binary_array(numbers, offsets_of(counts))
-        return struct_array(n_tokens=counts.astype(np.int64), ids=packed, decoded=codec.decode(ids))
+        starts, ends = (flat_lists(places)[0] for places in codec.offsets(texts, ids))
+        # A character is covered once more for each time that it is split.
+        splits = np.diff(offsets_of(ends - starts)[offsets_of(counts)]) - pc.utf8_length(texts).to_numpy()
+        return struct_array(n_tokens=counts.astype(np.int64), ids=packed, decoded=codec.decode(ids), n_splits=splits)
 
-    returns = "n_tokens long, ids binary, decoded binary"
+    returns = "n_tokens long, ids binary, decoded binary, n_splits long"
     return with_fields(documents, vocabulary.per_text(documents.sparkSession, there_and_back, returns))

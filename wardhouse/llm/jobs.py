@@ -29,11 +29,11 @@ def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return QualityModel.train(documents, taught).score(documents)
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids in place of the ids themselves."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its ``ids`` and a checksum of them."""
     vocabulary = byte_bpe.Vocabulary.load("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.cut_pieces(documents, vocabulary, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document, with its place in as few sequences of 1024 tokens as can be found."""
-    return packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.place_pieces(pieces.drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 5, query_eve
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load("byte_bpe_50k.tiktoken", tokenizer_dir)
-    return byte_bpe.round_trip(read(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    digests = [F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded")]
+    tokenised = byte_bpe.round_trip(read(spark, data_dir, "documents"), vocabulary)
+    return tokenised.select("doc_id", "n_tokens", *digests, "n_splits")

@@ -20,12 +20,12 @@ from wardhouse.llm.arrays import binary_array, flat_lists, list_array, offsets_o
 from wardhouse.llm.bin_patterns import plan_bins
 from wardhouse.llm.byte_bpe import Codec, Vocabulary
 from wardhouse.llm.corpus import one_row_per_id
-from wardhouse.operators.windows import running_sum, split_window
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import materialize
 
 _PIECE = "struct<piece: int, start: long, length: long, ids: binary>"
 _SLOTS = "length long, first_rank long, pieces long, per_bin int, first_sequence long, first_offset int, fixed boolean"
+_LANE, _LANES_PER_PARTITION = ["length", "lane"], 4
 
 
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, *, capacity: int, end_id: int) -> DataFrame:
@@ -63,13 +63,9 @@ def place_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     stored = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))
     histogram = dict(stored.groupBy(F.zeroifnull("length")).count().take(capacity + 1))
     slots = spark.createDataFrame(list(_slots(histogram, capacity)), _SLOTS)
-
-    # Full pieces are a large share of all, so the pieces of a length are numbered in blocks.
-    laned = stored.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32))
-    block = F.shiftright(F.col("lot") * shuffle_partitions(spark), 32)
-    ranked = split_window(laned, ["length"], ["lot", "doc_id", "piece"], block, rank=running_sum(F.lit(1)))
     placed = (
-        ranked.join(F.broadcast(slots), "length")
+        _ranked(stored)
+        .join(F.broadcast(slots), "length")
         .withColumn("place", F.col("rank") - F.col("first_rank"))
         .where(F.col("place").between(0, F.col("pieces") - 1))
     )
@@ -82,6 +78,19 @@ def place_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    Full pieces are a large share of all, so a length is salted into lanes that each know how many pieces precede them.
+    """
+    lanes = shuffle_partitions(pieces.sparkSession)
+    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), _LANES_PER_PARTITION * lanes))
+    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    starts = laned.groupBy(_LANE).count().select(*_LANE, (up_to_lane - F.col("count")).alias("preceding"))
+    in_lane = F.row_number().over(Window.partitionBy(_LANE).orderBy("doc_id", "piece"))
+    return laned.join(starts, _LANE).withColumn("rank", F.col("preceding") + in_lane - 1)
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
     """A row for each run of equal lengths in each pattern. The capacity alone bounds how many there are."""
     placed, sequences = Counter(), 0
@@ -90,7 +99,7 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
             offset = 0
             for length, run in groupby(sizes):
                 per_bin = len(list(run))
-                yield length, placed[length] + 1, per_bin * bins, per_bin, sequences, offset, is_fixed
+                yield length, placed[length], per_bin * bins, per_bin, sequences, offset, is_fixed
                 placed[length] += per_bin * bins
                 offset += per_bin * length
             sequences += bins
