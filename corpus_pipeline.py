@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import one_row_per_id, read
 from wardhouse.llm.jaccard import JaccardJoin
-from wardhouse.llm.jobs import GOOD_FROM_SCORE, packing_plan, with_quality
+from wardhouse.llm.jobs import GOOD_FROM_SCORE, SEQUENCE_TOKENS, token_pieces, with_quality
 from wardhouse.llm.line_templates import drop_recurring_lines
+from wardhouse.llm.packing import place_pieces
 from wardhouse.llm.pii import starter_detector
 from wardhouse.sources.scratch import Snapshot, materialize
 
@@ -40,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts and rows without an id are duplicates of nothing, and stay. Rows with one id become one.
     """
+    docs = one_row_per_id(docs, "doc_id")
     components = JaccardJoin.of(docs).components()
     surplus = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return _wrapped(one_row_per_id(docs, "doc_id")).join(surplus, "doc_id", "anti").select("row.*")
+    return _wrapped(docs).join(surplus, "doc_id", "anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its place in a sequence. A null or empty text is its end token alone."""
-    return packing_plan(docs)
+    """A row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is its end token alone. Rows with one id count once, and rows without one are packed too.
+    """
+    return place_pieces(token_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
 STAGES = [
