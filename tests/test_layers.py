@@ -81,6 +81,16 @@ def test_jobs_that_write_to_the_lake_they_read_leave_silver_intact(spark, awkwar
         kpis.kpi_encounter_counts(spark, lake.root)
 
 
+def test_lake_by_month_holds_the_same_rows_in_a_folder_per_month(spark, tmp_path):
+    times = ["2025-01-31 23:59:59", "2025-02-01 00:00:00", None]
+    encounters = [encounter(f"E{n}", 1, time) for n, time in enumerate(times)]
+    data_dir = write_tables(tmp_path / "data", patients=[patient(1)], encounters=encounters)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    steps.write_gold(spark, data_dir, output=lake.root, by_month=True)
+    assert_same(Records.open(spark, lake.root).encounters(), Records.open(spark, data_dir).encounters())
+    assert rows_of(lake.read("gold", "fact_encounters/month=2025-02-01").select("encounter_id")) == [("E1",)]
+
+
 @pytest.mark.parametrize("mode", ["append", "error"])
 def test_batch_history_is_the_same_in_every_write_mode(spark, awkward_dir, mode):
     job = history.bronze_batch_history

@@ -28,10 +28,11 @@ class Environment:
     inputs: Mapping[str, str]
     output: str
     file_format: str = "parquet"
+    by_month: bool = False
 
     @classmethod
-    def from_config(cls, config: Mapping[str, str], name: str) -> Environment:
-        """Pick the settings ``<name>_raw_<dataset>``, ``<name>_output_path`` and, optionally, ``<name>_format``."""
+    def from_config(cls, config: Mapping[str, str | bool], name: str) -> Environment:
+        """Pick ``<name>_raw_<dataset>``, ``<name>_output_path`` and, optionally, ``_format`` and ``_by_month``."""
         prefix = name.lower()
         input_keys = {dataset.name: f"{prefix}_raw_{dataset.name}" for dataset in DATASETS}
         output_key = f"{prefix}_output_path"
@@ -39,7 +40,8 @@ class Environment:
         if missing:
             raise MissingSetting(f"environment {name!r} needs {', '.join(missing)}")
         inputs = {dataset: config[key] for dataset, key in input_keys.items()}
-        return cls(inputs, config[output_key], config.get(f"{prefix}_format", cls.file_format))
+        layout = config.get(f"{prefix}_format", cls.file_format), config.get(f"{prefix}_by_month") is True
+        return cls(inputs, config[output_key], *layout)
 
     @classmethod
     def load(cls, spark: SparkSession, config_uri: str, name: str) -> Environment:
@@ -53,4 +55,4 @@ class Environment:
         return cls.from_config(config, name)
 
     def lake(self, spark: SparkSession) -> Lake:
-        return Lake(spark, self.output, self.file_format)
+        return Lake(spark, self.output, self.file_format, by_month=self.by_month)

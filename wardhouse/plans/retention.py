@@ -19,7 +19,7 @@ from wardhouse.operators.frames import literal_frame, row_counts, union_all
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources import files
 from wardhouse.sources.extracts import read_extract
-from wardhouse.sources.lake import BRONZE, GOLD, SILVER, Lake, changes_of
+from wardhouse.sources.lake import BRONZE, GOLD, MONTH, SILVER, Lake, changes_of
 
 RETENTION = "retention"
 # By layer, the table that has a row for each record of a dataset.
@@ -91,8 +91,9 @@ class Purge:
         for ids in expired.values():
             if (key := ids.columns[0]) in stored.columns:
                 rows = lookup(rows, ids, key, "anti", hot=HotKeys.of(stored, key, dataset.key))
-        days = files.partition_values(lake.spark, lake.path(layer, table), "ingestion_date")
-        lake.rewrite(layer, table, rows, "ingestion_date" if days else None, days)
+        partition = "ingestion_date" if layer == BRONZE else MONTH
+        folders = files.partition_values(lake.spark, lake.path(layer, table), partition)
+        lake.rewrite(layer, table, rows, partition if folders else None, folders)
 
     def _counts(self, name: str) -> DataFrame:
         def of_layer(layer: str) -> DataFrame:

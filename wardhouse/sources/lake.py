@@ -9,10 +9,12 @@ from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.datasets import Tables
+from wardhouse.functions import utc
 from wardhouse.operators.frames import literal_frame
 from wardhouse.sources import csv_files, files
 from wardhouse.sources.scratch import fresh_folder
@@ -27,6 +29,15 @@ STAGING = "_staging"
 # This file of a layer is empty while a run is replacing the layer's tables.
 RECEIPT = "_receipt.json"
 
+MONTH = "month"
+# The tables that can be divided by month, with the day that places each row.
+_DAY_OF_ROW = {
+    (SILVER, "encounters"): lambda: utc.date_of("encounter_timestamp"),
+    (SILVER, "treatments"): lambda: F.col("procedure_date"),
+    (GOLD, "fact_encounters"): lambda: utc.date_of("encounter_timestamp"),
+    (GOLD, "fact_treatments"): lambda: F.col("procedure_date"),
+}
+
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 # CSV needs a mark for null: in a table of one column it would otherwise be a blank line, which readers skip.
 _FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS, "nullValue": r"\N"}, "json": _MICROSECONDS}
@@ -43,15 +54,20 @@ class HalfWritten(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
-    """An output root, with the file format and save mode for all tables in it."""
+    """An output root, with the file format and save mode for all tables in it.
+
+    With ``by_month``, the encounters and treatments of Silver and Gold get a folder ``month=<first day>`` per month, so
+    that readers can skip the others.
+    """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
     mode: str = "overwrite"
+    by_month: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, **settings: str) -> Lake:
+    def at(cls, spark: SparkSession, root: str | None, **settings: str | bool) -> Lake:
         """The lake at ``root``, or a new one in the cluster's shared folder if none is given."""
         return cls(spark, root or fresh_folder(spark, "lake"), **settings)
 
@@ -82,7 +98,11 @@ class Lake:
         """
         if self.mode == "overwrite" and self.feeds(layer, table, rows):
             raise ValueError(f"overwriting {self.path(layer, table)} would delete the rows that are to be written")
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        placed = rows
+        if self.by_month and (layer, table) in _DAY_OF_ROW:
+            placed = rows.withColumn(MONTH, F.trunc(_DAY_OF_ROW[layer, table](), "month")).hint("rebalance", MONTH)
+            partition_by = [MONTH]
+        writer = placed.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.save(self.path(layer, table), self.file_format, self.mode, **self._options)
         for replaced in (table, changes_of(table)) if self.mode == "overwrite" else ():
             if self._unfinished(layer, replaced):
