@@ -59,8 +59,8 @@ def message(update_id: int, hour: float, record: tuple) -> tuple:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(database.sql(sql))
 
 
