@@ -3,15 +3,13 @@
 from hashlib import sha256
 from zlib import crc32
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.test_byte_bpe import rank_encoder
 from tests.llm.test_pii import PLAIN_RULES, plain_spans
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, rows_of, run_sql
 from wardhouse.catalog import specification
 from wardhouse.llm import jobs
 
@@ -27,10 +25,7 @@ def packed(ids):
 
 @pytest.mark.parametrize("job", [jobs.jaccard_components, jobs.nearest_vectors])
 def test_job_matches_its_sql(spark, sample_dir, job):
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
-            database.sql(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
-        assert_same(job(spark, sample_dir), pa.table(database.sql(specification(job))))
+    assert_same(job(spark, sample_dir), run_sql(specification(job), sample_dir))
 
 
 def test_token_digests(spark, sample_dir, texts):
