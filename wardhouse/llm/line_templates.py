@@ -18,6 +18,9 @@ from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot, materialize
 
 _PLACE = ["doc_id", "line_no"]
+# Line numbers grow with the corpus and are not to be broadcast. They are far smaller than the texts that they are
+# joined to, though, so a partition of them fits in a hash table and the texts need no sort.
+_WITHOUT_SORTING = "shuffle_hash"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class TemplateTree:
         lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         lines = lines.where(F.col("doc_id").isNotNull() & F.col("line").rlike(r"\S"))
         index = Snapshot(self._descend(lines).select(*_PLACE, "leaf", "shape"))
-        siblings = Snapshot(self._cells(self._descend(lines.join(_siblings(index.rows), _PLACE, "semi"))))
+        chosen = lines.join(_siblings(index.rows).hint(_WITHOUT_SORTING), _PLACE, "semi")
+        siblings = Snapshot(self._cells(self._descend(chosen)))
         general = materialize(_generalise(siblings.rows))
         known = lookup(index.rows, general, "shape", "left", hot=HotKeys.of(index.rows, "shape", _PLACE))
         parsed = Snapshot(known.select(*_PLACE, F.coalesce("template", "shape").alias("template")))
@@ -142,5 +146,6 @@ def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
         .withField("n_dropped", F.size(numbers))
         .withField("dropped_lines", numbers)
     )
-    joined = documents.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    joined = packed.join(dropped.hint(_WITHOUT_SORTING), "doc_id", "left")
     return joined.withColumn("lines", F.split("row.text", "\n")).select(cleaned.alias("row")).select("row.*")
