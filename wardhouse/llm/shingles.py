@@ -1,7 +1,8 @@
 """Each document's set of word shingles, reduced to the part that it shares with any other document.
 
 Nearly all shingles occur in one document only. They count towards the size of its set but can overlap with nothing,
-so they are sieved out first. For that they travel once, as 64-bit hashes packed into blobs rather than as rows.
+so they are sieved out first. They travel as 64-bit hashes, packed into one message per shard rather than as rows: out
+to the shard of their hash and, if they turn out to be shared, back to the shard of their document.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from wardhouse.llm import arrays
 from wardhouse.llm.tasks import SLICE_BYTES, readable_text, ship_library
 from wardhouse.session import shuffle_partitions
 
-# A shard of the hash range gets the shingles of about this much text, which bounds the memory of its task.
+# A shard gets the shingles of about this much text, which bounds the memory of its task.
 TEXT_BYTES_PER_SHARD = 16 * 2**20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_FINDINGS = "doc_id long, size long, shared array<long>"
-_MESSAGES = f"shard int, hashes binary, owners binary, {_FINDINGS}"
+# A message pairs document ids with values: shingles that may be shared, shingles that are, or sizes of sets.
+_MESSAGES = "shard int, kind int, owners binary, values binary"
+_UNDECIDED, _SHARED, _SIZE = range(3)
 
 
 def shingle_hashes(words: arrays.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,58 +56,77 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"], SLICE_BYTES, len(batch)):
-                yield from _messages(batch["doc_id"][part].to_numpy(), batch["text"][part], width, shards).to_batches()
+                yield from _announce(batch["doc_id"][part].to_numpy(), batch["text"][part], width, shards)
 
     ship_library(spark)
     # A task that runs again must cut the same slices, or its messages would not fit those that were already read.
     messages = texts.sortWithinPartitions("doc_id").mapInArrow(announce, _MESSAGES)
-    findings = messages.repartitionById(shards, "shard").mapInArrow(_sieve, _FINDINGS)
-    shared = F.sort_array(F.array_distinct(F.flatten(F.collect_list("shared"))))
-    # A shard has next to nothing to combine for one document, so the rows are shuffled as they are.
-    return findings.repartition("doc_id").groupBy("doc_id").agg(F.max("size").alias("size"), shared.alias("shared"))
+    sieved = messages.repartitionById(shards, "shard").mapInArrow(lambda received: _sieve(received, shards), _MESSAGES)
+    return sieved.repartitionById(shards, "shard").mapInArrow(_gather, "doc_id long, size long, shared array<long>")
 
 
-def _messages(ids: np.ndarray, texts: pa.Array, width: int, shards: int) -> pa.Table:
-    """For one slice: a row per shard with its distinct shingles and an owner of each, and findings per document."""
+def _announce(ids: np.ndarray, texts: pa.Array, width: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """For one slice: the sizes of its sets, what it shares within itself, and each distinct shingle with one owner."""
     hashes, owners = shingle_hashes(arrays.Words.of(pc.ascii_lower(texts)), width)
     distinct, numbers = np.unique(hashes, return_inverse=True)
     holdings = np.sort(owners << 32 | numbers)
     holdings = holdings[arrays.run_starts(holdings)]
     owners, numbers = holdings >> 32, holdings & 0xFFFFFFFF
-    is_shared = np.bincount(numbers)[numbers] > 1
-    findings = {
-        "shard": (np.arange(len(ids)) + ids[0] % shards).astype(np.int32) % shards,
-        "doc_id": ids,
-        "size": np.bincount(owners, minlength=len(ids)),
-        "shared": arrays.list_array(distinct[numbers[is_shared]], np.bincount(owners[is_shared], minlength=len(ids))),
-    }
-
-    an_owner = np.zeros(len(distinct), np.int64)
+    is_shared, an_owner = np.bincount(numbers)[numbers] > 1, np.zeros(len(distinct), np.int64)
     np.maximum.at(an_owner, numbers, owners)
-    shard = distinct % shards
-    order = np.argsort(shard << 32 | an_owner)
-    cuts = np.append(np.flatnonzero(arrays.run_starts(shard[order])), len(order))
-    postings = {
-        "shard": shard[order[cuts[:-1]]].astype(np.int32),
-        "hashes": arrays.binary_array(distinct[order], cuts),
-        "owners": arrays.binary_array(ids[an_owner[order]], cuts),
-    }
-    return pa.concat_tables([pa.table(postings), pa.table(findings)], promote_options="default")
+    # Runs of one owner compress to next to nothing in the shuffle.
+    is_sent = an_owner[numbers] == owners
+    yield _pack(_SIZE, ids, np.bincount(owners, minlength=len(ids)), shards)
+    yield _pack(_SHARED, ids[owners[is_shared]], distinct[numbers[is_shared]], shards)
+    yield _pack(_UNDECIDED, ids[owners[is_sent]], distinct[numbers[is_sent]], shards)
 
 
-def _sieve(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell the owners of each shingle that reached a shard more than once. Earlier findings pass through."""
-    received = {"hashes": bytearray(), "owners": bytearray()}
+def _sieve(messages: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Tell the owners of each shingle that reached a shard more than once. What is decided passes through."""
+    undecided = _Inbox(_UNDECIDED)
     for batch in messages:
-        is_finding = batch["doc_id"].is_valid()
-        yield batch.select(["doc_id", "size", "shared"]).filter(is_finding)
-        for name, content in received.items():
-            content.extend(arrays.flat_bytes(batch[name].drop_null())[0].data)
-    hashes, owners = (np.frombuffer(content, np.int64) for content in received.values())
+        undecided.receive(batch)
+        yield batch.filter(pc.not_equal(batch["kind"], _UNDECIDED))
+    owners, hashes = undecided.contents()
     order = np.argsort(hashes)
     is_first = arrays.run_starts(hashes[order])
-    repeated = order[~(is_first & np.roll(is_first, -1))]
-    repeated = repeated[np.argsort(owners[repeated])]
-    ids, counts = np.unique(owners[repeated], return_counts=True)
-    shared = arrays.list_array(hashes[repeated], counts)
-    yield pa.record_batch({"doc_id": ids, "size": pa.nulls(len(ids), pa.int64()), "shared": shared})
+    repeated = np.sort(order[~(is_first & np.roll(is_first, -1))])
+    yield _pack(_SHARED, owners[repeated], hashes[repeated], shards)
+
+
+def _gather(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document of a shard."""
+    inboxes = _Inbox(_SIZE), _Inbox(_SHARED)
+    for batch in messages:
+        for inbox in inboxes:
+            inbox.receive(batch)
+    (ids, sizes), (owners, hashes) = (inbox.contents() for inbox in inboxes)
+    by_id, order = np.argsort(ids), np.lexsort((hashes, owners))
+    order = order[arrays.run_starts(owners[order]) | arrays.run_starts(hashes[order])]
+    shared = arrays.list_array(hashes[order], np.diff(np.searchsorted(owners[order], ids[by_id]), append=len(order)))
+    yield pa.record_batch({"doc_id": ids[by_id], "size": sizes[by_id], "shared": shared})
+
+
+def _pack(kind: int, owners: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    addresses = (values if kind == _UNDECIDED else owners).view(np.uint64) * _MULTIPLIER >> np.uint64(32)
+    shard = (addresses % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    cuts = np.append(np.flatnonzero(arrays.run_starts(shard[order])), len(order))
+    receivers = shard[order[cuts[:-1]]].astype(np.int32)
+    blobs = [arrays.binary_array(column[order], cuts) for column in (owners, values)]
+    return pa.record_batch([receivers, np.full_like(receivers, kind), *blobs], ["shard", "kind", "owners", "values"])
+
+
+class _Inbox:
+    """Collects the messages of one kind."""
+
+    def __init__(self, kind: int):
+        self._kind, self._received = kind, {"owners": bytearray(), "values": bytearray()}
+
+    def receive(self, messages: pa.RecordBatch) -> None:
+        own = messages.filter(pc.equal(messages["kind"], self._kind))
+        for name, content in self._received.items():
+            content.extend(arrays.flat_bytes(own[name])[0].data)
+
+    def contents(self) -> list[np.ndarray]:
+        return [np.frombuffer(content, np.int64) for content in self._received.values()]
