@@ -82,8 +82,21 @@ _HEADERS = {
     RESERVED: "All rights reserved.",
 }
 
+# The titles of the long licences, by which their full texts are known.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 TEMPLATES = (
     *_HEADERS.items(),
+    *_TITLES.items(),
     *[(spdx, form.format(name)) for spdx, names in _NAMES.items() for name in names for form in _BY_NAME],
     *[(spdx, form.format(spdx)) for spdx in _NAMES for form in _BY_IDENTIFIER],
 )
