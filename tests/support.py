@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -76,7 +78,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     """Same columns, types and rows, in any order. Floats may differ in their last digits."""
     actual, expected = (_plain(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
+    # Python has no dates before the year 1, so days are compared as numbers.
+    numbered = pa.schema(field.with_type(pa.int32()) if field.type == pa.date32() else field for field in actual.schema)
+    for got, wanted in zip(rows_of(actual.cast(numbered)), rows_of(expected.cast(numbered))):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows are not {expected.num_rows}"
 
@@ -108,6 +112,16 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_ahead(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: run ``check`` for the ``name`` of each selected test that uses it, several at a time.
+
+    Small jobs spend their time on planning, which would leave most cores idle.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands; the final one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,10 +2,11 @@
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 
-from tests.support import assert_same, physical_plan, run_sql, settings
+from tests.support import assert_same, physical_plan, run_ahead, run_sql, settings
 from wardhouse.catalog import all_jobs, specification
 from wardhouse.concurrency import side_by_side
 
@@ -14,14 +15,20 @@ SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
-    def check(data_dir):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    def check(name, data_dir):
         result = JOBS[name](spark, data_dir)
         assert_same(result, run_sql(specification(JOBS[name]), data_dir))
         assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
-    side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
+    folders = [sample_dir, awkward_dir, empty_dir]
+    return run_ahead(request, lambda name: side_by_side(spark, partial(check, name), folders))
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_salted_shuffle_joins_change_no_result(spark, awkward_dir):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import encounter, message, patient, rows_of, treatment, write_tables
+from tests.support import encounter, message, patient, rows_of, run_ahead, treatment, write_tables
 from wardhouse.catalog import all_jobs
 from wardhouse.datasets import TREATMENTS
 from wardhouse.layers.bronze import conform
@@ -231,16 +231,20 @@ FEED_ANSWERS = {
     ],
 }
 
-EXAMPLES = [(CLINIC, CLINIC_ANSWERS), (BORDERS, BORDER_ANSWERS), (DIRT, DIRT_ANSWERS), (FEEDS, FEED_ANSWERS)]
+CASES = [(CLINIC, CLINIC_ANSWERS), (BORDERS, BORDER_ANSWERS), (DIRT, DIRT_ANSWERS), (FEEDS, FEED_ANSWERS)]
+TABLES = {name: tables for tables, answers in CASES for name in answers}
+ANSWERS = {name: answer for _, answers in CASES for name, answer in answers.items()}
 
 
-@pytest.mark.parametrize(
-    ("name", "tables", "answer"),
-    [pytest.param(name, tables, answer, id=name) for tables, answers in EXAMPLES for name, answer in answers.items()],
-)
-def test_job_gives_the_answer_worked_out_by_hand(spark, tmp_path, name, tables, answer):
-    result = all_jobs()[name](spark, write_tables(tmp_path, **tables))
-    assert sorted(map(repr, rows_of(result))) == sorted(map(repr, answer))
+@pytest.fixture(scope="module")
+def worked_results(request, spark, tmp_path_factory):
+    folder, jobs = tmp_path_factory.mktemp("worked"), all_jobs()
+    return run_ahead(request, lambda name: rows_of(jobs[name](spark, write_tables(folder / name, **TABLES[name]))))
+
+
+@pytest.mark.parametrize("name", ANSWERS)
+def test_job_gives_the_answer_worked_out_by_hand(worked_results, name):
+    assert sorted(map(repr, worked_results[name].result())) == sorted(map(repr, ANSWERS[name]))
 
 
 def test_treatments_given_as_text_get_their_types(spark):
