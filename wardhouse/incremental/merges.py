@@ -26,6 +26,7 @@ class PatientMerge:
 
     def start_from(self, records: Records) -> None:
         """Store the patients, unless they are those of this very table."""
+        self.table.recover()
         if not self.table.lake.feeds(SILVER, PATIENTS.name, records.patients()):
             self.table.create(records.patients())
 

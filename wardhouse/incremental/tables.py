@@ -108,12 +108,12 @@ class OverlaidTable(_KeyedTable):
 
     def read_for(self, batch: DataFrame, on: str) -> DataFrame:
         """For the writer: the rows whose ``on`` occurs in a batch. Both tables are cut down before they meet."""
-        self._recover()
+        self.recover()
         return self._overlaid(lambda rows: relevant_to(rows, batch, on, spread_by=() if on == self.key else self.key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each key's latest row unless a newer one is stored. A row of the stored version does replace it."""
-        self._recover()
+        self.recover()
         rivals = [rows.select(self.schema.names).withColumn("_is_new", F.lit(True))]
         if self._has_changes():
             rivals.append(self._stored(self._changes))
@@ -128,10 +128,15 @@ class OverlaidTable(_KeyedTable):
 
     def compact(self) -> None:
         """Fold the changes into the main table."""
-        self._recover()
+        self.recover()
         if self._has_changes():
             self.lake.rewrite(self.layer, self.name, self.read())
 
+    def recover(self) -> None:
+        """Complete whatever a writer that stopped has left half done."""
+        for table in (self.name, self._changes):
+            self.lake.recover(self.layer, table)
+
     @property
     def _changes(self) -> str:
         return changes_of(self.name)
@@ -139,10 +144,6 @@ class OverlaidTable(_KeyedTable):
     def _has_changes(self) -> bool:
         return self.lake.has(self.layer, self._changes)
 
-    def _recover(self) -> None:
-        for table in (self.name, self._changes):
-            self.lake.recover(self.layer, table)
-
     def _overlaid(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         for table in (self.name, self._changes):
             self.lake.require_whole(self.layer, table)

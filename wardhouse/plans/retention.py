@@ -1,4 +1,4 @@
-"""Erase the patients whose retention period has run out, with all their records, from every stored layer."""
+"""Erase the patients whose retention period has run out, with all their records, from the stored layers."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from wardhouse.catalog import job
 from wardhouse.concurrency import side_by_side, together
 from wardhouse.datasets import DATASETS, ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
 from wardhouse.functions import utc
-from wardhouse.incremental.tables import OverlaidTable
+from wardhouse.incremental.merges import PatientMerge
 from wardhouse.layers import bronze, gold, silver
 from wardhouse.layers.records import Records
 from wardhouse.operators.frames import literal_frame, row_counts, union_all
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources import files
 from wardhouse.sources.extracts import read_extract
-from wardhouse.sources.lake import BRONZE, GOLD, MONTH, SILVER, Lake, changes_of
+from wardhouse.sources.lake import BRONZE, GOLD, MONTH, SILVER, Lake
 
 RETENTION = "retention"
 # By layer, the table that has a row for each record of a dataset.
@@ -44,7 +44,7 @@ def expired_patients(tables: Tables, cutoff: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class Purge:
-    """A purge of a Parquet lake.
+    """A purge of Bronze, Silver and Gold in a Parquet lake. Quarantines, feeds and exports are not touched.
 
     Whom to erase is decided once and stored before anything is touched, since a half-purged Bronze would give another
     answer. Every later step can be repeated, so a purge that stops is resumed by running it again.
@@ -75,6 +75,7 @@ class Purge:
         return counts.select("layer", "dataset", "rows_before", erased, "rows_after")
 
     def _decide(self, cutoff: date) -> None:
+        PatientMerge(self.lake).table.compact()
         stored = {dataset.name: self.lake.read(BRONZE, dataset.name) for dataset in DATASETS}
         patients = self.lake.write(RETENTION, PATIENTS.name, expired_patients(stored, cutoff))
         encounters = stored[ENCOUNTERS.name]
@@ -85,8 +86,6 @@ class Purge:
     def _erase(self, layer: str, dataset: Dataset, expired: Tables) -> None:
         lake, table = self.lake, _TABLES[layer][dataset]
         lake.recover(layer, table)
-        if lake.has(layer, changes_of(table)):
-            OverlaidTable(lake, layer, table, lake.read(layer, changes_of(table)).schema, dataset.key).compact()
         rows = stored = lake.read(layer, table)
         for ids in expired.values():
             if (key := ids.columns[0]) in stored.columns:
