@@ -85,6 +85,20 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows are not {expected.num_rows}"
 
 
+def assert_survives_lost_output(rows: DataFrame, shuffles: int) -> None:
+    """The rows are the same again once half the output of each of at least so many shuffles has been lost."""
+    context = rows.sparkSession.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    first_shuffle, complete = context.newShuffleId(), sorted(rows.collect())
+    used = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in used:
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+    left = [tracker.getNumAvailableOutputs(shuffle) for shuffle in used]
+    assert sorted(rows.collect()) == complete
+    assert sum(tracker.getNumAvailableOutputs(shuffle) > count for shuffle, count in zip(used, left)) >= shuffles
+
+
 def _plain(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, physical_plan, rows_of, settings
+from tests.support import assert_same, assert_survives_lost_output, physical_plan, rows_of, settings
 from wardhouse.operators import windows
 from wardhouse.operators.as_of import as_of_join
 from wardhouse.operators.dedup import flag_surplus, latest_per_key, least_per_key
@@ -146,21 +146,12 @@ def test_split_window_spreads_a_hot_key(spark, function):
 
 
 def test_salts_and_blocks_hold_when_shuffle_output_is_lost(spark):
-    context = spark.sparkContext._jsc.sc()
-    shuffles, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
     with settings(spark, AS_IF_LARGE):
         rows = flag_surplus(hot_rows(spark), ["key"], [F.col("noise")], "surplus")
         hot = HotKeys.of(hot_rows(spark), "key", "id")
         rows = lookup(rows, spark.range(20_000).toDF("key"), "key", "semi", hot=hot)
         rows = windows.split_window(rows, ["key"], ["id"], before=windows.lag("id"), so_far=windows.running_sum("id"))
-        first_shuffle, complete = context.newShuffleId(), sorted(rows.collect())
-        used = list(filter(shuffles.containsShuffle, range(first_shuffle, context.newShuffleId())))
-        for shuffle in used:
-            for task in range(0, shuffles.getNumAvailableOutputs(shuffle), 2):
-                shuffles.unregisterMapOutput(shuffle, task, executor)
-        left = [shuffles.getNumAvailableOutputs(shuffle) for shuffle in used]
-        assert sorted(rows.collect()) == complete
-    assert len(used) >= 7 and all(shuffles.getNumAvailableOutputs(shuffle) > n for shuffle, n in zip(used, left))
+        assert_survives_lost_output(rows, shuffles=7)
 
 
 def test_as_of_join_equals_brute_force(spark):
