@@ -86,8 +86,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(wrapped: DataFrame, text: Column) -> DataFrame:
-    """The original rows with a new text, and ``n_chars`` to match."""
+    """The original rows with a new text, and ``n_chars`` to match where that differs from the old one."""
     row = F.col("row").withField("text", text)
     if "n_chars" in wrapped.schema["row"].dataType.names:
-        row = row.withField("n_chars", F.coalesce(F.length(text), F.col("row.n_chars")))
+        is_changed = text != F.col("row.text")
+        row = row.withField("n_chars", F.when(is_changed, F.length(text)).otherwise(F.col("row.n_chars")))
     return wrapped.select(row.alias("row")).select("row.*")
