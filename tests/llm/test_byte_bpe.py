@@ -34,7 +34,7 @@ def rank_encoder():
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(TEXTS)
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(texts):
     ids = codec().encode(pa.array(texts, pa.string()))

@@ -2,13 +2,14 @@ import random
 from itertools import combinations
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import components, documents, prose, words
-from tests.support import rows_of
+from tests.support import assert_survives_lost_output, rows_of
 from wardhouse.llm import signature_tree, tiles
 from wardhouse.llm.jaccard import JaccardJoin
+from wardhouse.llm.shingles import shared_shingles
 
 
 def shingles(text):
@@ -27,7 +28,6 @@ def traversed(sets, left, right, percent):
     return signature_tree.similar_sets(tokens, sizes, sizes, left, right, percent).T.tolist()
 
 
-@settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100), st.data())
 def test_traversal_finds_exactly_the_similar_pairs(sets, percent, data):
     expected, everyone = [list(link[:3]) for link in links(dict(enumerate(sets)), percent)], np.arange(len(sets))
@@ -63,7 +63,7 @@ def test_join_equals_brute_force_when_crowds_span_many_blocks(spark):
     expected = links(sets)
     assert any(5 * overlap == 4 * union for _, _, overlap, union in expected)
 
-    join = JaccardJoin.of(documents(spark, enumerate(texts)), block_shingles=600)
+    join = JaccardJoin.of(documents(spark, enumerate(texts)), shard_bytes=4000, block_shingles=600)
     roots = components(sets, [link[:2] for link in expected])
     assert rows_of(join.components()) == [(n, len(sets[n]), roots[n]) for n in sets]
     firsts = {n: min(other for other in sets if sets[other] == sets[n]) for n in sets}
@@ -80,6 +80,11 @@ def test_copies_that_link_only_to_their_original_are_not_compared_pair_by_pair(s
     assert remaining[0].isEmpty()
 
 
+def test_sieve_survives_lost_shuffle_output(spark):
+    rows = documents(spark, [(n, f"{prose(n % 40, 20)} {prose(-n, 5)}") for n in range(100)]).repartition(4, "doc_id")
+    assert_survives_lost_output(shared_shingles(rows, 5, 2000), shuffles=3)
+
+
 def test_odd_rows(spark):
     long = prose(1, 900_000)
     texts = [None, None, "", " \n", "One  two", "one\vTWO ", "É", "é", "a a a a a a", "a a a a", long, f"{long} end"]

@@ -22,7 +22,7 @@ def postings(vectors):
     return *entries.T, np.array([len(vector) for vector in vectors])
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(VECTORS, st.lists(VECTORS, min_size=1, max_size=50), st.integers(1, 4))
 def test_search_equals_brute_force(query, candidates, k):
     found = Shard(*postings(candidates)).search(*postings([query])[:2], k)

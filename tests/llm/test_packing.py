@@ -33,7 +33,7 @@ def bins_of(patterns):
     return [pattern.sizes for pattern in patterns for _ in range(pattern.bins)]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.integers(3, 20), max_size=10))
 def test_fixed_bins_are_part_of_an_optimal_packing(sizes):
     fixed, rest = map(bins_of, plan_bins(Counter(sizes), CAPACITY))
@@ -41,7 +41,6 @@ def test_fixed_bins_are_part_of_an_optimal_packing(sizes):
     assert len(fixed) + fewest_bins(tuple(sorted(sum(rest, ())))) == fewest_bins(tuple(sorted(sizes)))
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, CAPACITY), max_size=60))
 def test_best_fit_on_a_histogram_equals_best_fit_item_by_item(sizes):
     loads = []

@@ -37,7 +37,7 @@ def plain_spans(text):
     ]
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(BITS), max_size=25).map("".join))
 def test_rules_equal_their_plain_patterns_and_always_stay(text):
     assert base_spans(pa.array([text])).get(0, []) == plain_spans(text)

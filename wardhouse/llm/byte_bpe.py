@@ -29,7 +29,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wardhouse.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, slices, struct_array
 from wardhouse.llm.corpus import with_fields
-from wardhouse.llm.tasks import per_text, ship_library
+from wardhouse.llm.tasks import per_text, prepare_executors
 
 # Ids in binary columns are little-endian 32-bit integers.
 ID_TYPE = np.dtype("<i4")
@@ -208,7 +208,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_codec_for(definition.value).decode, batches)
 
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     content = F.arrow_udf(spell, "binary")(F.col("ids"))
     return with_fields(rows, F.struct(content.alias("bytes"), F.make_valid_utf8(content.cast("string")).alias("text")))
 

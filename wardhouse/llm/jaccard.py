@@ -47,8 +47,19 @@ class JaccardJoin:
     members: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, *, width: int = 5, percent: int = 80, block_shingles: int = 2**18) -> JaccardJoin:
-        """Shingle every whole ``text``. A task compares two blocks of about ``block_shingles`` shingles at a time.
+    def of(
+        cls,
+        documents: DataFrame,
+        *,
+        width: int = 5,
+        percent: int = 80,
+        shard_bytes: int = 16 * 2**20,
+        block_shingles: int = 2**18,
+    ) -> JaccardJoin:
+        """Shingle every whole ``text``.
+
+        A task sieves the shingles of about ``shard_bytes`` of text, in some eight times as much memory, or compares two
+        blocks of about ``block_shingles`` shingles. Neither setting changes the result.
 
         Words are split at ASCII white space, with A-Z lower-cased. A text with fewer than ``width`` words is one
         shingle. A null or blank text has an empty set and links with nothing. Rows with one ``doc_id`` count once,
@@ -61,7 +72,7 @@ class JaccardJoin:
         # Only a set that is shared in full can equal another.
         fingerprint = F.when((size > 0) & (F.size(shared) == size), F.array(size, F.get(shared, 0), F.xxhash64(shared)))
         linkable = F.when((size > 0) & _is_enough(F.size(shared), percent), shared)
-        sieved = shared_shingles(documents, width)
+        sieved = shared_shingles(documents, width, shard_bytes)
         sieved = materialize(sieved.select("doc_id", size, fingerprint.alias("fingerprint"), linkable.alias("shared")))
 
         copies = materialize(_copies(sieved.select("doc_id", "fingerprint").dropna()))
@@ -113,7 +124,8 @@ class JaccardJoin:
             found = similar_sets(*flat_lists(tile["shared"]), tile["size"].to_numpy(), *tiles.sides(tile), percent)
             return report(tile, *found)
 
-        return lookup(placed, self.sets, "id").groupBy(tiles.TILE).applyInArrow(traverse, schema)
+        filled = lookup(placed, self.sets, "id", hot=HotKeys.of(placed, "id", [*tiles.TILE, "id"]))
+        return filled.groupBy(tiles.TILE).applyInArrow(traverse, schema)
 
 
 def _is_enough(overlap: Column, percent: int) -> Column:

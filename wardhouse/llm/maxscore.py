@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import flat_lists, offsets_of, owners_of
 from wardhouse.llm.corpus import one_row_per_id
-from wardhouse.llm.tasks import ship_library
+from wardhouse.llm.tasks import prepare_executors
 from wardhouse.operators.dedup import top_per_key
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import Snapshot
@@ -119,7 +119,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, postings_per_tas
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, k)
 
-    ship_library(spark)
+    prepare_executors(spark)
     in_blocks = asked.rows.withColumns({"shard": each_of(shards), "block": one_of(blocks), "is_query": F.lit(True)})
     in_shards = indexed.rows.withColumns({"shard": one_of(shards), "block": each_of(blocks), "is_query": F.lit(False)})
     # The work of a cell is far greater than its bytes suggest, so partitions must not be merged by size.

@@ -25,7 +25,7 @@ from wardhouse.llm.arrays import rows_matching, struct_array
 from wardhouse.llm.corpus import bounded_sample, with_fields
 from wardhouse.llm.pii import redact
 from wardhouse.llm.pii_spans import Span
-from wardhouse.llm.tasks import readable_text, ship_library
+from wardhouse.llm.tasks import prepare_executors, readable_text
 from wardhouse.llm.trees import RandomForest
 
 _NAME = r"(?i:key|secret|token|pass|pwd|auth|credential)[\w.-]{0,24}"
@@ -161,7 +161,7 @@ class SecretScanner:
         def findings(paths: pa.Array, texts: pa.Array) -> pa.Array:
             return scanner.value.find(paths, texts, threshold)
 
-        ship_library(files.sparkSession)
+        prepare_executors(files.sparkSession)
         return with_fields(files, F.arrow_udf(findings, _RESULT)(_readable_path(), readable_text()))
 
     def find(self, paths: pa.Array, texts: pa.Array, threshold: float) -> pa.StructArray:

@@ -17,12 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm import arrays
-from wardhouse.llm.tasks import SLICE_BYTES, readable_text, ship_library
+from wardhouse.llm.tasks import SLICE_BYTES, prepare_executors, readable_text
 from wardhouse.session import shuffle_partitions
 
-# A shard gets the shingles of about this much text, which bounds the memory of its task.
-TEXT_BYTES_PER_SHARD = 16 * 2**20
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A message pairs document ids with values: shingles that may be shared, shingles that are, or sizes of sets.
 _MESSAGES = "shard int, kind int, owners binary, values binary"
@@ -43,29 +40,37 @@ def shingle_hashes(words: arrays.Words, width: int) -> tuple[np.ndarray, np.ndar
     return hashes[arrays.ranges(starts, counts)].view(np.int64), arrays.owners_of(counts)
 
 
-def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
+def shared_shingles(documents: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """For documents with unique ids: ``doc_id``, the ``size`` of its set, and the sorted hashes that are ``shared``.
 
-    A-Z are lower-cased. A shingle that several documents of one slice have is known to be shared, and goes on to its
-    shard only once. So a passage in a third of all documents does not swamp a shard.
+    A-Z are lower-cased. A shard gets the shingles of about ``shard_bytes`` of text. A shingle that several documents
+    of one slice have is known to be shared, and goes on to its shard only once. So a passage in a third of all
+    documents does not swamp a shard.
     """
     spark, texts = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shuffle_partitions(spark), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
+    shards = max(shuffle_partitions(spark), math.ceil(text_bytes / shard_bytes))
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The fewer and larger the shards, the more slices share a message.
+        waiting, waiting_bytes = [], 0
         for batch in batches:
             for part in arrays.slices(batch["text"], SLICE_BYTES, len(batch)):
-                yield from _announce(batch["doc_id"][part].to_numpy(), batch["text"][part], width, shards)
-
-    ship_library(spark)
+                waiting.append(_findings(batch["doc_id"][part].to_numpy(), batch["text"][part], width))
+                waiting_bytes += sum(pairs.nbytes for pairs in waiting[-1].values())
+                if waiting_bytes >= shard_bytes // 2:
+                    yield from _pack_all(waiting, shards)
+                    waiting, waiting_bytes = [], 0
+        yield from _pack_all(waiting, shards)
+
+    prepare_executors(spark)
     # A task that runs again must cut the same slices, or its messages would not fit those that were already read.
     messages = texts.sortWithinPartitions("doc_id").mapInArrow(announce, _MESSAGES)
     sieved = messages.repartitionById(shards, "shard").mapInArrow(lambda received: _sieve(received, shards), _MESSAGES)
     return sieved.repartitionById(shards, "shard").mapInArrow(_gather, "doc_id long, size long, shared array<long>")
 
 
-def _announce(ids: np.ndarray, texts: pa.Array, width: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _findings(ids: np.ndarray, texts: pa.Array, width: int) -> dict[int, np.ndarray]:
     """For one slice: the sizes of its sets, what it shares within itself, and each distinct shingle with one owner."""
     hashes, owners = shingle_hashes(arrays.Words.of(pc.ascii_lower(texts)), width)
     distinct, numbers = np.unique(hashes, return_inverse=True)
@@ -76,9 +81,11 @@ def _announce(ids: np.ndarray, texts: pa.Array, width: int, shards: int) -> Iter
     np.maximum.at(an_owner, numbers, owners)
     # Runs of one owner compress to next to nothing in the shuffle.
     is_sent = an_owner[numbers] == owners
-    yield _pack(_SIZE, ids, np.bincount(owners, minlength=len(ids)), shards)
-    yield _pack(_SHARED, ids[owners[is_shared]], distinct[numbers[is_shared]], shards)
-    yield _pack(_UNDECIDED, ids[owners[is_sent]], distinct[numbers[is_sent]], shards)
+    return {
+        _SIZE: np.stack([ids, np.bincount(owners, minlength=len(ids))]),
+        _SHARED: np.stack([ids[owners[is_shared]], distinct[numbers[is_shared]]]),
+        _UNDECIDED: np.stack([ids[owners[is_sent]], distinct[numbers[is_sent]]]),
+    }
 
 
 def _sieve(messages: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -107,6 +114,11 @@ def _gather(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"doc_id": ids[by_id], "size": sizes[by_id], "shared": shared})
 
 
+def _pack_all(findings: list[dict[int, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    for kind in findings[0] if findings else ():
+        yield _pack(kind, *np.hstack([of_slice[kind] for of_slice in findings]), shards)
+
+
 def _pack(kind: int, owners: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
     addresses = (values if kind == _UNDECIDED else owners).view(np.uint64) * _MULTIPLIER >> np.uint64(32)
     shard = (addresses % shards).astype(np.min_scalar_type(shards))

@@ -23,7 +23,7 @@ SLICE_BYTES, SLICE_ROWS = 4 * 2**20, 2048
 _shipping, _shipped_to = Lock(), set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
     """Put this library on the Python path of all executors, present and future, once per application."""
     context = spark.sparkContext
     with _shipping:
@@ -59,5 +59,5 @@ def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], retu
             for part in slices(texts, SLICE_BYTES, SLICE_ROWS):
                 yield function(texts[part])
 
-    ship_library(spark)
+    prepare_executors(spark)
     return F.arrow_udf(in_slices, returns)(readable_text())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm import arrays, tiles
 from wardhouse.llm.corpus import bounded_sample, is_finite_vector, one_row_per_id
 from wardhouse.llm.projection_forest import NO_BALL, Forest, ForestShape, unit_rows
-from wardhouse.llm.tasks import ship_library
+from wardhouse.llm.tasks import prepare_executors
 from wardhouse.operators.graphs import connected_components
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -79,7 +79,7 @@ def _index(distinct: Snapshot, threshold: float, shape: ForestShape) -> DataFram
             leaves = arrays.list_array(*forest.value.leaves(units))
             yield arrays.struct_array(leaves=leaves, ball=forest.value.balls(units))
 
-    ship_library(spark)
+    prepare_executors(spark)
     place = F.arrow_udf(descend, "leaves array<long>, ball long")(F.col("embedding"))
     return materialize(distinct.rows.withColumn("place", place).select(*distinct.rows.columns, "place.*"))
 
