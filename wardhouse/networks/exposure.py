@@ -9,7 +9,6 @@ from wardhouse.catalog import job
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import took_place
 from wardhouse.layers.records import Records
-from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot
 
@@ -26,17 +25,18 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     everyone = Snapshot(attendances.withColumn("slot", F.floor(F.unix_date("day") / contagious_days)))
     busy_sessions = HotKeys.of(everyone.rows, _SESSION, "patient_id").stored()
     busy_patients = HotKeys.of(everyone.rows, _PATIENT_SLOT, _SESSION).stored()
-    arrivals, levels = everyone.rows.where("exposed"), []
+    arrivals, levels, reached = everyone.rows.where("exposed"), [], None
     while True:
         sessions = Snapshot(arrivals.select(_SESSION).distinct())
         unreached = sessions.rows
         if levels:
-            revisited = lookup(union_all(levels), sessions.rows, _SESSION, "semi", hot=busy_sessions)
+            revisited = lookup(reached, sessions.rows, _SESSION, "semi", hot=busy_sessions)
             unreached = unreached.join(revisited.select(_SESSION).distinct(), _SESSION, "anti")
         attending = lookup(everyone.rows.drop("exposed"), unreached, _SESSION, "semi", hot=busy_sessions)
         frontier = Snapshot(attending.withColumn("distance", F.lit(len(levels))), count=F.count("*"))
         sessions.release()
-        levels.append(frontier.rows)
+        reached = frontier.with_rows_of(levels)
+        levels.append(frontier)
         if not frontier.metrics["count"]:
             break
         carried = lookup(everyone.rows, _carriers(frontier.rows), _PATIENT_SLOT, hot=busy_patients)
@@ -44,11 +44,7 @@ def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
         arrivals = carried.where((F.col("first_in_slot") < F.col("day")) | is_recent)
     everyone.release()
     nearest = F.min(F.struct("distance", "day"))
-    return (
-        union_all(levels)
-        .groupBy("patient_id")
-        .agg(nearest["distance"].alias("distance"), nearest["day"].alias("exposed_on"))
-    )
+    return reached.groupBy("patient_id").agg(nearest["distance"].alias("distance"), nearest["day"].alias("exposed_on"))
 
 
 def _carriers(exposures: DataFrame) -> DataFrame:

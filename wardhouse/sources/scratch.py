@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,6 +62,11 @@ class Snapshot:
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
         self.metrics = observation.get if metrics else {}
 
+    def with_rows_of(self, others: Iterable[Snapshot]) -> DataFrame:
+        """These rows and those of other snapshots with the same columns, as a single scan."""
+        folders = [snapshot._folder for snapshot in [self, *others]]
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)
+
     def release(self) -> None:
         """Free the storage, once nothing will read ``rows`` again."""
         files.remove(self.rows.sparkSession, self._folder)
