@@ -2,7 +2,7 @@ import textwrap
 
 from tests.llm.support import frame, prose
 from tests.support import physical_plan, rows_of
-from wardhouse.llm.license_templates import RESERVED, TEMPLATES
+from wardhouse.llm.license_templates import TEMPLATES
 from wardhouse.llm.licenses import scan_licenses
 
 

@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import struct_array
 from wardhouse.llm.corpus import bounded_sample, with_fields
