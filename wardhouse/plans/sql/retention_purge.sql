@@ -34,7 +34,8 @@ SELECT
     count(*) FILTER (is_erased) AS rows_erased,
     count(*) FILTER (NOT is_erased) AS rows_after
 FROM (
-    SELECT * FROM unnest(['bronze', 'silver', 'gold']) l(layer), unnest(['patients', 'encounters', 'treatments']) d(dataset)
+    SELECT *
+    FROM unnest(['bronze', 'silver', 'gold']) l(layer), unnest(['patients', 'encounters', 'treatments']) d(dataset)
 )
 LEFT JOIN judged USING (layer, dataset)
 GROUP BY ALL
