@@ -17,6 +17,10 @@ from wardhouse.llm.packing import place_pieces
 from wardhouse.llm.pii import starter_detector
 from wardhouse.sources.scratch import Snapshot, materialize
 
+# A line in more than six documents is boilerplate. One in fewer is mostly part of a copy, which the next stage drops
+# whole; without its unchanged lines a near copy would no longer resemble its original, and its rest would stay.
+BOILERPLATE_DOCUMENTS = 7
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects.
@@ -28,11 +32,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template an earlier document has, and the documents of which that leaves nothing.
+    """Drop boilerplate lines from all but the first document that has them, and documents that have nothing else.
 
     Texts that were null or blank before stay, as do rows without an id. Rows with one id become one.
     """
-    cleaned = drop_recurring_lines(_wrapped(docs))
+    cleaned = drop_recurring_lines(_wrapped(docs), min_documents=BOILERPLATE_DOCUMENTS)
     return _unwrapped(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), F.col("text"))
 
 
