@@ -52,33 +52,34 @@ class TemplateTree:
         return parsed
 
     def _descend(self, lines: DataFrame) -> DataFrame:
-        """Add the ``tokens`` with numbers masked, their hash as ``shape``, and the ``leaf`` if any of them may vary."""
-        split = lines.withColumn("tokens", F.array_remove(F.split("line", r"\s"), ""))
-        leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, self.leading_tokens))
-        return split.withColumn("tokens", _numbers_masked(F.col("line"), F.col("tokens"))).withColumns(
-            {"leaf": F.when(F.size("tokens") > self._constants(), leaf), "shape": F.xxhash64("tokens")}
+        """Add the ``masked`` line, its hash as ``shape``, its ``width`` in tokens, and its ``leaf`` if any may vary."""
+        line, spaced, width, is_plain = map(F.col, ["line", "spaced", "width", "is_plain"])
+        leaf = F.xxhash64(width, F.substring_index("masked", " ", self.leading_tokens))
+        # Most lines have single spaces and no digit, and need not be taken apart.
+        return (
+            lines.withColumn("is_plain", ~line.rlike(r"[0-9\t-\r]") & ~line.contains("  "))
+            .withColumn("spaced", F.trim(F.when(is_plain, line).otherwise(F.regexp_replace(line, r"\s+", " "))))
+            .withColumn("width", F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1)
+            .withColumn("masked", F.when(is_plain, spaced).otherwise(_numbers_masked(spaced, width)))
+            .withColumns({"leaf": F.when(width > self._constants(), leaf), "shape": F.xxhash64("masked")})
         )
 
     def _cells(self, descended: DataFrame) -> DataFrame:
-        """The tokens of each shape below its leaf, and how many of them are ``needed`` as constants."""
-        below_leaf = F.slice("tokens", self.leading_tokens + 1, F.size("tokens"))
+        """The ``tokens`` of each shape below its leaf, and how many of them are ``needed`` as constants."""
+        below_leaf = F.slice(F.split("masked", " "), self.leading_tokens + 1, F.col("width"))
         needed = (self._constants() - self.leading_tokens).cast("int")
         return descended.select("leaf", "shape", below_leaf.alias("tokens"), needed.alias("needed"))
 
     def _constants(self) -> Column:
         fewest = max(self.min_constants, self.leading_tokens + 1)
-        return F.greatest(F.ceil(F.size("tokens") * self.similarity), F.lit(fewest))
+        return F.greatest(F.ceil(F.col("width") * self.similarity), F.lit(fewest))
 
 
-def _numbers_masked(line: Column, tokens: Column) -> Column:
+def _numbers_masked(line: Column, width: Column) -> Column:
     """Tokens with a digit are variable fields from the start, unless they make up most of the line, as in a table."""
-
-    def has_digit(text: Column) -> Column:
-        return text.rlike("[0-9]")
-
-    is_mostly_words = 2 * F.size(F.filter(tokens, has_digit)) <= F.size(tokens)
-    masked = F.transform(tokens, lambda token: F.when(has_digit(token), "<*>").otherwise(token))
-    return F.when(has_digit(line) & is_mostly_words, masked).otherwise(tokens)
+    with_digit = F.lit(r"(?<!\S)[^ 0-9]*+[0-9]\S*")
+    is_mostly_words = 2 * F.regexp_count(line, with_digit) <= width
+    return F.when(is_mostly_words, F.regexp_replace(line, with_digit, "<*>")).otherwise(line)
 
 
 def _siblings(index: DataFrame) -> DataFrame:
