@@ -49,10 +49,10 @@ _CLASS_OF_BYTE[list(string.digits.encode())] = _DIGIT
 _CLASS_OF_BYTE[list(string.punctuation.encode())] = _MARK
 _CLASS_OF_BYTE[[0xC2, 0xE1, 0xE2, 0xE3]] = _WIDE_UNSURE
 
-# A process forgets its encoded chunks once they take about this much memory.
-_MEMO_BYTES, _BYTES_PER_ENTRY = 96 * 2**20, 160
+# Once its encoded chunks take this much memory, a process forgets all but those of the batch at hand.
+_MEMO_BYTES = 32 * 2**20
 # The library needs some hundred bytes of memory for each byte that it is given.
-_BYTES_PER_CALL = 2**17
+_BYTES_PER_CALL = 2**13
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ class Codec:
             spellings[number] = token.translate(_CHARACTER_TO_BYTE).encode("latin-1")
         self._spellings = pa.array(spellings, pa.binary())
         self._widths = pc.binary_length(self._spellings).to_numpy()
-        self._memo, self._memo_bytes = {}, 0
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -138,24 +138,23 @@ class Codec:
         return list_array(begun[bounds[:-1] + 1] - 1 - earlier, counts), list_array(begun[bounds[1:]] - earlier, counts)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.BinaryArray:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo, keys = self._memo, chunks.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(memo.get, keys)), pa.binary())
-        unseen = chunks.filter(packed.is_null())
-        for part in slices(unseen, _BYTES_PER_CALL, len(unseen)):
-            self._remember(unseen[part])
-        fresh = pa.array([memo[key] for key in unseen.to_numpy(zero_copy_only=False)], pa.binary())
-        return pc.replace_with_mask(packed, packed.is_null(), fresh)
-
-    def _remember(self, chunks: pa.Array) -> None:
-        keys = chunks.to_numpy(zero_copy_only=False)
-        words = [key.decode() for key in keys]
+        """The ids of distinct chunks in binary form, from memory as far as possible."""
+        matches, places = pc.index_in(self._known_chunks, chunks), np.full(len(chunks), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        unseen = chunks.filter(places < 0)
+        places[places < 0] = len(self._known_chunks) + np.arange(len(unseen))
+        merged = [self._merge(unseen[part]) for part in slices(unseen, _BYTES_PER_CALL, len(unseen))]
+        self._known_chunks = pa.concat_arrays([self._known_chunks, unseen])
+        self._known_ids = pa.concat_arrays([self._known_ids, *merged])
+        ids = self._known_ids.take(places)
+        if self._known_chunks.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._known_chunks, self._known_ids = chunks, ids
+        return ids
+
+    def _merge(self, chunks: pa.Array) -> pa.BinaryArray:
+        words = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         numbers = np.array(self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
-        content, offsets = flat_bytes(chunks)
-        packed = binary_array(numbers, np.searchsorted(offsets_of(self._widths[numbers]), offsets))
-        self._memo.update(zip(keys, packed.to_numpy(zero_copy_only=False)))
-        self._memo_bytes += content.nbytes + numbers.nbytes + _BYTES_PER_ENTRY * len(keys)
+        return binary_array(numbers, np.searchsorted(offsets_of(self._widths[numbers]), flat_bytes(chunks)[1]))
 
 
 @lru_cache(maxsize=1)
