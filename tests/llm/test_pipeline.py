@@ -12,7 +12,9 @@ from wardhouse.sources.scratch import materialize
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     texts = {n: prose(n, 60) if n < 40 else prose(n, 60).replace(" ", " | ") for n in range(90)}
+    texts[1] += f"\n{prose(200, 60)}"
     texts |= {
+        **dict.fromkeys(range(110, 115), "follow us"),
         100: f"{prose(100, 60)}\nfollow us",
         101: f"{prose(101, 60)}\nfollow us",
         102: texts[0],
@@ -44,7 +46,7 @@ def test_each_stage_acts_on_its_own_case_and_nothing_else(spark, corpus_dir, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
     plan = corpus_pipeline.run(spark, corpus_dir)
     changed = [{row[0] for row in before - after} for before, after in zip(inputs, inputs[1:])]
-    assert changed == [set(range(40, 90)), {101, 102}, {103}, {104}]
+    assert changed == [set(range(40, 90)), {101, *range(110, 115)}, {102, 103}, {104}]
     rewritten = {101: prose(101, 60), 104: f"{prose(104, 60)} [EMAIL]"}
     assert inputs[-1] - inputs[0] == {(n, text, len(text), "extra") for n, text in rewritten.items()}
     assert {row.doc_id for row in plan.collect()} == {row[0] for row in inputs[-1]}
