@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm import arrays
-from wardhouse.llm.tasks import SLICE_BYTES, prepare_executors, readable_text
+from wardhouse.llm.tasks import SLICE_BYTES, prepare_executors, readable_text, release_memory
 from wardhouse.session import shuffle_partitions
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -112,6 +112,7 @@ def _gather(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = order[arrays.run_starts(owners[order]) | arrays.run_starts(hashes[order])]
     shared = arrays.list_array(hashes[order], np.diff(np.searchsorted(owners[order], ids[by_id]), append=len(order)))
     yield pa.record_batch({"doc_id": ids[by_id], "size": sizes[by_id], "shared": shared})
+    release_memory()
 
 
 def _pack_all(findings: list[dict[int, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:

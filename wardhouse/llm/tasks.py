@@ -14,17 +14,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import slices
+from wardhouse.session import apply_defaults
 from wardhouse.sources import files
 from wardhouse.sources.scratch import temporary_folder
 
 # A task works on this much text at a time, or on one whole document if that is longer.
-SLICE_BYTES, SLICE_ROWS = 4 * 2**20, 2048
+SLICE_BYTES, SLICE_ROWS = 5 * 2**20, 2048
+# A batch is held several times over on its way to Python, outside the heap. Most batches of this size are one slice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _shipping, _shipped_to = Lock(), set()
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Put this library on the Python path of all executors, present and future, once per application."""
+    """Put this library on the Python path of all executors, and ask for small batches unless a size is set."""
+    apply_defaults(spark, _SMALL_BATCHES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -46,6 +50,12 @@ def _add_modules(archive: ZipFile, folder: resources.abc.Traversable, name: str)
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
+def release_memory() -> None:
+    """For the end of a task. Its process waits for the next one, and would hold on to all that it has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def readable_text() -> Column:
     """The column ``text`` as Python gets it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
@@ -58,6 +68,7 @@ def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], retu
         for texts in batches:
             for part in slices(texts, SLICE_BYTES, SLICE_ROWS):
                 yield function(texts[part])
+        release_memory()
 
     prepare_executors(spark)
     return F.arrow_udf(in_slices, returns)(readable_text())
