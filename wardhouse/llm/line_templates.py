@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import one_row_per_id
 from wardhouse.operators.joins import HotKeys, lookup
+from wardhouse.session import temporary_defaults
 from wardhouse.sources.scratch import Snapshot, materialize
 
 _PLACE = ["doc_id", "line_no"]
 # Line numbers grow with the corpus and are not to be broadcast. They are far smaller than the texts that they are
 # joined to, though, so a partition of them fits in a hash table and the texts need no sort.
 _WITHOUT_SORTING = "shuffle_hash"
+# The joins on hashes skip their sorts too, where Spark measures that each partition of the smaller side is this small.
+_HASH_SMALL_SIDES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,13 @@ def drop_recurring_lines(
     one ``doc_id`` give one row, and rows without an id pass unchanged. An empty table gives an empty one.
     """
     documents = one_row_per_id(documents, "doc_id")
-    parsed = tree.parse(documents)
+    with temporary_defaults(documents.sparkSession, _HASH_SMALL_SIDES):
+        dropped = _recurring_lines(tree.parse(documents), min_documents, keep_first)
+    return _without_lines(documents, dropped)
+
+
+def _recurring_lines(parsed: Snapshot, min_documents: int, keep_first: bool) -> DataFrame:
+    """The stored numbers of the lines that are to be ``dropped`` from each document."""
     recurring = (
         parsed.rows.groupBy("template")
         .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
@@ -134,7 +143,7 @@ def drop_recurring_lines(
         repeats = repeats.where(F.col("doc_id") != F.col("first_id"))
     dropped = materialize(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("dropped")))
     parsed.release()
-    return _without_lines(documents, dropped)
+    return dropped
 
 
 def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
