@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import components, documents, prose, words
 from tests.support import assert_survives_lost_output, rows_of
@@ -85,6 +87,17 @@ def test_sieve_survives_lost_shuffle_output(spark):
     assert_survives_lost_output(shared_shingles(rows, 5, 2000), shuffles=3)
 
 
+def test_hundreds_of_shards_share_a_few_tasks(spark):
+    texts = [f"{prose(n % 150, 30)} {prose(1000 + n, 10)}" for n in range(200)]
+    holders = Counter(shingle for text in texts for shingle in shingles(text))
+    sieved = shared_shingles(documents(spark, enumerate(texts)), 5, 100)
+    found = rows_of(sieved.select("doc_id", "size", F.size("shared"), F.spark_partition_id()))
+    assert [row[:3] for row in found] == [
+        (n, len(own), sum(holders[shingle] > 1 for shingle in own)) for n, own in enumerate(map(shingles, texts))
+    ]
+    assert 8 <= len({row[3] for row in found}) <= 32
+
+
 def test_odd_rows(spark):
     long = prose(1, 900_000)
     texts = [None, None, "", " \n", "One  two", "one\vTWO ", "É", "é", "a a a a a a", "a a a a", long, f"{long} end"]

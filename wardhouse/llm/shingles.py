@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardhouse.llm import arrays
@@ -24,6 +24,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A message pairs document ids with values: shingles that may be shared, shingles that are, or sizes of sets.
 _MESSAGES = "shard int, kind int, owners binary, values binary"
 _UNDECIDED, _SHARED, _SIZE = range(3)
+_TASKS_PER_PARTITION = 4
 
 
 def shingle_hashes(words: arrays.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +47,9 @@ def shared_shingles(documents: DataFrame, width: int, shard_bytes: int) -> DataF
     A-Z are lower-cased. A shard gets the shingles of about ``shard_bytes`` of text. A shingle that several documents
     of one slice have is known to be shared, and goes on to its shard only once. So a passage in a third of all
     documents does not swamp a shard.
+
+    Shards grow in number with the corpus, but tasks follow ``spark.sql.shuffle.partitions``: a task takes its shards
+    one after the other and holds only one in memory. So millions of shards do not need millions of partitions.
     """
     spark, texts = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -63,11 +67,18 @@ def shared_shingles(documents: DataFrame, width: int, shard_bytes: int) -> DataF
                     waiting, waiting_bytes = [], 0
         yield from _pack_all(waiting, shards)
 
+    def sieve(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sieve(received, shards)
+
+    def by_shard(sent: DataFrame) -> GroupedData:
+        tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+        return sent.repartitionById(tasks, "shard").groupBy("shard")
+
     prepare_executors(spark)
     # A task that runs again must cut the same slices, or its messages would not fit those that were already read.
     messages = texts.sortWithinPartitions("doc_id").mapInArrow(announce, _MESSAGES)
-    sieved = messages.repartitionById(shards, "shard").mapInArrow(lambda received: _sieve(received, shards), _MESSAGES)
-    return sieved.repartitionById(shards, "shard").mapInArrow(_gather, "doc_id long, size long, shared array<long>")
+    sieved = by_shard(messages).applyInArrow(sieve, _MESSAGES)
+    return by_shard(sieved).applyInArrow(_gather, "doc_id long, size long, shared array<long>")
 
 
 def _findings(ids: np.ndarray, texts: pa.Array, width: int) -> dict[int, np.ndarray]:
