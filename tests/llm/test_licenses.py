@@ -20,12 +20,15 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
         ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0"),
         ("CC-BY-SA-4.0", f"{prose(1, 80)}. Text is licensed under CC BY-SA 4.0"),
         ("MIT", "This project is distributed under the MIT license."),
+        ("MIT", f"{prose(2, 80)}. Licensed under MIT\nsoftware {prose(3, 80)}"),
+        ("GPL-3.0", "# Released under the GNU GPL v3"),
         (None, "She lost her driving license in the public library."),
         (None, "Copyright 2020 Example Ltd."),
     ]
     rows = [(n, f"r/{n}.c", f"{prose(n, 50)}\n{notice}\n{prose(n, 50)}") for n, (_, notice) in enumerate(notices)]
     found = scan_licenses(files(spark, rows))
     assert [name for _, name in rows_of(found.select("doc_id", "license"))] == [name for name, _ in notices]
+    assert found.where("size(other_licenses) > 0").isEmpty()
     assert "Python" not in physical_plan(found)
 
 
@@ -39,6 +42,11 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
         "a/vendor/COPYING.txt": ("GNU GPL v3", "GPL-3.0", "a/vendor/COPYING.txt"),
         "./a//vendor/lib/z.c": (None, "GPL-3.0", "a/vendor/COPYING.txt"),
         "ab/other.py": ("", None, None),
+        "ab/license_check.py": ("ISC License", "ISC", "ab/license_check.py"),
+        "c/MIT-LICENSE": ("MIT License", "MIT", "c/MIT-LICENSE"),
+        "c/main.rb": ("code", "MIT", "c/MIT-LICENSE"),
+        "d/LICENSE-2.0.txt": ("Apache 2.0 License", "Apache-2.0", "d/LICENSE-2.0.txt"),
+        "d/Main.java": ("code", "Apache-2.0", "d/LICENSE-2.0.txt"),
     }
     found = scan_licenses(files(spark, [(n, path, text) for n, (path, (text, *_)) in enumerate(tree.items())]))
     assert rows_of(found.select("doc_id", "license", "declared_in", "origin")) == [
@@ -47,6 +55,19 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     ]
 
 
+def test_bundled_licences_are_listed_and_inherited(spark):
+    bundled = "Licensed under the GNU General Public License, version 3 only\nAll rights reserved."
+    tree = {
+        "a/LICENSE": f"MIT License\n\n{prose(1, 20)}\n\n{bundled}",
+        "a/main.c": "code",
+        "a/own.c": "ISC License\nISC License\nSee also:\nthe GNU General Public License.",
+        "b/none.c": "code",
+    }
+    found = scan_licenses(files(spark, [(n, *file) for n, file in enumerate(tree.items())]))
+    listed = [(row.license, row.other_licenses) for row in found.orderBy("doc_id").collect()]
+    assert listed == [("MIT", ["GPL-3.0"]), ("MIT", ["GPL-3.0"]), ("ISC", []), (None, [])]
+
+
 def test_odd_rows_and_tied_templates(spark):
     templates, notice = [("B", "house licence"), ("A", "house licence")], "House Licence"
     rows = [(1, None, notice), (1, None, notice), (2, None, None), (3, "f", f"{prose(1, 500_000)}\n{notice}")]

@@ -11,11 +11,16 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "ISC": ["ISC License"],
+    "GPL-1.0": ["GNU General Public License, version 1", "GNU GPL v1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
@@ -85,11 +90,15 @@ _HEADERS = {
 # The titles of the long licences, by which their full texts are known.
 _TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
     "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
     "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
     "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
     "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
 }

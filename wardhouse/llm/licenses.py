@@ -22,13 +22,20 @@ from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import materialize
 
 # A line belongs to a file's licence header if it has one of these stems, wherever in the file it stands.
-LEGAL_STEMS = "licen copyright rights permi warrant distribut software conditions terms domain commons".split()
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|mit|bsd|apache))?$"
+LEGAL_STEMS = "licen copyright rights permi warrant distribut software conditions terms domain commons gpl".split()
+# Such as LICENSE, MIT-LICENSE, LICENSE-2.0.txt or COPYING.LESSER, but not source code such as license_check.py.
+_LICENSE_FILE = (
+    r"(?i)(^|/)((mit|bsd|apache|[al]?gpl)[-_])?((un)?licen[cs]e|copying)[0-9]?([-_][a-z0-9]++|\.[0-9]++)*+"
+    r"(\.(lesser|lib|mit|bsd|apache|[al]?gpl)v?[0-9]?)?(\.(txt|md|rst))?$"
+)
+_SENTENCE_END = r"(?<=\w\w[.!?])\s+|\n\s*\n"
 
 Templates = Sequence[tuple[str, str]]
 
 
-def scan_licenses(files: DataFrame, *, templates: Templates = TEMPLATES, threshold: float = 0.6) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, *, templates: Templates = TEMPLATES, threshold: float = 0.6, others_from: float = 0.8
+) -> DataFrame:
     """For rows ``(doc_id, path, text)``: each file's ``license``, its ``origin``, ``similarity`` and ``declared_in``.
 
     ``templates`` are pairs of a licence and a text that declares it. A file's own licence is that of the template
@@ -37,12 +44,17 @@ def scan_licenses(files: DataFrame, *, templates: Templates = TEMPLATES, thresho
     nothing else does. ``origin`` is ``own``, ``inherited`` from the best-matching licence file of the nearest
     directory that has one, or ``none``. Paths have ``/`` between folders and should begin with their repository.
 
+    A file may bundle code under several licences. ``other_licenses`` lists, in order, the further ones of the file that
+    the licence is declared in: each that is the best match of a sentence or line which names its version, with a cosine
+    from ``others_from`` up. That is stricter because a fragment of one licence often resembles its siblings.
+
     Texts are searched whole. A null or empty text declares nothing, and a file without a path inherits nothing. Rows
     with one ``doc_id`` count once, rows without an id are left out, other columns are ignored, and an empty table
     gives an empty one.
     """
     files = one_row_per_id(files.select("doc_id", "path", "text").dropna(subset="doc_id"), "doc_id")
-    declared = materialize(_best_matches(_passages(files), templates, threshold))
+    matches = _best_matches(_passages(files), templates, threshold)
+    declared = materialize(_declarations(matches, others_from))
     located = files.select("doc_id", "path", _directory().alias("directory"))
     inherited = _inheritance(located.select("directory").distinct(), declared.where(_is_license_file()))
     joined = lookup(located, inherited, "directory", "left", hot=HotKeys.of(located, "directory", "doc_id"))
@@ -53,7 +65,8 @@ def scan_licenses(files: DataFrame, *, templates: Templates = TEMPLATES, thresho
     return (
         joined.join(declared.drop("path"), "doc_id", "left")
         .withColumn("valid", F.when(is_own, own).otherwise(above))
-        .select("doc_id", "path", "valid.license", origin.alias("origin"), "valid.similarity", "valid.declared_in")
+        .withColumns({"origin": origin, "other_licenses": F.coalesce("valid.others", F.array())})
+        .select("doc_id", "path", "valid.license", "origin", "valid.similarity", "valid.declared_in", "other_licenses")
     )
 
 
@@ -75,7 +88,8 @@ def _passages(files: DataFrame) -> DataFrame:
         .groupBy("doc_id", "path")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n").alias("header"))
     )
-    parts = F.concat(F.split("header", r"(?<=\w\w[.!?])\s+|\n\s*\n"), F.split("header", "\n"))
+    # A notice may be a sentence over several lines, a line of several sentences, or the last words of a line.
+    parts = F.concat(*[F.split("header", end) for end in (_SENTENCE_END, "\n", f"{_SENTENCE_END}|\n")])
     passages = F.array_union(F.array("header"), F.filter(parts, _is_legal))
     return headers.select("doc_id", "path", F.posexplode(passages).alias("passage", "text"))
 
@@ -110,22 +124,34 @@ def _template_index(spark: SparkSession, templates: Templates, licences: int) ->
 
 
 def _best_matches(passages: DataFrame, templates: Templates, threshold: float) -> DataFrame:
-    """The ``match`` of each file that has one. The templates are an argument, so their index can be broadcast."""
+    """The ``match`` of each passage that has one. The templates are an argument, so their index can be broadcast."""
     licences, passage = len(dict(templates)), ["doc_id", "path", "passage"]
     index = _template_index(passages.sparkSession, templates, licences)
     # A term of no template weighs like a term of one licence.
     idf = F.coalesce("idf", F.lit(1 + math.log((1 + licences) / 2)))
+    version = F.regexp_extract("license", r"-([0-9]+(\.[1-9][0-9]*)?)", 1)
+    has_version = F.bool_or((version == "") | (version == F.col("term"))).alias("has_version")
     cosines = (
         _term_frequencies(passages, *passage)
         .join(F.broadcast(index), "term", "left")
         .withColumn("own_weight", _unit_weight(idf, *passage))
-        .select(*passage, "own_weight", F.inline("postings"))
+        .select(*passage, "term", "own_weight", F.inline("postings"))
         .groupBy(*passage, "template", "license")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"))
+        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"), has_version)
         .where(F.col("similarity") >= threshold)
     )
-    match = F.struct("license", "similarity", F.col("path").alias("declared_in"))
-    return cosines.withColumn("match", match).groupBy("doc_id", "path").agg(_best().alias("match"))
+    match = F.struct("license", "similarity", F.col("path").alias("declared_in"), "has_version")
+    return cosines.withColumn("match", match).groupBy(passage).agg(_best().alias("match"))
+
+
+def _declarations(matches: DataFrame, others_from: float) -> DataFrame:
+    """The best ``match`` among the passages of each file, with the ``others`` that they clearly declare."""
+    match = F.col("match")
+    is_clear = (match["similarity"] >= others_from) & match["has_version"] & (match["license"] != RESERVED)
+    declared = F.collect_set(F.when(is_clear, match["license"])).alias("declared")
+    others = F.sort_array(F.array_remove("declared", match["license"]))
+    per_file = matches.groupBy("doc_id", "path").agg(_best().alias("match"), declared)
+    return per_file.select("doc_id", "path", match.withField("others", others).alias("match"))
 
 
 def _best() -> Column:
