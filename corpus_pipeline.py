@@ -15,6 +15,7 @@ from wardhouse.llm.jobs import GOOD_FROM_SCORE, SEQUENCE_TOKENS, token_pieces, w
 from wardhouse.llm.line_templates import drop_recurring_lines
 from wardhouse.llm.packing import place_pieces
 from wardhouse.llm.pii import starter_detector
+from wardhouse.llm.stages import run_unfinished
 from wardhouse.sources.scratch import Snapshot, materialize
 
 # A line in more than six documents is boilerplate. One in fewer is mostly part of a copy, which the next stage drops
@@ -84,6 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays in ``output``, and stages that have finished there are skipped."""
+    return run_unfinished(spark, STAGES, sf_dir, output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole ``row``, whose columns cannot clash with the ones they add."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
