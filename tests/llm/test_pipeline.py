@@ -52,6 +52,14 @@ def test_each_stage_acts_on_its_own_case_and_nothing_else(spark, corpus_dir, mon
     assert {row.doc_id for row in plan.collect()} == {row[0] for row in inputs[-1]}
 
 
+def test_resumed_run_gives_the_same_pieces_without_running_a_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    expected = rows_of(corpus_pipeline.run(spark, corpus_dir))
+    assert rows_of(corpus_pipeline.resume(spark, corpus_dir, str(tmp_path))) == expected
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert rows_of(corpus_pipeline.resume(spark, corpus_dir, str(tmp_path))) == expected
+
+
 def test_empty_table_passes_every_stage(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, materialize(documents(spark, [])), corpus_dir).isEmpty()
