@@ -1,3 +1,5 @@
+import pytest
+
 from tests.llm.support import documents, prose
 from tests.support import physical_plan, rows_of
 from wardhouse.llm.line_templates import drop_recurring_lines
@@ -30,6 +32,23 @@ def test_first_occurrence_can_go_too_and_the_bar_counts_documents(spark):
     assert cleaned(spark, rows, min_documents=3, keep_first=False) == expected
 
 
+def test_edited_copies_can_be_spared_but_not_quotations_exact_copies_or_pages_of_one_site(spark):
+    body = [prose(n, 60) for n in range(5)]
+    texts = [
+        ["menu", prose(10, 40)],
+        ["menu", *body],
+        ["menu", f"indeed {body[0]}", f"{body[1]} indeed", *body[2:]],
+        ["menu", *body],
+        [body[0], prose(11, 60)],
+        [*body[:4], prose(12, 60)],
+    ]
+    rows = [*enumerate(map("\n".join, texts)), (6, None), (7, "")]
+    dropped = [numbers for *_, numbers in cleaned(spark, rows, spare_copies_from=0.8)]
+    assert dropped == [[], [0], [0], [0, 1, 2, 3, 4, 5], [0], [0, 1, 2, 3], [], []]
+    with pytest.raises(ValueError, match="originals"):
+        cleaned(spark, rows, spare_copies_from=0.8, keep_first=False)
+
+
 def test_odd_rows(spark):
     long = "\n".join(["menu"] * 30_000 + [prose(1, 100_000)])
     rows = [(1, "menu"), (1, "menu"), (2, None), (3, ""), (None, "menu"), (4, long), (5, "menu\na"), (5, "menu\nb")]

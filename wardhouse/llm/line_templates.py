@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import one_row_per_id
+from wardhouse.llm.outlines import outside_edited_copies
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.session import temporary_defaults
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -115,35 +116,46 @@ def _generalise(siblings: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(
-    documents: DataFrame, *, tree: TemplateTree = TemplateTree(), min_documents: int = 2, keep_first: bool = True
+    documents: DataFrame,
+    *,
+    tree: TemplateTree = TemplateTree(),
+    min_documents: int = 2,
+    keep_first: bool = True,
+    spare_copies_from: float | None = None,
 ) -> DataFrame:
     """Remove from ``text`` each line whose template occurs in at least ``min_documents`` documents.
 
     With ``keep_first`` the document with the least id keeps such lines, so that no content vanishes from the corpus.
+    If near duplicates are removed next, pass their similarity as ``spare_copies_from``. A document that looks like an
+    edited copy of the first one with a line then keeps that line, so that it can still be recognised and dropped whole.
+
     Adds ``n_lines``, counted before, ``n_dropped``, and ``dropped_lines``, their numbers from 0. Columns with these
     names are replaced and all others stay. Lines end at ``\\n`` and are read whole, however long. Blank lines always
     stay, and so do lines that repeat within one document only. A null text stays null and has no lines. Rows with
     one ``doc_id`` give one row, and rows without an id pass unchanged. An empty table gives an empty one.
     """
+    if spare_copies_from is not None and not keep_first:
+        raise ValueError("copies can only be spared if their originals keep their lines")
     documents = one_row_per_id(documents, "doc_id")
     with temporary_defaults(documents.sparkSession, _HASH_SMALL_SIDES):
-        dropped = _recurring_lines(tree.parse(documents), min_documents, keep_first)
+        parsed = tree.parse(documents)
+        repeats = _recurring_lines(parsed.rows, min_documents, keep_first)
+        if spare_copies_from is not None:
+            repeats = outside_edited_copies(repeats, documents, spare_copies_from)
+        dropped = materialize(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("dropped")))
+    parsed.release()
     return _without_lines(documents, dropped)
 
 
-def _recurring_lines(parsed: Snapshot, min_documents: int, keep_first: bool) -> DataFrame:
-    """The stored numbers of the lines that are to be ``dropped`` from each document."""
+def _recurring_lines(parsed: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+    """The places of the lines whose template recurs, each with the ``first_id`` of a document that has it."""
     recurring = (
-        parsed.rows.groupBy("template")
+        parsed.groupBy("template")
         .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
         .where(F.col("documents") >= min_documents)
     )
-    repeats = lookup(parsed.rows, recurring, "template", hot=HotKeys.of(parsed.rows, "template", _PLACE))
-    if keep_first:
-        repeats = repeats.where(F.col("doc_id") != F.col("first_id"))
-    dropped = materialize(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("dropped")))
-    parsed.release()
-    return dropped
+    repeats = lookup(parsed, recurring, "template", hot=HotKeys.of(parsed, "template", _PLACE))
+    return repeats.where(F.col("doc_id") != F.col("first_id")) if keep_first else repeats
 
 
 def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:

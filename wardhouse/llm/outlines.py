@@ -1,0 +1,61 @@
+"""Tell an edited copy of a document from one that only shares some lines with it, without shuffling either text.
+
+A copy that has lost its unchanged lines no longer resembles its original. A later search for near duplicates then
+misses it, and its edited lines stay in the corpus. An outline has a fixed size and knows each line by its two ends,
+of which an edit seldom changes both. Everything is done with built-in functions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardhouse.operators.joins import HotKeys, lookup
+from wardhouse.sources.scratch import materialize
+
+_OUTLINE_LINES, _END_TOKENS = 16, 2
+
+
+def outside_edited_copies(repeats: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Of lines ``(doc_id, line_no, first_id)``, those whose document is no edited copy of the document ``first_id``.
+
+    It counts as one if their outlines resemble each other by ``similarity`` or more, unless its text equals that of a
+    document that it repeats: nothing would be left of such a copy.
+    """
+    outlines = materialize(documents.select("doc_id", _outline(F.col("text")).alias("own")))
+    borrowed = materialize(repeats.groupBy("doc_id", "first_id").agg(F.collect_list("line_no").alias("numbers")))
+    hot = HotKeys.of(borrowed, "first_id", "doc_id")
+    own, source = F.col("own"), F.col("source")
+    return (
+        lookup(borrowed, outlines.toDF("first_id", "source"), "first_id", hot=hot)
+        .join(outlines, "doc_id")
+        .withColumns({"is_equal": own["digest"] == source["digest"], "resemblance": _resemblance(own, source)})
+        .withColumn("is_exact_copy", F.bool_or("is_equal").over(Window.partitionBy("doc_id")))
+        .where(F.col("is_exact_copy") | (F.col("resemblance") < similarity))
+        .select("doc_id", F.explode("numbers").alias("line_no"))
+    )
+
+
+def _outline(text: Column) -> Column:
+    """The ``digest`` and ``length`` of a text, and the ``length``, ``head`` and ``tail`` of its longest ``lines``."""
+
+    def described(line: Column) -> Column:
+        head, tail = (F.hash(F.substring_index(F.trim(line), " ", tokens)) for tokens in (_END_TOKENS, -_END_TOKENS))
+        return F.struct(F.octet_length(line).alias("length"), head.alias("head"), tail.alias("tail"))
+
+    longest = F.slice(F.sort_array(F.transform(F.split(text, "\n"), described), asc=False), 1, _OUTLINE_LINES)
+    return F.struct(F.xxhash64(text).alias("digest"), F.octet_length(text).alias("length"), longest.alias("lines"))
+
+
+def _resemblance(own: Column, source: Column) -> Column:
+    """About the Jaccard similarity that two texts would have if their lines with a common end were equal."""
+
+    def has_match(line: Column) -> Column:
+        return F.exists(source["lines"], lambda one: (one["head"] == line["head"]) | (one["tail"] == line["tail"]))
+
+    def total(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0.0), lambda so_far, line: so_far + line["length"])
+
+    matched = total(F.filter(own["lines"], has_match)) / total(own["lines"])
+    shared = F.least(matched * own["length"], source["length"])
+    return shared / (own["length"] - shared + source["length"])
