@@ -18,9 +18,7 @@ from wardhouse.llm.pii import starter_detector
 from wardhouse.llm.stages import run_unfinished
 from wardhouse.sources.scratch import Snapshot, materialize
 
-# A line in more than six documents is boilerplate. One in fewer is mostly part of a copy, which the next stage drops
-# whole; without its unchanged lines a near copy would no longer resemble its original, and its rest would stay.
-BOILERPLATE_DOCUMENTS = 7
+NEAR_DUPLICATE_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +31,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines from all but the first document that has them, and documents that have nothing else.
+    """Drop recurring lines from all but the first document that has them, and documents that have nothing else.
 
+    An edited copy keeps what it shares with its original, so that the next stage can recognise it and drop it whole.
     Texts that were null or blank before stay, as do rows without an id. Rows with one id become one.
     """
-    cleaned = drop_recurring_lines(_wrapped(docs), min_documents=BOILERPLATE_DOCUMENTS)
+    cleaned = drop_recurring_lines(_wrapped(docs), spare_copies_from=NEAR_DUPLICATE_PERCENT / 100)
     return _unwrapped(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), F.col("text"))
 
 
@@ -47,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts and rows without an id are duplicates of nothing, and stay. Rows with one id become one.
     """
     docs = one_row_per_id(docs, "doc_id")
-    components = JaccardJoin.of(docs).components()
+    components = JaccardJoin.of(docs, percent=NEAR_DUPLICATE_PERCENT).components()
     surplus = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return _wrapped(docs).join(surplus, "doc_id", "anti").select("row.*")
 
