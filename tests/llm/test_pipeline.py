@@ -8,6 +8,8 @@ from tests.llm.support import documents, frame, prose
 from tests.support import rows_of
 from wardhouse.sources.scratch import materialize
 
+NEAR_COPIES = range(120, 130)
+
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
@@ -18,11 +20,12 @@ def corpus_dir(spark, tmp_path_factory):
         100: f"{prose(100, 60)}\nfollow us",
         101: f"{prose(101, 60)}\nfollow us",
         102: texts[0],
-        103: f"indeed {texts[1]}",
+        103: f"{prose(103, 60)}\n{prose(200, 60)}",
         104: f"{prose(104, 60)} jo@example.org",
         105: None,
         106: "",
         107: prose(107, 50_000),
+        **{n: f"{prose(n, 1)} {texts[1]}" for n in NEAR_COPIES},
     }
     folder = tmp_path_factory.mktemp("corpus")
     rows = documents(spark, [*texts.items(), (2, texts[2]), (None, prose(108, 60))])
@@ -46,8 +49,8 @@ def test_each_stage_acts_on_its_own_case_and_nothing_else(spark, corpus_dir, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
     plan = corpus_pipeline.run(spark, corpus_dir)
     changed = [{row[0] for row in before - after} for before, after in zip(inputs, inputs[1:])]
-    assert changed == [set(range(40, 90)), {101, *range(110, 115)}, {102, 103}, {104}]
-    rewritten = {101: prose(101, 60), 104: f"{prose(104, 60)} [EMAIL]"}
+    assert changed == [set(range(40, 90)), {101, 102, 103, *range(110, 115)}, set(NEAR_COPIES), {104}]
+    rewritten = {101: prose(101, 60), 103: prose(103, 60), 104: f"{prose(104, 60)} [EMAIL]"}
     assert inputs[-1] - inputs[0] == {(n, text, len(text), "extra") for n, text in rewritten.items()}
     assert {row.doc_id for row in plan.collect()} == {row[0] for row in inputs[-1]}
 
