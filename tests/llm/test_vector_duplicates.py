@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.llm.support import components, frame
 from tests.support import rows_of
+from wardhouse.llm import tiles
 from wardhouse.llm.projection_forest import Forest, ForestShape, unit_rows
 from wardhouse.llm.vector_duplicates import near_duplicate_vectors
 
@@ -42,6 +43,17 @@ def test_links_equal_brute_force_with_a_third_of_the_rows_in_one_crowd(spark):
     assert rows_of(found) == [(n, is_link[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_crowds_that_the_sample_misses_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, placed, cover = np.random.default_rng(2), [], tiles.covering_tiles
+    centre = unit_rows(draw.normal(size=(1, 32)))
+    vectors = turned(draw, np.repeat(np.vstack([centre, -centre]), 1000, axis=0), 0.99999)
+    monkeypatch.setattr(tiles, "covering_tiles", lambda *given: placed.append(cover(*given)) or placed[-1])
+    rows = embeddings(spark, enumerate(vectors.tolist(), -1000))
+    found = near_duplicate_vectors(rows, shape=ForestShape(leaf_size=32, sample_size=2), block_rows=64)
+    assert rows_of(found) == [(n, 999, n // 1000 * 1000, n % 1000 == 0) for n in range(-1000, 1000)]
+    assert placed[0].where("low != high").isEmpty()
+
+
 def test_odd_rows(spark):
     useless = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     alike = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1.0, -0.0]), (22, [1e300]), (None, [1.0, 0.0])]

@@ -10,12 +10,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-NO_BALL = -1
+from wardhouse.llm.arrays import flat_lists
 
 # A node gets a median of its own while it has about this many sampled vectors. Deeper nodes use their ancestor's.
 _SAMPLED_PER_NODE = 64
-_SAMPLED_PER_BALL = 3
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class ForestShape:
         leaf_size: Vectors per leaf before spill. It sets the depth, which grows with the logarithm of the rows.
         spill: Half the width of the overlap at a cut, as a share of the distance of a pair at the threshold.
         forks: How often one path may spill on its way down. After that it follows the side that it is on.
-        sample_size: The most vectors on which cuts and balls are fitted.
+        sample_size: The most vectors on which the cuts are fitted.
     """
 
     trees: int = 8
@@ -40,9 +40,7 @@ class ForestShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees, and the centres of the dense balls that the sample showed.
-
-    A ball has half the threshold's angle as its radius, so any two vectors in it are linked without being compared.
+    """Fitted trees.
 
     Attributes:
         directions: By level, tree and component.
@@ -54,25 +52,19 @@ class Forest:
     fitted: int
     margin: float
     forks: int
-    centres: np.ndarray
-    ball_cosine: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, threshold: float, shape: ForestShape) -> Forest:
         """Fit to a ``sample`` of the unit vectors of a table with so many ``rows``."""
-        ball_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-        groups = _close_groups(sample, threshold)
-        dense = sorted((group for group in groups if len(group) >= _SAMPLED_PER_BALL), key=len, reverse=True)
-        centres = unit_rows(np.array([sample[group].sum(axis=0) for group in dense]).reshape(-1, sample.shape[1]))
         # A crowd of near copies counts once. It would otherwise draw the cuts right through itself.
-        spread = sample[[group[0] for group in groups]]
+        spread = sample[[group[0] for group in close_groups(sample, threshold)]]
 
         depth = math.ceil(math.log2(max(rows / shape.leaf_size, 1)))
         fitted = int(math.log2(max(len(spread) / _SAMPLED_PER_NODE, 1)))
         directions = np.random.default_rng(shape.seed).normal(size=(depth, shape.trees, sample.shape[1]))
         cuts = np.stack([_medians(directions[:, tree] @ spread.T, fitted) for tree in range(shape.trees)], axis=1)
         margin = shape.spill * math.sqrt(2 - 2 * threshold)
-        return cls(directions, cuts, fitted, margin, shape.forks, centres, ball_cosine)
+        return cls(directions, cuts, fitted, margin, shape.forks)
 
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The leaves of all vectors, one vector after the other, and how many each has."""
@@ -88,11 +80,13 @@ class Forest:
             rows, trees, forks = (np.append(values, values[spills]) for values in (rows, trees, forks + spills))
         return (trees << depth | paths)[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(units))
 
-    def balls(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, the densest ball that holds it."""
-        is_inside = np.column_stack([units @ self.centres.T >= self.ball_cosine, np.ones(len(units), bool)])
-        first = is_inside.argmax(axis=1)
-        return np.where(first < len(self.centres), first, NO_BALL)
+
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Lists that are not zero as rows of length 1, padded with zeros to so many ``dimensions``."""
+    components, counts = flat_lists(vectors)
+    padded = np.zeros((len(counts), dimensions))
+    padded[np.arange(dimensions) < counts[:, None]] = components
+    return unit_rows(padded)
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -101,7 +95,7 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _close_groups(units: np.ndarray, threshold: float) -> list[np.ndarray]:
+def close_groups(units: np.ndarray, threshold: float) -> list[np.ndarray]:
     """Each vector that is still free gathers the free ones that are linked to it."""
     groups, is_free = [], np.ones(len(units), bool)
     for start in range(0, len(units), 256):

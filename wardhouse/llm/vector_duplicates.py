@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm import arrays, tiles
+from wardhouse.llm.balls import links_within_balls, with_balls
 from wardhouse.llm.corpus import bounded_sample, is_finite_vector, one_row_per_id
-from wardhouse.llm.projection_forest import NO_BALL, Forest, ForestShape, unit_rows
+from wardhouse.llm.projection_forest import Forest, ForestShape, unit_vectors
 from wardhouse.llm.tasks import prepare_executors
 from wardhouse.operators.graphs import connected_components
 from wardhouse.operators.joins import HotKeys, lookup
@@ -30,7 +31,7 @@ def near_duplicate_vectors(
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the least id that links
     lead to) and ``kept`` (whether that is its own). No pair below the threshold is linked. One above it is missed only
     if every tree parts it, which never happens to equal vectors. A leaf with more than ``block_rows`` vectors is
-    compared in full, in tiles.
+    compared in tiles, leaving out only the pairs within a tight crowd, which are certain to link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. A shorter vector
     counts as padded with zeros. Rows with one id count once, rows without an id are left out, other columns are
@@ -46,9 +47,10 @@ def near_duplicate_vectors(
         count=F.count("*"),
         dimensions=F.coalesce(F.max(F.size("embedding")), F.lit(1)),
     )
-    indexed = _index(distinct, threshold, shape)
-    found = _compare_leaves(indexed, distinct.metrics["dimensions"], threshold, block_rows)
-    links = materialize(found.unionByName(_links_within_balls(indexed)))
+    dimensions = distinct.metrics["dimensions"]
+    indexed = with_balls(_index(distinct, threshold, shape), dimensions, threshold, block_rows)
+    found = _compare_leaves(indexed, dimensions, threshold, block_rows)
+    links = materialize(found.unionByName(links_within_balls(indexed)))
     roots = connected_components(links.select(F.col("id").alias("src"), F.col("root").alias("dst")))
 
     component = F.coalesce("root", "id")
@@ -67,43 +69,32 @@ def near_duplicate_vectors(
 
 
 def _index(distinct: Snapshot, threshold: float, shape: ForestShape) -> DataFrame:
-    """Fit the forest on a sample, and store every distinct vector with its ``leaves`` and its ``ball``."""
+    """Fit the forest on a sample, and store every distinct vector with its ``leaves``."""
     spark, dimensions = distinct.rows.sparkSession, distinct.metrics["dimensions"]
     sample = bounded_sample(distinct.rows, shape.sample_size, "id").toArrow()["embedding"]
-    fitted = Forest.fit(_units(sample, dimensions), distinct.metrics["count"], threshold, shape)
+    fitted = Forest.fit(unit_vectors(sample, dimensions), distinct.metrics["count"], threshold, shape)
     forest = spark.sparkContext.broadcast(fitted)
 
     def descend(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            units = _units(vectors, dimensions)
-            leaves = arrays.list_array(*forest.value.leaves(units))
-            yield arrays.struct_array(leaves=leaves, ball=forest.value.balls(units))
+            yield arrays.list_array(*forest.value.leaves(unit_vectors(vectors, dimensions)))
 
     prepare_executors(spark)
-    place = F.arrow_udf(descend, "leaves array<long>, ball long")(F.col("embedding"))
-    return materialize(distinct.rows.withColumn("place", place).select(*distinct.rows.columns, "place.*"))
-
-
-def _links_within_balls(indexed: DataFrame) -> DataFrame:
-    """Each vector of a ball is linked to all others in it. There are fewer balls than sampled vectors."""
-    inside = indexed.where(F.col("ball") != NO_BALL)
-    balls = inside.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
-    others = F.col("total") - F.col("copies")
-    return inside.join(F.broadcast(balls), "ball").select("id", others.alias("links"), "root")
+    return materialize(distinct.rows.withColumn("leaves", F.arrow_udf(descend, "array<long>")(F.col("embedding"))))
 
 
 def _compare_leaves(indexed: DataFrame, dimensions: int, threshold: float, block_rows: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile.sort_by("id"), dimensions, threshold)
 
-    members = indexed.withColumns({"weight": F.lit(1), "family": F.nullif("ball", F.lit(NO_BALL))})
+    members = indexed.withColumnRenamed("ball", "family").withColumn("weight", F.lit(1))
     placed = tiles.covering_tiles(members.withColumn("group", F.explode("leaves")), block_rows)
     return placed.groupBy(tiles.TILE).applyInArrow(compare, "id long, links long, root long")
 
 
 def _links_in_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    units, (left, right) = _units(tile["embedding"], dimensions), tiles.sides(tile)
-    ids, copies, balls = (tile[name].to_numpy() for name in ("id", "copies", "ball"))
+    units, (left, right) = unit_vectors(tile["embedding"], dimensions), tiles.sides(tile)
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     is_link = np.zeros((len(tile), len(tile)), bool)
     is_link[np.ix_(left, right)] = units[left] @ units[right].T >= threshold
     is_link |= is_link.T
@@ -111,8 +102,9 @@ def _links_in_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Tabl
 
     # Pairs within a ball or an earlier leaf are counted there. Balls get negative numbers, to differ from leaves.
     leaves, counts = arrays.flat_lists(tile["leaves"])
-    is_earlier, in_ball = leaves < tile["group"][0].as_py(), np.flatnonzero(balls != NO_BALL)
-    places = np.append(leaves[is_earlier], -1 - balls[in_ball])
+    is_earlier, in_ball = leaves < tile["group"][0].as_py(), np.flatnonzero(tile["family"].is_valid().to_numpy())
+    _, balls = np.unique(tile["family"].drop_null().to_numpy(), return_inverse=True)
+    places = np.append(leaves[is_earlier], -1 - balls)
     members = np.append(arrays.owners_of(counts)[is_earlier], in_ball)
     has_link = is_link.any(axis=1)[members]
     for together in _by_place(places[has_link], members[has_link]):
@@ -125,10 +117,3 @@ def _links_in_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Tabl
 def _by_place(places: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(places)
     return np.split(members[order], np.flatnonzero(arrays.run_starts(places[order]))[1:])
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    components, counts = arrays.flat_lists(vectors)
-    padded = np.zeros((len(counts), dimensions))
-    padded[np.arange(dimensions) < counts[:, None]] = components
-    return unit_rows(padded)
