@@ -68,6 +68,18 @@ def test_bundled_licences_are_listed_and_inherited(spark):
     assert listed == [("MIT", ["GPL-3.0"]), ("MIT", ["GPL-3.0"]), ("ISC", []), (None, [])]
 
 
+def test_every_licence_of_an_spdx_expression_counts(spark):
+    expressions = {
+        "MIT OR Apache-2.0": ("Apache-2.0", ["MIT"]),
+        "((GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause) AND ISC": ("BSD-3-Clause", ["GPL-2.0", "ISC"]),
+        "LGPL-2.1-or-later": ("LGPL-2.1", []),
+        "LicenseRef-House": (None, []),
+    }
+    rows = [(n, f"{n}.c", f"/* SPDX-License-Identifier: {text} */\nint x;") for n, text in enumerate(expressions)]
+    found = scan_licenses(files(spark, rows)).orderBy("doc_id").collect()
+    assert [(row.license, row.other_licenses) for row in found] == list(expressions.values())
+
+
 def test_odd_rows_and_tied_templates(spark):
     templates, notice = [("B", "house licence"), ("A", "house licence")], "House Licence"
     rows = [(1, None, notice), (1, None, notice), (2, None, None), (3, "f", f"{prose(1, 500_000)}\n{notice}")]

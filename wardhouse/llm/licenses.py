@@ -29,6 +29,7 @@ _LICENSE_FILE = (
     r"(\.(lesser|lib|mit|bsd|apache|[al]?gpl)v?[0-9]?)?(\.(txt|md|rst))?$"
 )
 _SENTENCE_END = r"(?<=\w\w[.!?])\s+|\n\s*\n"
+_SPDX_TAG = "spdx-license-identifier:"
 
 Templates = Sequence[tuple[str, str]]
 
@@ -47,6 +48,7 @@ def scan_licenses(
     A file may bundle code under several licences. ``other_licenses`` lists, in order, the further ones of the file that
     the licence is declared in: each that is the best match of a sentence or line which names its version, with a cosine
     from ``others_from`` up. That is stricter because a fragment of one licence often resembles its siblings.
+    Every licence of an SPDX expression counts, whether it is joined by ``AND`` or by ``OR``.
 
     Texts are searched whole. A null or empty text declares nothing, and a file without a path inherits nothing. Rows
     with one ``doc_id`` count once, rows without an id are left out, other columns are ignored, and an empty table
@@ -90,10 +92,18 @@ def _passages(files: DataFrame) -> DataFrame:
     )
     # A notice may be a sentence over several lines, a line of several sentences, or the last words of a line.
     parts = F.concat(*[F.split("header", end) for end in (_SENTENCE_END, "\n", f"{_SENTENCE_END}|\n")])
-    passages = F.array_union(F.array("header"), F.filter(parts, _is_legal))
+    passages = F.array_union(F.array("header"), F.concat(F.filter(parts, _is_legal), _single_tags(F.col("header"))))
     return headers.select("doc_id", "path", F.posexplode(passages).alias("passage", "text"))
 
 
+def _single_tags(header: Column) -> Column:
+    """A tag of its own for each licence in SPDX expressions such as ``(GPL-2.0-only WITH an-exception) OR MIT``."""
+    expressions = F.array_join(F.regexp_extract_all(header, F.lit(f"{_SPDX_TAG}(.*)")), " ")
+    plain = F.regexp_replace(expressions, r"\swith\s+\S+|-only\b|-or-later\b|\s(or|and)\s", " ")
+    identifiers = F.regexp_extract_all(plain, F.lit("[a-z0-9][a-z0-9.-]*"), 0)
+    return F.transform(identifiers, lambda identifier: F.concat(F.lit(f"{_SPDX_TAG} "), identifier))
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Each ``term`` of each lower-case ``text`` with its damped ``tf``. Versions 3, 3.0 and v3 are the same term."""
     plain = F.regexp_replace("text", r"(?<=[0-9])\.0\b|v(?=[0-9])", " ")
