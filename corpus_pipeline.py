@@ -33,7 +33,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but the first document that has them, and documents that have nothing else.
 
-    An edited copy keeps what it shares with its original, so that the next stage can recognise it and drop it whole.
+    An edited copy keeps what it shares with its original only if the next stage is certain to drop it whole.
     Texts that were null or blank before stay, as do rows without an id. Rows with one id become one.
     """
     cleaned = drop_recurring_lines(_wrapped(docs), spare_copies_from=NEAR_DUPLICATE_PERCENT / 100)

@@ -55,6 +55,35 @@ def test_each_stage_acts_on_its_own_case_and_nothing_else(spark, corpus_dir, mon
     assert {row.doc_id for row in plan.collect()} == {row[0] for row in inputs[-1]}
 
 
+def test_only_documents_that_go_as_near_duplicates_keep_recurring_lines(spark):
+    def framed(seed):
+        return f"dear reader {prose(seed, 200)} kind regards"
+
+    quote, notice, opening = prose(1, 60), prose(2, 400), prose(3, 84)
+    texts = {
+        # Lines with the same ends and nothing else in common.
+        1: [quote, framed(10)],
+        2: [quote, framed(11)],
+        # Alike only by a notice that both lose.
+        3: [notice, prose(12, 400)],
+        4: [notice, "see also", prose(13, 20)],
+        5: [notice, "see also", prose(14, 20)],
+        # 80 of 100 shingles are shared, then 80 of 101.
+        6: [opening],
+        7: [opening, prose(15, 20)],
+        8: [opening, prose(16, 21)],
+        # A copy in which no long line has an end left as it was.
+        9: ["home", prose(17, 100)],
+        10: ["home", prose(17, 100).upper().replace(" ", "\t")],
+    }
+    texts = {n: "\n".join(lines) for n, lines in texts.items()}
+    cleaned = materialize(corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts.items()), ""))
+    rewritten = {2: framed(11), 4: f"see also\n{prose(13, 20)}", 5: prose(14, 20), 8: prose(16, 21)}
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == texts | rewritten
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, "")
+    assert set(texts) - {row.doc_id for row in kept.collect()} == {7, 10}
+
+
 def test_resumed_run_gives_the_same_pieces_without_running_a_stage(spark, corpus_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
     expected = rows_of(corpus_pipeline.run(spark, corpus_dir))

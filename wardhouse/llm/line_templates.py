@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import one_row_per_id
-from wardhouse.llm.outlines import outside_edited_copies
+from wardhouse.llm.edited_copies import outside_edited_copies
 from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.session import temporary_defaults
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -126,8 +126,8 @@ def drop_recurring_lines(
     """Remove from ``text`` each line whose template occurs in at least ``min_documents`` documents.
 
     With ``keep_first`` the document with the least id keeps such lines, so that no content vanishes from the corpus.
-    If near duplicates are removed next, pass their similarity as ``spare_copies_from``. A document that looks like an
-    edited copy of the first one with a line then keeps that line, so that it can still be recognised and dropped whole.
+    If near duplicates are removed next, pass their similarity as ``spare_copies_from``. An edited copy of the first
+    document with a line then keeps that line, provided that a Jaccard join of the results is certain to drop it whole.
 
     Adds ``n_lines``, counted before, ``n_dropped``, and ``dropped_lines``, their numbers from 0. Columns with these
     names are replaced and all others stay. Lines end at ``\\n`` and are read whole, however long. Blank lines always
