@@ -26,6 +26,21 @@ def test_templates_with_variable_fields_go_and_everything_else_stays(spark):
     assert cleaned(spark, rows) == [(*rows[0], []), *[(n, "\n".join(pages[n][1]), [0, 1, 2, 3]) for n in (1, 2)]]
 
 
+def test_log_lines_of_mostly_numbers_go_but_rows_of_tables_stay(spark):
+    # The log lines and figures are made up for the test.
+    def lines(n, name):
+        logs = [
+            f"2024-01-0{n + 5} 12:00:0{n} INFO worker-{n} finished in 3{n}ms",
+            f"2024-01-0{n + 5} 12:00:0{n} 10.0.0.{n} pid={n} session opened for {name} {n}ms",
+        ]
+        figures = " ".join(f"{n}{column}" for column in range(8))
+        return logs, [figures, f"{figures} {prose(n, 3)}", f"North East {figures}", f"{n} {n} 0 0 0 0 0"]
+
+    pages = [lines(n, name) for n, name in enumerate(["ana", "bo", "cy"])]
+    rows = [(n, "\n".join(logs + table)) for n, (logs, table) in enumerate(pages)]
+    assert cleaned(spark, rows) == [(*rows[0], []), *[(n, "\n".join(pages[n][1]), [0, 1]) for n in (1, 2)]]
+
+
 def test_first_occurrence_can_go_too_and_the_bar_counts_documents(spark):
     rows = [(1, "menu\ntwice\ntwice"), (2, "menu\ntwice"), (3, "menu")]
     expected = [(1, "twice\ntwice", [0]), (2, "twice", [0]), (3, "", [0])]

@@ -8,6 +8,7 @@ over all lines, which Spark can take in any order. Everything is done with built
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from wardhouse.session import temporary_defaults
 from wardhouse.sources.scratch import Snapshot, materialize
 
 _PLACE = ["doc_id", "line_no"]
+_WILDCARD = "<*>"
+# A number is a token with a digit. A word has a letter and no digit.
+_NUMBER, _WORD = r"(?<!\S)[^ 0-9]*+[0-9]\S*", r"(?<!\S)[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?!\S)"
 # Line numbers grow with the corpus and are not to be broadcast. They are far smaller than the texts that they are
 # joined to, though, so a partition of them fits in a hash table and the texts need no sort.
 _WITHOUT_SORTING = "shuffle_hash"
@@ -35,11 +39,13 @@ class TemplateTree:
         leading_tokens: The levels of the tree below the token count.
         similarity: The share of their tokens in which different lines of one template must agree.
         min_constants: The number of tokens in which they must agree, so that short sentences are not confused.
+        min_words: The number of words in which lines of mostly numbers must agree. It tells logs from rows of tables.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_constants: int = 5
+    min_words: int = 3
 
     def parse(self, documents: DataFrame) -> Snapshot:
         """The ``template``, as a hash, of every ``(doc_id, line_no)`` that is not blank."""
@@ -58,32 +64,42 @@ class TemplateTree:
     def _descend(self, lines: DataFrame) -> DataFrame:
         """Add the ``masked`` line, its hash as ``shape``, its ``width`` in tokens, and its ``leaf`` if any may vary."""
         line, spaced, width, is_plain = map(F.col, ["line", "spaced", "width", "is_plain"])
-        leaf = F.xxhash64(width, F.substring_index("masked", " ", self.leading_tokens))
+        leaf = F.xxhash64(width, self._leading())
         # Most lines have single spaces and no digit, and need not be taken apart.
         return (
             lines.withColumn("is_plain", ~line.rlike(r"[0-9\t-\r]") & ~line.contains("  "))
             .withColumn("spaced", F.trim(F.when(is_plain, line).otherwise(F.regexp_replace(line, r"\s+", " "))))
             .withColumn("width", F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1)
-            .withColumn("masked", F.when(is_plain, spaced).otherwise(_numbers_masked(spaced, width)))
+            .withColumn("masked", F.when(is_plain, spaced).otherwise(_numbers_masked(spaced, width, self.min_words)))
             .withColumns({"leaf": F.when(width > self._constants(), leaf), "shape": F.xxhash64("masked")})
         )
 
     def _cells(self, descended: DataFrame) -> DataFrame:
-        """The ``tokens`` of each shape below its leaf, and how many of them are ``needed`` as constants."""
+        """The ``tokens`` of each shape below its leaf, how many are ``needed`` as constants, and how many as words."""
         below_leaf = F.slice(F.split("masked", " "), self.leading_tokens + 1, F.col("width"))
         needed = (self._constants() - self.leading_tokens).cast("int")
-        return descended.select("leaf", "shape", below_leaf.alias("tokens"), needed.alias("needed"))
+        is_mostly_numbers = 2 * F.regexp_count("masked", F.lit(re.escape(_WILDCARD))) > F.col("width")
+        words_needed = F.when(is_mostly_numbers, self.min_words - _words(self._leading())).otherwise(0)
+        return descended.select(
+            "leaf", "shape", below_leaf.alias("tokens"), needed.alias("needed"), words_needed.alias("words_needed")
+        )
+
+    def _leading(self) -> Column:
+        return F.substring_index("masked", " ", self.leading_tokens)
 
     def _constants(self) -> Column:
         fewest = max(self.min_constants, self.leading_tokens + 1)
         return F.greatest(F.ceil(F.col("width") * self.similarity), F.lit(fewest))
 
 
-def _numbers_masked(line: Column, width: Column) -> Column:
-    """Tokens with a digit are variable fields from the start, unless they make up most of the line, as in a table."""
-    with_digit = F.lit(r"(?<!\S)[^ 0-9]*+[0-9]\S*")
-    is_mostly_words = 2 * F.regexp_count(line, with_digit) <= width
-    return F.when(is_mostly_words, F.regexp_replace(line, with_digit, "<*>")).otherwise(line)
+def _numbers_masked(line: Column, width: Column, min_words: int) -> Column:
+    """Numbers are variable fields from the start, except in a table's row: mostly numbers, and under ``min_words``."""
+    is_table_row = (2 * F.regexp_count(line, F.lit(_NUMBER)) > width) & (_words(line) < min_words)
+    return F.when(is_table_row, line).otherwise(F.regexp_replace(line, _NUMBER, _WILDCARD))
+
+
+def _words(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(_WORD))
 
 
 def _siblings(index: DataFrame) -> DataFrame:
@@ -99,20 +115,27 @@ def _generalise(siblings: DataFrame) -> DataFrame:
 
     A cell is a token at a position of a leaf, and its support is the number of shapes that have it. The weakest of a
     shape's ``needed`` best-supported cells sets the bar, and cells with no more than half of that are variable fields.
+    The constants must include ``words_needed`` words, or masked numbers alone would make unrelated lines agree.
     """
-    cells = siblings.select("leaf", "shape", "needed", F.posexplode("tokens")).select(
-        "shape", "needed", F.xxhash64("leaf", "pos", "col").alias("cell")
+    shape = ["shape", "needed", "words_needed"]
+    is_needed_word = (F.col("words_needed") > 0) & F.col("col").rlike(_WORD)
+    cells = siblings.select("leaf", *shape, F.posexplode("tokens")).select(
+        *shape, F.xxhash64("leaf", "pos", "col").alias("cell"), is_needed_word.alias("is_word")
     )
     supports = cells.groupBy("cell").agg(F.count("*").alias("support")).where(F.col("support") > 1)
     ranked = (
         lookup(cells, supports, "cell", hot=HotKeys.of(cells, "cell", "shape"))
-        .groupBy("shape", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("cells"))
+        .groupBy(shape)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("cells"),
+            F.collect_list(F.when(F.col("is_word"), F.col("support"))).alias("word_supports"),
+        )
         .where(F.size("cells") >= F.col("needed"))
     )
-    bar = F.element_at("cells", F.col("needed"))["support"]
+    bar = F.try_element_at("cells", F.col("needed"))["support"]
     constants = F.filter("cells", lambda cell: 2 * cell["support"] > bar)
-    return ranked.select("shape", F.xxhash64(constants).alias("template"))
+    words = F.size(F.filter("word_supports", lambda support: 2 * support > bar))
+    return ranked.where(words >= F.col("words_needed")).select("shape", F.xxhash64(constants).alias("template"))
 
 
 def drop_recurring_lines(
