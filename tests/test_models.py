@@ -17,7 +17,7 @@ from wardhouse.concurrency import side_by_side
 from wardhouse.layers import gold
 from wardhouse.models.demand import unit_demand_forecast
 from wardhouse.models.linear import CHANCE, LinearModel
-from wardhouse.models.matching import probabilistic_patient_matching
+from wardhouse.models.matching import FIELDS, GROUP_RECORDS, candidate_pairs, probabilistic_patient_matching
 from wardhouse.models.predictions import cancellation_risk_model, readmission_risk_model, treatment_cost_model
 from wardhouse.models.segments import patient_segments, with_segments
 from wardhouse.operators.frames import literal_frame
@@ -262,3 +262,26 @@ def test_matching_finds_planted_duplicates_and_keeps_households_apart(spark, tmp
     assert [row.person_id for row in result if row.is_match and row.patient_id_b >= first] == [first] * 3
     assert len({row[:2] for row in result}) == len(result) < len(people)
     assert all(0 <= row.match_probability <= 1 for row in result)
+
+
+def test_records_a_typo_apart_meet_in_a_large_name_group_and_strangers_do_not_all_meet(spark):
+    # All names, birth dates and contact details are made up for the test.
+    draw = random.Random(5)
+
+    def namesake(number):
+        return f"{1950 + number % 30}-06-15", "".join(draw.choices(ascii_lowercase, k=9)) + "@example.org", None
+
+    long = f"{ascii_lowercase * 3}@example.org"
+    twice = [
+        [("1941-02-03", "jsmith@example.org", None), ("1991-02-03", "jsmiht@example.org", None)],
+        [("1942-03-04", None, None), ("1992-03-04", None, None)],
+        [("1930-04-05", "johnny@example.org", None), ("2001-11-22", "bohnny@example.ork", None)],
+        [("1931-05-06", long, None), ("2002-12-23", f"zz{long}", None)],
+        [("1932-07-08", None, "5550001234"), ("2003-10-24", None, "555001234")],
+    ]
+    details = [record for pair in twice for record in pair] + [namesake(n) for n in range(3 * GROUP_RECORDS)]
+    rows = [(n, "john", born, "smith", email, phone) for n, (born, email, phone) in enumerate(details)]
+    schema = ", ".join(["patient_id long", *[f"{field} string" for field in FIELDS]])
+    found = set(rows_of(candidate_pairs(literal_frame(spark, rows, schema))))
+    assert {(2 * n, 2 * n + 1) for n in range(len(twice))} <= found
+    assert len(found) < len(rows) * (len(rows) - 1) / 4

@@ -26,7 +26,7 @@ from wardhouse.models.match_weights import (
 )
 from wardhouse.operators.frames import literal_frame, union_all
 from wardhouse.operators.graphs import connected_components
-from wardhouse.operators.joins import HotKeys, lookup
+from wardhouse.operators.joins import HotKeys, lookup, pair_up
 from wardhouse.operators.windows import lag, split_window
 from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -41,6 +41,9 @@ GROUP_RECORDS = 32
 LEVEL_NAMES = {MISSING: "missing", DIFFERENT: "different", CLOSE: "close", EQUAL: "equal"}
 
 _PAIR, _RARITIES = ["patient_id_a", "patient_id_b"], ["personal_rarity", "household_rarity"]
+# Values within some edits of each other also have starts that as many deletions make equal. So a start of any length
+# finds them all, and a very long value need not have variants in the square of its length.
+_VARIANT_CHARACTERS = 32
 
 
 def normalized(patients: DataFrame) -> DataFrame:
@@ -77,8 +80,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """The ids of pairs of distinct records that are equal in some two fields.
 
     All pairs of a small group are candidates. A large one, such as a common name, is split by each further field
-    until its parts are small, so pairs grow only with the records. Its records are also paired with their neighbours
-    in sorted order, which finds those that have a typo in every further field.
+    until its parts are small. Two of its records also meet whenever a further field differs by at most its
+    ``TYPO_EDITS``, however large the group is. Those that are neither equal nor close in any further field have only
+    the common values to go by, and meet if they are neighbours in sorted order.
     """
     found, crowded = [], records
     for width in range(2, len(FIELDS)):
@@ -92,8 +96,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         if not sized.metrics["large"]:
             break
         in_large = sized.rows.where(is_large)
-        chained = split_window(in_large.join(records, "patient_id"), ["group"], FIELDS, other=lag("patient_id"))
-        found.append(chained.select("patient_id", "other").dropna())
+        filled = materialize(in_large.join(records, "patient_id").select("group", "patient_id", *FIELDS))
+        chained = split_window(filled, ["group"], FIELDS, other=lag("patient_id"))
+        found += [chained.select("patient_id", "other").dropna(), _typos_apart(filled)]
         crowded = records.join(in_large, "patient_id", "semi")
     ends = F.least("patient_id", "other"), F.greatest("patient_id", "other")
     return union_all(found).select(*ends).toDF(*_PAIR).distinct()
@@ -115,6 +120,44 @@ def _within_groups(members: DataFrame) -> DataFrame:
     return placed.select("patient_id", F.explode(F.slice("ids", 1, F.col("earlier"))).alias("other"))
 
 
+def _typos_apart(members: DataFrame) -> DataFrame:
+    """The pairs within a group that differ in some field by no more than its ``TYPO_EDITS``.
+
+    Two such values become equal when at most that many characters are deleted from each. Only distinct values meet on
+    these variants, so records that share a value are not all paired with each other.
+    """
+    place = ["group", "field"]
+    own, similar = [*place, "value"], [*place, "similar"]
+    edits = F.create_map(*[F.lit(part) for entry in TYPO_EDITS.items() for part in entry])[F.col("field")]
+    holders = members.unpivot(["group", "patient_id"], FIELDS, "field", "value").dropna()
+    variants = holders.select(own).distinct().withColumn("variant", F.explode(_variants(F.col("value"), edits)))
+    close = (
+        variants.join(variants.withColumnRenamed("value", "similar"), [*place, "variant"])
+        .where(F.col("value") < F.col("similar"))
+        .where(F.levenshtein("value", "similar", max(TYPO_EDITS.values())).between(1, edits))
+        .select(*own, "similar")
+        .distinct()
+    )
+    ones = materialize(lookup(holders, close, own, hot=HotKeys.of(holders, own, "patient_id")).drop("value"))
+    others = holders.withColumnsRenamed({"patient_id": "other", "value": "similar"})
+    hot = HotKeys.of(ones, similar, "patient_id"), HotKeys.of(others, similar, "other")
+    return pair_up(ones, others, similar, *hot).select("patient_id", "other")
+
+
+def _variants(value: Column, edits: Column) -> Column:
+    """A hash of each text that up to ``edits`` deletions leave of the start of a value."""
+
+    def shortened(text: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1))
+
+    def step(texts: Column, _number: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+    start = F.array(F.substring(value, 1, _VARIANT_CHARACTERS)).cast("array<string>")
+    return F.transform(F.aggregate(F.array_repeat(F.lit(0), edits), start, step), lambda text: F.xxhash64(text))
+
+
 def compared_candidates(people: DataFrame, records: DataFrame) -> DataFrame:
     """Agreement levels for the candidate pairs, and for each further copy of a record with its first."""
     pairs = candidate_pairs(records)
