@@ -99,6 +99,21 @@ def assert_survives_lost_output(rows: DataFrame, shuffles: int) -> None:
     assert sum(tracker.getNumAvailableOutputs(shuffle) > count for shuffle, count in zip(used, left)) >= shuffles
 
 
+def stage_total(spark: SparkSession, measure: str, action: Callable[[], object]) -> int:
+    """The sum of one of Spark's own stage measures over all stages that an action runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(getattr(context.statusStore().lastStageAttempt(stage), measure)() for stage in stages)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    return stage_total(spark, "shuffleWriteBytes", action)
+
+
 def _plain(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))

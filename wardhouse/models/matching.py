@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +27,8 @@ from wardhouse.models.match_weights import (
 )
 from wardhouse.operators.frames import literal_frame, union_all
 from wardhouse.operators.graphs import connected_components
-from wardhouse.operators.joins import HotKeys, lookup, pair_up
+from wardhouse.operators.joins import HotKeys, lookup, with_key_count
+from wardhouse.operators.typos import typos_apart
 from wardhouse.operators.windows import lag, split_window
 from wardhouse.sources.lake import MODELS, Lake
 from wardhouse.sources.scratch import Snapshot, materialize
@@ -41,9 +43,6 @@ GROUP_RECORDS = 32
 LEVEL_NAMES = {MISSING: "missing", DIFFERENT: "different", CLOSE: "close", EQUAL: "equal"}
 
 _PAIR, _RARITIES = ["patient_id_a", "patient_id_b"], ["personal_rarity", "household_rarity"]
-# Values within some edits of each other also have starts that as many deletions make equal. So a start of any length
-# finds them all, and a very long value need not have variants in the square of its length.
-_VARIANT_CHARACTERS = 32
 
 
 def normalized(patients: DataFrame) -> DataFrame:
@@ -59,49 +58,57 @@ def normalized(patients: DataFrame) -> DataFrame:
 
 
 def distinct_records(people: DataFrame, count: int) -> DataFrame:
-    """Equal records as one, under their least id, with the ``rarity`` of each value among all ``count`` records.
+    """Equal ``copies`` as one record, under their least id, with each value's ``rarity`` among all ``count`` records.
 
     The rarity, in bits, tells how unlikely it is that a stranger has the same value.
     """
     records = people.groupBy(FIELDS).agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies"))
     records = materialize(records)
     values = records.unpivot(["patient_id", "copies"], FIELDS, "field", "value").dropna()
-    holders = values.groupBy("field", "value").agg(F.sum("copies").alias("holders")).where(F.col("holders") > 2)
+    holders = [F.max(F.when(F.col("field") == field, F.col("count"))).alias(field) for field in FIELDS]
     common = (
-        lookup(values, holders, ["field", "value"], hot=HotKeys.of(values, ["field", "value"], "patient_id"))
+        with_key_count(values, ["field", "value"], "patient_id", weight="copies")
+        .where(F.col("count") > 2)
         .groupBy("patient_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "holders"))).alias("holders"))
+        .agg(F.struct(*holders).alias("holders"))
     )
     bits = [F.log2(count / (F.coalesce(F.col("holders")[field], F.lit(2)) - 1)).alias(field) for field in FIELDS]
-    return records.join(common, "patient_id", "left").select("patient_id", *FIELDS, F.struct(*bits).alias("rarity"))
+    rarity = F.struct(*bits).alias("rarity")
+    return records.join(common, "patient_id", "left").select("patient_id", *FIELDS, rarity, "copies")
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The ids of pairs of distinct records that are equal in some two fields.
+def _ids(pairs: DataFrame) -> DataFrame:
+    ids = ["one.patient_id", "other.patient_id"]
+    return pairs.select(F.least(*ids), F.greatest(*ids)).toDF(*_PAIR)
+
+
+def candidate_pairs(records: DataFrame, describe: Callable[[DataFrame], DataFrame] = _ids) -> DataFrame:
+    """A row for each pair of distinct records that are equal in some two fields; by default their ids.
 
     All pairs of a small group are candidates. A large one, such as a common name, is split by each further field
     until its parts are small. Two of its records also meet whenever a further field differs by at most its
     ``TYPO_EDITS``, however large the group is. Those that are neither equal nor close in any further field have only
     the common values to go by, and meet if they are neighbours in sorted order.
+
+    ``describe`` makes the rows from pairs of records, ``one`` and ``other``, whichever way round they are. It runs
+    where a group's records meet, so that they are not shuffled again for each of their pairs.
     """
     found, crowded = [], records
     for width in range(2, len(FIELDS)):
-        # Most records are alone in all their groups, and are ruled out on hashes before any text is shuffled.
+        # Most records are alone in most of their groups, which are ruled out on hashes before any text is shuffled.
         members = crowded.select("patient_id", F.explode(_groups(width)).alias("group")).dropna()
-        sizes = members.groupBy("group").count().where(F.col("count") > 1)
         is_large = F.col("count") > GROUP_RECORDS
-        sized = lookup(members, sizes, "group", hot=HotKeys.of(members, "group", "patient_id"))
-        sized = Snapshot(sized, large=F.count_if(is_large))
-        found.append(_within_groups(sized.rows.where(~is_large)))
-        if not sized.metrics["large"]:
+        sized = with_key_count(members, "group", "patient_id").where(F.col("count") > 1)
+        filled = Snapshot(sized.join(crowded, "patient_id"), large=F.count_if(is_large))
+        found.append(describe(_within_groups(filled.rows.where(~is_large).drop("count"))))
+        if not filled.metrics["large"]:
             break
-        in_large = sized.rows.where(is_large)
-        filled = materialize(in_large.join(records, "patient_id").select("group", "patient_id", *FIELDS))
-        chained = split_window(filled, ["group"], FIELDS, other=lag("patient_id"))
-        found += [chained.select("patient_id", "other").dropna(), _typos_apart(filled)]
-        crowded = records.join(in_large, "patient_id", "semi")
-    ends = F.least("patient_id", "other"), F.greatest("patient_id", "other")
-    return union_all(found).select(*ends).toDF(*_PAIR).distinct()
+        in_large = filled.rows.where(is_large)
+        crowded = materialize(in_large.select(records.columns).distinct())
+        chained = split_window(in_large, ["group"], FIELDS, other=lag("patient_id"))
+        met = chained.select("patient_id", "other").dropna().union(typos_apart(in_large, "patient_id", TYPO_EDITS))
+        found.append(describe(_with_records(met.toDF(*_PAIR), crowded)))
+    return union_all(found).distinct()
 
 
 def _groups(width: int) -> Column:
@@ -115,65 +122,32 @@ def _groups(width: int) -> Column:
 
 
 def _within_groups(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("group").agg(F.collect_list("patient_id").alias("ids"))
-    placed = groups.select("ids", F.posexplode("ids").alias("earlier", "patient_id"))
-    return placed.select("patient_id", F.explode(F.slice("ids", 1, F.col("earlier"))).alias("other"))
-
-
-def _typos_apart(members: DataFrame) -> DataFrame:
-    """The pairs within a group that differ in some field by no more than its ``TYPO_EDITS``.
-
-    Two such values become equal when at most that many characters are deleted from each. Only distinct values meet on
-    these variants, so records that share a value are not all paired with each other.
-    """
-    place = ["group", "field"]
-    own, similar = [*place, "value"], [*place, "similar"]
-    edits = F.create_map(*[F.lit(part) for entry in TYPO_EDITS.items() for part in entry])[F.col("field")]
-    holders = members.unpivot(["group", "patient_id"], FIELDS, "field", "value").dropna()
-    variants = holders.select(own).distinct().withColumn("variant", F.explode(_variants(F.col("value"), edits)))
-    close = (
-        variants.join(variants.withColumnRenamed("value", "similar"), [*place, "variant"])
-        .where(F.col("value") < F.col("similar"))
-        .where(F.levenshtein("value", "similar", max(TYPO_EDITS.values())).between(1, edits))
-        .select(*own, "similar")
-        .distinct()
-    )
-    ones = materialize(lookup(holders, close, own, hot=HotKeys.of(holders, own, "patient_id")).drop("value"))
-    others = holders.withColumnsRenamed({"patient_id": "other", "value": "similar"})
-    hot = HotKeys.of(ones, similar, "patient_id"), HotKeys.of(others, similar, "other")
-    return pair_up(ones, others, similar, *hot).select("patient_id", "other")
-
-
-def _variants(value: Column, edits: Column) -> Column:
-    """A hash of each text that up to ``edits`` deletions leave of the start of a value."""
+    record = F.struct(*members.drop("group").columns)
+    groups = members.repartition("group").groupBy("group").agg(F.collect_list(record).alias("records"))
+    placed = groups.select("records", F.posexplode("records").alias("earlier", "one"))
+    return placed.select("one", F.explode(F.slice("records", 1, F.col("earlier"))).alias("other"))
 
-    def shortened(text: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1))
 
-    def step(texts: Column, _number: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
-
-    start = F.array(F.substring(value, 1, _VARIANT_CHARACTERS)).cast("array<string>")
-    return F.transform(F.aggregate(F.array_repeat(F.lit(0), edits), start, step), lambda text: F.xxhash64(text))
+def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    for end, side in zip(_PAIR, ["one", "other"]):
+        pairs = pairs.join(records.select(F.col("patient_id").alias(end), F.struct("*").alias(side)), end)
+    return pairs
 
 
 def compared_candidates(people: DataFrame, records: DataFrame) -> DataFrame:
     """Agreement levels for the candidate pairs, and for each further copy of a record with its first."""
-    pairs = candidate_pairs(records)
-    for end, side in zip(_PAIR, ["one", "other"]):
-        pairs = pairs.join(records.select(F.col("patient_id").alias(end), _record().alias(side)), end)
-    firsts, hot = records.select(*FIELDS, _record().alias("one")), HotKeys.of(people, FIELDS, "patient_id")
+    firsts = materialize(records.where(F.col("copies") > 1)).select(*FIELDS, _record().alias("one"))
+    hot = HotKeys.of(people, FIELDS, "patient_id")
     copies = lookup(people, firsts, FIELDS, nulls_match=True, hot=hot).where("patient_id != one.patient_id")
     copies = copies.withColumn("other", F.col("one").withField("patient_id", F.col("patient_id")))
-    return _compared(pairs).union(_compared(copies))
+    return candidate_pairs(records.drop("copies"), _compared).union(_compared(copies))
 
 
 def random_pairs(records: DataFrame, count: int) -> DataFrame:
     """Agreement levels for each of ``count`` records and a stranger, to learn how often fields are close by chance."""
-    lot = F.xxhash64("patient_id")
+    lot = F.xxhash64("one.patient_id")
     shuffled = Window.partitionBy(F.pmod(lot, count // 1000 + 1)).orderBy(lot)
-    return _compared(records.select(_record().alias("one"), F.lag(_record()).over(shuffled).alias("other")))
+    return _compared(records.select(_record().alias("one")).withColumn("other", F.lag("one").over(shuffled)))
 
 
 def _record() -> Column:

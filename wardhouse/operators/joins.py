@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.session import shuffle_partitions
@@ -96,6 +96,19 @@ def lookup(
     return _null_safe_join(hot.salted(rows), hot.copied(table), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_key_count(stored: DataFrame, on: Columns, spread_by: Columns, weight: str | None = None) -> DataFrame:
+    """Add to each row the ``count`` of rows with its key, or their total ``weight``, in one shuffle of the rows.
+
+    Hot keys are counted beforehand and stay spread over tasks. All others are counted where their rows meet.
+    """
+    keys, total = _names(on), F.sum(weight) if weight else F.count("*")
+    hot = HotKeys.of(stored, on, spread_by).stored()
+    known = _null_safe_join(stored, F.broadcast(hot.parts), keys, "semi").groupBy(keys).agg(total.alias("count"))
+    counted = hot.salted(stored).withColumn("_in_part", total.over(Window.partitionBy(*keys, "_salt")))
+    counted = _null_safe_join(counted, F.broadcast(known), keys, "left")
+    return counted.select(*stored.columns, F.coalesce("count", "_in_part").alias("count"))
+
+
 def pair_up(left: DataFrame, right: DataFrame, on: Columns, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
     """Inner join in which a key may be frequent on either side or on both. Its pairs are spread over a grid."""
     left = right_hot.copied(left_hot.salted(left).withColumnRenamed("_salt", "_left_salt"))
