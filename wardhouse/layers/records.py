@@ -81,8 +81,11 @@ class Records:
             return rows.select(*columns)
         parents = self.encounters("encounter_id", *encounter, patient=patient)
         parents = parents.withColumnRenamed("status", "encounter_status")
-        kept = lookup(rows, parents, "encounter_id", hot=self.busy_parents(TREATMENTS))
-        return kept.select(*columns, *parents.columns[1:])
+        return self.of_encounters(rows, parents).select(*columns, *parents.columns[1:])
+
+    def of_encounters(self, rows: DataFrame, encounters: DataFrame) -> DataFrame:
+        """Keep those treatment rows that belong to one of these encounters, and add its columns."""
+        return lookup(rows, encounters, "encounter_id", hot=self.busy_parents(TREATMENTS))
 
     def unique(self, dataset: Dataset, *columns: str) -> DataFrame:
         """One row per non-null id, whether or not its parent exists."""

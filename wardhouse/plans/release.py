@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.catalog import job
@@ -17,6 +19,8 @@ from wardhouse.sources.scratch import materialize
 RELEASE = "release"
 MAX_SHIFT_DAYS = 365
 
+_KEYS = [f"{dataset.entity}_key" for dataset in DATASETS]
+
 
 def release_tables(records: Records, secret: str, min_patients: int) -> Tables:
     """The three tables without names, contacts or source ids. Whoever knows the ``secret`` can link them back."""
@@ -31,7 +35,9 @@ def release_tables(records: Records, secret: str, min_patients: int) -> Tables:
         lot = F.conv(F.substring(digest("shift", PATIENTS.key), 1, 8), 16, 10).cast("long")
         return F.date_sub(day, (1 + lot % MAX_SHIFT_DAYS).cast("int"))
 
-    visits = materialize(records.encounters().drop("doctor_id"))
+    visits = records.unique(ENCOUNTERS).withColumn("day", utc.date_of("encounter_timestamp"))
+    visits = materialize(records.of_known_patients(visits.drop("doctor_id", "encounter_timestamp")))
+    treatments = records.of_encounters(records.unique(TREATMENTS), visits.select(ENCOUNTERS.key, PATIENTS.key))
     patient_counts = visits.groupBy("diagnosis").agg(F.count_distinct(PATIENTS.key).alias("patients"))
     common = materialize(patient_counts.where(F.col("patients") >= min_patients).select("diagnosis"))
     visits = flag_matches(visits, common, "diagnosis", "is_common", hot=HotKeys.of(visits, "diagnosis", ENCOUNTERS.key))
@@ -42,13 +48,13 @@ def release_tables(records: Records, secret: str, min_patients: int) -> Tables:
         ENCOUNTERS: visits.select(
             pseudonym(ENCOUNTERS),
             pseudonym(PATIENTS),
-            shifted(utc.date_of("encounter_timestamp")).alias("encounter_date"),
+            shifted(F.col("day")).alias("encounter_date"),
             "encounter_type",
             "hospital_unit",
             F.when(F.col("is_common"), F.col("diagnosis")).alias("diagnosis"),
             F.col("status").alias("encounter_status"),
         ),
-        TREATMENTS: records.treatments(encounter=[PATIENTS.key]).select(
+        TREATMENTS: treatments.select(
             pseudonym(TREATMENTS),
             pseudonym(ENCOUNTERS),
             "procedure_name",
@@ -57,19 +63,67 @@ def release_tables(records: Records, secret: str, min_patients: int) -> Tables:
             F.col("status").alias("treatment_status"),
         ),
     }
-    # In their old order, the rows would give away the order of the source ids.
-    return {dataset.name: rows.sortWithinPartitions(rows.columns[0]) for dataset, rows in tables.items()}
+    # In their old order, the rows would give away the order of the source ids. Siblings that lie side by side also
+    # store their parent's pseudonym only once.
+    return {
+        dataset.name: rows.sortWithinPartitions([key for key in _KEYS if key in rows.columns])
+        for dataset, rows in tables.items()
+    }
 
 
 def joined(released: Tables) -> DataFrame:
-    """A row per released treatment, and per encounter that has none, with the columns of all three tables."""
-    patients, encounters, treatments = (released[dataset.name] for dataset in DATASETS)
-    visits = lookup(encounters, patients, "patient_key", hot=HotKeys.of(encounters, "patient_key", "encounter_key"))
-    treated = lookup(treatments, visits, "encounter_key", hot=HotKeys.of(treatments, "encounter_key", "treatment_key"))
-    untreated = visits.join(treatments.select("encounter_key").distinct(), "encounter_key", "anti")
-    keys = [f"{dataset.entity}_key" for dataset in DATASETS]
-    columns = dict.fromkeys([*keys, *patients.columns, *encounters.columns, *treatments.columns])
-    return union_all([treated, untreated]).select(*columns)
+    """A row per released treatment, and per encounter that has none, with the columns of all three tables.
+
+    Pseudonyms are most of a row and do not compress, so they travel as bytes. The few encounters with too many
+    treatments for one task are broadcast to them.
+    """
+    patients, encounters, treatments = (_with_keys(released[dataset.name], F.unhex) for dataset in DATASETS)
+    columns = dict.fromkeys([*_KEYS, *patients.columns, *encounters.columns, *treatments.columns])
+    busy = F.broadcast(HotKeys.of(treatments, "encounter_key", "treatment_key").stored().parts)
+    parts = []
+    if not busy.isEmpty():
+        visits = patients.join(F.broadcast(encounters.join(busy, "encounter_key", "semi")), "patient_key")
+        parts.append(treatments.join(F.broadcast(visits), "encounter_key"))
+        encounters, treatments = (rows.join(busy, "encounter_key", "anti") for rows in (encounters, treatments))
+    parts.append(_joined_by_patient(patients, encounters, treatments))
+    return _with_keys(union_all(parts).select(*columns), lambda key: F.lower(F.hex(key)))
+
+
+def _joined_by_patient(patients: DataFrame, encounters: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Both joins in one shuffle of the encounters: a patient's rows meet in one lane, or a busy patient's in several.
+
+    Treatments find their lane by a hash of their encounter's key. There the whole key decides.
+    """
+    busy = HotKeys.of(encounters, "patient_key", "encounter_key").stored()
+    lane, trace = F.hash("patient_key", "_salt").alias("lane"), F.xxhash64("encounter_key")
+    people = busy.copied(patients).select(lane, "patient_key", F.struct(patients.columns[1:]).alias("patient"))
+    visits = busy.salted(encounters).select(lane, *encounters.columns)
+    lanes = visits.select(trace.alias("trace"), "lane").repartition("trace").distinct()
+    treatment = F.struct(treatments.drop("encounter_key").columns).alias("treatment")
+    routed = treatments.join(lanes, trace == F.col("trace")).select("lane", "encounter_key", treatment)
+
+    of_patient = Window.partitionBy("lane", "patient_key").orderBy(F.col("patient").isNull())
+    of_encounter = Window.partitionBy("lane", "encounter_key").orderBy("is_treatment")
+    visit = F.struct(*encounters.drop("encounter_key").columns, "patient")
+    return (
+        union_all([people, visits, routed])
+        .repartition("lane")
+        .withColumn("patient", F.nth_value("patient", 1).over(of_patient.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("encounter_key").isNotNull())
+        .withColumns({"visit": visit, "is_treatment": F.col("treatment").isNotNull()})
+        .select(
+            "encounter_key",
+            "treatment",
+            F.nth_value("visit", 1).over(of_encounter.rowsBetween(Window.unboundedPreceding, 0)).alias("visit"),
+            (F.col("is_treatment") | F.lead("is_treatment").over(of_encounter).isNull()).alias("is_listed"),
+        )
+        .where(F.col("is_listed") & F.col("visit.patient").isNotNull())
+        .select("encounter_key", "visit.*", "visit.patient.*", "treatment.*")
+    )
+
+
+def _with_keys(rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+    return rows.withColumns({key: convert(key) for key in _KEYS if key in rows.columns})
 
 
 @job

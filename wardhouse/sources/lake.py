@@ -41,6 +41,8 @@ _DAY_OF_ROW = {
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 # CSV needs a mark for null: in a table of one column it would otherwise be a blank line, which readers skip.
 _FORMAT_OPTIONS = {"csv": {**csv_files.LOSSLESS, **_MICROSECONDS, "nullValue": r"\N"}, "json": _MICROSECONDS}
+# Unless the session names a codec. Snappy finds nothing to save in digests and little in ids.
+_PARQUET_CODEC = "zstd"
 
 
 def changes_of(table: str) -> str:
@@ -167,4 +169,6 @@ class Lake:
 
     @property
     def _options(self) -> dict[str, str]:
+        if self.file_format == "parquet":
+            return {"compression": self.spark.conf.get("spark.sql.parquet.compression.codec", _PARQUET_CODEC)}
         return _FORMAT_OPTIONS.get(self.file_format, {})
