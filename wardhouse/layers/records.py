@@ -13,7 +13,7 @@ from wardhouse.datasets import ENCOUNTERS, PATIENTS, TREATMENTS, Dataset, Tables
 from wardhouse.incremental.tables import OverlaidTable
 from wardhouse.layers.bronze import conform
 from wardhouse.operators.dedup import least_per_key
-from wardhouse.operators.joins import Columns, HotKeys, flag_matches, lookup
+from wardhouse.operators.joins import Columns, HotKeys, flag_matches, lookup, unmatched_keys
 from wardhouse.sources import files
 from wardhouse.sources.extracts import read_extract, table_path
 from wardhouse.sources.lake import SILVER, Lake
@@ -37,10 +37,12 @@ class Records:
     Attributes:
         source: Gives the stored rows of a dataset.
         is_clean: Whether those rows are to be taken as they are, as for Silver, so that all cleaning is skipped.
+        unknown_patients: The patient ids that only encounters have, if they have been listed.
     """
 
     source: Callable[[Dataset], DataFrame]
     is_clean: bool = False
+    unknown_patients: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Tables, *, is_clean: bool = False) -> Records:
@@ -61,6 +63,13 @@ class Records:
 
         return cls(cache(current), is_clean=True)
 
+    def with_unknown_patients(self) -> Records:
+        """The same records, with the unknown patients listed now. That spares wide encounters a shuffle by patient."""
+        if self.is_clean:
+            return self
+        encounters, patients = (conform(self.source(dataset), dataset) for dataset in (ENCOUNTERS, PATIENTS))
+        return replace(self, unknown_patients=unmatched_keys(encounters, patients, PATIENTS.key))
+
     def patients(self, *columns: str) -> DataFrame:
         return self.unique(PATIENTS, *columns)
 
@@ -106,8 +115,10 @@ class Records:
         """
         if self.is_clean and not patient:
             return rows
-        patients, how = self.patients("patient_id", *patient), "inner" if patient else "semi"
         hot = replace(self.busy_parents(ENCOUNTERS), spread_by=spread_by)
+        if self.unknown_patients is not None and not patient:
+            return lookup(rows.dropna(subset="patient_id"), self.unknown_patients, "patient_id", "anti", hot=hot)
+        patients, how = self.patients("patient_id", *patient), "inner" if patient else "semi"
         return lookup(rows, patients, "patient_id", how, hot=hot)
 
     def with_treatment_totals(self, *columns: str, **totals: Column) -> DataFrame:

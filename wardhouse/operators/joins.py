@@ -122,6 +122,16 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: str, flag: str, *, hot:
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
+def unmatched_keys(stored: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The distinct non-null keys of ``stored`` that ``table`` lacks, found now by shuffling the keys alone.
+
+    Where nearly all keys match, this list is broadcast long after the table has become too large for that, so wide
+    rows are checked against it where they are.
+    """
+    keys = stored.select(on, F.lit(False).alias("_found")).union(table.select(on, F.lit(True))).dropna()
+    return materialize(keys.groupBy(on).agg(F.max("_found").alias("_found")).where(~F.col("_found")).select(on))
+
+
 def relevant_to(stored: DataFrame, batch: DataFrame, on: str, *, spread_by: Columns = ()) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch. Give ``spread_by`` unless the key is unique there.
 

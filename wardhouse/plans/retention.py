@@ -34,10 +34,10 @@ def expired_patients(tables: Tables, cutoff: date) -> DataFrame:
     """The patient ids whose latest registration, encounter or procedure came before the cutoff. Undated ones stay."""
     patients, encounters, treatments = (tables[dataset.name] for dataset in DATASETS)
     procedures = treatments.groupBy(ENCOUNTERS.key).agg(F.max("procedure_date").alias("treated_on"))
+    visits = encounters.select(ENCOUNTERS.key, PATIENTS.key, utc.date_of("encounter_timestamp").alias("seen_on"))
     hot = HotKeys.of(encounters, ENCOUNTERS.key, PATIENTS.key)
-    visits = encounters.groupBy(ENCOUNTERS.key, PATIENTS.key).agg(F.max("encounter_timestamp").alias("seen_at"))
     visits = lookup(visits, procedures, ENCOUNTERS.key, "left", hot=hot)
-    dates = visits.select(PATIENTS.key, F.greatest(utc.date_of("seen_at"), "treated_on").alias("day"))
+    dates = visits.select(PATIENTS.key, F.greatest("seen_on", "treated_on").alias("day"))
     dates = dates.union(patients.select(PATIENTS.key, "registration_date")).dropna()
     return dates.groupBy(PATIENTS.key).agg(F.max("day").alias("day")).where(F.col("day") < cutoff).drop("day")
 
@@ -114,9 +114,10 @@ def retention_purge(
     lake = Lake.at(spark, output)
     if not Purge(lake).is_under_way():
         typed = {dataset.name: bronze.conform(read_extract(spark, data_dir, dataset), dataset) for dataset in DATASETS}
+        records = Records.of(typed).with_unknown_patients()
         together(
             spark,
             lambda: lake.write_all(BRONZE, typed),
-            lambda: gold.publish(lake, lake.write_all(SILVER, silver.from_records(Records.of(typed)))),
+            lambda: gold.publish(lake, lake.write_all(SILVER, silver.from_records(records))),
         )
     return Purge(lake).run(cutoff)
