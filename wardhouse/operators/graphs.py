@@ -7,7 +7,7 @@ that write. Neighbours are only ever aggregated, never gathered in a list, and h
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from wardhouse.operators.joins import HotKeys, lookup
 from wardhouse.sources.scratch import Snapshot
 
 _EXTRAPOLATED_PASSES = 4
+# When more than this share of the nodes has moved, nearly all have a neighbour that did.
+_RECOUNT_ALL_SHARE = 0.05
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -113,39 +115,68 @@ def label_communities(edges: DataFrame, steps_per_pass: int = 4, max_passes: int
     Label propagation (Raghavan et al., 2007): every node keeps taking the label with the most weight among its
     neighbours, its own or else the least on a tie. It ends only when no node wants to move, and raises if that takes
     more than ``max_passes``. Moves are eager while that leaves fewer nodes restless, and careful from then on.
+
+    Every step stores each node's best label, and the next counts votes again only around the nodes that moved. So the
+    many steps that the last few nodes of a large graph need shuffle next to nothing.
     """
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = edges.select(F.inline(both_ways), "weight").unionByName(_weightless_loops(edges))
-    voters = Snapshot(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    # A node's voters lie together, so that their votes are added up before they are shuffled.
+    voters = Snapshot(links.repartitionByRange("dst", "src").groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     hubs = HotKeys.of(voters.rows, "src", ["src", "dst"]).stored()
+    polled_hubs = replace(hubs, parts=hubs.parts.withColumnRenamed("src", "dst"))
+    own, best = F.col("label"), F.col("best")
 
-    def step(labels: DataFrame, move: Callable[[Column, Column, int], Column], number: int) -> DataFrame:
-        votes = (
-            lookup(voters.rows, labels.select(F.col("node").alias("src"), "label"), "src", hot=hubs)
-            .groupBy(F.col("dst").alias("node"), "label")
-            .agg(F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
-        )
-        own = F.max(F.when(F.col("is_own"), F.col("label")))
-        best = F.min(F.struct(-F.col("votes"), ~F.col("is_own"), "label"))["label"]
-        return votes.groupBy("node").agg(move(own, best, number).alias("label"), (own != best).alias("restless"))
+    def recount(labels: DataFrame, polled: DataFrame) -> DataFrame:
+        ballots = lookup(voters.rows, polled.toDF("dst"), "dst", "semi", hot=polled_hubs)
+        unchanged = labels.join(polled, "node", "anti").select("node", own, best)
+        return _best_labels(ballots, labels, hubs).union(unchanged)
 
-    labels, stored = _nodes(voters.rows).withColumn("label", F.col("node")), None
+    stored = [Snapshot(_nodes(edges).withColumn("label", F.col("node")))]
+    choices = _best_labels(voters.rows, stored[0].rows, hubs)
     move, restless = _move_eagerly, math.inf
-    for first in range(0, max_passes * steps_per_pass, steps_per_pass):
-        for number in range(first, first + steps_per_pass):
-            labels = step(labels, move, number)
-        latest = Snapshot(labels, restless=F.count_if("restless"))
-        if stored:
-            stored.release()
-        if latest.metrics["restless"] >= restless:
-            move = _move_carefully
-        stored, labels, restless = latest, latest.rows, latest.metrics["restless"]
-        if not restless:
+    for step in range(max_passes * steps_per_pass):
+        taken = move(own, best, step)
+        latest = Snapshot(
+            choices.withColumns({"label": taken, "moved": taken != own, "restless": own != best}),
+            nodes=F.count("*"),
+            moved=F.count_if("moved"),
+            restless=F.count_if("restless"),
+        )
+        for snapshot in stored:
+            snapshot.release()
+        stored, labels, seen = [latest], latest.rows, latest.metrics
+        if not seen["restless"]:
             voters.release()
             return labels.select("node", "label")
+        if (step + 1) % steps_per_pass == 0:
+            if seen["restless"] >= restless:
+                move = _move_carefully
+            restless = seen["restless"]
+        if not seen["moved"]:
+            choices = labels
+        elif seen["moved"] > seen["nodes"] * _RECOUNT_ALL_SHARE:
+            choices = _best_labels(voters.rows, labels, hubs)
+        else:
+            movers = labels.where("moved").select(F.col("node").alias("src"))
+            neighbours = lookup(voters.rows, movers, "src", "semi", hot=hubs).select(F.col("dst").alias("node"))
+            stored.append(Snapshot(neighbours.distinct()))
+            choices = recount(labels, stored[-1].rows)
     raise RuntimeError(f"{restless} nodes have not settled after {max_passes} passes")
 
 
+def _best_labels(voters: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each ``node`` that the voters point to, with its own ``label`` and the ``best`` one."""
+    votes = (
+        lookup(voters, labels.select(F.col("node").alias("src"), "label"), "src", hot=hubs)
+        .groupBy(F.col("dst").alias("node"), "label")
+        .agg(F.sum("weight").alias("votes"), F.bool_or(F.col("src") == F.col("dst")).alias("is_own"))
+    )
+    own = F.max(F.when(F.col("is_own"), F.col("label")))
+    best = F.min(F.struct(-F.col("votes"), ~F.col("is_own"), "label"))["label"]
+    return votes.groupBy("node").agg(own.alias("label"), best.alias("best"))
+
+
 def _move_eagerly(own: Column, best: Column, step: int) -> Column:
     """Allow moves to lesser and to greater labels in turn. That is quick, but a few nodes may chase each other."""
     return F.greatest(own, best) if step % 2 else F.least(own, best)
