@@ -2,49 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.catalog import job
+from wardhouse.concurrency import together
+from wardhouse.datasets import ENCOUNTERS
 from wardhouse.functions import utc
 from wardhouse.functions.clinical import took_place
 from wardhouse.layers.records import Records
-from wardhouse.operators.joins import HotKeys, lookup
-from wardhouse.sources.scratch import Snapshot
+from wardhouse.operators.joins import HotKeys, flag_matches, lookup
+from wardhouse.sources.scratch import Snapshot, materialize
 
 _SESSION, _PATIENT_SLOT = ["doctor_id", "day"], ["patient_id", "slot"]
 
 
+def attendances_of(visits: DataFrame, contagious_days: int, busy_patients: HotKeys) -> DataFrame:
+    """A row per patient and session, which tells whether the patient was ``exposed`` there as a case.
+
+    ``may_bring`` and ``may_take`` are false where a patient has no other session in the contagious days before, or
+    after, so that no chain can enter or leave by them. Busy patients are spread over tasks, and always may.
+    """
+    part = ["patient_id", "is_busy", "_salt"]
+    by_day = Window.partitionBy(part).orderBy("day")
+    gaps = {
+        "may_bring": F.datediff("day", F.lag("day").over(by_day)),
+        "may_take": F.datediff(F.lead("day").over(by_day), "day"),
+    }
+    busy = F.broadcast(busy_patients.parts.select("patient_id"))
+    return (
+        flag_matches(busy_patients.salted(visits), busy, "patient_id", "is_busy")
+        .repartition(*part)
+        .groupBy(*part, *_SESSION)
+        .agg(F.bool_or("exposed").alias("exposed"))
+        .withColumns({flag: F.col("is_busy") | (gap <= contagious_days).eqNullSafe(True) for flag, gap in gaps.items()})
+        .drop("is_busy", "_salt")
+    )
+
+
 def trace(attendances: DataFrame, contagious_days: int) -> DataFrame:
     """Each reached patient's fewest steps from a session with a case, and the first day at that distance.
 
-    ``attendances`` has ``patient_id``, ``doctor_id``, ``day`` and ``exposed``, which marks the cases. The search is
-    breadth first. The attendances are stored once, and a pass stores only those of the sessions that it is the first
-    to reach. Once that frontier is small Spark broadcasts it, so the long tail of a chain shuffles next to nothing.
+    ``attendances`` come from ``attendances_of``. The search is breadth first, and reads only those by which a chain
+    may enter or leave a session; all others get their session's distance at the end. A pass stores its sessions and
+    their carriers. Once these are few Spark broadcasts them, so the long tail of a chain shuffles next to nothing.
     """
-    everyone = Snapshot(attendances.withColumn("slot", F.floor(F.unix_date("day") / contagious_days)))
-    busy_sessions = HotKeys.of(everyone.rows, _SESSION, "patient_id").stored()
-    busy_patients = HotKeys.of(everyone.rows, _PATIENT_SLOT, _SESSION).stored()
-    arrivals, levels, reached = everyone.rows.where("exposed"), [], None
+    everyone = materialize(attendances)
+    slot = F.floor(F.unix_date("day") / contagious_days).alias("slot")
+
+    def links(flag: str, key: list[str], spread_by: list[str]) -> tuple[Snapshot, HotKeys]:
+        stored = Snapshot(everyone.where(flag).select("patient_id", *_SESSION, slot))
+        return stored, HotKeys.of(stored.rows, key, spread_by).stored()
+
+    (exits, busy_sessions), (entries, busy_patients) = together(
+        everyone.sparkSession,
+        lambda: links("may_take", _SESSION, ["patient_id"]),
+        lambda: links("may_bring", _PATIENT_SLOT, _SESSION),
+    )
+    arrivals, levels, reached, spent = everyone.where("exposed"), [], None, [exits, entries]
     while True:
-        sessions = Snapshot(arrivals.select(_SESSION).distinct())
-        unreached = sessions.rows
+        sessions = Snapshot(arrivals.select(_SESSION).distinct().withColumn("distance", F.lit(len(levels))))
+        unreached = sessions.rows.select(_SESSION)
         if levels:
-            revisited = lookup(reached, sessions.rows, _SESSION, "semi", hot=busy_sessions)
-            unreached = unreached.join(revisited.select(_SESSION).distinct(), _SESSION, "anti")
-        attending = lookup(everyone.rows.drop("exposed"), unreached, _SESSION, "semi", hot=busy_sessions)
-        frontier = Snapshot(attending.withColumn("distance", F.lit(len(levels))), count=F.count("*"))
-        sessions.release()
-        reached = frontier.with_rows_of(levels)
-        levels.append(frontier)
-        if not frontier.metrics["count"]:
+            unreached = unreached.join(reached.join(unreached, _SESSION, "semi"), _SESSION, "anti")
+        reached = sessions.with_rows_of(levels)
+        levels.append(sessions)
+        exposures = lookup(exits.rows, unreached, _SESSION, "semi", hot=busy_sessions)
+        carriers = Snapshot(_carriers(exposures), count=F.count("*"))
+        spent.append(carriers)
+        if not carriers.metrics["count"]:
             break
-        carried = lookup(everyone.rows, _carriers(frontier.rows), _PATIENT_SLOT, hot=busy_patients)
+        carried = lookup(entries.rows, carriers.rows, _PATIENT_SLOT, hot=busy_patients)
         is_recent = F.datediff("day", "last_before_slot") <= contagious_days
         arrivals = carried.where((F.col("first_in_slot") < F.col("day")) | is_recent)
-    everyone.release()
-    nearest = F.min(F.struct("distance", "day"))
-    return reached.groupBy("patient_id").agg(nearest["distance"].alias("distance"), nearest["day"].alias("exposed_on"))
+    for snapshot in spent:
+        snapshot.release()
+    distances = reached.groupBy(_SESSION).agg(F.min("distance").alias("distance"))
+    attended = lookup(everyone, distances, _SESSION, hot=HotKeys.of(everyone, _SESSION, "patient_id"))
+    first = F.min(F.struct("distance", "day"))
+    return attended.groupBy("patient_id").agg(first["distance"].alias("distance"), first["day"].alias("exposed_on"))
 
 
 def _carriers(exposures: DataFrame) -> DataFrame:
@@ -73,11 +111,12 @@ def exposure_chains(
     Sessions with a case have ``distance`` 0. A patient carries the exposure to any session that they attend within the
     contagious days after. Patients whom no chain reaches have no row.
     """
-    attendances = (
-        Records.open(spark, data_dir)
-        .encounters()
+    records = Records.open(spark, data_dir).with_unknown_patients()
+    day, is_case = utc.date_of("encounter_timestamp"), F.col("diagnosis").eqNullSafe(diagnosis)
+    visits = (
+        records.encounters()
         .where(took_place() & F.col("doctor_id").isNotNull())
-        .groupBy("patient_id", "doctor_id", utc.date_of("encounter_timestamp").alias("day"))
-        .agg(F.bool_or(F.col("diagnosis").eqNullSafe(diagnosis)).alias("exposed"))
+        .select("patient_id", "doctor_id", day.alias("day"), is_case.alias("exposed"))
     )
-    return trace(attendances, contagious_days)
+    busy_patients = replace(records.busy_parents(ENCOUNTERS), spread_by=_SESSION).stored()
+    return trace(attendances_of(visits, contagious_days, busy_patients), contagious_days)
