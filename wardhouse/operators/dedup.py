@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.operators.joins import HotKeys, lookup
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
@@ -37,8 +39,21 @@ def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
 def flag_surplus(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """Keep every row of a table scan, and set ``flag`` on all but the first row of each key.
 
-    The rows of a key first compete with those from the same input split. Only the winners meet in one task, and the
-    others stay salted by their split, so a key with a huge number of copies is never gathered.
+    Rows are shuffled once. Only those of hot keys take a second shuffle, in which they are never gathered.
+    """
+    numbered = rows.select(*keys).withColumn("_row", F.monotonically_increasing_id())
+    hot = F.broadcast(HotKeys.of(numbered, keys, "_row").stored().parts)
+    is_surplus = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) > 1
+    if hot.isEmpty():
+        return rows.withColumn(flag, is_surplus)
+    usual, crowded = (lookup(rows, hot, keys, how, nulls_match=True) for how in ("anti", "semi"))
+    return usual.withColumn(flag, is_surplus).union(_flag_by_split(crowded, keys, order, flag))
+
+
+def _flag_by_split(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
+    """The rows of a key first compete with those from the same input split.
+
+    Only the winners meet in one task, and the others stay salted by their split.
     """
     in_split = Window.partitionBy(*keys, "_split").orderBy(*order)
     among_winners = Window.partitionBy(*keys, "_salt").orderBy(*order)

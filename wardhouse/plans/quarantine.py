@@ -13,7 +13,7 @@ from wardhouse.layers import gates, gold, silver
 from wardhouse.layers.bronze import Batch, conform
 from wardhouse.operators.dedup import flag_surplus
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import HotKeys, flag_matches
+from wardhouse.operators.joins import HotKeys, flag_matches, unmatched_keys
 from wardhouse.plans.receipts import Receipt, replacing
 from wardhouse.sources.extracts import read_extracts
 from wardhouse.sources.lake import GOLD, QUARANTINE, SILVER, Lake
@@ -37,8 +37,9 @@ def with_reason(raw: DataFrame, dataset: Dataset, parents: DataFrame | None = No
     if dataset.parent:
         parent_key = dataset.parent.key
         hot = HotKeys.of(raw, parent_key, dataset.key)
-        rows = flag_matches(rows, parents.select(parent_key), parent_key, "_has_parent", hot=hot)
-        reasons.append(F.when(~F.col("_has_parent"), gates.ORPHAN))
+        unknown = unmatched_keys(conform(raw, dataset), parents, parent_key)
+        rows = flag_matches(rows, unknown, parent_key, "_unknown_parent", hot=hot)
+        reasons.append(F.when(F.col("_unknown_parent") | F.col(parent_key).isNull(), gates.ORPHAN))
     as_delivered = [F.col(raw_text.get(column, column)).alias(column) for column in raw.columns]
     return rows.select(*as_delivered, F.coalesce(*reasons).alias("reason"))
 
